@@ -1,0 +1,48 @@
+"""The daily run: from the snapshot files of some dates to those dates' facts."""
+
+import datetime as dt
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from metrolag.operators.arrivals import valid_records
+from metrolag.operators.facts import hourly_facts, with_fact_key
+from metrolag.sources.partitioned import DAY_FOLDERS, replacing_partitions, with_day_folders
+from metrolag.sources.snapshots import read_snapshots, snapshot_records
+from metrolag.workspace import pin
+
+
+class DayReport(NamedTuple):
+    """How one date went: ``success``, or ``no_data`` if it had no facts and so wrote nothing."""
+
+    service_date: dt.date
+    status: str
+    row_count: int
+    unreadable_files: int
+
+
+class DailyRun(NamedTuple):
+    """The stored facts of all dates, the report on each date that ran, and the files that were skipped."""
+
+    facts: DataFrame
+    days: list[DayReport]
+    unreadable: DataFrame
+
+
+def run_dates(raw_dir: str, output_dir: str, dates: Sequence[dt.date], holidays: DataFrame) -> DailyRun:
+    """Replace the dates' facts, as JSON Lines under ``year=/month=/day=``. All dates share one pass."""
+    spark = holidays.sparkSession
+    landed = pin(read_snapshots(spark, raw_dir, dates))
+    records = with_fact_key(valid_records(snapshot_records(landed, "service_date")), "service_date")
+    facts = pin(hourly_facts(records, holidays))
+    dated = with_day_folders(facts, F.col("service_date"))
+    replacing_partitions(dated, *DAY_FOLDERS).json(output_dir, ignoreNullFields=False)
+
+    unreadable = landed.where("NOT readable").select("service_date", "file").distinct()
+    outcomes = facts.select("service_date").unionByName(unreadable, allowMissingColumns=True)
+    per_date = outcomes.groupBy("service_date").agg(F.count_if(F.col("file").isNull()), F.count("file"))
+    counts = dict.fromkeys(dates, (0, 0)) | {date: (rows, skipped) for date, rows, skipped in per_date.collect()}
+    days = [DayReport(date, "success" if counts[date][0] else "no_data", *counts[date]) for date in sorted(counts)]
+    return DailyRun(spark.read.json(output_dir, facts.schema, recursiveFileLookup=True), days, unreadable)

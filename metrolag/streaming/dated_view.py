@@ -1,0 +1,53 @@
+"""A published table that stays exact however late its input comes.
+
+Snapshots land days late and must still count, so a watermark would lose rows, and streaming state without
+one would grow for ever. The state lives in files instead. Each batch files a condensed form of its rows in
+a *ledger*, under their date and its own number, and the dates it touched are then published again from
+their ledger entries. Both writes replace whole partitions, so repeating a batch changes nothing.
+"""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from metrolag.sources import folders
+from metrolag.sources.partitioned import replacing_partitions
+from metrolag.streaming.runner import Pace, run_stream
+
+
+@dataclass(frozen=True)
+class DatedView:
+    """A table under ``folder``, partitioned by ``service_date``.
+
+    ``condense`` turns a batch into ledger entries, and ``publish`` turns all entries of some dates into
+    the table's rows for those dates. Both give a ``service_date`` column.
+    """
+
+    folder: str
+    condense: Callable[[DataFrame], DataFrame]
+    publish: Callable[[DataFrame], DataFrame]
+
+    @property
+    def table(self) -> str:
+        return f"{self.folder}/table"
+
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        """File one batch and publish the dates that it touches."""
+        spark, ledger = batch.sparkSession, f"{self.folder}/ledger"
+        entries = self.condense(batch).withColumn("batch", F.lit(batch_id).cast("bigint"))
+        replacing_partitions(entries, "service_date", "batch").parquet(ledger)
+        filed = folders.matching(spark, f"{ledger}/service_date=*/batch={batch_id}")
+        if touched := [path.rpartition("/")[0] for path in filed]:
+            so_far = spark.read.schema(entries.schema).option("basePath", ledger).parquet(*touched)
+            replacing_partitions(self.publish(so_far), "service_date").parquet(self.table)
+
+    def follow(self, stream: DataFrame, pace: Pace) -> DataFrame:
+        """Run the stream into the table, and return the table as it then stands."""
+        run_stream(stream, self.absorb, self.folder, pace)
+        spark = stream.sparkSession
+        empty = self.publish(self.condense(spark.createDataFrame([], stream.schema)))
+        if not folders.exists(spark, self.table):
+            return empty
+        return spark.read.schema(empty.schema).parquet(self.table).select(*empty.columns)
