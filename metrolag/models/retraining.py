@@ -17,8 +17,10 @@ from metrolag.models.inputs import BASE_FEATURES, EXTENDED_FEATURES, TrainingSet
 from metrolag.models.parallel import run_together
 from metrolag.models.store import ModelStore
 
-# A refresh sees a single day, so it gets only a few shallow trees.
+# A refresh sees a single day, whose errors are mostly chance. It gets a few shallow trees and corrects only
+# a share of them, so that it takes several days of the same error to move the model.
 REFRESH = Boosting(trees=10, max_depth=2)
+REFRESH_SHARE = 0.25
 
 # The weekday, Sunday, whose challenger is trained from scratch.
 RETRAINING_DAY = 6
@@ -48,7 +50,8 @@ def run_trials(data: TrainingSet, store: ModelStore, dates: Sequence[dt.date], s
             action, learned, challenger = "retrain", rows.where(row_date < date), retrained[date]
         elif isinstance(champion.regressor, BoostedTrees):
             action, learned = "refresh", rows.where(row_date == date - dt.timedelta(days=1))
-            challenger = replace(champion, regressor=REFRESH.extend(champion.regressor, champion.examples(learned)))
+            extended = REFRESH.extend(champion.regressor, champion.examples(learned), REFRESH_SHARE)
+            challenger = replace(champion, regressor=extended)
         else:
             # A forest cannot be extended. It stays in use until a weekly retraining beats it.
             continue

@@ -43,7 +43,8 @@ _TAGS = {name: re.sub("_(.)", lambda letter: letter[1].upper(), name) for name i
 
 # from_xml stops at the end of the root element, so the text after it is checked separately.
 _FILLER = r"(?:\s++|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>]*>)*+"
-_ENDS_WITH_ROOT = rf"(?s)\A{_FILLER}<([^\s>/]++)(?:[^>]*/>|.*</\1\s*>){_FILLER}\z"
+_CONTENT = r"(?:[^<]++|<!\[CDATA\[.*?]]>|<!--.*?-->|<(?!/\1\s*>))*+"
+_ENDS_WITH_ROOT = rf"(?s)\A{_FILLER}<([^\s>/]++)(?:[^>]*/>|{_CONTENT}</\1\s*>){_FILLER}\z"
 
 _DATED_FOLDER = "*[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
 

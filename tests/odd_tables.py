@@ -80,7 +80,7 @@ _PAGE = """<html><body><div class="tip" title="lone"></div>
   <div class="depot side"><div class="tip" title=""></div></div><div class="tip"/>
   <script>"<div class='tip'>"</script><div><div class="tip" data-statntcd="">
 </div></body></html>"""
-HTML_BODIES = [_PAGE, _PAGE[:230], "no markup", "", None]
+HTML_BODIES = [_PAGE, _PAGE[: _PAGE.index("0002")], "no markup", "", None]
 
 
 def _polls(random: Random) -> list[dict]:

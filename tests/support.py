@@ -1,5 +1,6 @@
 """Helpers for building input tables and comparing results."""
 
+import json
 import math
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -53,7 +54,8 @@ def _sorted(rows: Iterable[dict]) -> list[dict]:
     def key(row: dict) -> tuple:
         values = [row[name] for name in sorted(row)]
         exact = [value for value in values if not isinstance(value, float)]
-        return repr(exact), [round(value, 5) for value in values if isinstance(value, float)]
+        inexact = [round(value, 5) for value in values if isinstance(value, float)]
+        return json.dumps(exact, default=str, sort_keys=True), inexact
 
     return sorted(rows, key=key)
 
