@@ -3,20 +3,30 @@
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from metrolag.domain import SEGMENT
-from metrolag.forecasting.methods import DAY, METHODS
+from metrolag.forecasting.methods import DAY, METHODS, mean
 from metrolag.models.metrics import error_measures
 
 # With less history than this, a season cannot be told from noise and the mean is forecast.
 MIN_TRAINING_HOURS = 4 * DAY
 
-_SCHEMA = (
-    "station string, prev_station string, ts timestamp_ntz, actual double, model string, "
-    "train_size bigint, fallback boolean, yhat double, harmonics int"
+_FIT = pa.schema(
+    {
+        "station": pa.string(),
+        "prev_station": pa.string(),
+        "model": pa.string(),
+        "train_size": pa.int64(),
+        "fallback": pa.bool_(),
+        "harmonics": pa.int32(),
+        "first_hour": pa.timestamp("us"),
+        "actual": pa.list_(pa.float64()),
+        "yhat": pa.list_(pa.float64()),
+    }
 )
 
 
@@ -26,18 +36,21 @@ def holdout_forecasts(grid: DataFrame, models: Sequence[str]) -> DataFrame:
     A series has one row per clock hour, under 9,000 a year, however much data it was averaged from.
     """
 
-    def forecast(series: pd.DataFrame) -> pd.DataFrame:
-        series = series.sort_values("ts")
-        size = len(series) * 4 // 5
+    def forecast(segment: tuple, series: pa.Table) -> pa.Table:
+        series, size = series.select(["ts", "duration"]).sort_by("ts"), len(series) * 4 // 5
         if not size:
-            return pd.DataFrame()
-        history, held_out = series["actual"].to_numpy()[:size], series.iloc[size:]
+            return _FIT.empty_table()
+        history, actual = np.split(series["duration"].to_numpy(), [size])
         fallback = size < MIN_TRAINING_HOURS or not np.isfinite(history).all()
-        plain = {"train_size": size, "fallback": fallback, "yhat": history.mean(), "harmonics": None}
-        outputs = {model: {} if fallback else METHODS[model](history, len(held_out)) for model in models}
-        return pd.concat(held_out.assign(model=model, **(plain | output)) for model, output in outputs.items())
-
-    return grid.selectExpr(*SEGMENT, "ts", "duration AS actual").groupBy(*SEGMENT).applyInPandas(forecast, _SCHEMA)
+        common = dict(zip(SEGMENT, segment), train_size=size, fallback=fallback, first_hour=series["ts"][size])
+        fits = ((mean if fallback else METHODS[model])(history, len(actual)) | {"model": model} for model in models)
+        return pa.Table.from_pylist([common | fit | {"actual": actual} for fit in fits], _FIT)
+
+    schema = from_arrow_schema(_FIT, prefer_timestamp_ntz=True)
+    fitted = grid.select(*SEGMENT, "ts", "duration").groupBy(*SEGMENT).applyInArrow(forecast, schema)
+    hours = fitted.selectExpr("* EXCEPT (yhat)", "posexplode(yhat) AS (ahead, yhat)")
+    per_hour = {"ts": F.timestamp_add("HOUR", "ahead", "first_hour"), "actual": F.get("actual", "ahead")}
+    return hours.withColumns(per_hour).drop("ahead", "first_hour")
 
 
 def score_forecasts(forecasts: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Three ways to continue one hourly series that has a daily season.
+"""Ways to continue one hourly series that has a daily season.
 
 Each takes the history and a number of hours, and returns its output columns by name.
 """
@@ -13,28 +13,45 @@ _LAGS = (1, DAY, 1, DAY)
 _MAX_COEFFICIENT = 0.99
 
 
+def mean(history: np.ndarray, hours: int) -> dict:
+    """The stand-in for series too short to show a season."""
+    return {"yhat": np.full(hours, history.mean())}
+
+
+def _smooth(history: np.ndarray, level_weights: np.ndarray, season_shares: np.ndarray) -> tuple:
+    """The squared one-step error and the final day's shape, for every pair of a weight and a share.
+
+    The season's weight is its share of what the level's weight leaves. Within a day the season does not
+    change, so a day's errors are one matrix product of its deviations.
+    """
+    whole_days = history[: len(history) // DAY * DAY].reshape(-1, DAY)
+    weight = level_weights[:, None, None]
+    age = np.subtract.outer(np.arange(DAY), np.arange(DAY))
+    to_errors = np.eye(DAY) - np.tril(weight * (1 - weight) ** np.maximum(age - 1, 0), -1)
+    start = whole_days.mean(axis=0) - whole_days.mean() + whole_days[0].mean()
+    shape = np.tile(start[:, None], (len(level_weights), 1, len(season_shares)))
+    season_weight, loss = (1 - weight) * season_shares, 0
+    for day in np.split(history, range(DAY, len(history), DAY)):
+        hours = len(day)
+        errors = to_errors[:, :hours, :hours] @ (day[:, None] - shape[:, :hours])
+        shape += weight * errors.sum(axis=1, keepdims=True)
+        shape[:, :hours] += season_weight * errors
+        loss += np.square(errors).sum(axis=1)
+    return loss, shape
+
+
 def holt_winters(history: np.ndarray, hours: int) -> dict:
-    """Additive exponential smoothing without a trend (Winters, 1960).
+    """Additive exponential smoothing without a trend (Winters, 1960), starting from the mean day.
 
-    The two weights minimise the squared one-step error, over a coarse grid and then a finer one around
-    its best point. The season starts from the mean day.
+    The two weights minimise the one-step error, over a coarse grid and then a finer one around its best.
     """
-    days = history[: len(history) // DAY * DAY].reshape(-1, DAY)
-    centre = np.array([0.5, 0.5])
-    for reach in (0.5, 0.1):
-        offsets = np.linspace(-reach, reach, 11)
-        grid = np.clip(centre[:, None] + np.reshape(np.meshgrid(offsets, offsets), (2, -1)), 0, 1)
-        level_weight, season_weight = grid[0], grid[1] * (1 - grid[0])
-        level = np.full(grid.shape[1], days[0].mean())
-        season = np.outer(days.mean(axis=0) - days.mean(), np.ones(grid.shape[1]))
-        errors = np.empty((len(history), grid.shape[1]))
-        for time, value in enumerate(history):
-            error = errors[time] = value - level - season[time % DAY]
-            level += level_weight * error
-            season[time % DAY] += season_weight * error
-        best = np.argmin(np.square(errors).sum(axis=0))
-        centre = grid[:, best]
-    return {"yhat": level[best] + season[(len(history) + np.arange(hours)) % DAY, best]}
+    level_weight = season_share = 0.5
+    for reach in (0.5, 0.0625):
+        grid = np.clip(np.add.outer([level_weight, season_share], np.linspace(-reach, reach, 9)), 0, 1)
+        loss, shapes = _smooth(history, *grid)
+        row, column = np.unravel_index(loss.argmin(), loss.shape)
+        level_weight, season_share = grid[0, row], grid[1, column]
+    return {"yhat": shapes[row, (len(history) + np.arange(hours)) % DAY, column]}
 
 
 def _lagged(series: np.ndarray, lag: int) -> np.ndarray:
@@ -43,7 +60,9 @@ def _lagged(series: np.ndarray, lag: int) -> np.ndarray:
 
 def _multiply(series: np.ndarray, coefficient: float, lag: int) -> np.ndarray:
     """Apply the factor (1 - coefficient·B^lag), where B steps back one hour."""
-    return series - coefficient * _lagged(series, lag)
+    result = series.copy()
+    result[lag:] -= coefficient * series[:-lag]
+    return result
 
 
 def _divide(series: np.ndarray, coefficient: float, lag: int) -> np.ndarray:
@@ -95,18 +114,17 @@ def trigonometric(history: np.ndarray, hours: int) -> dict:
     slot = np.arange(len(history) + hours) % DAY
     past = slot[: len(history)]
     angles = np.outer(np.arange(DAY), np.arange(1, _MAX_HARMONICS + 1)) * 2 * np.pi / DAY
+    waves = np.hstack([np.ones((DAY, 1)), np.dstack([np.sin(angles), np.cos(angles)]).reshape(DAY, -1)])
     # The waves repeat daily, so fitting the weighted mean of each hour is the same as fitting all rows.
-    weight = np.sqrt(np.bincount(past))
-    weighted_means = np.bincount(past, history) / weight
-
-    def fit(harmonics: int) -> tuple[float, int, np.ndarray]:
-        waves = np.hstack([np.ones((DAY, 1)), np.sin(angles[:, :harmonics]), np.cos(angles[:, :harmonics])])
-        day = waves @ np.linalg.lstsq(waves * weight[:, None], weighted_means)[0]
-        variance = max(np.mean(np.square(history - day[past])), 1e-12)
-        return len(history) * np.log(variance) + 2 * waves.shape[1], harmonics, day
-
-    _, harmonics, day = min(fit(count) for count in range(1, _MAX_HARMONICS + 1))
-    return {"yhat": day[slot[-hours:]], "harmonics": harmonics}
+    counts = np.bincount(past)
+    means, weight = np.bincount(past, history) / counts, np.sqrt(counts)
+    # In an orthogonal basis, each further pair of waves adds to the fit of those before it.
+    basis = np.linalg.qr(waves * weight[:, None]).Q
+    fits = np.cumsum(basis * ((means * weight) @ basis), axis=1)[:, 2::2] / weight[:, None]
+    loss = np.square(history - means[past]).sum() + counts @ np.square(fits - means[:, None])
+    criterion = len(history) * np.log(np.maximum(loss, 1e-9)) + 4 * np.arange(_MAX_HARMONICS)
+    best = int(criterion.argmin())
+    return {"yhat": fits[slot[-hours:], best], "harmonics": best + 1}
 
 
 METHODS = {"holt_winters": holt_winters, "sarima": sarima, "trigonometric": trigonometric}

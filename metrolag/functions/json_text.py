@@ -31,12 +31,19 @@ def json_document(text: Column, schema: str) -> Column:
     return F.transform(F.array(envelope), unwrap)[0]
 
 
+def _as_text(names: tuple[str, ...]) -> str:
+    return f"struct<{', '.join(f'`{name}`: string' for name in names)}>"
+
+
 def json_fields(text: Column, *names: str) -> Column:
     """The named fields of a JSON object, each as text. Nested values stay JSON."""
-    return F.from_json(text, ", ".join(f"`{name}` string" for name in names), _STRICT)
+    return F.from_json(text, _as_text(names), _STRICT)
 
 
 def json_entries(text: Column, *names: str) -> Column:
-    """The named fields of each entry of a JSON list. A lone object counts as a list of one."""
-    entries = F.when(text.startswith("{"), F.array(text)).otherwise(F.from_json(text, "array<string>"))
-    return F.transform(F.coalesce(entries, F.array()), lambda entry: json_fields(entry, *names))
+    """The named fields of each entry of a JSON list. A lone object counts as a list of one.
+
+    Only a list that holds something other than objects has to be read entry by entry.
+    """
+    one_by_one = F.transform(F.from_json(text, "array<string>"), lambda entry: json_fields(entry, *names))
+    return F.coalesce(F.from_json(text, f"array<{_as_text(names)}>", _STRICT), one_by_one, F.array())

@@ -81,8 +81,9 @@ def complete_rows(rows: DataFrame, features: Sequence[str], target: str = "delay
 
 
 def learn_scaling(rows: DataFrame, features: Sequence[str]) -> Scaling:
-    """Means and population deviations. A constant feature gets a deviation of 1."""
-    moments = rows.selectExpr(*(f"array(avg({name}), stddev_pop({name}))" for name in features)).first()
+    """Means and population deviations of complete rows. A constant feature gets a deviation of 1."""
+    # Sums in place of means keep the aggregate narrow enough for Spark to compile it.
+    moments = rows.selectExpr(*(f"array(sum({name}) / count(*), stddev_pop({name}))" for name in features)).first()
     return {
         name: (mean or 0.0, deviation if deviation and deviation >= NOISE else 1.0)
         for name, (mean, deviation) in zip(features, moments)

@@ -29,7 +29,7 @@ def _in_time_order() -> Window:
 
 def volumes(figures: DataFrame) -> DataFrame:
     """Polls, records and mean latency per collector and period, with each poll counted once."""
-    periods = figures.dropDuplicates(["poll_id"]).groupBy(*_KEY)
+    periods = figures.distinct().groupBy(*_KEY)
     totals = periods.agg(
         F.count("*").alias("polls"),
         F.expr("coalesce(sum(records_seen), 0) AS records"),
@@ -40,7 +40,7 @@ def volumes(figures: DataFrame) -> DataFrame:
 
 def error_alarms(figures: DataFrame) -> DataFrame:
     """Errors per collector and period. Two breaches in directly consecutive periods raise the ``alarm``."""
-    periods = figures.dropDuplicates(["poll_id"]).groupBy(*_KEY)
+    periods = figures.distinct().groupBy(*_KEY)
     totals = periods.agg(F.expr("coalesce(sum(error_count), 0) AS errors"))
     breach = F.col("errors") > MAX_ERRORS
     breach_before = F.lag(F.when(breach, F.col("window_start"))).over(_in_time_order())

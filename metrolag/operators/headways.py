@@ -31,17 +31,18 @@ def first_and_last(departures: DataFrame) -> DataFrame:
     return timetables.withColumns(ends).drop("first", "last")
 
 
-def timetable_headways(departures: DataFrame) -> DataFrame:
+def timetable_headways(listed: DataFrame) -> DataFrame:
     """The mean gap within each hour of the newest timetable of every station and line.
 
-    The gaps of an hour add up to its last minute less its first, so no sorting is needed.
+    The gaps between an hour's ``minutes`` add up to the last less the first, so no sorting is needed.
     """
-    hours = departures.where("line IS NOT NULL").groupBy("call_id", *_NODE, "day_type", "direction", "hour")
-    mean_gap = "floor(try_divide(max(minute) - min(minute), count(*) - 1) * 60)"
-    gaps = hours.agg(
-        F.count("*").cast("int").alias("trains"),
-        F.expr(f"int(coalesce({mean_gap}, {DEFAULT_HEADWAY_S})) AS headway_s"),
+    hours = listed.where("line IS NOT NULL").groupBy("call_id", *_NODE, "day_type", "direction", "hour")
+    spans = hours.agg(
+        F.expr("int(sum(array_size(minutes))) AS trains"),
+        F.expr("max(array_max(minutes)) - min(array_min(minutes)) AS span"),
     )
+    mean_gap = F.expr(f"int(coalesce(floor(try_divide(span, trains - 1) * 60), {DEFAULT_HEADWAY_S}))")
+    gaps = spans.where("trains > 0").withColumn("headway_s", mean_gap).drop("span")
     age = F.rank().over(Window.partitionBy(*_NODE).orderBy(F.desc("call_id")))
     return gaps.withColumn("age", age).where("age = 1").drop("age", "call_id")
 
@@ -87,11 +88,9 @@ class KnownHeadways:
     planned: DataFrame | None = None
 
     @classmethod
-    def from_timetables(
-        cls, departures: DataFrame, stations: DataFrame, planned: DataFrame | None
-    ) -> "KnownHeadways":
+    def from_timetables(cls, listed: DataFrame, stations: DataFrame, planned: DataFrame | None) -> "KnownHeadways":
         """Use the hours in which the timetables show two or more trains in the up direction."""
-        measured = pin(timetable_headways(departures).where("direction = 'up' AND trains > 1"))
+        measured = pin(timetable_headways(listed).where("direction = 'up' AND trains > 1"))
         return cls(measured, period_headways(stations, measured).where("measured"), planned)
 
     def attach(self, slots: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from metrolag.operators.joins import look_up
+from metrolag.operators.joins import look_up, spread
 from metrolag.settings import MAX_GROUP_ROWS
 from metrolag.workspace import pin
 
@@ -91,7 +91,7 @@ class Series:
 
     def gather(self, source: DataFrame) -> DataFrame:
         """Bring each series together now, to save shuffling its rows after they have multiplied."""
-        return source if self.block_rows else source.repartition(*self.keys)
+        return source if self.block_rows else spread(source, *self.keys)
 
     def with_lags(self, rows: DataFrame, value: str, names: Sequence[str]) -> DataFrame:
         """Add the value from one row earlier, two rows earlier and so on, under the given names."""

@@ -7,7 +7,7 @@ from metrolag.domain import DOWN_DIRECTIONS, SEGMENT, UP_DIRECTIONS
 from metrolag.functions.delays import risk_level, route_price
 from metrolag.functions.numeric import without_nan
 from metrolag.functions.times import time_category
-from metrolag.operators.edge_delays import with_issued_delay
+from metrolag.operators.edge_delays import in_each_category, with_issued_delay
 from metrolag.operators.headways import with_line_headway
 from metrolag.operators.joins import look_up
 from metrolag.operators.matrices import first_listing
@@ -63,11 +63,12 @@ def price_trips(
     trips: DataFrame, segments: DataFrame, stops: DataFrame, issued: DataFrame, planned: DataFrame | None
 ) -> DataFrame:
     """Price every trip with delays and missed transfers. It is ``known`` if all its hops are listed."""
-    listed = look_up(hops(trips), first_listing(segments), SEGMENT)
-    rides = listed.withColumnsRenamed({"prev_station": "from_station", "station": "to_station"})
-    rides = with_issued_delay(rides.withColumn("time_category", time_category(F.col("requested_at"))), issued)
+    ends = {"prev_station": "from_station", "station": "to_station"}
     walks = walking_times(stops).withColumnRenamed("station", "from_station")
-    rides = look_up(with_line_headway(rides, planned), walks, ["from_station"]).fillna(DEFAULT_WALK_S, "walk_s")
+    listed = look_up(first_listing(segments).withColumnsRenamed(ends), walks, ["from_station"])
+    hop_costs = with_line_headway(with_issued_delay(in_each_category(listed), issued), planned)
+    taken = hops(trips).withColumnsRenamed(ends).withColumn("time_category", time_category(F.col("requested_at")))
+    rides = look_up(taken, hop_costs.fillna(DEFAULT_WALK_S, "walk_s"), [*ends.values(), "time_category"])
 
     # This gathers only what was one row of the request table.
     leg = F.struct("hop", "line", "scheduled_s", "delay_s", "walk_s", "headway_s")

@@ -8,7 +8,7 @@ from metrolag.models.metrics import segment_scores
 from metrolag.operators import features, reports, splits
 from metrolag.operators.matrices import hour_cells, service_hours
 from metrolag.operators.splits import ROW_KEY
-from metrolag.sources.feature_files import FEATURE_SCHEMA, read_features, write_features
+from metrolag.sources.feature_files import FEATURE_SCHEMA, write_features
 from metrolag.sources.matrix_files import read_segment_matrices
 from metrolag.sources.tables import read_table
 from metrolag.workspace import new_folder, pin
@@ -45,14 +45,14 @@ def historical_means(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_feature_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, matrices_csv: str | None = None
 ) -> DataFrame:
-    """Export the calendar, delay and lag features that models train on, and return the export.
+    """Build the calendar, delay and lag features that models train on, and export them as CSV.
 
     Matrices come from the table, or from the per-segment CSV files under ``matrices_csv``.
     """
-    output_dir = output_dir or new_folder(spark, "features")
     matrix = read_segment_matrices(spark, matrices_csv) if matrices_csv else _matrix(spark, data_dir)
-    write_features(features.feature_table(matrix, read_table(spark, data_dir, "holidays")), output_dir)
-    return read_features(spark, output_dir)
+    table = features.feature_table(matrix, read_table(spark, data_dir, "holidays")).select(*FEATURE_SCHEMA)
+    write_features(table, output_dir or new_folder(spark, "features"))
+    return table
 
 
 def encode_stations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from metrolag.operators import edge_delays, headways, network
 from metrolag.operators.joins import look_up
 from metrolag.sources import graph_files
 from metrolag.sources.csv_files import export_csv, save_csv
-from metrolag.sources.planner import departures
+from metrolag.sources.planner import departure_minutes, departures
 from metrolag.sources.tables import read_table
 from metrolag.workspace import new_folder, pin
 
@@ -108,7 +108,7 @@ def first_last_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_headways(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the mean gap between trains in every hour of every current timetable."""
-    return headways.timetable_headways(departures(read_table(spark, data_dir, "planner_calls")))
+    return headways.timetable_headways(departure_minutes(read_table(spark, data_dir, "planner_calls")))
 
 
 def collect_period_headways(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -121,7 +121,7 @@ def collect_period_headways(spark: SparkSession, data_dir: str, output_dir: str
 def station_headways(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the best known headway for every station, line and hour: by timetable, period or line."""
     calls, planned = (read_table(spark, data_dir, name) for name in ("planner_calls", "line_headways"))
-    known = headways.KnownHeadways.from_timetables(departures(calls), station_lines(spark, data_dir), planned)
+    known = headways.KnownHeadways.from_timetables(departure_minutes(calls), station_lines(spark, data_dir), planned)
     return known.attach(headways.hours_of_week(_stops(spark, data_dir)))
 
 

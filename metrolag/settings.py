@@ -25,6 +25,9 @@ MAX_GROUP_ROWS = Setting("spark.metrolag.maxGroupRows", 1_000_000)
 # The most nodes plus edges of a network that is searched inside tasks. Larger ones are searched by joins.
 MAX_NETWORK_SIZE = Setting("spark.metrolag.maxNetworkSize", 20_000)
 
+# The requests that one task routes, times the nodes plus edges of their network.
+SEARCH_SHARD_WORK = Setting("spark.metrolag.searchShardWork", 10_000_000)
+
 # A search by joins that is still improving after this many hops fails instead of returning its routes.
 MAX_SEARCH_HOPS = Setting("spark.metrolag.maxSearchHops", 100_000)
 

@@ -9,7 +9,7 @@ from metrolag.functions.parsing import whole_number
 from metrolag.sources import folders
 from metrolag.sources.csv_files import read_by_header, save_csv
 from metrolag.sources.partitioned import replacing_partitions
-from metrolag.sources.polls import XML_FEED, succeeded
+from metrolag.sources.polls import XML_FEED, each_once, succeeded
 from metrolag.sources.tables import FEED_FIELDS
 
 # The children of a <row> and their types. In the feed, the names are in camel case.
@@ -75,7 +75,7 @@ def parse_xml_replies(polls: DataFrame) -> DataFrame:
         },
     )
     readable = F.expr("reply IS NOT NULL AND reply.unreadable IS NULL")
-    replies = logged.dropDuplicates(["poll_id"]).withColumn("reply", reply)
+    replies = each_once(logged).withColumn("reply", reply)
     return replies.select(
         "poll_id",
         "polled_at",

@@ -1,5 +1,6 @@
 """CSV that reads back exactly as written, and CSV from elsewhere whose headers vary."""
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -10,6 +11,12 @@ from metrolag.domain import SEGMENT
 from metrolag.operators.joins import look_up
 from metrolag.settings import SEGMENT_BUCKETS
 from metrolag.sources.partitioned import partitioned
+from metrolag.workspace import pin
+
+_BYTE_ORDER_MARK = "\ufeff"
+
+# Unicode reserves this character for internal use, so no text holds it.
+_NONCHARACTER = "\ufdd0"
 
 _DIALECT = {
     "header": True,
@@ -19,12 +26,11 @@ _DIALECT = {
 }
 
 # An empty field is null and a quoted one is empty text. Spark only tells them apart when its null marker
-# is something else, so it is given a Unicode noncharacter.
-_READING = {**_DIALECT, "multiLine": True, "nullValue": "\uffff"}
+# is something else.
+_READING = {**_DIALECT, "multiLine": True, "nullValue": _NONCHARACTER}
 _WRITING = {**_DIALECT, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
-_BYTE_ORDER_MARK = "\ufeff"
-_MAX_COLUMNS = 48
+_ORIGIN = ("_metadata.file_path AS file", "monotonically_increasing_id() AS file_order")
 
 
 def save_csv(writer: DataFrameWriter, path: str) -> None:
@@ -72,6 +78,15 @@ def file_name(path: Column) -> Column:
     return F.url_decode(F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B")))
 
 
+def _headers(spark: SparkSession, path: str | list[str], names: Sequence[str], options: dict) -> DataFrame:
+    """Each ``file`` with its ``header``: the fields of its first line, found without parsing the others."""
+    whole_lines = {**options, "header": False, "sep": _NONCHARACTER, "quote": _NONCHARACTER}
+    lines = read_csv(spark, path, "text string", **whole_lines).selectExpr(*_ORIGIN, "text")
+    candidates = lines.where(F.col("text").rlike("|".join(re.escape(name) for name in names if not name.isdigit())))
+    fields = F.split(F.translate(F.min_by("text", "file_order"), f'"\r{_BYTE_ORDER_MARK}', ""), ",")
+    return candidates.groupBy("file").agg(fields.alias("header"))
+
+
 def read_by_header(
     spark: SparkSession, path: str | list[str], headings: Mapping[str, Sequence[str]], **options
 ) -> DataFrame:
@@ -80,23 +95,16 @@ def read_by_header(
     ``headings`` maps a column to the names under which it may appear. Values are text, and null where a
     file lacks the column. ``file`` is the row's path and ``file_order`` rises through each file.
     """
-    slots = [f"c{index}" for index in range(_MAX_COLUMNS)]
-    lines = read_csv(spark, path, ", ".join(f"{slot} string" for slot in slots), header=False, **options)
-    lines = lines.selectExpr(
-        "_metadata.file_path AS file",
-        "monotonically_increasing_id() AS file_order",
-        f"array({', '.join(slots)}) AS cells",
-    )
-    known = F.lit([name for names in headings.values() for name in names])
-    candidates = lines.where(F.arrays_overlap("cells", known))
-    headers = candidates.groupBy("file").agg(F.min_by("cells", "file_order").alias("header"))
-    too_wide = f"raise_error(file || ' has {_MAX_COLUMNS} columns or more')"
-    cleaned = f"""transform(header, name -> btrim(coalesce(name, ''), '{_BYTE_ORDER_MARK}"'))"""
-    headers = headers.withColumn("names", F.expr(f"if(element_at(header, -1) IS NULL, {cleaned}, {too_wide})"))
 
     def place(names: Sequence[str]) -> str:
-        return "coalesce(" + ", ".join(f"nullif(array_position(names, '{name}'), 0)" for name in names) + ")"
+        found = ", ".join(f"nullif(array_position(header, '{name}'), 0)" for name in names)
+        return f"int(coalesce({found}))"
 
-    places = headers.selectExpr("file", "header", *(f"{place(n)} AS {c}" for c, n in headings.items()))
-    rows = look_up(lines, places, ["file"], "inner").where("cells != header")
-    return rows.selectExpr("file", "file_order", *(f"element_at(cells, int({c})) AS {c}" for c in headings))
+    headers = _headers(spark, path, [name for names in headings.values() for name in names if name], options)
+    places = pin(headers.selectExpr("*", *(f"{place(names)} AS {column}" for column, names in headings.items())))
+    slots = [f"c{index}" for index in range(places.agg(F.max(F.size("header"))).first()[0] or 1)]
+    lines = read_csv(spark, path, ", ".join(f"{slot} string" for slot in slots), header=False, **options)
+    rows = look_up(lines.selectExpr(*_ORIGIN, f"array({', '.join(slots)}) AS cells"), places, ["file"], "inner")
+    # The first field is left out of the comparison because it may begin with a byte order mark.
+    below_header = rows.where("slice(cells, 2, size(header) - 1) != slice(header, 2, size(header) - 1)")
+    return below_header.selectExpr("file", "file_order", *(f"element_at(cells, {name}) AS {name}" for name in headings))

@@ -11,8 +11,10 @@ from metrolag.operators.joins import spread
 # The planner's names for its three timetables.
 _DAY_TYPES = {"OrdList": "weekday", "SatList": "saturday", "SunList": "holiday"}
 
+_TIMETABLE = ("call_id", "day_type", "direction", "station", "line")
+
 # One departure within an hour: the minute, then the destination in brackets.
-_DEPARTURE = r"[0-9]{1,2}\([^)]+\)"
+_DEPARTURE = r"([0-9]{1,2})\([^)]+\)"
 
 # The planner's codes for the kinds of leg that are kept.
 _SUBWAY, _WALK = 1, 3
@@ -44,33 +46,51 @@ def _text(text: Column) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def _timetables(calls: DataFrame) -> DataFrame:
+    """One row per call, ``day_type`` and ``direction``, with its ``hours``: entries of ``Idx`` and ``list``."""
+    # A reply is small on disk but unfolds into about a thousand departures.
+    replies = _replies(spread(calls, "call_id"), "timetable")
+    day_types = ", ".join(f"'{key}', '{name}'" for key, name in _DAY_TYPES.items())
+    days = replies.selectExpr("*", f"explode(map({day_types})) AS (day_key, day_type)")
+    ways = F.from_json(F.expr("reply[day_key]"), "up struct<time: string>, down struct<time: string>")
+    directions = days.withColumn("ways", ways).selectExpr(
+        "*", "explode(map('up', ways.up.time, 'down', ways.down.time)) AS (direction, time)"
+    )
+    return directions.select(*_TIMETABLE, json_entries(F.col("time"), "Idx", "list").alias("hours"))
+
+
+def departure_minutes(calls: DataFrame) -> DataFrame:
+    """One row per listed ``hour`` of every timetable, with the ``minutes`` at which trains leave."""
+    hours = _timetables(calls).select(*_TIMETABLE, F.inline_outer("hours"))
+    minutes = F.regexp_extract_all("list", F.lit(_DEPARTURE), 1).cast("array<int>")
+    return hours.select(*_TIMETABLE, _number(F.col("Idx")).alias("hour"), minutes.alias("minutes"))
+
+
 def departures(calls: DataFrame) -> DataFrame:
     """One row per departure of every timetable, numbered in listed order per day type and direction."""
-    # A timetable is small on disk but unfolds into about a thousand rows.
-    timetables = _replies(spread(calls, "call_id"), "timetable")
-    by_day = (part for key, name in _DAY_TYPES.items() for part in (F.lit(name), F.col("reply")[key]))
-    days = timetables.select("*", F.explode(F.create_map(*by_day)).alias("day_type", "day"))
-    directions = days.withColumn("ways", json_fields(F.col("day"), "up", "down")).select(
-        "*", F.expr("explode(map('up', ways.up, 'down', ways.down)) AS (direction, way)")
-    )
 
     def tokens(entry: Column) -> Column:
         found = F.coalesce(F.regexp_extract_all(entry["list"], F.lit(_DEPARTURE), 0), F.array())
-        hours = F.array_repeat(_number(entry["Idx"]), F.size(found))
-        return F.arrays_zip(hours, found).cast("array<struct<hour: int, token: string>>")
-
-    hourly = json_entries(json_fields(F.col("way"), "time")["time"], "Idx", "list")
-    listed = directions.select("*", F.posexplode(F.flatten(F.transform(hourly, tokens))).alias("index", "train"))
-    return listed.selectExpr(
-        "call_id",
-        "day_type",
-        "direction",
-        "index + 1 AS position",
-        "station",
-        "line",
-        "train.hour",
-        "int(substring_index(train.token, '(', 1)) AS minute",
-        "substring_index(substring(train.token, instr(train.token, '(') + 1), ')', 1) AS destination",
+        return F.struct(_number(entry["Idx"]).alias("hour"), found.alias("tokens"))
+
+    def trains(entry: Column) -> Column:
+        return F.transform(entry["tokens"], lambda token: F.struct(entry["hour"].alias("hour"), token.alias("token")))
+
+    listed = F.flatten(F.transform(F.transform("hours", tokens), trains))
+    return (
+        _timetables(calls)
+        .select(*_TIMETABLE, F.posexplode(listed).alias("index", "train"))
+        .selectExpr(
+            "call_id",
+            "day_type",
+            "direction",
+            "index + 1 AS position",
+            "station",
+            "line",
+            "train.hour",
+            "int(substring_index(train.token, '(', 1)) AS minute",
+            "substring_index(substring(train.token, instr(train.token, '(') + 1), ')', 1) AS destination",
+        )
     )
 
 

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from metrolag.operators.joins import spread
+
 JSON_FEED = "arrival_json"
 XML_FEED = "arrival_xml"
 MAP_FEED = "position_html"
@@ -13,7 +15,12 @@ def succeeded() -> Column:
     return F.col("http_status") == 200
 
 
+def each_once(polls: DataFrame) -> DataFrame:
+    """Drop repeated polls, and spread the others over the cluster for parsing."""
+    return spread(polls.distinct(), "poll_id")
+
+
 def answered_polls(polls: DataFrame, feed: str) -> DataFrame:
     """The successful polls of one feed, each once however often it was logged."""
     answered = polls.where((F.col("feed") == feed) & succeeded())
-    return answered.select("poll_id", "collector", "polled_at", "body").dropDuplicates(["poll_id"])
+    return each_once(answered.select("poll_id", "collector", "polled_at", "body"))

@@ -26,8 +26,8 @@ class DatedView:
     """
 
     folder: str
-    condense: Callable[[DataFrame], DataFrame]
     publish: Callable[[DataFrame], DataFrame]
+    condense: Callable[[DataFrame], DataFrame] = lambda batch: batch
 
     @property
     def table(self) -> str:
@@ -41,7 +41,7 @@ class DatedView:
         filed = folders.matching(spark, f"{ledger}/service_date=*/batch={batch_id}")
         if touched := [path.rpartition("/")[0] for path in filed]:
             so_far = spark.read.schema(entries.schema).option("basePath", ledger).parquet(*touched)
-            replacing_partitions(self.publish(so_far), "service_date").parquet(self.table)
+            replacing_partitions(self.publish(so_far.drop("batch")), "service_date").parquet(self.table)
 
     def follow(self, stream: DataFrame, pace: Pace) -> DataFrame:
         """Run the stream into the table, and return the table as it then stands."""

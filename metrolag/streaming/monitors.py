@@ -14,7 +14,7 @@ def _dated(periods: DataFrame) -> DataFrame:
 
 def follow_volumes(polls: DataFrame, folder: str, pace: Pace) -> DataFrame:
     """Maintain each collector's volume and latency per period."""
-    view = DatedView(folder, lambda batch: _dated(batch.distinct()), lambda filed: _dated(feed_health.volumes(filed)))
+    view = DatedView(folder, lambda filed: _dated(feed_health.volumes(filed)), condense=_dated)
     return view.follow(feed_health.poll_figures(polls), pace).drop("service_date")
 
 
@@ -26,10 +26,10 @@ def follow_error_alarms(polls: DataFrame, folder: str, pace: Pace) -> DataFrame:
 
     def condense(batch: DataFrame) -> DataFrame:
         dates = f"sequence(date(window_start), date(window_start + {feed_health.PERIOD}))"
-        return batch.distinct().withColumn("service_date", F.explode(F.expr(dates)))
+        return batch.withColumn("service_date", F.explode(F.expr(dates)))
 
     def publish(filed: DataFrame) -> DataFrame:
         dates = filed.select("service_date").distinct()
-        return _dated(feed_health.error_alarms(filed)).join(dates, "service_date", "left_semi")
+        return _dated(feed_health.error_alarms(filed.drop("service_date"))).join(dates, "service_date", "left_semi")
 
-    return DatedView(folder, condense, publish).follow(feed_health.poll_figures(polls), pace).drop("service_date")
+    return DatedView(folder, publish, condense).follow(feed_health.poll_figures(polls), pace).drop("service_date")

@@ -13,8 +13,6 @@ from metrolag.operators.features import PROFILE_KEY, with_profiles
 from metrolag.streaming.dated_view import DatedView
 from metrolag.streaming.runner import Pace
 
-_RECORD_ID = ["snapshot_id", "row_num"]
-
 
 def _hourly_windows(totals: DataFrame) -> DataFrame:
     means = facts.hourly_means(facts.merge_totals(totals))
@@ -24,7 +22,7 @@ def _hourly_windows(totals: DataFrame) -> DataFrame:
 def follow_hourly_stats(arrivals: DataFrame, folder: str, pace: Pace) -> DataFrame:
     """Maintain travel times per hour of the feed's clock. The ledger holds only each batch's totals."""
     records = facts.with_fact_key(valid_records(arrivals), "received_at").select(*facts.FACT_KEY, "duration")
-    return DatedView(folder, facts.hourly_totals, _hourly_windows).follow(records, pace)
+    return DatedView(folder, _hourly_windows, condense=facts.hourly_totals).follow(records, pace)
 
 
 def follow_live_delays(arrivals: DataFrame, profiles: DataFrame, folder: str, pace: Pace) -> DataFrame:
@@ -38,15 +36,11 @@ def follow_live_delays(arrivals: DataFrame, profiles: DataFrame, folder: str, pa
         return delays.withColumns(delay_flags(F.col("delay"))).drop("baselines")
 
     records = facts.with_fact_key(valid_records(arrivals), "received_at").select(*facts.FACT_KEY, "duration")
-    return DatedView(folder, facts.hourly_totals, compare).follow(records, pace)
+    return DatedView(folder, compare, condense=facts.hourly_totals).follow(records, pace)
 
 
 def follow_daily_facts(arrivals: DataFrame, holidays: DataFrame, folder: str, pace: Pace) -> DataFrame:
     """Maintain the fact table by collection date. A snapshot that lands again counts once."""
-
-    def each_once(records: DataFrame) -> DataFrame:
-        return records.select(*_RECORD_ID, *facts.FACT_KEY, "duration").distinct()
-
     records = facts.with_fact_key(valid_records(arrivals), "collected_at")
-    view = DatedView(folder, each_once, lambda entries: facts.hourly_facts(each_once(entries), holidays))
-    return view.follow(records.select(*_RECORD_ID, *facts.FACT_KEY, "duration"), pace)
+    view = DatedView(folder, lambda filed: facts.hourly_facts(filed.distinct(), holidays))
+    return view.follow(records.select("snapshot_id", "row_num", *facts.FACT_KEY, "duration"), pace)
