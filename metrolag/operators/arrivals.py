@@ -44,14 +44,14 @@ def _requirements() -> dict[str, Column]:
     }
 
 
-def judge(records: DataFrame) -> DataFrame:
+def with_verdict(records: DataFrame) -> DataFrame:
     """Normalise feed records and add a ``verdict``: the first requirement missed, or ``valid``."""
     misses = (F.when(met, None).otherwise(verdict) for verdict, met in _requirements().items())
     return normalise(records).withColumn("verdict", F.coalesce(*misses, F.lit("valid")))
 
 
 def valid_records(records: DataFrame) -> DataFrame:
-    """The normalised records that ``judge`` calls valid. The tests on names reach the scan."""
+    """The normalised records that ``with_verdict`` calls valid. The tests on names reach the scan."""
     return reduce(DataFrame.where, _requirements().values(), normalise(records))
 
 

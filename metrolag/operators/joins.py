@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metrolag.settings import SHUFFLE_PARTITIONS
+_PARTITION_OPTIONS = ("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "spark.sql.shuffle.partitions")
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -33,6 +33,9 @@ def for_each(rows: DataFrame, slots: DataFrame) -> DataFrame:
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition rows for a step whose cost lies in computing rather than in bytes.
 
-    Naming the number of partitions keeps Spark from merging them for being small.
+    Naming the number of partitions keeps Spark from merging them for being small. It is the session's
+    number for shuffles, or one per core where none is set.
     """
-    return rows.repartition(SHUFFLE_PARTITIONS.get(rows.sparkSession), *keys)
+    spark = rows.sparkSession
+    configured = (spark.conf.get(option, None) for option in _PARTITION_OPTIONS)
+    return rows.repartition(int(next(filter(None, configured), spark.sparkContext.defaultParallelism)), *keys)

@@ -1,6 +1,7 @@
 """Order-dependent steps that never sort a whole table, or an oversized group, in one task."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -14,6 +15,9 @@ from metrolag.workspace import pin
 
 Order = Sequence[Column | str]
 
+# Blocks are dealt to tasks by hash, so they are made small enough for several to meet in one.
+_BLOCKS_PER_TASK = 8
+
 
 class Numbered(NamedTuple):
     rows: DataFrame
@@ -75,54 +79,66 @@ def leading_rows(rows: DataFrame, band: Column, order: Order, count: int) -> Dat
 class Series:
     """Groups of rows in a set order, such as the hours of each segment.
 
-    With ``block_rows`` set, a series is cut into blocks of that many rows, which are handled apart and
-    passed the few values they need from earlier blocks. The results are the same.
+    The series whose keys are in ``oversized`` are cut into blocks, which are handled apart and passed the
+    few values they need from earlier blocks. The results are the same.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    block_rows: int | None = None
+    oversized: DataFrame | None = None
 
     def sized_for(self, source: DataFrame, rows_each: int = 1) -> "Series":
-        """Switch to blocks if any series is too long for one task; a source row gives ``rows_each`` rows."""
+        """Find the series that are too long for one task, if a source row gives ``rows_each`` rows."""
         limit = MAX_GROUP_ROWS.get(source.sparkSession)
-        too_long = source.groupBy(*self.keys).count().where(F.col("count") * rows_each > limit)
-        return self if too_long.isEmpty() else replace(self, block_rows=limit)
+        too_long = source.groupBy(*self.keys).count().where(F.col("count") * rows_each > limit).drop("count")
+        return self if too_long.isEmpty() else replace(self, oversized=pin(too_long))
 
     def gather(self, source: DataFrame) -> DataFrame:
         """Bring each series together now, to save shuffling its rows after they have multiplied."""
-        return source if self.block_rows else spread(source, *self.keys)
+        return spread(source, *self.keys) if self.oversized is None else source
 
     def with_lags(self, rows: DataFrame, value: str, names: Sequence[str]) -> DataFrame:
         """Add the value from one row earlier, two rows earlier and so on, under the given names."""
 
-        def lagged(part: DataFrame, keys: Sequence[str]) -> DataFrame:
-            window = Window.partitionBy(*keys).orderBy(*self.order)
+        def lagged(part: DataFrame, *more_keys: str) -> DataFrame:
+            window = Window.partitionBy(*self.keys, *more_keys).orderBy(*self.order)
             return part.withColumns({name: F.lag(value, n).over(window) for n, name in enumerate(names, 1)})
 
-        if not self.block_rows:
-            return lagged(rows, self.keys)
-        # The last rows of a block also visit the next one, where they serve as its history.
-        visits = F.expr(f"explode(sequence(_block, (_place + {len(names)}) div {self.block_rows}))")
-        visiting = lagged(self._blocks(rows).withColumn("_visit", visits), [*self.keys, "_visit"])
-        return visiting.where("_visit = _block").select(*rows.columns, *names)
+        def in_blocks(blocks: DataFrame, block_rows: int) -> DataFrame:
+            # The last rows of a block also visit the next one, where they serve as its history.
+            visits = F.expr(f"explode(sequence(_block, (_place + {len(names)}) div {block_rows}))")
+            return lagged(blocks.withColumn("_visit", visits), "_visit").where("_visit = _block")
+
+        return self._apply(rows, lagged, in_blocks)
 
     def fill_forward(self, rows: DataFrame, value: str) -> DataFrame:
         """Replace nulls with the nearest earlier value of the same series."""
 
-        def latest(column: str, keys: Sequence[str], order: Order, until: int) -> Column:
+        def latest(column: str, keys: Sequence[str], order: Order, until: int = 0) -> Column:
             window = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, until)
             return F.last(column, ignorenulls=True).over(window)
 
-        if not self.block_rows:
-            return rows.withColumn(value, latest(value, self.keys, self.order, 0))
-        blocks, block = self._blocks(rows), [*self.keys, "_block"]
-        last_known = F.max_by(value, F.when(F.col(value).isNotNull(), F.col("_place")))
-        ends = blocks.groupBy(*block).agg(last_known.alias("_end"))
-        handed_on = ends.select(*block, latest("_end", self.keys, ["_block"], -1).alias("_handed_on"))
-        filled = F.coalesce(latest(value, block, self.order, 0), "_handed_on")
-        return look_up(blocks, handed_on, block).withColumn(value, filled).select(*rows.columns)
-
-    def _blocks(self, rows: DataFrame) -> DataFrame:
-        numbered = number_rows(rows, [*self.keys, *self.order], "_place").rows
-        return numbered.withColumn("_block", F.expr(f"_place div {self.block_rows}"))
+        def in_blocks(blocks: DataFrame, _: int) -> DataFrame:
+            block = [*self.keys, "_block"]
+            last_known = F.max_by(value, F.when(F.col(value).isNotNull(), F.col("_place")))
+            ends = blocks.groupBy(*block).agg(last_known.alias("_end"))
+            handed_on = ends.select(*block, latest("_end", self.keys, ["_block"], -1).alias("_handed_on"))
+            filled = F.coalesce(latest(value, block, self.order), "_handed_on")
+            return look_up(blocks, handed_on, block).withColumn(value, filled)
+
+        return self._apply(rows, lambda part: part.withColumn(value, latest(value, self.keys, self.order)), in_blocks)
+
+    def _apply(
+        self,
+        rows: DataFrame,
+        whole: Callable[[DataFrame], DataFrame],
+        in_blocks: Callable[[DataFrame, int], DataFrame],
+    ) -> DataFrame:
+        if self.oversized is None:
+            return whole(rows)
+        short, long = (look_up(rows, self.oversized, self.keys, how) for how in ("left_anti", "left_semi"))
+        block_rows = math.ceil(MAX_GROUP_ROWS.get(rows.sparkSession) / _BLOCKS_PER_TASK)
+        numbered = number_rows(long, [*self.keys, *self.order], "_place").rows
+        blocks = numbered.withColumn("_block", F.expr(f"_place div {block_rows}"))
+        done = whole(short)
+        return done.union(in_blocks(blocks, block_rows).select(*done.columns))

@@ -24,7 +24,8 @@ _MINUTES = r"\A *([0-9]{1,4})분 *\z"
 def hops(trips: DataFrame) -> DataFrame:
     """One row per pair of consecutive stops of each ``route``, with ``hop`` from 1."""
     moving = trips.where("size(route) > 1").withColumn("hop", F.expr("explode(sequence(1, size(route) - 1))"))
-    return moving.selectExpr("trip_id", "hop", "route[hop - 1] AS prev_station", "route[hop] AS station", "requested_at")
+    ends = ("route[hop - 1] AS prev_station", "route[hop] AS station")
+    return moving.selectExpr("trip_id", "hop", *ends, "requested_at")
 
 
 def time_hops(trips: DataFrame, forecasts: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from metrolag.plans.common_sql import snap_to_zero, whole_number
 from metrolag.sources.tables import FEED_FIELDS
 
 
-def judged(records: str) -> str:
+def with_verdicts(records: str) -> str:
     """Feed records with their normalised columns and verdict."""
     return f"""
     SELECT *, CASE
@@ -29,7 +29,7 @@ def hourly_means(records: str, dated_by: str) -> str:
         hour(received_at)::INT AS hour,
         floor((200 * sum(duration) + count(*)) / (2 * count(*))) / 100 AS avg_duration,
         min(duration) AS min_duration, max(duration) AS max_duration, count(*) AS sample_count
-    FROM ({judged(records)}) WHERE verdict = 'valid' GROUP BY ALL
+    FROM ({with_verdicts(records)}) WHERE verdict = 'valid' GROUP BY ALL
     """
 
 
@@ -44,7 +44,7 @@ def hourly_facts(records: str, dated_by: str) -> str:
 
 VERDICTS = f"""
 SELECT snapshot_id, row_num, station, prev_station, line_id, direction, duration, received_at, verdict
-FROM ({judged("arrivals")})
+FROM ({with_verdicts("arrivals")})
 """
 
 DISTINCT_RECORDS = f"""

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from metrolag.operators import quality
 from metrolag.operators.arrivals import typed_raw
-from metrolag.operators.daily_run import run_dates
 from metrolag.operators.facts import segment_delays
 from metrolag.operators.reports import reconcile
+from metrolag.plans.daily_run import run_dates
 from metrolag.sources import snapshots
 from metrolag.sources.catalog import publish_table
 from metrolag.sources.partitioned import DAY_FOLDERS, replacing_partitions
@@ -34,7 +34,7 @@ def daily_segment_etl(
     """
     if raw_dir is None:
         raw_dir = new_folder(spark, "snapshots")
-        snapshots.write_snapshots(snapshots.snapshots_from_polls(read_table(spark, data_dir, "feed_polls")), raw_dir)
+        snapshots.land_snapshots(read_table(spark, data_dir, "feed_polls"), raw_dir)
     if dates is None:
         dates = [as_of - dt.timedelta(days=1)] if as_of else snapshots.landed_dates(spark, raw_dir)
     output_dir = output_dir or new_folder(spark, "daily-facts")

@@ -1,7 +1,7 @@
 """The hour-matrix and series jobs in DuckDB SQL."""
 
 from metrolag.domain import HOUR_COLUMNS, SERVICE_HOURS
-from metrolag.plans.arrivals_sql import judged
+from metrolag.plans.arrivals_sql import with_verdicts
 from metrolag.plans.common_sql import run_seconds
 
 HOUR_CELLS = f"""
@@ -18,7 +18,7 @@ WITH wanted AS (
 matched AS (
     SELECT w.*, hour(received_at) AS hour,
         if(scheduled_s > 0 AND abs(duration::BIGINT - scheduled_s) > 60, scheduled_s, duration) AS repaired
-    FROM wanted w LEFT JOIN ({judged("arrivals")}) a
+    FROM wanted w LEFT JOIN ({with_verdicts("arrivals")}) a
         ON a.station = w.station AND a.prev_station = w.prev_station AND collected_at::DATE = service_date)
 SELECT service_date, segment_id, station, prev_station, line, direction,
     {", ".join(f"avg(repaired) FILTER (hour = {hour}) AS h{hour}" for hour in SERVICE_HOURS)}

@@ -1,13 +1,13 @@
 """The final tables of the streaming jobs, in DuckDB SQL over the whole input."""
 
-from metrolag.plans.arrivals_sql import hourly_facts, hourly_means, judged
+from metrolag.plans.arrivals_sql import hourly_facts, hourly_means, with_verdicts
 from metrolag.plans.common_sql import snap_to_zero
 from metrolag.plans.features_sql import FEATURE_TABLE
 from metrolag.plans.ingest_sql import SNAPSHOT_RECORDS
 
 ARRIVAL_LOG = f"""
 SELECT poll_id, position, collected_at, station, prev_station, line_id, direction, duration, received_at, verdict
-FROM ({judged(f"({SNAPSHOT_RECORDS})")})
+FROM ({with_verdicts(f"({SNAPSHOT_RECORDS})")})
 """
 
 HOURLY_WINDOWS = f"""

@@ -23,9 +23,9 @@ class Setting:
 MAX_GROUP_ROWS = Setting("spark.metrolag.maxGroupRows", 1_000_000)
 
 # The most nodes plus edges of a network that is searched inside tasks. Larger ones are searched by joins.
-MAX_NETWORK_SIZE = Setting("spark.metrolag.maxNetworkSize", 20_000)
+MAX_NETWORK_SIZE = Setting("spark.metrolag.maxNetworkSize", 250_000)
 
-# The requests that one task routes, times the nodes plus edges of their network.
+# About how many nodes and edges the searches of one task visit. Busier networks get more tasks.
 SEARCH_SHARD_WORK = Setting("spark.metrolag.searchShardWork", 10_000_000)
 
 # A search by joins that is still improving after this many hops fails instead of returning its routes.
@@ -39,5 +39,3 @@ CONCURRENT_FITS = Setting("spark.metrolag.concurrentFits", 10)
 
 # The folders over which a per-segment export is spread. Reading one segment opens one of them.
 SEGMENT_BUCKETS = Setting("spark.metrolag.segmentBuckets", 16)
-
-SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)

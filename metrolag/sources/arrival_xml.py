@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from metrolag.functions.parsing import whole_number
 from metrolag.sources import folders
 from metrolag.sources.csv_files import read_by_header, save_csv
-from metrolag.sources.partitioned import replacing_partitions
+from metrolag.sources.partitioned import appending
 from metrolag.sources.polls import XML_FEED, each_once, succeeded
 from metrolag.sources.tables import FEED_FIELDS
 
@@ -103,9 +103,9 @@ def xml_arrivals(replies: DataFrame) -> DataFrame:
 
 
 def write_arrival_csv(arrivals: DataFrame, path: str) -> None:
-    """Write one CSV folder per call date. Lists go back to the feed's comma-separated form."""
+    """Add rows to one CSV folder per call date. Lists go back to the feed's comma-separated form."""
     lists = {name: F.array_join(name, ",") for name, kind in ROW_SCHEMA.items() if kind.startswith("array")}
-    save_csv(replacing_partitions(arrivals.withColumns(lists), "call_date"), path)
+    save_csv(appending(arrivals.withColumns(lists), "call_date"), path)
 
 
 def read_arrival_csv(spark: SparkSession, path: str, latest_dates: int | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Tables that are laid out by date and rewritten one date at a time."""
+"""Writers for tables that are laid out by date and grow or change one date at a time."""
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -17,6 +17,11 @@ def partitioned(rows: DataFrame, *columns: str) -> DataFrameWriter:
     return rows.hint("rebalance", *columns).write.partitionBy(*columns)
 
 
+def appending(rows: DataFrame, *columns: str) -> DataFrameWriter:
+    """A writer that adds files to partitions and removes none."""
+    return partitioned(rows, *columns).mode("append")
+
+
 def replacing_partitions(rows: DataFrame, *columns: str) -> DataFrameWriter:
     """A writer that replaces the partitions it has rows for and leaves all others alone."""
     return partitioned(rows, *columns).mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metrolag.operators.joins import spread
+from metrolag.sources import folders
+from metrolag.sources.csv_files import read_csv
 
 JSON_FEED = "arrival_json"
 XML_FEED = "arrival_xml"
@@ -24,3 +26,17 @@ def answered_polls(polls: DataFrame, feed: str) -> DataFrame:
     """The successful polls of one feed, each once however often it was logged."""
     answered = polls.where((F.col("feed") == feed) & succeeded())
     return each_once(answered.select("poll_id", "collector", "polled_at", "body"))
+
+
+def not_yet_stored(polls: DataFrame, stored: DataFrame, stored_date: Column) -> DataFrame:
+    """The polls whose ``poll_id`` is not in a dated table. Its older partitions are not read."""
+    since = polls.agg(F.min("polled_at").cast("date")).first()[0]
+    return polls.join(stored.where(stored_date >= F.lit(since)).select("poll_id"), "poll_id", "left_anti")
+
+
+def not_yet_exported(polls: DataFrame, path: str, date_column: str) -> DataFrame:
+    """The polls that have no rows yet in a dated CSV export whose first column is ``poll_id``."""
+    spark = polls.sparkSession
+    if not folders.exists(spark, path):
+        return polls
+    return not_yet_stored(polls, read_csv(spark, path, f"poll_id bigint, {date_column} date"), F.col(date_column))

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from metrolag.functions.json_text import json_document
 from metrolag.functions.parsing import once
 from metrolag.sources import folders
-from metrolag.sources.partitioned import DAY_FOLDERS, replacing_partitions, with_day_folders
-from metrolag.sources.polls import JSON_FEED, answered_polls
+from metrolag.sources.partitioned import DAY_FOLDERS, appending, with_day_folders
+from metrolag.sources.polls import JSON_FEED, answered_polls, not_yet_stored
 from metrolag.sources.tables import FEED_FIELDS
 
 # The feed sends numbers both bare and quoted, so every field is read as text.
@@ -46,10 +46,21 @@ def snapshot_records(snapshots: DataFrame, *keep: str) -> DataFrame:
     return records.selectExpr(*keep, "index + 1 AS position", *fields)
 
 
-def write_snapshots(snapshots: DataFrame, raw_dir: str) -> None:
-    """Land snapshots as JSON Lines under ``year=/month=/day=``, replacing the days they cover."""
-    dated = with_day_folders(snapshots, F.col("collection_time"))
-    replacing_partitions(dated, *DAY_FOLDERS).json(raw_dir, ignoreNullFields=False)
+def landed_snapshots(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The snapshots that ``land_snapshots`` wrote, without their records."""
+    schema = "poll_id bigint, collection_time timestamp_ntz, source string, record_count int"
+    days = [path for path in _day_folders(spark, raw_dir) if "/day=" in path]
+    reader = spark.read.schema(f"{schema}, year int, month int, day int").option("basePath", raw_dir)
+    return reader.json(days, pathGlobFilter="part-*")
+
+
+def land_snapshots(polls: DataFrame, raw_dir: str) -> None:
+    """Add the snapshots of polls that have not landed yet, as JSON Lines under ``year=/month=/day=``."""
+    spark = polls.sparkSession
+    if folders.exists(spark, raw_dir):
+        polls = not_yet_stored(polls, landed_snapshots(spark, raw_dir), F.make_date(*DAY_FOLDERS))
+    dated = with_day_folders(snapshots_from_polls(polls), F.col("collection_time"))
+    appending(dated, *DAY_FOLDERS).json(raw_dir, ignoreNullFields=False)
 
 
 def _day_folders(spark: SparkSession, raw_dir: str) -> dict[str, dt.date]:

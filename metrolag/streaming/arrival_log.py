@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metrolag.operators.arrivals import NORMALISED, judge
+from metrolag.operators.arrivals import NORMALISED, with_verdict
 from metrolag.sources import folders
 from metrolag.sources.partitioned import replacing_partitions
 from metrolag.sources.polls import JSON_FEED, succeeded
@@ -44,7 +44,7 @@ class ArrivalLog:
         stored = self._read(polls.sparkSession, f"{{{','.join(dates)}}}").where(F.col("batch") < batch_id)
         new = polls.join(stored.where("position = 1").select("poll_id"), "poll_id", "left_anti")
         snapshots = snapshots_from_polls(new).withColumnRenamed("collection_time", "collected_at")
-        records = judge(snapshot_records(snapshots, "poll_id", "collected_at")).selectExpr(
+        records = with_verdict(snapshot_records(snapshots, "poll_id", "collected_at")).selectExpr(
             "poll_id",
             "position",
             "collected_at",

@@ -4,6 +4,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +18,8 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
-    if context.getCheckpointDir() is None:
+    in_use = context.getCheckpointDir()
+    if in_use is None or (configured and f"{urlparse(configured).path.rstrip('/')}/" not in in_use):
         context.setCheckpointDir(configured or _temporary_folder(context.master))
     return configured or context.getCheckpointDir()
 

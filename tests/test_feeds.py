@@ -5,11 +5,13 @@ import logging
 import re
 from xml.etree import ElementTree
 
+import pytest
+
 from metrolag.plans import ingest
 from metrolag.sources.arrival_xml import ROW_SCHEMA, read_arrival_csv
 from metrolag.sources.tables import FEED_FIELDS
 from tests.plain_replies import integer
-from tests.support import assert_same_rows, table_rows
+from tests.support import assert_same_rows, data_files, table_rows, write_tables
 
 
 def answered(data_dir: str, feed: str) -> list[dict]:
@@ -73,3 +75,18 @@ def test_sample_pages_give_one_row_per_marker(spark, sample_dir):
         expected += [(poll["poll_id"], position, code and code[1]) for position, code in enumerate(codes, 1)]
     positions = ingest.collect_train_positions(spark, sample_dir)
     assert sorted(positions.select("poll_id", "position", "station_code").collect()) == sorted(expected)
+
+
+@pytest.mark.parametrize("job", [ingest.collect_snapshots, ingest.collect_arrival_xml, ingest.collect_train_positions])
+def test_a_later_run_adds_only_new_polls_and_removes_nothing(spark, odd_dir, tmp_path, job):
+    def stored_lines(folder: str) -> list[str]:
+        lines = (line for path in (tmp_path / folder).rglob("part-*") for line in path.read_text("utf-8").splitlines())
+        return sorted(line for line in lines if not line.startswith("poll_id"))
+
+    earlier = [poll for poll in table_rows(odd_dir, "feed_polls") if poll["poll_id"] % 2]
+    job(spark, write_tables(tmp_path / "earlier", feed_polls=earlier), str(tmp_path / "twice"))
+    first_files = data_files(tmp_path / "twice")
+    for folder in ("twice", "once"):
+        job(spark, odd_dir, str(tmp_path / folder))
+    assert set() < first_files < data_files(tmp_path / "twice")
+    assert stored_lines("twice") == stored_lines("once")

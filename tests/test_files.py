@@ -93,8 +93,12 @@ def test_matrices_are_built_from_dated_folders_as_from_the_table(spark, odd_dir,
 
 
 def test_daily_matrices_align_by_name(spark, tmp_path):
-    korean = [["", "7", "4", "역명", "호선", "상하행", "이전역", "5"], ["2024-05-01", 7.5, 1, "가", "2호선", "상행", "나", ""]]
-    write_csv(tmp_path / "2024-05-01" / "day.csv", [*korean, ["2024-05-01", 1, 1, "가", "2호선", "하행", "종점", 1]])
+    korean = [
+        ["", "7", "4", "역명", "호선", "상하행", "이전역", "5"],
+        ["2024-05-01", 7.5, 1, "가", "2호선", "상행", "나", ""],
+        ["2024-05-01", 1, 1, "가", "2호선", "하행", "종점", 1],
+    ]
+    write_csv(tmp_path / "2024-05-01" / "day.csv", korean)
     (tmp_path / "2024-05-02").mkdir()
     english = [["h5", "prev_station", "station", "service_date"], [5.25, "나", " 가, 1", "2024-05-03"]]
     write_csv(tmp_path / "2024-05-03" / "day.csv", english)
@@ -125,7 +129,8 @@ def test_features_are_built_from_segment_files_as_from_the_table(spark, tmp_path
 
 def test_stop_lists_keep_file_order_and_the_session_is_left_alone(spark, tmp_path):
     header = ["연번", "호선", "역명", "시간(분)"]
-    write_csv(tmp_path / "a.csv", [header, [9, 2, "똠방", "0:00"], [1, 1, " 가, 나", ""], [5, 2, "가", "2:30"]], "cp949")
+    interleaved = [[9, 2, "똠방", "0:00"], [1, 1, " 가, 나", ""], [5, 2, "가", "2:30"]]
+    write_csv(tmp_path / "a.csv", [header, *interleaved], "cp949")
     write_csv(tmp_path / "b.csv", [header, [1, 3, "다", "1:2:3"], [1, 3, "다", "01:05"]], "cp949")
     stops = ingest.import_network_csv(spark, str(tmp_path))
     assert spark.conf.get("spark.sql.legacy.javaCharsets") == "false"

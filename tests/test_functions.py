@@ -24,7 +24,8 @@ def evaluate(spark, function, schema: str, cases: dict) -> dict:
 
 
 def test_whole_numbers_are_read_strictly(spark):
-    cases = {" +045 ": 45, "-2147483648": -(2**31)} | dict.fromkeys(("2147483648", "87.5", "9\n", "\t9", "９", "", None))
+    cases = {" +045 ": 45, "-2147483648": -(2**31)}
+    cases |= dict.fromkeys(("2147483648", "87.5", "9\n", "\t9", "９", "", None))
     assert evaluate(spark, whole_number, "text string", cases) == cases
 
 
@@ -34,8 +35,8 @@ def test_run_times_need_exactly_minutes_and_seconds(spark):
 
 
 def test_feed_times_must_be_real(spark):
-    cases = {"2024-02-29 02:30:00.0": dt.datetime(2024, 2, 29, 2, 30)}
-    cases |= dict.fromkeys(("2023-02-29 08:00:00", "2024-05-01 23:59:60", "0000-01-01 00:00:00", " 2024-05-01 08:00:00"))
+    cases = {"2024-02-29 02:30:00.0": dt.datetime(2024, 2, 29, 2, 30), " 2024-05-01 08:00:00": None}
+    cases |= dict.fromkeys(("2023-02-29 08:00:00", "2024-05-01 23:59:60", "0000-01-01 00:00:00"))
     assert evaluate(spark, feed_time, "text string", cases) == cases
 
 
@@ -70,14 +71,17 @@ def test_the_hourly_mean_is_taken_after_the_segment_fill(spark, tmp_path):
     day = {"service_date": dt.date(2024, 5, 1), "prev_station": "P"}
     cells = [("A", 100.0), ("A", None), ("B", 160.0), ("C", None)]
     matrix = [day | {"matrix_id": n, "station": name, "h8": value} for n, (name, value) in enumerate(cells)]
-    filled = impute_hourly_mean(spark, write_tables(tmp_path, hour_matrix=matrix)).where("hour = 8").orderBy("matrix_id")
+    filled = impute_hourly_mean(spark, write_tables(tmp_path, hour_matrix=matrix)).where("hour = 8")
     expected = [(100, "observed"), (100, "segment"), (160, "observed"), (120, "hour")]
-    assert filled.select("duration", "origin").collect() == expected
+    assert filled.orderBy("matrix_id").select("duration", "origin").collect() == expected
 
 
-@pytest.mark.parametrize(("total", "train", "folds"), [(20, 16, [None] * 5 + sorted([1, 2, 3, 4, 5] * 3)), (5, 4, [None] * 5)])
+@pytest.mark.parametrize(
+    ("total", "train", "folds"), [(20, 16, [None] * 5 + sorted([1, 2, 3, 4, 5] * 3)), (5, 4, [None] * 5)]
+)
 def test_the_remainder_of_a_time_split_goes_to_the_first_block(spark, total, train, folds):
-    rows = with_time_split(spark.range(total).selectExpr("id div 7 AS ts", "id AS matrix_id")).orderBy("position").collect()
+    tied_in_time = spark.range(total).selectExpr("id div 7 AS ts", "id AS matrix_id")
+    rows = with_time_split(tied_in_time).orderBy("position").collect()
     assert [row.test_fold for row in rows] == folds
     assert [row.split for row in rows] == ["train"] * train + ["test"] * (total - train)
 
