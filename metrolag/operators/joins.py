@@ -13,11 +13,13 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
 
     Spark broadcasts the table if it finds it small, and otherwise splits the partitions of hot keys.
     It cannot split a join that reuses the shuffle of an aggregation, which is what most lookup tables
-    come from. Joining on one packed key gives the join a shuffle of its own.
+    come from. Joining on one packed key gives the join a shuffle of its own, and the key's hash lets its
+    sort compare numbers instead of names.
     """
-    packed = F.struct(*keys)
-    keyed = table.withColumn("_key", packed).drop(*keys)
-    return rows.join(keyed, packed == F.col("_key"), how).drop("_key")
+    types = dict(rows.dtypes)
+    packed = f"struct({', '.join(f'CAST({key} AS {types[key]}) AS {key}' for key in keys)})"
+    keyed = table.selectExpr(f"{packed} AS _key", f"* EXCEPT ({', '.join(keys)})")
+    return rows.join(keyed, F.expr(f"xxhash64({packed}) = xxhash64(_key) AND {packed} = _key"), how).drop("_key")
 
 
 def for_each(rows: DataFrame, slots: DataFrame) -> DataFrame:

@@ -143,7 +143,7 @@ def station_graph(stops: DataFrame) -> Graph:
 
 def _named_neighbours(stops: DataFrame) -> DataFrame:
     """The catalog's first previous and first next name of each stop. It writes ``None`` for no neighbour."""
-    named = stops.selectExpr("line", "station", "explode(array(get(prev_names, 0), get(next_names, 0))) AS name")
+    named = stops.withColumn("name", F.expr("explode(array(get(prev_names, 0), get(next_names, 0)))"))
     return named.where("name != 'None' AND name != station")
 
 
@@ -169,6 +169,22 @@ def flag_dangling(graph: Graph, dangling: DataFrame) -> DataFrame:
     return edges.selectExpr(*_PAIR, "coalesce(from_station_unknown, to_station_unknown, false) AS dangling")
 
 
+def catalog_findings(stops: DataFrame) -> DataFrame:
+    """One row per stop and way in which its catalog entry contradicts the stop lists, with a ``detail``."""
+    codes = stops.where("station_code IS NOT NULL").groupBy("station_code")
+    shared = codes.agg(F.expr("min(station) != max(station) AS code_is_shared"))
+    entries = look_up(look_up(stops, stations_with_lines(stops), ["station"]), shared, ["station_code"])
+    details = """map(
+        'missed_transfer', if(is_transfer AND NOT transfer_flag <=> 'True', array_join(lines, ','), NULL),
+        'false_transfer', if(NOT is_transfer AND transfer_flag = 'True', array_join(lines, ','), NULL),
+        'reused_code', if(code_is_shared, station_code, NULL)
+    )"""
+    stop = ("stop_id", "line", "station")
+    contradictions = entries.selectExpr(*stop, f"explode({details}) AS (finding, detail)").where("detail IS NOT NULL")
+    unknown = look_up(_named_neighbours(stops), dangling_names(stops), ["name"], "left_semi")
+    return contradictions.union(unknown.selectExpr(*stop, "'dangling_neighbour'", "name").distinct())
+
+
 def graph_size(graph: Graph, stations: DataFrame) -> DataFrame:
     """One row with the numbers of nodes, directed edges and transfer stations, and the mean edge time."""
     parts = graph.edges.selectExpr("'edge' AS kind", "seconds")

@@ -38,6 +38,18 @@ def time_hops(trips: DataFrame, forecasts: DataFrame) -> DataFrame:
     )
 
 
+def arrival_estimates(departures: DataFrame, timed_hops: DataFrame) -> DataFrame:
+    """Each trip's ride time and arrival. Both are null unless every hop is timed."""
+    rides = timed_hops.groupBy("trip_id").agg(
+        F.expr("int(count(*)) AS hops"),
+        F.expr("int(count(hop_seconds)) AS timed_hops"),
+        F.expr("if(count(hop_seconds) = count(*), sum(hop_seconds), NULL) AS ride_seconds"),
+    )
+    trips = departures.select("trip_id", "departs_at").join(rides, "trip_id", "left").fillna(0, ["hops", "timed_hops"])
+    # Noise in the sum is rounded away first, so that it cannot add a second.
+    return trips.withColumn("arrives_at", F.timestamp_add("SECOND", F.ceil(F.round("ride_seconds", 6)), "departs_at"))
+
+
 def departures_from_boards(trips: DataFrame, segments: DataFrame) -> DataFrame:
     """Each trip's first line and direction, the board's message for it and the resulting departure."""
     first_hop = trips.withColumns({"prev_station": F.get("route", 0), "station": F.get("route", 1)})

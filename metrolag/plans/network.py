@@ -69,6 +69,11 @@ def build_catalog_graph(spark: SparkSession, data_dir: str, output_dir: str | No
     return network.flag_dangling(network.catalog_graph(stops), dangling)
 
 
+def audit_station_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the catalog entries to correct: wrong transfer flags, reused codes and unknown neighbours."""
+    return network.catalog_findings(_stops(spark, data_dir))
+
+
 def reload_graph_json(spark: SparkSession, data_dir: str, graph_dir: str | None = None) -> DataFrame:
     """Load a saved graph, recover stations and lines from its node ids and count each node's edges.
 

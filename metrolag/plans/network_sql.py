@@ -68,6 +68,20 @@ SELECT DISTINCT unnest([station, name]) AS from_station, unnest([name, station])
 FROM named
 """
 
+CATALOG_FINDINGS = f"""
+SELECT stop_id, line, station, if(is_transfer, 'missed_transfer', 'false_transfer') AS finding,
+    array_to_string(lines, ',') AS detail
+FROM line_stops JOIN ({STATION_LINES}) USING (station)
+WHERE is_transfer != coalesce(transfer_flag = 'True', false)
+UNION
+SELECT stop_id, line, station, 'reused_code', station_code FROM line_stops
+WHERE station_code IN (SELECT station_code FROM line_stops GROUP BY ALL HAVING count(DISTINCT station) > 1)
+UNION
+SELECT stop_id, line, station, 'dangling_neighbour', name
+FROM (SELECT *, unnest([prev_names[1], next_names[1]]) AS name FROM line_stops)
+WHERE name != 'None' AND name NOT IN (SELECT station FROM line_stops)
+"""
+
 GRAPH_SIZES = " UNION ALL ".join(
     f"""SELECT '{name}' AS graph, (SELECT count(*) FROM ({nodes})) AS nodes, count(*) AS edges,
         (SELECT count(*) FROM ({STATION_LINES}) WHERE is_transfer) AS transfer_stations,

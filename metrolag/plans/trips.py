@@ -26,6 +26,11 @@ def next_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.departures_from_boards(requests, segments)
 
 
+def trip_arrival_times(spark: SparkSession, data_dir: str, forecasts_csv: str | None = None) -> DataFrame:
+    """Tell when each trip arrives: the next departure on the board plus the forecast time of all its hops."""
+    return trips.arrival_estimates(next_departures(spark, data_dir), predict_trip_times(spark, data_dir, forecasts_csv))
+
+
 def trip_delay_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price each trip with delays and missed transfers, and grade its risk."""
     tables = ("trip_requests", "track_segments", "line_stops", "edge_delays")

@@ -34,6 +34,13 @@ SELECT trip_id, line, direction,
 FROM trip_requests LEFT JOIN ({FIRST_LISTINGS}) ON prev_station = route[1] AND station = route[2]
 """
 
+TRIP_ARRIVALS = f"""
+SELECT trip_id, departs_at, count(hop)::INT AS hops, count(hop_seconds)::INT AS timed_hops,
+    CASE WHEN hops = timed_hops THEN sum(hop_seconds) END AS ride_seconds,
+    departs_at + to_seconds(ceil(round(ride_seconds, 6))) AS arrives_at
+FROM ({BOARD_DEPARTURES}) LEFT JOIN ({HOP_TIMES}) USING (trip_id) GROUP BY trip_id, departs_at
+"""
+
 TRIP_PRICES = f"""
 WITH hops AS (
     SELECT trip_id, hop, prev_station AS from_station, station AS to_station, line, scheduled_s,
