@@ -4,11 +4,12 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from metrolag.domain import SEGMENT
+from metrolag.domain import SEGMENT, SERVICE_HOURS
 from metrolag.forecasting.methods import DAY, METHODS, mean
 from metrolag.models.metrics import error_measures
 
@@ -30,24 +31,32 @@ _FIT = pa.schema(
 )
 
 
-def holdout_forecasts(grid: DataFrame, models: Sequence[str]) -> DataFrame:
-    """One row per model and held-out hour of each series of an unbroken hourly grid.
+def _hourly(days: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """One segment's clock hours from its first to its last value, and the latest value at each."""
+    midnights = days["service_date"].to_numpy().astype("datetime64[h]")
+    times, values = np.add.outer(midnights, SERVICE_HOURS).ravel(), pc.list_flatten(days["means"]).to_numpy()
+    times, values = times[~np.isnan(values)], values[~np.isnan(values)]
+    grid = np.arange(times[0], times[-1] + 1) if len(times) else times
+    return grid, values[np.searchsorted(times, grid, side="right") - 1]
 
-    A series has one row per clock hour, under 9,000 a year, however much data it was averaged from.
+
+def holdout_forecasts(days: DataFrame, models: Sequence[str]) -> DataFrame:
+    """One row per model and held-out hour of each segment, from its ``daily_means``.
+
+    Series travel to and from the tasks as arrays, which is far cheaper than one row per hour.
     """
 
-    def forecast(segment: tuple, series: pa.Table) -> pa.Table:
-        series, size = series.select(["ts", "duration"]).sort_by("ts"), len(series) * 4 // 5
-        if not size:
+    def forecast(segment: tuple, own_days: pa.Table) -> pa.Table:
+        times, values = _hourly(own_days.sort_by("service_date"))
+        if not (size := len(values) * 4 // 5):
             return _FIT.empty_table()
-        history, actual = np.split(series["duration"].to_numpy(), [size])
+        history, actual = np.split(values, [size])
         fallback = size < MIN_TRAINING_HOURS or not np.isfinite(history).all()
-        common = dict(zip(SEGMENT, segment), train_size=size, fallback=fallback, first_hour=series["ts"][size])
+        common = dict(zip(SEGMENT, segment), train_size=size, fallback=fallback, first_hour=times[size].item())
         fits = ((mean if fallback else METHODS[model])(history, len(actual)) | {"model": model} for model in models)
         return pa.Table.from_pylist([common | fit | {"actual": actual} for fit in fits], _FIT)
 
-    schema = from_arrow_schema(_FIT, prefer_timestamp_ntz=True)
-    fitted = grid.select(*SEGMENT, "ts", "duration").groupBy(*SEGMENT).applyInArrow(forecast, schema)
+    fitted = days.groupBy(*SEGMENT).applyInArrow(forecast, from_arrow_schema(_FIT, prefer_timestamp_ntz=True))
     hours = fitted.selectExpr("* EXCEPT (yhat)", "posexplode(yhat) AS (ahead, yhat)")
     per_hour = {"ts": F.timestamp_add("HOUR", "ahead", "first_hour"), "actual": F.get("actual", "ahead")}
     return hours.withColumns(per_hour).drop("ahead", "first_hour")

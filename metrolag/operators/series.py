@@ -33,14 +33,17 @@ def settled_series(matrix: DataFrame) -> DataFrame:
     return series.fill_forward(cells, "duration")
 
 
-def unbroken_hours(matrix: DataFrame) -> DataFrame:
-    """Each segment on every clock hour from its first to its last value, carrying values forward.
+def daily_means(matrix: DataFrame) -> DataFrame:
+    """One row per segment and date, with the ``means`` of its service hours, partitioned by segment.
 
-    Rows are first averaged to one per segment and date, so the calendar bounds the length of a series.
-    The result is partitioned by segment.
+    However many rows a segment had, the calendar bounds what is left of it.
     """
-    days = matrix.groupBy(*SEGMENT, "service_date").agg(per_hour("avg({cell})").alias("means"))
-    values = hour_cells(spread(days, *SEGMENT), F.col("means")).where("observed IS NOT NULL")
+    return spread(matrix.groupBy(*SEGMENT, "service_date").agg(per_hour("avg({cell})").alias("means")), *SEGMENT)
+
+
+def unbroken_hours(days: DataFrame) -> DataFrame:
+    """Put ``daily_means`` on every clock hour from the first to the last value, carrying values forward."""
+    values = hour_cells(days, F.col("means")).where("observed IS NOT NULL")
     following = F.lead("ts").over(Window.partitionBy(*SEGMENT).orderBy("ts"))
     spans = values.withColumn("hours", F.coalesce(F.timestamp_diff("HOUR", "ts", following), F.lit(1)))
     return spans.withColumn("age", F.expr("explode(sequence(0, int(hours) - 1))")).selectExpr(

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from metrolag.domain import SEGMENT
 from metrolag.forecasting.holdout import holdout_forecasts, score_forecasts
 from metrolag.forecasting.methods import METHODS
-from metrolag.operators.series import unbroken_hours
+from metrolag.operators.series import daily_means
 from metrolag.operators.trips import time_hops
 from metrolag.sources.csv_files import export_by_segment
 from metrolag.sources.tables import read_table
@@ -13,7 +13,7 @@ from metrolag.workspace import new_folder
 
 
 def _export(spark: SparkSession, data_dir: str, output_dir: str | None, model: str, *details: str) -> DataFrame:
-    forecasts = holdout_forecasts(unbroken_hours(read_table(spark, data_dir, "hour_matrix")), [model])
+    forecasts = holdout_forecasts(daily_means(read_table(spark, data_dir, "hour_matrix")), [model])
     wanted = forecasts.select(*SEGMENT, "ts", "actual", "fallback", "yhat", *details)
     return export_by_segment(wanted, output_dir or new_folder(spark, "forecasts"))
 
@@ -35,8 +35,8 @@ def forecast_trigonometric(spark: SparkSession, data_dir: str, output_dir: str |
 
 def forecast_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit all three forecasts for every segment and compare their errors on the held-out hours."""
-    grid = unbroken_hours(read_table(spark, data_dir, "hour_matrix"))
-    return score_forecasts(holdout_forecasts(grid, list(METHODS)))
+    days = daily_means(read_table(spark, data_dir, "hour_matrix"))
+    return score_forecasts(holdout_forecasts(days, list(METHODS)))
 
 
 def forecast_trip_times(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -78,4 +78,4 @@ def fill_from_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put every segment on an unbroken hourly grid, ready for forecasting."""
-    return series.unbroken_hours(read_table(spark, data_dir, "hour_matrix"))
+    return series.unbroken_hours(series.daily_means(read_table(spark, data_dir, "hour_matrix")))

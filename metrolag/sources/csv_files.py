@@ -1,6 +1,5 @@
 """CSV that reads back exactly as written, and CSV from elsewhere whose headers vary."""
 
-import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -79,10 +78,10 @@ def file_name(path: Column) -> Column:
 
 
 def _headers(spark: SparkSession, path: str | list[str], names: Sequence[str], options: dict) -> DataFrame:
-    """Each ``file`` with its ``header``: the fields of its first line, found without parsing the others."""
+    """Each ``file`` with its ``header``: the fields of its first line that holds one of the names."""
     whole_lines = {**options, "header": False, "sep": _NONCHARACTER, "quote": _NONCHARACTER}
     lines = read_csv(spark, path, "text string", **whole_lines).selectExpr(*_ORIGIN, "text")
-    candidates = lines.where(F.col("text").rlike("|".join(re.escape(name) for name in names if not name.isdigit())))
+    candidates = lines.where(" OR ".join(f"contains(text, '{name}')" for name in names))
     fields = F.split(F.translate(F.min_by("text", "file_order"), f'"\r{_BYTE_ORDER_MARK}', ""), ",")
     return candidates.groupBy("file").agg(fields.alias("header"))
 
@@ -92,19 +91,20 @@ def read_by_header(
 ) -> DataFrame:
     """Read files whose columns differ, finding each column in each file's own header.
 
-    ``headings`` maps a column to the names under which it may appear. Values are text, and null where a
-    file lacks the column. ``file`` is the row's path and ``file_order`` rises through each file.
+    ``headings`` maps a column to the names under which it may appear. Files without the first column are
+    skipped; the others are null where a file lacks them. Values are text. ``file`` is the row's path and
+    ``file_order`` rises through each file.
     """
 
     def place(names: Sequence[str]) -> str:
         found = ", ".join(f"nullif(array_position(header, '{name}'), 0)" for name in names)
         return f"int(coalesce({found}))"
 
-    headers = _headers(spark, path, [name for names in headings.values() for name in names if name], options)
+    headers = _headers(spark, path, next(iter(headings.values())), options)
     places = pin(headers.selectExpr("*", *(f"{place(names)} AS {column}" for column, names in headings.items())))
     slots = [f"c{index}" for index in range(places.agg(F.max(F.size("header"))).first()[0] or 1)]
     lines = read_csv(spark, path, ", ".join(f"{slot} string" for slot in slots), header=False, **options)
-    rows = look_up(lines.selectExpr(*_ORIGIN, f"array({', '.join(slots)}) AS cells"), places, ["file"], "inner")
+    rows = look_up(lines.selectExpr(*_ORIGIN, *slots), places, ["file"], "inner").withColumn("cells", F.array(*slots))
     # The first field is left out of the comparison because it may begin with a byte order mark.
     below_header = rows.where("slice(cells, 2, size(header) - 1) != slice(header, 2, size(header) - 1)")
     return below_header.selectExpr("file", "file_order", *(f"element_at(cells, {name}) AS {name}" for name in headings))

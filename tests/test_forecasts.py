@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from metrolag.forecasting import methods
 from metrolag.forecasting.holdout import holdout_forecasts
-from metrolag.plans import forecasts, history
+from metrolag.operators.series import daily_means
+from metrolag.plans import forecasts
 from metrolag.plans.history_sql import HOURLY_GRID
 from metrolag.plans.trips_sql import HOP_TIMES
+from metrolag.sources.tables import read_table
 from tests.support import assert_same_rows, rows_of, run_sql
 
 JOBS = {
@@ -90,10 +92,12 @@ def test_waves_are_the_least_squares_fit_on_the_clock_hour(spark, sample_dir):
 
 
 def test_forecasts_do_not_see_the_held_out_hours(spark, odd_dir):
-    grid = history.hourly_grid(spark, odd_dir).where("station = '가람'")
-    honest = holdout_forecasts(grid, list(JOBS))
-    spoiled = F.when(F.col("ts") >= honest.agg(F.min("ts")).scalar(), 1e6).otherwise(F.col("duration"))
-    blind = holdout_forecasts(grid.withColumn("duration", spoiled), list(JOBS))
+    days = daily_means(read_table(spark, odd_dir, "hour_matrix").where("station = '가람'"))
+    honest = holdout_forecasts(days, list(JOBS))
+    known_hours_changed = "transform(means, mean -> mean * 0 + 1e6)"
+    spoiled = f"if(service_date > date'{honest.agg(F.min('ts')).first()[0].date()}', {known_hours_changed}, means)"
+    blind = holdout_forecasts(days.withColumn("means", F.expr(spoiled)), list(JOBS))
+    assert blind.where("actual = 1e6").count() > 0
     assert_same_rows(blind.drop("actual"), honest.drop("actual"))
 
 
