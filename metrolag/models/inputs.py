@@ -68,16 +68,21 @@ def learn_codes(rows: DataFrame) -> DataFrame:
 
 
 def encode(rows: DataFrame, codes: DataFrame) -> DataFrame:
-    """Add ``station_encoded`` and ``prev_station_encoded``, with -1 for a name that has no code."""
+    """Add ``station_encoded`` and ``prev_station_encoded``, with -1 for a name that has no code.
+
+    Rows that carry codes already are left as they are, so a table can be encoded once, while it is small.
+    """
+    if set(CODE_COLUMNS) <= set(rows.columns):
+        return rows
     for role, column in zip(SEGMENT, CODE_COLUMNS):
         known = codes.where(F.col("role") == role).selectExpr(f"name AS {role}", f"code AS {column}")
-        rows = look_up(rows.drop(column), known, [role])
+        rows = look_up(rows, known, [role])
     return rows.fillna(-1, CODE_COLUMNS)
 
 
 def complete_rows(rows: DataFrame, features: Sequence[str], target: str = "delay") -> DataFrame:
-    """The rows in which the target and all features are known."""
-    return rows.dropna(subset=[target, *features])
+    """The rows in which the target and all features are known. Station codes always are."""
+    return rows.dropna(subset=[target, *(name for name in features if name not in CODE_COLUMNS)])
 
 
 def learn_scaling(rows: DataFrame, features: Sequence[str]) -> Scaling:
@@ -104,11 +109,11 @@ class TrainingSet:
     target: str
 
     @classmethod
-    def prepare(cls, features: DataFrame, names: Sequence[str], target: str = "delay") -> "TrainingSet":
+    def prepare(
+        cls, features: DataFrame, codes: DataFrame, names: Sequence[str], target: str = "delay"
+    ) -> "TrainingSet":
         """Keep the named features, the target and each row's identity from a feature table."""
         if target in names:
             raise ValueError(f"{target} is a feature and cannot also be the target")
         wanted = dict.fromkeys((*ROW_KEY, *SEGMENT, "ts", target, *names))
-        kept = pin(with_trend_features(features).select(*(n for n in wanted if n not in CODE_COLUMNS)))
-        codes = learn_codes(kept)
-        return cls(with_random_split(encode(kept, codes)), codes, target)
+        return cls(with_random_split(pin(encode(with_trend_features(features), codes).select(*wanted))), codes, target)

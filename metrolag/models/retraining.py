@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from metrolag.models.boosting import BoostedTrees, Boosting
 from metrolag.models.delay_model import DelayModel
-from metrolag.models.inputs import BASE_FEATURES, EXTENDED_FEATURES, TrainingSet, complete_rows
+from metrolag.models.inputs import BASE_FEATURES, CODE_COLUMNS, EXTENDED_FEATURES, TrainingSet, complete_rows
 from metrolag.models.parallel import run_together
 from metrolag.models.store import ModelStore
 
@@ -35,8 +35,9 @@ def run_trials(data: TrainingSet, store: ModelStore, dates: Sequence[dt.date], s
     """Hold the trials of those dates that the store has not seen yet, and report on each."""
     done_until = last_trial_date(store)
     due = sorted(date for date in dates if date > done_until)
-    rows, row_date = complete_rows(data.rows, EXTENDED_FEATURES, data.target), F.col("ts").cast("date")
-    champion = store.in_use()
+    # A stored model may date from before some stations opened, so each model applies its own codes.
+    rows = complete_rows(data.rows, EXTENDED_FEATURES, data.target).drop(*CODE_COLUMNS)
+    row_date, champion = F.col("ts").cast("date"), store.in_use()
 
     # Models trained from scratch do not depend on earlier trials, so those are fitted ahead, together.
     blank = DelayModel(BASE_FEATURES, data.target, data.codes)

@@ -7,7 +7,7 @@ from metrolag.domain import SEGMENT
 from metrolag.functions import times
 from metrolag.functions.delays import delay_indicators
 from metrolag.functions.numeric import rounded_mean, snap_to_zero
-from metrolag.operators.arrivals import countdowns, valid_records
+from metrolag.operators.arrivals import RENAMED, countdowns, valid_records
 from metrolag.operators.features import RECENT_DURATIONS, with_recent_durations
 from metrolag.operators.holidays import with_holiday_flag
 from metrolag.operators.ordering import Series
@@ -22,9 +22,9 @@ def with_fact_key(records: DataFrame, dated_by: str) -> DataFrame:
     return records.withColumns({"service_date": F.col(dated_by).cast("date"), "hour": F.hour("received_at")})
 
 
-def hourly_totals(records: DataFrame) -> DataFrame:
+def hourly_totals(records: DataFrame, *more_keys: str) -> DataFrame:
     """Sum, extremes and count of the durations per fact key."""
-    return records.groupBy(*FACT_KEY).agg(
+    return records.groupBy(*FACT_KEY, *more_keys).agg(
         F.sum("duration").alias("total_duration"),
         F.min("duration").alias("min_duration"),
         F.max("duration").alias("max_duration"),
@@ -47,10 +47,10 @@ def hourly_means(totals: DataFrame) -> DataFrame:
     return totals.withColumn("avg_duration", mean).select(*FACT_KEY, *MEASURES)
 
 
-def hourly_facts(records: DataFrame, holidays: DataFrame) -> DataFrame:
+def hourly_facts(totals: DataFrame, holidays: DataFrame) -> DataFrame:
     """The fact table: travel time per fact key, with calendar and rush-hour flags."""
     dayofweek, hour = F.weekday("service_date"), F.col("hour")
-    return with_holiday_flag(hourly_means(hourly_totals(records)), holidays).select(
+    return with_holiday_flag(hourly_means(totals), holidays).select(
         *FACT_KEY,
         *MEASURES,
         dayofweek.alias("dayofweek"),
@@ -83,15 +83,22 @@ def segment_delays(arrivals: DataFrame) -> DataFrame:
     )
 
 
-def arrival_features(arrivals: DataFrame) -> DataFrame:
-    """Delay and lag features of the hourly travel times of valid records."""
+def _timed_means(arrivals: DataFrame) -> DataFrame:
     means = hourly_means(hourly_totals(with_fact_key(valid_records(arrivals), "received_at")))
-    timed = means.withColumns(
-        {"ts": times.at_hour(F.col("service_date"), F.col("hour")), "duration": F.col("avg_duration")}
-    )
-    delays = _with_delay(with_recent_durations(timed, Series(SEGMENT, ("ts", "line_id", "direction"))))
+    return means.withColumn("ts", times.at_hour(F.col("service_date"), F.col("hour")))
+
+
+def arrival_delays(arrivals: DataFrame) -> DataFrame:
+    """The hourly travel times of valid records, with their ``ts`` and ``delay``."""
+    return _with_delay(_timed_means(arrivals))
+
+
+def arrival_features(arrivals: DataFrame) -> DataFrame:
+    """``arrival_delays`` with the delay flags and the recent durations of each segment."""
+    series = Series(SEGMENT, ("ts", "line_id", "direction")).sized_for(arrivals.withColumnsRenamed(RENAMED))
+    # The lags come first so that the baseline can reuse their shuffle.
+    lagged = with_recent_durations(_timed_means(arrivals).withColumn("duration", F.col("avg_duration")), series)
     # Means of two-decimal values often land exactly on a limit, where noise must not decide the flag.
     flags = delay_indicators(F.round("delay", 6))
-    return delays.withColumns(flags).select(
-        *TRACK, "ts", "duration", "baseline_duration", "delay", *flags, *RECENT_DURATIONS
-    )
+    flagged = _with_delay(lagged).withColumns(flags)
+    return flagged.select(*TRACK, "ts", "duration", "baseline_duration", "delay", *flags, *RECENT_DURATIONS)

@@ -98,13 +98,17 @@ def hourly_delays(matrix: DataFrame) -> DataFrame:
     return with_delays(hour_cells(with_profiles(matrix, weekday_profiles(matrix))))
 
 
-def lagged_delays(matrix: DataFrame) -> DataFrame:
-    """``hourly_delays`` with the recent durations of the segment, counted in rows rather than clock hours."""
-    series = Series(SEGMENT, ("ts", "matrix_id")).sized_for(matrix, len(SERVICE_HOURS))
-    days = series.gather(with_profiles(matrix, weekday_profiles(matrix)))
+def lagged_delays(matrix: DataFrame, history: DataFrame | None = None) -> DataFrame:
+    """``hourly_delays`` with the recent durations of the segment, counted in rows rather than clock hours.
+
+    Where columns were joined to the matrix, ``history`` is the bare one, which is cheaper to aggregate.
+    """
+    history = matrix if history is None else history
+    series = Series(SEGMENT, ("ts", "matrix_id")).sized_for(history, len(SERVICE_HOURS))
+    days = series.gather(with_profiles(matrix, weekday_profiles(history)))
     return with_recent_durations(with_delays(hour_cells(days)), series)
 
 
-def feature_table(matrix: DataFrame, holidays: DataFrame) -> DataFrame:
+def feature_table(matrix: DataFrame, holidays: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """Every feature of every matrix row and hour. Spark computes only the columns that are then selected."""
-    return with_calendar(lagged_delays(matrix), holidays)
+    return with_calendar(lagged_delays(matrix, history), holidays)

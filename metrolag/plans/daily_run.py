@@ -7,8 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metrolag.operators.arrivals import valid_records
-from metrolag.operators.facts import hourly_facts, with_fact_key
+from metrolag.operators.arrivals import with_verdict
+from metrolag.operators.facts import hourly_facts, hourly_totals, with_fact_key
 from metrolag.sources.partitioned import DAY_FOLDERS, replacing_partitions, with_day_folders
 from metrolag.sources.snapshots import read_snapshots, snapshot_records
 from metrolag.workspace import pin
@@ -34,15 +34,16 @@ class DailyRun(NamedTuple):
 def run_dates(raw_dir: str, output_dir: str, dates: Sequence[dt.date], holidays: DataFrame) -> DailyRun:
     """Replace the dates' facts, as JSON Lines under ``year=/month=/day=``. All dates share one pass."""
     spark = holidays.sparkSession
-    landed = pin(read_snapshots(spark, raw_dir, dates))
-    records = with_fact_key(valid_records(snapshot_records(landed, "service_date")), "service_date")
-    facts = pin(hourly_facts(records, holidays))
+    records = with_verdict(snapshot_records(read_snapshots(spark, raw_dir, dates), "service_date", "unreadable_file"))
+    # An unreadable file goes through the aggregation as a group of its own, so nothing is parsed twice.
+    wanted = with_fact_key(records.where("verdict = 'valid' OR unreadable_file IS NOT NULL"), "service_date")
+    totals = pin(hourly_totals(wanted, "unreadable_file"))
+    facts = hourly_facts(totals.where("unreadable_file IS NULL"), holidays)
     dated = with_day_folders(facts, F.col("service_date"))
     replacing_partitions(dated, *DAY_FOLDERS).json(output_dir, ignoreNullFields=False)
 
-    unreadable = landed.where("NOT readable").select("service_date", "file").distinct()
-    outcomes = facts.select("service_date").unionByName(unreadable, allowMissingColumns=True)
-    per_date = outcomes.groupBy("service_date").agg(F.count_if(F.col("file").isNull()), F.count("file"))
+    files = totals.selectExpr("service_date", "unreadable_file AS file")
+    per_date = files.groupBy("service_date").agg(F.count_if(F.col("file").isNull()), F.count("file"))
     counts = dict.fromkeys(dates, (0, 0)) | {date: (rows, skipped) for date, rows, skipped in per_date.collect()}
     days = [DayReport(date, "success" if counts[date][0] else "no_data", *counts[date]) for date in sorted(counts)]
-    return DailyRun(spark.read.json(output_dir, facts.schema, recursiveFileLookup=True), days, unreadable)
+    return DailyRun(spark.read.json(output_dir, facts.schema, recursiveFileLookup=True), days, files.dropna())

@@ -64,8 +64,9 @@ def encode_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assemble the complete rows of base and extended features, with the delay to predict."""
     matrix = _matrix(spark, data_dir)
-    table = inputs.with_trend_features(features.feature_table(matrix, read_table(spark, data_dir, "holidays")))
-    complete = inputs.complete_rows(inputs.encode(table, inputs.learn_codes(matrix)), inputs.EXTENDED_FEATURES)
+    encoded = inputs.encode(matrix, inputs.learn_codes(matrix))
+    table = features.feature_table(encoded, read_table(spark, data_dir, "holidays"), history=matrix)
+    complete = inputs.complete_rows(inputs.with_trend_features(table), inputs.EXTENDED_FEATURES)
     return complete.select("matrix_id", *inputs.EXTENDED_FEATURES, "delay")
 
 

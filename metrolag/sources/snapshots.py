@@ -75,10 +75,11 @@ def landed_dates(spark: SparkSession, raw_dir: str) -> list[dt.date]:
 
 
 def read_snapshots(spark: SparkSession, raw_dir: str, dates: Collection[dt.date]) -> DataFrame:
-    """The snapshots of some dates: ``service_date``, ``file``, ``readable`` and ``data``.
+    """The snapshots of some dates: ``service_date`` and ``data``.
 
     A date's folder is ``year=/month=/day=`` or plain ``YYYY-MM-DD``, and may be absent. Files named
-    ``part-*`` hold a snapshot per line; any other file is a single, possibly indented, snapshot.
+    ``part-*`` hold a snapshot per line; any other file is a single, possibly indented, snapshot. What
+    cannot be read gives one blank record, and its path as ``unreadable_file``.
     """
     paths = [path for path, date in _day_folders(spark, raw_dir).items() if date in dates]
     date_parts = [F.regexp_extract("_metadata.file_path", rf"{_FOLDER_DATE}/[^/]*\z", n) for n in (1, 2, 3)]
@@ -94,9 +95,8 @@ def read_snapshots(spark: SparkSession, raw_dir: str, dates: Collection[dt.date]
         )
         return files.where(F.col("_metadata.file_name").startswith("part-") != single).select(
             F.make_date(*date_parts).alias("service_date"),
-            F.col("_metadata.file_path").alias("file"),
-            F.expr("unreadable IS NULL AS readable"),
-            F.expr("if(unreadable IS NULL, data, NULL) AS data"),
+            F.expr("if(unreadable IS NULL, data, array(NULL)) AS data"),
+            F.expr("if(unreadable IS NULL, NULL, _metadata.file_path) AS unreadable_file"),
         )
 
     return scan(single=False).union(scan(single=True))

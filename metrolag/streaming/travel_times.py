@@ -14,6 +14,10 @@ from metrolag.streaming.dated_view import DatedView
 from metrolag.streaming.runner import Pace
 
 
+def _durations(arrivals: DataFrame) -> DataFrame:
+    return facts.with_fact_key(valid_records(arrivals), "received_at").select(*facts.FACT_KEY, "duration")
+
+
 def _hourly_windows(totals: DataFrame) -> DataFrame:
     means = facts.hourly_means(facts.merge_totals(totals))
     return means.withColumn("window_start", at_hour(F.col("service_date"), F.col("hour")))
@@ -21,8 +25,7 @@ def _hourly_windows(totals: DataFrame) -> DataFrame:
 
 def follow_hourly_stats(arrivals: DataFrame, folder: str, pace: Pace) -> DataFrame:
     """Maintain travel times per hour of the feed's clock. The ledger holds only each batch's totals."""
-    records = facts.with_fact_key(valid_records(arrivals), "received_at").select(*facts.FACT_KEY, "duration")
-    return DatedView(folder, _hourly_windows, condense=facts.hourly_totals).follow(records, pace)
+    return DatedView(folder, _hourly_windows, condense=facts.hourly_totals).follow(_durations(arrivals), pace)
 
 
 def follow_live_delays(arrivals: DataFrame, profiles: DataFrame, folder: str, pace: Pace) -> DataFrame:
@@ -35,12 +38,11 @@ def follow_live_delays(arrivals: DataFrame, profiles: DataFrame, folder: str, pa
         delays = hours.withColumn("delay", snap_to_zero(F.expr("avg_duration - baseline_duration")))
         return delays.withColumns(delay_flags(F.col("delay"))).drop("baselines")
 
-    records = facts.with_fact_key(valid_records(arrivals), "received_at").select(*facts.FACT_KEY, "duration")
-    return DatedView(folder, compare, condense=facts.hourly_totals).follow(records, pace)
+    return DatedView(folder, compare, condense=facts.hourly_totals).follow(_durations(arrivals), pace)
 
 
 def follow_daily_facts(arrivals: DataFrame, holidays: DataFrame, folder: str, pace: Pace) -> DataFrame:
     """Maintain the fact table by collection date. A snapshot that lands again counts once."""
     records = facts.with_fact_key(valid_records(arrivals), "collected_at")
-    view = DatedView(folder, lambda filed: facts.hourly_facts(filed.distinct(), holidays))
+    view = DatedView(folder, lambda filed: facts.hourly_facts(facts.hourly_totals(filed.distinct()), holidays))
     return view.follow(records.select("snapshot_id", "row_num", *facts.FACT_KEY, "duration"), pace)

@@ -30,7 +30,9 @@ class PlainGraph:
 
     def __init__(self, nodes: dict[str, tuple], edges: list[dict], price: Price) -> None:
         self.nodes = nodes
-        self.edges = defaultdict(dict)
+        self._platforms, self.edges = defaultdict(list), defaultdict(dict)
+        for node, (station, _) in nodes.items():
+            self._platforms[station].append(node)
         for edge in edges:
             self.edges[edge["from_node"]][edge["to_node"]] = price(edge)
         # Beyond this, more delay cannot make a wait any longer.
@@ -53,7 +55,7 @@ class PlainGraph:
         return self._costs[start]
 
     def at(self, station: str | None, line: int | None = None) -> list[str]:
-        return [node for node, place in self.nodes.items() if place[0] == station and line in (None, place[1])]
+        return [node for node in self._platforms[station] if line in (None, self.nodes[node][1])]
 
     def ends(self, request: dict) -> tuple[list[str], list[str]]:
         return self.at(request["origin"], request["start_line"]), self.at(request["destination"], request["end_line"])
