@@ -30,6 +30,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in files.globStatus(located) or [])
 
 
+def remove(spark: SparkSession, own_folder: str) -> None:
+    """Remove a working folder that the caller has itself just made."""
+    files, located = _locate(spark, own_folder)
+    files.delete(located, True)
+
+
 def write_note(spark: SparkSession, path: str, note: dict) -> None:
     """Write a new JSON file, which appears under its name only once it is complete."""
     files, final = _locate(spark, path)

@@ -8,6 +8,8 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from metrolag.sources import folders
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -41,3 +43,23 @@ def pin(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in shared storage, cutting their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+class Relay:
+    """Carries a table from one pass of a loop to the next, as Parquet in shared storage.
+
+    A pinned table keeps the size that Spark estimated for its plan. In a loop of joins those estimates
+    multiply until planning stalls, whereas a written table starts again from its true size.
+    """
+
+    def __init__(self) -> None:
+        self._last_written: str | None = None
+
+    def hand_on(self, rows: DataFrame) -> DataFrame:
+        """Store the rows and discard this relay's previous table, which must not be used again."""
+        spark = rows.sparkSession
+        superseded, self._last_written = self._last_written, new_folder(spark, "pass")
+        rows.write.parquet(self._last_written)
+        if superseded:
+            folders.remove(spark, superseded)
+        return spark.read.schema(rows.schema).parquet(self._last_written)
