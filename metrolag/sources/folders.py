@@ -36,6 +36,12 @@ def remove(spark: SparkSession, own_folder: str) -> None:
     files.delete(located, True)
 
 
+def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    """Have a working folder that the caller has itself just made removed when the application ends."""
+    files, located = _locate(spark, own_folder)
+    files.deleteOnExit(located)
+
+
 def write_note(spark: SparkSession, path: str, note: dict) -> None:
     """Write a new JSON file, which appears under its name only once it is complete."""
     files, final = _locate(spark, path)

@@ -45,6 +45,36 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into a compressed table in shared storage, which goes when the application ends."""
+    return Scratch().store(rows)
+
+
+class Scratch:
+    """Intermediate Parquet tables in shared storage, removed together at the end of a ``with`` block."""
+
+    def __init__(self) -> None:
+        self._written: list[tuple[SparkSession, str]] = []
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        spark = rows.sparkSession
+        folder = new_folder(spark, "scratch")
+        rows.write.parquet(folder)
+        folders.remove_at_exit(spark, folder)
+        self._written.append((spark, folder))
+        return spark.read.schema(rows.schema).parquet(folder)
+
+    def clear(self) -> None:
+        while self._written:
+            folders.remove(*self._written.pop())
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.clear()
+
+
 class Relay:
     """Carries a table from one pass of a loop to the next, as Parquet in shared storage.
 
@@ -53,13 +83,10 @@ class Relay:
     """
 
     def __init__(self) -> None:
-        self._last_written: str | None = None
+        self._previous = Scratch()
 
     def hand_on(self, rows: DataFrame) -> DataFrame:
         """Store the rows and discard this relay's previous table, which must not be used again."""
-        spark = rows.sparkSession
-        superseded, self._last_written = self._last_written, new_folder(spark, "pass")
-        rows.write.parquet(self._last_written)
-        if superseded:
-            folders.remove(spark, superseded)
-        return spark.read.schema(rows.schema).parquet(self._last_written)
+        with self._previous:
+            self._previous = Scratch()
+            return self._previous.store(rows)
