@@ -8,17 +8,32 @@ import logging
 import types
 import typing
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from metrolag.plans import arrivals, etl, features, forecasts, history, ingest, models, network, routes, streams, trips
+from metrolag.workspace import CHECKPOINT_SETTING, OUTPUT_SETTING
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
-    for module in (ingest, arrivals, etl, history, features, models, forecasts, network, routes, trips, streams)
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-}
+log = logging.getLogger(__name__)
+
+Jobs = dict[str, Callable[..., DataFrame]]
+
+# Where outputs without a location go if there is no shared folder either. A temporary one would lose them.
+LOCAL_OUTPUT = "metrolag-output"
+
+
+def jobs_in(*modules: types.ModuleType) -> Jobs:
+    """The public functions that the modules define, by name."""
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+JOBS = jobs_in(ingest, arrivals, etl, history, features, models, forecasts, network, routes, trips, streams)
 
 
 def _parameters(target: Callable) -> list[inspect.Parameter]:
@@ -31,13 +46,17 @@ def _add_options(parser: argparse.ArgumentParser, target: Callable) -> None:
         if dataclasses.is_dataclass(kind):
             _add_options(parser, kind)
             continue
+        option = f"--{parameter.name.replace('_', '-')}"
+        if kind is bool:
+            parser.add_argument(option, action=argparse.BooleanOptionalAction, default=parameter.default)
+            continue
         if isinstance(kind, types.UnionType):
             kind = typing.get_args(kind)[0]
         if typing.get_origin(kind) is list:
             kind, many = typing.get_args(kind)[0], "+"
         required = parameter.default is parameter.empty
         parser.add_argument(
-            f"--{parameter.name.replace('_', '-')}",
+            option,
             type=dt.date.fromisoformat if kind is dt.date else kind,
             nargs=many,
             required=required,
@@ -53,25 +72,34 @@ def _arguments(options: argparse.Namespace, target: Callable) -> dict:
     return {parameter.name: value(parameter) for parameter in _parameters(target)}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="metrolag", description="Metro delay analytics on Apache Spark.")
-    jobs = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="metrolag", description="Run one job on Apache Spark.")
+    commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
-        options = jobs.add_parser(name, help=description.splitlines()[0], description=description)
+        options = commands.add_parser(name, help=description.splitlines()[0], description=description)
         _add_options(options, job)
         options.add_argument("--result", help="write the result to this new Parquet folder instead of showing it")
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def keep_outputs(spark: SparkSession) -> None:
+    """Make sure that what a job saves without being told where is still there once the command has ended."""
+    if not any(spark.conf.get(setting, None) for setting in (OUTPUT_SETTING, CHECKPOINT_SETTING)):
+        if spark.sparkContext.master.startswith("local"):
+            spark.conf.set(OUTPUT_SETTING, str(Path(LOCAL_OUTPUT).absolute()))
+            log.info("Outputs without a location go to %s", spark.conf.get(OUTPUT_SETTING))
+
+
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run one job. The master and all other Spark options come from ``spark-submit`` as usual."""
-    options = build_parser().parse_args(argv)
+    options = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("metrolag").setLevel(logging.INFO)
-    builder = SparkSession.builder.appName(f"metrolag {options.job}").config("spark.ui.enabled", "false")
-    job = JOBS[options.job]
-    result = job(builder.getOrCreate(), **_arguments(options, job))
+    spark = SparkSession.builder.appName(f"metrolag {options.job}").config("spark.ui.enabled", "false").getOrCreate()
+    keep_outputs(spark)
+    job = jobs[options.job]
+    result = job(spark, **_arguments(options, job))
     if options.result:
         result.write.parquet(options.result)
     else:

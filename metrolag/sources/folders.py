@@ -36,9 +36,12 @@ def remove(spark: SparkSession, own_folder: str) -> None:
     files.delete(located, True)
 
 
-def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
-    """Have a working folder that the caller has itself just made removed when the application ends."""
-    files, located = _locate(spark, own_folder)
+def make_temporary(spark: SparkSession, new_folder: str) -> None:
+    """Make a working folder that is removed when the application ends, if it is still there."""
+    files, located = _locate(spark, new_folder)
+    if files.exists(located):
+        raise FileExistsError(new_folder)
+    files.mkdirs(located)
     files.deleteOnExit(located)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from metrolag.sources import folders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+OUTPUT_SETTING = "spark.metrolag.outputDir"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,8 +36,15 @@ def _temporary_folder(master: str) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """Name an unused folder in shared storage, for a job that was given no output location."""
-    return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    """Name an unused folder for a job that was given no output location.
+
+    It lies in the folder that ``spark.metrolag.outputDir`` names, or else in shared storage.
+    """
+    return _unused_name(spark.conf.get(OUTPUT_SETTING, None) or shared_folder(spark), label)
+
+
+def _unused_name(parent: str, label: str) -> str:
+    return f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
 def pin(rows: DataFrame) -> DataFrame:
@@ -50,19 +58,25 @@ def stored(rows: DataFrame) -> DataFrame:
     return Scratch().store(rows)
 
 
+def _write_and_reread(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 class Scratch:
     """Intermediate Parquet tables in shared storage, removed together at the end of a ``with`` block."""
 
     def __init__(self) -> None:
         self._written: list[tuple[SparkSession, str]] = []
 
-    def store(self, rows: DataFrame) -> DataFrame:
-        spark = rows.sparkSession
-        folder = new_folder(spark, "scratch")
-        rows.write.parquet(folder)
-        folders.remove_at_exit(spark, folder)
+    def new_folder(self, spark: SparkSession) -> str:
+        folder = _unused_name(shared_folder(spark), "scratch")
+        folders.make_temporary(spark, folder)
         self._written.append((spark, folder))
-        return spark.read.schema(rows.schema).parquet(folder)
+        return folder
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        return _write_and_reread(rows, f"{self.new_folder(rows.sparkSession)}/rows")
 
     def clear(self) -> None:
         while self._written:
@@ -75,6 +89,26 @@ class Scratch:
         self.clear()
 
 
+class GrowingTable:
+    """A scratch table to which a loop adds one part in each pass, without rewriting the earlier ``parts``."""
+
+    def __init__(self, scratch: Scratch) -> None:
+        self.parts: list[DataFrame] = []
+        self._scratch = scratch
+        self._folder: str | None = None
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Write a part and return it as read back."""
+        self._folder = self._folder or self._scratch.new_folder(rows.sparkSession)
+        self.parts.append(_write_and_reread(rows, f"{self._folder}/{len(self.parts)}"))
+        return self.parts[-1]
+
+    def rows(self) -> DataFrame:
+        """All parts so far, of which there must be one, as a single scan."""
+        first = self.parts[0]
+        return first.sparkSession.read.schema(first.schema).parquet(self._folder, recursiveFileLookup=True)
+
+
 class Relay:
     """Carries a table from one pass of a loop to the next, as Parquet in shared storage.
 

@@ -34,8 +34,8 @@ def table_rows(data_dir: str, name: str) -> list[dict]:
 
 def run_sql(data_dir: str, sql: str) -> list[dict]:
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(path)).create_view(path.stem)
         result = database.sql(sql)
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
@@ -88,3 +88,20 @@ def options(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
 def data_files(folder: Path) -> set[str]:
     """The data files below a folder. Spark names them afresh on every write."""
     return {str(path.relative_to(folder)) for path in folder.rglob("part-*")}
+
+
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def land(folder: Path, table: str, rows: list[dict]) -> None:
+    files = folder / f"{table}.parquet"
+    pq.write_table(arrow_table(table, rows), files / "_incoming")
+    (files / "_incoming").rename(files / f"{len(list(files.iterdir())):03}.parquet")
+
+
+def forget_last_commit(output: Path) -> None:
+    """Leave the stream as if it had failed after writing its last batch but before recording that."""
+    last = max((path for path in (output / "checkpoint" / "commits").glob("[0-9]*")), key=lambda path: int(path.name))
+    last.unlink()
+    last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
