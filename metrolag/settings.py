@@ -31,11 +31,14 @@ SEARCH_SHARD_WORK = Setting("spark.metrolag.searchShardWork", 10_000_000)
 # A search by joins that is still improving after this many hops fails instead of returning its routes.
 MAX_SEARCH_HOPS = Setting("spark.metrolag.maxSearchHops", 100_000)
 
-# The training rows from which one task grows its share of a random forest.
-FOREST_SHARD_ROWS = Setting("spark.metrolag.forestShardRows", 65_536)
-
 # The models that an experiment or a grid search fits at the same time.
 CONCURRENT_FITS = Setting("spark.metrolag.concurrentFits", 10)
 
 # The folders over which a per-segment export is spread. Reading one segment opens one of them.
 SEGMENT_BUCKETS = Setting("spark.metrolag.segmentBuckets", 16)
+
+# The folders over which a new stream spreads its stations or segments. A batch rewrites those that it touches.
+STREAM_BUCKETS = Setting("spark.metrolag.streamBuckets", 16)
+
+# The most rows in one CSV file. Fields may hold line breaks, so a file cannot be split and one task reads it.
+MAX_CSV_ROWS = Setting("spark.metrolag.maxCsvRows", 500_000)
