@@ -23,10 +23,12 @@ class Graph:
     ``nodes`` has ``node``, ``station`` and ``line``. ``edges`` has ``from_node``, ``to_node``,
     ``from_station``, ``from_line``, ``to_station``, ``to_line``, ``seconds`` and ``is_transfer``. Where a
     node is a whole station, its line is any one that serves it, and an edge has the line it was listed on.
+    ``networks`` has the ``network`` of each ``line``, if that is known already.
     """
 
     nodes: DataFrame
     edges: DataFrame
+    networks: DataFrame | None = None
 
     def rides(self) -> DataFrame:
         """The edges along a line, with their scheduled ``base_time``."""
@@ -38,7 +40,7 @@ def walking_times(stops: DataFrame) -> DataFrame:
     return stops.where("walk_s > 0").groupBy("station").agg(F.max("walk_s").alias("walk_s"))
 
 
-def stations_with_lines(stops: DataFrame) -> DataFrame:
+def stations_with_lines(stops: DataFrame, default_walk_s: int = DEFAULT_WALK_S) -> DataFrame:
     """Each station's lines and, if it has several, the seconds to walk between them."""
     stations = stops.groupBy("station").agg(
         F.sort_array(F.collect_set("line")).alias("lines"), F.max("walk_s").alias("walk_s")
@@ -48,7 +50,7 @@ def stations_with_lines(stops: DataFrame) -> DataFrame:
         "lines",
         "size(lines) AS line_count",
         "size(lines) > 1 AS is_transfer",
-        f"if(size(lines) > 1, if(walk_s > 0, walk_s, {DEFAULT_WALK_S}), NULL) AS transfer_s",
+        f"if(size(lines) > 1, if(walk_s > 0, walk_s, {default_walk_s}), NULL) AS transfer_s",
     )
 
 
@@ -81,14 +83,15 @@ def _links(stops: DataFrame) -> DataFrame:
     return _both_ways(linked, "before", "station", "line", "stop_id", "seconds")
 
 
-def line_graph(stops: DataFrame) -> Graph:
+def line_graph(stops: DataFrame, default_walk_s: int = DEFAULT_WALK_S) -> Graph:
     """Nodes are a station and one of its lines, so that changing lines is an edge with a cost."""
     latest = _links(stops).groupBy(*_PAIR, "line").agg(F.max_by("seconds", "stop_id").alias("seconds"))
     rides = latest.selectExpr(
         "from_station", "line AS from_line", "to_station", "line AS to_line", "seconds", "false AS is_transfer"
     )
     # A station has a walk from each of its platforms to each other one.
-    platforms = stations_with_lines(stops).where("is_transfer").withColumn("from_line", F.explode("lines"))
+    junctions = stations_with_lines(stops, default_walk_s).where("is_transfer")
+    platforms = junctions.withColumn("from_line", F.explode("lines"))
     transfers = platforms.selectExpr(
         "station AS from_station",
         "from_line",

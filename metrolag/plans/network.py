@@ -36,10 +36,15 @@ def top_transfer_stations(spark: SparkSession, data_dir: str, count: int = 20) -
     return network.transfer_rankings(station_lines(spark, data_dir), count)
 
 
-def build_line_graph(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Save the routing graph of station-and-line nodes, log its size and return its edges."""
+def build_line_graph(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, default_walk_s: int = network.DEFAULT_WALK_S
+) -> DataFrame:
+    """Save the routing graph of station-and-line nodes, log its size and return its edges.
+
+    A transfer takes ``default_walk_s`` at the stations where nobody measured the walk.
+    """
     output_dir = output_dir or new_folder(spark, "line-graph")
-    graph_files.save_network(_stops(spark, data_dir), output_dir)
+    graph_files.save_network(_stops(spark, data_dir), output_dir, default_walk_s)
     saved = graph_files.load_network(spark, output_dir)
     size = network.graph_size(saved.graph, saved.stations).first()
     log.info("Saved %d nodes, %d edges and %d transfer stations", size.nodes, size.edges, size.transfer_stations)
