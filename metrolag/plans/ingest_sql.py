@@ -3,7 +3,8 @@
 from metrolag.sources.tables import FEED_FIELDS
 
 _READABLE_REPLIES = """
-SELECT poll_id, polled_at, collector, json_extract(reply, '$.realtimeArrivalList[*]') AS records
+SELECT poll_id, polled_at, collector, json_extract(reply, '$.realtimeArrivalList') AS listed,
+    if(json_type(listed) = 'OBJECT', [listed], json_extract(reply, '$.realtimeArrivalList[*]')) AS records
 FROM (
     SELECT DISTINCT poll_id, polled_at, collector, try_cast(body AS JSON) AS reply
     FROM feed_polls WHERE feed = 'arrival_json' AND http_status = 200)

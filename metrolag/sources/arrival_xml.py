@@ -1,13 +1,15 @@
 """Replies of the XML arrival feed, and the daily CSV folders made from them."""
 
 import re
+from xml.etree import ElementTree
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metrolag.functions.parsing import whole_number
 from metrolag.sources import folders
-from metrolag.sources.csv_files import read_by_header, save_csv
+from metrolag.sources.csv_files import read_by_header, read_csv, save_csv
 from metrolag.sources.partitioned import appending
 from metrolag.sources.polls import XML_FEED, each_once, succeeded
 from metrolag.sources.tables import FEED_FIELDS
@@ -40,11 +42,7 @@ ROW_SCHEMA = {
 }
 
 _TAGS = {name: re.sub("_(.)", lambda letter: letter[1].upper(), name) for name in ROW_SCHEMA}
-
-# from_xml stops at the end of the root element, so the text after it is checked separately.
-_FILLER = r"(?:\s++|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>]*>)*+"
-_CONTENT = r"(?:[^<]++|<!\[CDATA\[.*?]]>|<!--.*?-->|<(?!/\1\s*>))*+"
-_ENDS_WITH_ROOT = rf"(?s)\A{_FILLER}<([^\s>/]++)(?:[^>]*/>|{_CONTENT}</\1\s*>){_FILLER}\z"
+_LISTS = [name for name, kind in ROW_SCHEMA.items() if kind.startswith("array")]
 
 _DATED_FOLDER = "*[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
 
@@ -55,40 +53,37 @@ _ANY_FILE_NAME = {
 }
 
 
+def _row_texts(body: str | None) -> list[list[str | None]] | None:
+    """The texts of the ``ROW_SCHEMA`` children of each <row>; None unless the reply is well-formed."""
+    try:
+        root = ElementTree.fromstring(body or "")
+    except ElementTree.ParseError:
+        return None
+    return [list(map(row.findtext, _TAGS.values())) for row in root.findall("row")]
+
+
+def _read_replies(bodies: pa.Array) -> pa.Array:
+    return pa.array([_row_texts(body.as_py()) for body in bodies], pa.list_(pa.list_(pa.string())))
+
+
 def parse_xml_replies(polls: DataFrame) -> DataFrame:
     """One row per poll of the XML feed, with its ``outcome`` and, if that is ``read``, its ``rows``.
 
     The other outcomes are ``failed`` for a poll without an answer and ``unreadable`` for a reply that is
-    not well-formed, even if some of its rows are complete.
+    not well-formed, even if some of its rows are complete. Tasks use Python's parser, because Spark's
+    ``from_xml`` ignores the case of names and accepts anything after the root element.
     """
     logged = polls.where(F.col("feed") == XML_FEED).select("poll_id", "polled_at", "http_status", "body")
-    body = F.when(succeeded(), F.ltrim("body", F.lit("\N{BYTE ORDER MARK}")))
-    # Children are read as lists because the first of a repeated element counts, not the last.
-    children = ", ".join(f"{tag}: array<string>" for tag in _TAGS.values())
-    reply = F.from_xml(
-        F.when(body.rlike(_ENDS_WITH_ROOT), body),
-        f"row array<struct<{children}>>, unreadable string",
-        {
-            "columnNameOfCorruptRecord": "unreadable",
-            "ignoreSurroundingSpaces": "false",
-            "excludeAttribute": "true",
-        },
-    )
-    readable = F.expr("reply IS NOT NULL AND reply.unreadable IS NULL")
-    replies = each_once(logged).withColumn("reply", reply)
-    return replies.select(
-        "poll_id",
-        "polled_at",
-        F.when(readable, "read").when(succeeded(), "unreadable").otherwise("failed").alias("outcome"),
-        F.when(readable, F.col("reply.row")).alias("rows"),
-    )
+    rows = F.arrow_udf(_read_replies, "array<array<string>>")(F.when(succeeded(), F.col("body")))
+    outcome = F.when(F.isnotnull("rows"), "read").when(succeeded(), "unreadable").otherwise("failed")
+    return each_once(logged).withColumn("rows", rows).select("poll_id", "polled_at", outcome.alias("outcome"), "rows")
 
 
 def _typed(name: str) -> Column:
-    text, kind = F.expr(f"nullif(get(row.{_TAGS[name]}, 0), '')"), ROW_SCHEMA[name]
+    text, kind = F.expr(f"nullif(row[{list(ROW_SCHEMA).index(name)}], '')"), ROW_SCHEMA[name]
     if kind == "string":
         return text
-    return F.split(text, ",") if kind.startswith("array") else whole_number(text, kind)
+    return F.split(text, ",") if name in _LISTS else whole_number(text, kind)
 
 
 def xml_arrivals(replies: DataFrame) -> DataFrame:
@@ -104,8 +99,14 @@ def xml_arrivals(replies: DataFrame) -> DataFrame:
 
 def write_arrival_csv(arrivals: DataFrame, path: str) -> None:
     """Add rows to one CSV folder per call date. Lists go back to the feed's comma-separated form."""
-    lists = {name: F.array_join(name, ",") for name, kind in ROW_SCHEMA.items() if kind.startswith("array")}
-    save_csv(appending(arrivals.withColumns(lists), "call_date"), path)
+    save_csv(appending(arrivals.withColumns({name: F.array_join(name, ",") for name in _LISTS}), "call_date"), path)
+
+
+def stored_arrivals(spark: SparkSession, path: str) -> DataFrame:
+    """Everything that ``write_arrival_csv`` has written to a folder, with the columns of ``xml_arrivals``."""
+    columns = {"poll_id": "bigint", "position": "int", "call_date": "date", "api_calltime": "string"} | ROW_SCHEMA
+    schema = ", ".join(f"{name} {'string' if name in _LISTS else kind}" for name, kind in columns.items())
+    return read_csv(spark, path, schema).withColumns({name: F.split(name, ",") for name in _LISTS}).select(*columns)
 
 
 def read_arrival_csv(spark: SparkSession, path: str, latest_dates: int | None = None) -> DataFrame:

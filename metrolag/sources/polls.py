@@ -1,5 +1,7 @@
 """The collectors' poll log, which holds the captured reply of every feed."""
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +20,17 @@ def succeeded() -> Column:
 
 
 def each_once(polls: DataFrame) -> DataFrame:
-    """Drop repeated polls, and spread the others over the cluster for parsing."""
-    return spread(polls.distinct(), "poll_id")
+    """Drop repeated polls, and spread the others over the cluster for parsing. One shuffle does both."""
+    return spread(polls, "poll_id").dropDuplicates(["poll_id"])
+
+
+def polled_between(polls: DataFrame, first: dt.date | None, last: dt.date | None = None) -> DataFrame:
+    """The polls from one date to another, inclusive, as a filter that reaches the scan. None sets no bound."""
+    if first:
+        polls = polls.where(f"polled_at >= timestamp_ntz'{first}'")
+    if last:
+        polls = polls.where(f"polled_at < timestamp_ntz'{last + dt.timedelta(days=1)}'")
+    return polls
 
 
 def answered_polls(polls: DataFrame, feed: str) -> DataFrame:

@@ -1,18 +1,22 @@
 """Snapshots of the JSON arrival feed, and the dated folders in which they land."""
 
 import datetime as dt
+import logging
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metrolag.functions.json_text import json_document
-from metrolag.functions.parsing import once
+from metrolag.functions.json_text import json_document, json_entries
 from metrolag.sources import folders
 from metrolag.sources.partitioned import DAY_FOLDERS, appending, with_day_folders
 from metrolag.sources.polls import JSON_FEED, answered_polls, not_yet_stored
 from metrolag.sources.tables import FEED_FIELDS
+from metrolag.workspace import Scratch
+
+log = logging.getLogger(__name__)
 
 # The feed sends numbers both bare and quoted, so every field is read as text.
 _RECORDS = f"array<struct<{', '.join(f'{name}: string' for name in FEED_FIELDS.values())}>>"
@@ -21,22 +25,31 @@ _LAYOUTS = ("year=*/month=*/day=*", "????-??-??")
 _FOLDER_DATE = r"/(?:year=)?([0-9]{4})(?:/month=|-)([0-9]{2})(?:/day=|-)([0-9]{2})"
 
 
-def parse_json_reply(body: Column) -> Column:
-    """The reply as a struct, or null if it is not a well-formed JSON object."""
-    return json_document(body, f"struct<realtimeArrivalList: {_RECORDS}>")
+def reply_records(body: Column) -> Column:
+    """A record for each entry of the reply's list; null if the reply is not a well-formed JSON object.
+
+    An entry that is no object has no fields. A lone object is a list of one, and anything else a list of none.
+    """
+
+    def listed(reply: Column) -> Column:
+        return F.when(reply.isNotNull(), json_entries(reply["realtimeArrivalList"], *FEED_FIELDS.values()))
+
+    # Nearly all replies have a list of objects, which one pass reads. Only the others are taken apart.
+    usual = json_document(body, f"struct<realtimeArrivalList: {_RECORDS}>")["realtimeArrivalList"]
+    return F.coalesce(usual, F.transform(F.array(json_document(body, "struct<realtimeArrivalList: string>")), listed)[0])
 
 
-def snapshots_from_polls(polls: DataFrame) -> DataFrame:
-    """One snapshot per readable reply. A reply without a list is a snapshot of no records."""
-    replies = answered_polls(polls, JSON_FEED).withColumn("reply", once(parse_json_reply(F.col("body"))))
-    records = F.coalesce("reply.realtimeArrivalList", F.array())
-    return replies.where("reply IS NOT NULL").select(
-        "poll_id",
-        F.col("polled_at").alias("collection_time"),
-        F.col("collector").alias("source"),
-        F.size(records).alias("record_count"),
-        records.alias("data"),
+@contextmanager
+def snapshots_from_polls(polls: DataFrame) -> Iterator[DataFrame]:
+    """Give one snapshot per readable reply, to be used within the block, and log how many were unreadable."""
+    parsed = answered_polls(polls, JSON_FEED).withColumn("data", reply_records(F.col("body"))).selectExpr(
+        "poll_id", "polled_at AS collection_time", "collector AS source", "array_size(data) AS record_count", "data"
     )
+    with Scratch() as scratch:
+        replies = scratch.store(parsed)
+        read, unreadable = replies.selectExpr("count(record_count)", "count_if(record_count IS NULL)").first()
+        log.log(logging.WARNING if unreadable else logging.INFO, "JSON polls: %d read, %d unreadable", read, unreadable)
+        yield replies.where("record_count IS NOT NULL")
 
 
 def snapshot_records(snapshots: DataFrame, *keep: str) -> DataFrame:
@@ -59,8 +72,9 @@ def land_snapshots(polls: DataFrame, raw_dir: str) -> None:
     spark = polls.sparkSession
     if folders.exists(spark, raw_dir):
         polls = not_yet_stored(polls, landed_snapshots(spark, raw_dir), F.make_date(*DAY_FOLDERS))
-    dated = with_day_folders(snapshots_from_polls(polls), F.col("collection_time"))
-    appending(dated, *DAY_FOLDERS).json(raw_dir, ignoreNullFields=False)
+    with snapshots_from_polls(polls) as snapshots:
+        dated = with_day_folders(snapshots, F.col("collection_time"))
+        appending(dated, *DAY_FOLDERS).json(raw_dir, ignoreNullFields=False)
 
 
 def _day_folders(spark: SparkSession, raw_dir: str) -> dict[str, dt.date]:

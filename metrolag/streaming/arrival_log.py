@@ -43,17 +43,17 @@ class ArrivalLog:
         dates = polls.agg(F.collect_set(F.col("polled_at").cast("date").cast("string"))).first()[0]
         stored = self._read(polls.sparkSession, f"{{{','.join(dates)}}}").where(F.col("batch") < batch_id)
         new = polls.join(stored.where("position = 1").select("poll_id"), "poll_id", "left_anti")
-        snapshots = snapshots_from_polls(new).withColumnRenamed("collection_time", "collected_at")
-        records = with_verdict(snapshot_records(snapshots, "poll_id", "collected_at")).selectExpr(
-            "poll_id",
-            "position",
-            "collected_at",
-            *NORMALISED,
-            "verdict",
-            "date(collected_at) AS collection_date",
-            f"{batch_id}L AS batch",
-        )
-        replacing_partitions(records, "collection_date", "batch").parquet(self.table)
+        with snapshots_from_polls(new) as snapshots:
+            records = with_verdict(snapshot_records(snapshots, "poll_id", "collection_time")).selectExpr(
+                "poll_id",
+                "position",
+                "collection_time AS collected_at",
+                *NORMALISED,
+                "verdict",
+                "date(collection_time) AS collection_date",
+                f"{batch_id}L AS batch",
+            )
+            replacing_partitions(records, "collection_date", "batch").parquet(self.table)
 
     def follow(self, polls: DataFrame, pace: Pace) -> DataFrame:
         """Run the stream of polls into the table, and return the table as it then stands."""

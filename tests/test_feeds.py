@@ -1,17 +1,20 @@
-"""XML replies and map pages."""
+"""JSON and XML replies and map pages. The misshapen replies are made up for the tests."""
 
 import csv
+import datetime as dt
 import logging
 import re
 from xml.etree import ElementTree
 
 import pytest
 
-from metrolag.plans import ingest
-from metrolag.sources.arrival_xml import ROW_SCHEMA, read_arrival_csv
-from metrolag.sources.tables import FEED_FIELDS
+from metrolag.plans import ingest, streams
+from metrolag.sources.arrival_xml import ROW_SCHEMA, parse_xml_replies, read_arrival_csv
+from metrolag.sources.polls import JSON_FEED, answered_polls
+from metrolag.sources.position_html import train_positions
+from metrolag.sources.tables import FEED_FIELDS, read_table
 from tests.plain_replies import integer
-from tests.support import assert_same_rows, data_files, table_rows, write_tables
+from tests.support import assert_same_rows, data_files, plan_of, table_rows, write_tables
 
 
 def answered(data_dir: str, feed: str) -> list[dict]:
@@ -86,7 +89,51 @@ def test_a_later_run_adds_only_new_polls_and_removes_nothing(spark, odd_dir, tmp
     earlier = [poll for poll in table_rows(odd_dir, "feed_polls") if poll["poll_id"] % 2]
     job(spark, write_tables(tmp_path / "earlier", feed_polls=earlier), str(tmp_path / "twice"))
     first_files = data_files(tmp_path / "twice")
-    for folder in ("twice", "once"):
-        job(spark, odd_dir, str(tmp_path / folder))
+    assert_same_rows(*(job(spark, odd_dir, str(tmp_path / folder)) for folder in ("twice", "once")))
     assert set() < first_files < data_files(tmp_path / "twice")
     assert stored_lines("twice") == stored_lines("once")
+
+
+def poll_log(folder, feed: str, bodies: list[str]) -> str:
+    """One poll a day from 1 June 2024, with ids from 0."""
+    poll = {"collector": "c", "feed": feed, "http_status": 200}
+    polls = [poll | {"poll_id": n, "polled_at": dt.datetime(2024, 6, 1 + n), "body": body} for n, body in enumerate(bodies)]
+    return write_tables(folder, feed_polls=polls)
+
+
+def test_well_formed_xml_is_never_lost_and_names_match_exactly(spark, tmp_path):
+    row = "<row><statnNm>A</statnNm></row>"
+    bodies = [
+        f"<result><result><code>0</code></result>{row}</result>",
+        f"<!DOCTYPE r [<!ELEMENT r ANY>]><r>{row}</r>",
+        f"<r><ROW><statnNm>Z</statnNm></ROW>{row}</r>",
+        "<r><row><STATNNM>Z</STATNNM><statnNm>A</statnNm></row></r>",
+        f'<?xml version="1.0" encoding="EUC-KR"?><r><other><row/></other>{row}</r>',
+    ]
+    rows = ingest.collect_arrival_xml(spark, poll_log(tmp_path, "arrival_xml", bodies))
+    assert sorted(rows.select("poll_id", "position", "statn_nm").collect()) == [(n, 1, "A") for n in range(len(bodies))]
+
+
+def test_stray_entries_do_not_cost_a_json_reply_and_broken_replies_are_counted(spark, tmp_path, caplog):
+    record = '{"statnNm": "A", "barvlDt": 90}'
+    lists = [f'[{record}, "x"]', f"[7, {record}]", f"[{record}, null]", record, '""', "null"]
+    bodies = [*(f'{{"realtimeArrivalList": {listed}}}' for listed in lists), '{"realtimeArrivalList": [', "[]", "{} {}"]
+    data_dir = poll_log(tmp_path, JSON_FEED, bodies)
+    with caplog.at_level(logging.INFO, "metrolag"):
+        landed = ingest.collect_snapshots(spark, data_dir).orderBy("poll_id").collect()
+        records = streams.stream_arrivals(spark, data_dir)
+    assert [snapshot.record_count for snapshot in landed] == [2, 2, 2, 1, 0, 0]
+    assert caplog.text.count("6 read, 3 unreadable") == 2
+    named = records.where("station = 'A' AND duration = 90").select("poll_id", "position")
+    assert (records.count(), sorted(named.collect())) == (7, [(0, 1), (1, 2), (2, 1), (3, 1)])
+
+
+def test_a_collector_can_leave_older_polls_unread(spark, tmp_path):
+    landed = ingest.collect_snapshots(spark, poll_log(tmp_path, JSON_FEED, ["{}"] * 3), since=dt.date(2024, 6, 2))
+    assert sorted(snapshot.poll_id for snapshot in landed.collect()) == [1, 2]
+
+
+@pytest.mark.parametrize("parse", [lambda polls: answered_polls(polls, JSON_FEED), parse_xml_replies, train_positions])
+def test_replies_are_shuffled_once_and_by_their_id(spark, odd_dir, parse):
+    (exchange,) = re.findall("Exchange .*", plan_of(parse(read_table(spark, odd_dir, "feed_polls"))))
+    assert "poll_id" in exchange and "body" not in exchange
