@@ -4,6 +4,9 @@ Long-run means are worked out and joined while a day is still a single row. Only
 hours, so no shuffle carries the long form.
 """
 
+import datetime as dt
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,35 +20,66 @@ from metrolag.operators.matrices import hour_cells, per_hour
 from metrolag.operators.ordering import Series
 from metrolag.workspace import pin
 
-LAGS = ("duration_lag_1", "duration_lag_2", "duration_lag_3")
+
+def lag_name(rows_back: int) -> str:
+    return f"duration_lag_{rows_back}"
+
+
+LAGS = tuple(map(lag_name, (1, 2, 3)))
 RECENT_DURATIONS = (*LAGS, "duration_rolling_mean_3")
 HISTORICAL_MEANS = ("hist_avg_by_dow_hour", "hist_avg_by_hour", "hist_avg_by_dow", "hour_vs_avg_ratio")
 PROFILE_KEY = (*SEGMENT, "dayofweek")
 
 
-def weekday_profiles(matrix: DataFrame) -> DataFrame:
+class Cut(NamedTuple):
+    """The first cell of the hour matrices, in time order, from which nothing may be learned."""
+
+    service_date: dt.date = dt.date.max
+    hour: int = 0
+    matrix_id: int = 0
+
+    def follows(self, hour: str) -> str:
+        """SQL for whether a row's cell of the given hour comes before the cut."""
+        return f"(service_date, {hour}, matrix_id) < (date'{self.service_date}', {self.hour}, {self.matrix_id}L)"
+
+
+def _weighted_mean(pairs: str, mean: str, days: str) -> str:
+    """SQL for the mean over a list of each ``pair``'s mean, counted once for each of its days."""
+    total = f"aggregate({pairs}, 0D, (sum, pair) -> sum + coalesce({days} * {mean}, 0))"
+    return f"try_divide({total}, aggregate({pairs}, 0L, (sum, pair) -> sum + nvl2({mean}, {days}, 0)))"
+
+
+def weekday_profiles(matrix: DataFrame, cut: Cut | None = None) -> DataFrame:
     """The usual travel times of each segment and weekday, as arrays with one entry per service hour.
 
     ``own_means`` are the means of the segment's own cells. Where it has none, ``baselines`` falls back on
     the hour's mean over all segments, taken as if their gaps had been filled with their own means. Filling
     a group with its mean does not move that mean, so a baseline is both the value for gaps and the mean
     after filling. ``all_week`` is the mean over all weekdays and ``all_day`` that over all hours.
+
+    With a ``cut``, only the cells before it count. A segment may then have had only the first ``hours_seen`` of
+    a weekday. Its baselines for the later hours fill gaps, but are not its own usual times.
     """
+    cell, days = "{cell}", F.array_repeat(F.count("*"), len(SERVICE_HOURS))
+    if cut:
+        counts = cut.follows(f"{{slot}} + {SERVICE_HOURS.start}")
+        cell, days = f"if({counts}, {cell}, NULL)", per_hour(f"count_if({counts})")
     weekdays = matrix.groupBy(*SEGMENT, F.weekday("service_date").alias("dayofweek"))
-    own = pin(weekdays.agg(F.count("*").alias("days"), per_hour("avg({cell})").alias("own_means")))
-    overall = own.agg(per_hour("sum(own_means[{slot}] * days) / sum(nvl2(own_means[{slot}], days, NULL))"))
+    own = pin(weekdays.agg(days.alias("days"), per_hour(f"avg({cell})").alias("own_means")))
+    weight = "nvl2(own_means[{slot}], days[{slot}], NULL)"
+    overall = own.agg(per_hour(f"sum(own_means[{{slot}}] * {weight}) / sum({weight})"))
     profiles = own.withColumn("overall", overall.scalar())
     profiles = profiles.withColumn("baselines", per_hour("coalesce(own_means[{slot}], overall[{slot}])"))
 
     week = F.collect_list(F.struct("days", "baselines")).over(Window.partitionBy(*SEGMENT))
-    all_week = (
-        "transform(baselines, (_, slot) -> aggregate(week, 0D, (sum, day) -> sum + day.days * day.baselines[slot])"
-        " / aggregate(week, 0L, (sum, day) -> sum + day.days))"
-    )
-    known = "array_compact(baselines)"
-    all_day = f"try_divide(aggregate({known}, 0D, (sum, mean) -> sum + mean), size({known}))"
+    over_weekdays = _weighted_mean("week", "pair.baselines[slot]", "pair.days[slot]")
     return profiles.withColumn("week", week).selectExpr(
-        *PROFILE_KEY, "own_means", "baselines", f"{all_week} AS all_week", f"{all_day} AS all_day"
+        *PROFILE_KEY,
+        "own_means",
+        "baselines",
+        "size(array_remove(days, 0L)) AS hours_seen",
+        f"transform(baselines, (_, slot) -> {over_weekdays}) AS all_week",
+        f"{_weighted_mean('arrays_zip(baselines, days)', 'pair.baselines', 'pair.days')} AS all_day",
     )
 
 
@@ -54,22 +88,30 @@ def with_profiles(rows: DataFrame, profiles: DataFrame) -> DataFrame:
     return look_up(rows.withColumn("dayofweek", F.weekday("service_date")), profiles, PROFILE_KEY)
 
 
+def with_baseline(rows: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add the ``baseline_duration`` for each row's segment, ``service_date`` and ``hour``."""
+    usual = F.get("baselines", F.col("hour") - SERVICE_HOURS.start)
+    profiled = with_profiles(rows, profiles.select(*PROFILE_KEY, "baselines"))
+    return profiled.withColumn("baseline_duration", usual).drop("baselines")
+
+
 def with_delays(cells: DataFrame) -> DataFrame:
     """Fill the gaps in hour cells that carry a profile, and compare each hour with its usual value."""
+    usual = "if(slot < hours_seen, baselines[slot], NULL)"
     filled = cells.selectExpr(
         "*",
         "coalesce(observed, baselines[slot]) AS duration",
-        "baselines[slot] AS baseline_duration",
+        f"{usual} AS baseline_duration",
         """CASE WHEN observed IS NOT NULL THEN 'observed' WHEN own_means[slot] IS NOT NULL THEN 'segment'
                 WHEN baselines[slot] IS NOT NULL THEN 'hour' ELSE 'none' END AS origin""",
-        "baselines[slot] AS hist_avg_by_dow_hour",
+        f"{usual} AS hist_avg_by_dow_hour",
         "all_week[slot] AS hist_avg_by_hour",
         "all_day AS hist_avg_by_dow",
-        "try_divide(all_week[slot], baselines[slot] + 1) AS hour_vs_avg_ratio",
+        f"try_divide(all_week[slot], {usual} + 1) AS hour_vs_avg_ratio",
     )
     compared = filled.withColumn("delay", snap_to_zero(F.expr("duration - baseline_duration")))
     measures = {"delay_ratio": F.try_divide("delay", "baseline_duration"), **delay_indicators(F.col("delay"))}
-    return compared.withColumns(measures).drop("own_means", "baselines", "all_week", "all_day")
+    return compared.withColumns(measures).drop("own_means", "baselines", "hours_seen", "all_week", "all_day")
 
 
 def with_calendar(cells: DataFrame, holidays: DataFrame) -> DataFrame:
@@ -84,12 +126,12 @@ def with_time_features(rows: DataFrame) -> DataFrame:
     return rows.withColumns(times.time_flags(dayofweek, hour) | times.time_curves(dayofweek, hour))
 
 
-def with_recent_durations(rows: DataFrame, series: Series) -> DataFrame:
-    """Add the durations of the three rows before, and the mean of this one and the last two."""
+def with_recent_durations(rows: DataFrame, series: Series, longest_lag: int = len(LAGS)) -> DataFrame:
+    """Add the durations of the rows before, and the mean of this one and the last two."""
     terms = ("duration", *LAGS[:2])
     total = " + ".join(f"coalesce({term}, 0)" for term in terms)
     known = " + ".join(f"nvl2({term}, 1, 0)" for term in terms)
-    lagged = series.with_lags(rows, "duration", LAGS)
+    lagged = series.with_lags(rows, "duration", [lag_name(lag) for lag in range(1, longest_lag + 1)])
     return lagged.withColumn("duration_rolling_mean_3", F.expr(f"try_divide({total}, {known})"))
 
 
@@ -98,17 +140,26 @@ def hourly_delays(matrix: DataFrame) -> DataFrame:
     return with_delays(hour_cells(with_profiles(matrix, weekday_profiles(matrix))))
 
 
-def lagged_delays(matrix: DataFrame, history: DataFrame | None = None) -> DataFrame:
+def lagged_delays(
+    matrix: DataFrame, history: DataFrame | None = None, profiles: DataFrame | None = None, longest_lag: int = len(LAGS)
+) -> DataFrame:
     """``hourly_delays`` with the recent durations of the segment, counted in rows rather than clock hours.
 
-    Where columns were joined to the matrix, ``history`` is the bare one, which is cheaper to aggregate.
+    Where columns were joined to the matrix, ``history`` is the bare one, which is cheaper to aggregate. The
+    ``profiles`` are by default those of the whole history.
     """
     history = matrix if history is None else history
     series = Series(SEGMENT, ("ts", "matrix_id")).sized_for(history, len(SERVICE_HOURS))
-    days = series.gather(with_profiles(matrix, weekday_profiles(history)))
-    return with_recent_durations(with_delays(hour_cells(days)), series)
+    days = series.gather(with_profiles(matrix, weekday_profiles(history) if profiles is None else profiles))
+    return with_recent_durations(with_delays(hour_cells(days)), series, longest_lag)
 
 
-def feature_table(matrix: DataFrame, holidays: DataFrame, history: DataFrame | None = None) -> DataFrame:
+def feature_table(
+    matrix: DataFrame,
+    holidays: DataFrame,
+    history: DataFrame | None = None,
+    profiles: DataFrame | None = None,
+    longest_lag: int = len(LAGS),
+) -> DataFrame:
     """Every feature of every matrix row and hour. Spark computes only the columns that are then selected."""
-    return with_calendar(lagged_delays(matrix, history), holidays)
+    return with_calendar(lagged_delays(matrix, history, profiles, longest_lag), holidays)

@@ -8,7 +8,8 @@ from metrolag.models.metrics import segment_scores
 from metrolag.operators import features, reports, splits
 from metrolag.operators.matrices import hour_cells, service_hours
 from metrolag.operators.splits import ROW_KEY
-from metrolag.sources.feature_files import FEATURE_SCHEMA, write_features
+from metrolag.sources.csv_files import export_csv
+from metrolag.sources.feature_files import FEATURE_SCHEMA
 from metrolag.sources.matrix_files import read_segment_matrices
 from metrolag.sources.tables import read_table
 from metrolag.workspace import new_folder, pin
@@ -43,16 +44,22 @@ def historical_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_feature_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, matrices_csv: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    matrices_csv: str | None = None,
+    more_lags: list[int] | None = None,
 ) -> DataFrame:
-    """Build the calendar, delay and lag features that models train on, and export them as CSV.
+    """Export the calendar, delay and lag features that models train on as CSV, and return the export.
 
-    Matrices come from the table, or from the per-segment CSV files under ``matrices_csv``.
+    Matrices come from the table, or from the per-segment CSV files under ``matrices_csv``. The first three lags
+    are always there. ``more_lags`` adds others as last columns, such as 19 for the same hour of the day before.
     """
     matrix = read_segment_matrices(spark, matrices_csv) if matrices_csv else _matrix(spark, data_dir)
-    table = features.feature_table(matrix, read_table(spark, data_dir, "holidays")).select(*FEATURE_SCHEMA)
-    write_features(table, output_dir or new_folder(spark, "features"))
-    return table
+    lags = sorted({len(features.LAGS), *(more_lags or ())})
+    table = features.feature_table(matrix, read_table(spark, data_dir, "holidays"), longest_lag=lags[-1])
+    columns = dict.fromkeys((*FEATURE_SCHEMA, *map(features.lag_name, lags)))
+    return export_csv(table.select(*columns), output_dir or new_folder(spark, "features"))
 
 
 def encode_stations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -130,3 +130,20 @@ FROM (
     SELECT *, row_number() OVER (ORDER BY ts, matrix_id) - 1 AS position, count(*) OVER () AS total
     FROM ({FEATURE_TABLE}) WHERE delay IS NOT NULL)
 """
+
+TEST_HOURS_UNDER_TRAINING_MEANS = f"""
+WITH cells AS (
+    SELECT *, avg(observed) FILTER (split = 'train') OVER (PARTITION BY station, prev_station, isodow(ts), hour) AS own
+    FROM ({HOUR_CELLS}) JOIN ({TIME_SPLIT}) USING (matrix_id, hour, ts)),
+filled AS (
+    SELECT *, coalesce(observed, own, avg(coalesce(observed, own)) FILTER (split = 'train') OVER (PARTITION BY hour))
+        AS duration, if(split = 'train', duration, NULL) AS learned
+    FROM cells)
+SELECT matrix_id, hour, station, prev_station, ts, duration,
+    avg(learned) OVER (PARTITION BY station, prev_station, isodow(ts), hour) AS baseline_duration,
+    avg(learned) OVER (PARTITION BY station, prev_station, hour) AS hist_avg_by_hour,
+    avg(learned) OVER (PARTITION BY station, prev_station, isodow(ts)) AS hist_avg_by_dow,
+    hist_avg_by_hour / nullif(baseline_duration + 1, 0) AS hour_vs_avg_ratio,
+    {snap_to_zero("duration - baseline_duration")} AS delay
+FROM filled QUALIFY split = 'test'
+"""

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from metrolag.domain import SEGMENT
 from metrolag.operators.joins import look_up
-from metrolag.settings import SEGMENT_BUCKETS
+from metrolag.settings import MAX_CSV_ROWS, SEGMENT_BUCKETS
 from metrolag.sources.partitioned import partitioned
 from metrolag.workspace import pin
 
@@ -32,9 +32,10 @@ _WRITING = {**_DIALECT, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 _ORIGIN = ("_metadata.file_path AS file", "monotonically_increasing_id() AS file_order")
 
 
-def save_csv(writer: DataFrameWriter, path: str) -> None:
-    """Finish a write as CSV with a header, keeping spaces, quotes, line breaks and empty text."""
-    writer.options(**_WRITING).csv(path)
+def save_csv(writer: DataFrameWriter, path: str, **options) -> None:
+    """Finish a write as CSV files of bounded size with a header, keeping spaces, quotes, line breaks and empty text."""
+    bound = {"maxRecordsPerFile": MAX_CSV_ROWS.get(SparkSession.active())}
+    writer.options(**_WRITING | bound | options).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | str, **options) -> DataFrame:
