@@ -1,5 +1,6 @@
 """Raw arrival records: validation, de-duplication and station boards."""
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,6 +27,30 @@ _BOARD_ENTRY = ("station", "snapshot_id", "row_num", "collected_at", *_BOARD_FIE
 BOARD_COLUMNS = ("station", "position", "snapshot_id", "collected_at", *_BOARD_FIELDS.values())
 
 
+@dataclass(frozen=True)
+class Cleaning:
+    """Optional steps before records are aggregated.
+
+    With ``drop_copies``, records that are equal in all feed fields count once. With ``drop_unreadable``, a
+    countdown that is no whole number is left out instead of counting as 0.
+    """
+
+    drop_copies: bool = False
+    drop_unreadable: bool = False
+
+    def distinct(self, records: DataFrame, *within: str) -> DataFrame:
+        """The feed fields and the columns named, without copies if those are to go."""
+        fields = records.select(*within, *FEED_FIELDS)
+        return fields.distinct() if self.drop_copies else fields
+
+    def keeps(self) -> Column:
+        return has_countdown() if self.drop_unreadable else F.lit(True)
+
+
+def has_countdown() -> Column:
+    return whole_number(F.col("barvl_dt")).isNotNull()
+
+
 def normalise(records: DataFrame) -> DataFrame:
     """Give feed records domain names and types. An unreadable countdown is a ``duration`` of 0."""
     duration = F.coalesce(whole_number(F.col("barvl_dt")), F.lit(0))
@@ -97,7 +122,7 @@ def current_boards(entries: DataFrame) -> DataFrame:
     so a busy station sends five rows per task.
     """
     newest = Window.partitionBy("station").orderBy(F.desc("collected_at"), F.desc("snapshot_id"), "row_num")
-    ranked = entries.select(*_BOARD_ENTRY).distinct().withColumn("position", F.row_number().over(newest))
+    ranked = entries.distinct().withColumn("position", F.row_number().over(newest))
     leading = ranked.where(F.col("position") <= BOARD_SIZE)
     snapshot = F.struct("collected_at", "snapshot_id")
     is_current = snapshot == F.max(snapshot).over(Window.partitionBy("station"))

@@ -1,5 +1,7 @@
 """Hourly travel times per segment, and their delay against the usual for that weekday and hour."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,10 +9,11 @@ from metrolag.domain import SEGMENT
 from metrolag.functions import times
 from metrolag.functions.delays import delay_indicators
 from metrolag.functions.numeric import rounded_mean, snap_to_zero
-from metrolag.operators.arrivals import RENAMED, countdowns, valid_records
+from metrolag.operators.arrivals import RENAMED, countdowns, has_countdown, valid_records
 from metrolag.operators.features import RECENT_DURATIONS, with_recent_durations
 from metrolag.operators.holidays import with_holiday_flag
 from metrolag.operators.ordering import Series
+from metrolag.sources.tables import FEED_FIELDS
 
 TRACK = (*SEGMENT, "line_id", "direction")
 FACT_KEY = ("service_date", *TRACK, "hour")
@@ -68,19 +71,40 @@ def _with_delay(facts: DataFrame) -> DataFrame:
     return compared.withColumn("delay", snap_to_zero(F.expr("avg_duration - baseline_duration")))
 
 
-def segment_delays(arrivals: DataFrame) -> DataFrame:
-    """Travel time, spread and delay by collection hour, over all records whether valid or not."""
+def cleaning_effects(arrivals: DataFrame) -> DataFrame:
+    """Per fact key: the raw count and mean, what each step of ``Cleaning`` removes, and the measures of the rest."""
+    records = valid_records(arrivals.groupBy(*FEED_FIELDS).agg(F.count("*").alias("copies")))
+    copies, cleaned = F.col("copies"), F.when(has_countdown(), F.col("duration"))
+    return with_fact_key(records, "received_at").withColumn("cleaned", cleaned).groupBy(*FACT_KEY).agg(
+        F.sum(copies).alias("raw_count"),
+        rounded_mean(F.sum(copies * F.col("duration")), F.sum(copies)).alias("raw_avg_duration"),
+        F.sum(copies - 1).alias("duplicates"),
+        F.count_if(F.isnull("cleaned")).alias("unreadable"),
+        F.count("cleaned").alias("sample_count"),
+        rounded_mean(F.sum("cleaned"), F.nullifzero(F.count("cleaned"))).alias("avg_duration"),
+        F.min("cleaned").alias("min_duration"),
+        F.max("cleaned").alias("max_duration"),
+    )
+
+
+def segment_delays(arrivals: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Travel time, spread and delay by collection hour, over all records whether valid or not.
+
+    ``stored`` is an earlier result. Its rows for the dates that the arrivals do not cover count in the baselines.
+    """
     keys = {"service_date": F.col("collected_at").cast("date"), "hour": F.hour("collected_at")}
-    hours = countdowns(arrivals).withColumns(keys).groupBy(*FACT_KEY)
-    return _with_delay(
-        hours.agg(
-            F.avg("duration").alias("avg_duration"),
-            F.stddev_samp("duration").alias("std_duration"),
-            F.min("duration").alias("min_duration"),
-            F.max("duration").alias("max_duration"),
-            F.count("*").alias("sample_count"),
-        )
+    hours = countdowns(arrivals).withColumns(keys).groupBy(*FACT_KEY).agg(
+        F.avg("duration").alias("avg_duration"),
+        F.stddev_samp("duration").alias("std_duration"),
+        F.min("duration").alias("min_duration"),
+        F.max("duration").alias("max_duration"),
+        F.count("*").alias("sample_count"),
     )
+    if stored is None:
+        return _with_delay(hours)
+    dates = arrivals.select(keys["service_date"].alias("service_date")).distinct()
+    others = stored.select(*hours.columns).join(dates, "service_date", "left_anti")
+    return _with_delay(hours.unionByName(others)).join(dates, "service_date", "left_semi")
 
 
 def _timed_means(arrivals: DataFrame) -> DataFrame:
@@ -88,9 +112,10 @@ def _timed_means(arrivals: DataFrame) -> DataFrame:
     return means.withColumn("ts", times.at_hour(F.col("service_date"), F.col("hour")))
 
 
-def arrival_delays(arrivals: DataFrame) -> DataFrame:
-    """The hourly travel times of valid records, with their ``ts`` and ``delay``."""
-    return _with_delay(_timed_means(arrivals))
+def arrival_delays(arrivals: DataFrame, until: dt.date | None = None) -> DataFrame:
+    """The hourly travel times of valid records, with their ``ts`` and ``delay``, as if no dates followed ``until``."""
+    means = _timed_means(arrivals)
+    return _with_delay(means.where(F.col("service_date") <= until) if until else means)
 
 
 def arrival_features(arrivals: DataFrame) -> DataFrame:

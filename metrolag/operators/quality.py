@@ -39,7 +39,7 @@ def check_rules(facts: DataFrame) -> DataFrame:
     return dates.select("service_date", F.inline(outcomes))
 
 
-def alerts(results: DataFrame) -> DataFrame:
-    """One record per failing date, listing its ``failed_rules``."""
-    failures = results.where("NOT passed").groupBy("service_date")
-    return failures.agg(F.array_sort(F.collect_list("rule")).alias("failed_rules"))
+def failed_rules(results: DataFrame) -> DataFrame:
+    """Each date with the list of its ``failed_rules``, which may be empty."""
+    failed = F.collect_list(F.when(~F.col("passed"), F.col("rule")))
+    return results.groupBy("service_date").agg(F.array_sort(failed).alias("failed_rules"))

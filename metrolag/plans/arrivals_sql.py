@@ -53,6 +53,19 @@ WINDOW record AS (PARTITION BY {", ".join(FEED_FIELDS)})
 QUALIFY row_number() OVER (record ORDER BY collected_at, snapshot_id, row_num) = 1
 """
 
+CLEANING_EFFECTS = f"""
+SELECT received_at::DATE AS service_date, station, prev_station, line_id, direction, hour(received_at)::INT AS hour,
+    count(*) AS raw_count, floor((200 * sum(duration) + raw_count) / (2 * raw_count)) / 100 AS raw_avg_duration,
+    count(*) FILTER (copy > 1) AS duplicates, count(*) FILTER (copy = 1 AND cleaned IS NULL) AS unreadable,
+    count(cleaned) AS sample_count, floor((200 * sum(cleaned) + sample_count) / (2 * sample_count)) / 100 AS avg_duration,
+    min(cleaned) AS min_duration, max(cleaned) AS max_duration
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY {", ".join(FEED_FIELDS)}) AS copy,
+        if(copy = 1, {whole_number("barvl_dt")}, NULL) AS cleaned
+    FROM ({with_verdicts("arrivals")}) WHERE verdict = 'valid')
+GROUP BY 1, 2, 3, 4, 5, 6
+"""
+
 BOARDS = """
 SELECT statn_nm AS station, (row_number() OVER (PARTITION BY statn_nm ORDER BY row_num))::INT AS position,
     snapshot_id, collected_at, subway_id AS line_id, updn_line AS direction, btrain_no AS train,

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metrolag.operators.arrivals import with_verdict
+from metrolag.operators.arrivals import Cleaning, with_verdict
 from metrolag.operators.facts import hourly_facts, hourly_totals, with_fact_key
 from metrolag.sources.partitioned import DAY_FOLDERS, replacing_partitions, with_day_folders
 from metrolag.sources.snapshots import read_snapshots, snapshot_records
@@ -31,12 +31,15 @@ class DailyRun(NamedTuple):
     unreadable: DataFrame
 
 
-def run_dates(raw_dir: str, output_dir: str, dates: Sequence[dt.date], holidays: DataFrame) -> DailyRun:
+def run_dates(
+    raw_dir: str, output_dir: str, dates: Sequence[dt.date], holidays: DataFrame, cleaning: Cleaning = Cleaning()
+) -> DailyRun:
     """Replace the dates' facts, as JSON Lines under ``year=/month=/day=``. All dates share one pass."""
-    spark = holidays.sparkSession
-    records = with_verdict(snapshot_records(read_snapshots(spark, raw_dir, dates), "service_date", "unreadable_file"))
+    spark, origin = holidays.sparkSession, ("service_date", "unreadable_file")
+    records = with_verdict(cleaning.distinct(snapshot_records(read_snapshots(spark, raw_dir, dates), *origin), *origin))
     # An unreadable file goes through the aggregation as a group of its own, so nothing is parsed twice.
-    wanted = with_fact_key(records.where("verdict = 'valid' OR unreadable_file IS NOT NULL"), "service_date")
+    is_usable = (F.col("verdict") == "valid") & cleaning.keeps()
+    wanted = with_fact_key(records.where(is_usable | F.isnotnull("unreadable_file")), "service_date")
     totals = pin(hourly_totals(wanted, "unreadable_file"))
     facts = hourly_facts(totals.where("unreadable_file IS NULL"), holidays)
     dated = with_day_folders(facts, F.col("service_date"))

@@ -6,15 +6,16 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from metrolag.operators import quality
-from metrolag.operators.arrivals import typed_raw
+from metrolag.operators.arrivals import Cleaning, typed_raw
 from metrolag.operators.facts import segment_delays
 from metrolag.operators.reports import reconcile
 from metrolag.plans.daily_run import run_dates
-from metrolag.sources import snapshots
+from metrolag.sources import folders, snapshots
 from metrolag.sources.catalog import publish_table
 from metrolag.sources.partitioned import DAY_FOLDERS, replacing_partitions
+from metrolag.sources.polls import polled_between
 from metrolag.sources.tables import read_table
-from metrolag.workspace import new_folder
+from metrolag.workspace import new_folder, pin
 
 log = logging.getLogger(__name__)
 
@@ -26,19 +27,22 @@ def daily_segment_etl(
     raw_dir: str | None = None,
     dates: list[dt.date] | None = None,
     as_of: dt.date | None = None,
+    cleaning: Cleaning = Cleaning(),
 ) -> DataFrame:
     """Aggregate landed snapshot files to hourly travel times, replacing the output of the dates that run.
 
     Those are ``dates``, or else the day before ``as_of``, or else every landed date. Without a ``raw_dir``,
-    the snapshots are first landed from the poll log. Each date's status is logged.
+    their snapshots are first landed from the poll log. Each date's status is logged.
     """
+    if dates is None and as_of:
+        dates = [as_of - dt.timedelta(days=1)]
     if raw_dir is None:
-        raw_dir = new_folder(spark, "snapshots")
-        snapshots.land_snapshots(read_table(spark, data_dir, "feed_polls"), raw_dir)
+        raw_dir, polls = new_folder(spark, "snapshots"), read_table(spark, data_dir, "feed_polls")
+        snapshots.land_snapshots(polled_between(polls, min(dates), max(dates)) if dates else polls, raw_dir)
     if dates is None:
-        dates = [as_of - dt.timedelta(days=1)] if as_of else snapshots.landed_dates(spark, raw_dir)
+        dates = snapshots.landed_dates(spark, raw_dir)
     output_dir = output_dir or new_folder(spark, "daily-facts")
-    run = run_dates(raw_dir, output_dir, dates, read_table(spark, data_dir, "holidays"))
+    run = run_dates(raw_dir, output_dir, dates, read_table(spark, data_dir, "holidays"), cleaning)
     for day in run.days:
         level = logging.WARNING if day.unreadable_files else logging.INFO
         log.log(level, "%s: %s, %d rows, %d unreadable files skipped", *day)
@@ -46,21 +50,33 @@ def daily_segment_etl(
 
 
 def segment_delay_etl(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the Parquet table of hourly travel time, spread and delay, replacing the dates it covers."""
+    """Build the Parquet table of hourly travel time, spread and delay, replacing the dates it covers.
+
+    Their baselines also take in the table's other dates, so a run may be given a single day's arrivals.
+    """
     output_dir = output_dir or new_folder(spark, "segment-delays")
-    delays = segment_delays(read_table(spark, data_dir, "arrivals"))
+    arrivals = read_table(spark, data_dir, "arrivals")
+    delays = segment_delays(arrivals)
+    table = spark.read.schema(delays.schema)
+    if folders.exists(spark, output_dir):
+        delays = segment_delays(arrivals, table.parquet(output_dir))
     replacing_partitions(delays, "service_date").parquet(output_dir)
-    return spark.read.schema(delays.schema).parquet(output_dir).select(*delays.columns)
+    return table.parquet(output_dir).select(*delays.columns)
 
 
 def quality_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Check each date's facts against six rules. Writes ``results``, and ``alerts`` for failing dates."""
+    """Check each date's facts against six rules, and return the results of all dates checked so far.
+
+    Writes ``results``, and ``alerts`` for failing dates, replacing those of the dates that it covers.
+    """
     output_dir = output_dir or new_folder(spark, "quality")
-    checked = quality.check_rules(segment_delays(read_table(spark, data_dir, "arrivals")))
-    checked.write.json(f"{output_dir}/results")
-    results = spark.read.json(f"{output_dir}/results", checked.schema)
-    quality.alerts(results).write.json(f"{output_dir}/alerts")
-    return results
+    results = pin(quality.check_rules(segment_delays(read_table(spark, data_dir, "arrivals"))))
+    replacing_partitions(results, "service_date").json(f"{output_dir}/results")
+    # A date that passes gets a blank line, which is no record but replaces the alert of an earlier run.
+    alert = "if(size(failed_rules) > 0, to_json(struct(failed_rules)), '')"
+    lines = quality.failed_rules(results).selectExpr("service_date", alert)
+    replacing_partitions(lines, "service_date").text(f"{output_dir}/alerts")
+    return spark.read.json(f"{output_dir}/results", results.schema).select(*results.columns)
 
 
 def register_tables(

@@ -1,10 +1,12 @@
 """The command line, and every job on tables without rows."""
 
 import datetime as dt
+from types import SimpleNamespace
 
 import pytest
 
-from metrolag.cli import JOBS, build_parser, main
+from metrolag.cli import JOBS, LOCAL_OUTPUT, build_parser, keep_outputs, main
+from metrolag.workspace import new_folder
 from tests.support import write_tables
 
 # Jobs that report on their input even when it is empty.
@@ -36,6 +38,20 @@ def test_parameters_become_typed_options():
     assert (options.dates, options.as_of) == ([dt.date(2024, 5, 1), dt.date(2024, 5, 2)], None)
 
 
+def test_yes_or_no_parameters_become_flags():
+    options = build_parser().parse_args(["segment_hourly_stats", "--data-dir", "d", "--drop-copies"])
+    assert (options.drop_copies, options.drop_unreadable) == (True, False)
+
+
+def test_without_a_shared_folder_outputs_go_where_they_outlive_the_command(tmp_path, monkeypatch):
+    monkeypatch.chdir(tmp_path)
+    settings = {}
+    conf = SimpleNamespace(get=settings.get, set=settings.__setitem__)
+    session = SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master="local[2]"))
+    keep_outputs(session)
+    assert new_folder(session, "models").startswith(f"{tmp_path}/{LOCAL_OUTPUT}/models-")
+
+
 def test_a_job_writes_its_result(spark, odd_dir, tmp_path):
     result = str(tmp_path / "result")
     main(["top_delayed_segments", "--data-dir", odd_dir, "--as-of", "2024-06-10", "--count", "2", "--result", result])
