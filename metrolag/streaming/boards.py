@@ -1,46 +1,22 @@
 """The table of current station boards, upserted from the arrival stream."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from metrolag.operators.arrivals import BOARD_COLUMNS, board_entries, current_boards
-from metrolag.sources import folders
-from metrolag.sources.partitioned import replacing_partitions
-from metrolag.streaming.runner import Pace, run_stream
+from metrolag.streaming.live_table import LiveTable, with_bucket
+from metrolag.streaming.runner import Pace
 
 
-@dataclass(frozen=True)
-class BoardTable:
-    """Boards under ``folder``, in two generations that take turns.
+def follow_boards(arrivals: DataFrame, folder: str, pace: Pace) -> DataFrame:
+    """Upsert by station: a newer snapshot replaces a board, and more of the same one extends it.
 
-    A batch merges its entries into the last generation and writes the other one. The boards that it
-    started from stay intact for readers, and for a repeat of the batch after a failure.
+    Stations are spread over buckets, and a batch rewrites only those of the stations that it mentions.
     """
-
-    folder: str
-
-    @property
-    def table(self) -> str:
-        return f"{self.folder}/table"
-
-    def _stored(self, like: DataFrame) -> DataFrame:
-        spark, schema = like.sparkSession, f"{like.schema.toDDL()}, position int, batch bigint, generation int"
-        if not folders.exists(spark, self.table):
-            return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(self.table)
-
-    def absorb(self, entries: DataFrame, batch_id: int) -> None:
-        """Upsert by station: a newer snapshot replaces a board, more of the same one extends it."""
-        before = self._stored(entries).where(F.col("generation") != batch_id % 2).select(*entries.columns)
-        stamp = {"batch": F.lit(batch_id).cast("bigint"), "generation": F.lit(batch_id % 2)}
-        boards = current_boards(before.union(entries)).withColumns(stamp)
-        replacing_partitions(boards, "generation").parquet(self.table)
-
-    def follow(self, arrivals: DataFrame, pace: Pace) -> DataFrame:
-        """Run the stream of arrivals into the table, and return the boards as they then stand."""
-        entries = board_entries(arrivals)
-        run_stream(entries, self.absorb, self.folder, pace)
-        stored = self._stored(entries)
-        return stored.where(F.col("batch") == stored.agg(F.max("batch")).scalar()).select(*BOARD_COLUMNS)
+    table = LiveTable(
+        folder,
+        "bucket",
+        condense=current_boards,
+        fold=lambda boards, entries: current_boards(boards.drop("position").unionByName(entries)),
+        publish=lambda boards: boards.select(*BOARD_COLUMNS, "bucket"),
+    )
+    return table.follow(with_bucket(board_entries(arrivals), folder, "station"), pace).drop("bucket")

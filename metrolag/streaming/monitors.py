@@ -1,10 +1,12 @@
 """The collectors' volume and error alarms, kept current from the stream of polls."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metrolag.operators import feed_health
-from metrolag.streaming.dated_view import DatedView
+from metrolag.streaming.live_table import LiveTable
 from metrolag.streaming.runner import Pace
 
 
@@ -12,10 +14,16 @@ def _dated(periods: DataFrame) -> DataFrame:
     return periods.withColumn("service_date", F.col("window_start").cast("date"))
 
 
+def _follow(figures: DataFrame, publish: Callable[[DataFrame], DataFrame], folder: str, pace: Pace) -> DataFrame:
+    """The state is one row of figures for each poll, so that a poll which is logged again counts once."""
+    table = LiveTable(folder, "service_date", DataFrame.distinct, lambda kept, new: kept.union(new).distinct(), publish)
+    return table.follow(figures, pace).drop("service_date")
+
+
 def follow_volumes(polls: DataFrame, folder: str, pace: Pace) -> DataFrame:
     """Maintain each collector's volume and latency per period."""
-    view = DatedView(folder, lambda filed: _dated(feed_health.volumes(filed)), condense=_dated)
-    return view.follow(feed_health.poll_figures(polls), pace).drop("service_date")
+    figures = _dated(feed_health.poll_figures(polls))
+    return _follow(figures, lambda filed: _dated(feed_health.volumes(filed)), folder, pace)
 
 
 def follow_error_alarms(polls: DataFrame, folder: str, pace: Pace) -> DataFrame:
@@ -24,12 +32,9 @@ def follow_error_alarms(polls: DataFrame, folder: str, pace: Pace) -> DataFrame:
     An alarm looks one period back, so a day's last period is filed under the next day as well.
     """
 
-    def condense(batch: DataFrame) -> DataFrame:
-        dates = f"sequence(date(window_start), date(window_start + {feed_health.PERIOD}))"
-        return batch.withColumn("service_date", F.explode(F.expr(dates)))
-
     def publish(filed: DataFrame) -> DataFrame:
         dates = filed.select("service_date").distinct()
         return _dated(feed_health.error_alarms(filed.drop("service_date"))).join(dates, "service_date", "left_semi")
 
-    return DatedView(folder, publish, condense).follow(feed_health.poll_figures(polls), pace).drop("service_date")
+    filed_under = F.expr(f"explode(sequence(date(window_start), date(window_start + {feed_health.PERIOD})))")
+    return _follow(feed_health.poll_figures(polls).withColumn("service_date", filed_under), publish, folder, pace)

@@ -1,48 +1,79 @@
 """Hourly travel times, live delays and daily facts, kept current from the arrival stream."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metrolag.domain import SERVICE_HOURS
 from metrolag.functions.delays import delay_flags
 from metrolag.functions.numeric import snap_to_zero
 from metrolag.functions.times import at_hour
 from metrolag.operators import facts
 from metrolag.operators.arrivals import valid_records
-from metrolag.operators.features import PROFILE_KEY, with_profiles
-from metrolag.streaming.dated_view import DatedView
+from metrolag.operators.features import with_baseline
+from metrolag.operators.joins import look_up
+from metrolag.streaming.live_table import LiveTable
 from metrolag.streaming.runner import Pace
 
+# The rows of a snapshot that have been counted are remembered as bits, 64 to a block.
+_BLOCK = ("service_date", "snapshot_id", "block")
+
 
-def _durations(arrivals: DataFrame) -> DataFrame:
-    return facts.with_fact_key(valid_records(arrivals), "received_at").select(*facts.FACT_KEY, "duration")
+def _add_records(totals: DataFrame, records: DataFrame) -> DataFrame:
+    return facts.merge_totals(totals.unionByName(facts.hourly_totals(records)))
 
 
 def _hourly_windows(totals: DataFrame) -> DataFrame:
-    means = facts.hourly_means(facts.merge_totals(totals))
-    return means.withColumn("window_start", at_hour(F.col("service_date"), F.col("hour")))
+    return facts.hourly_means(totals).withColumn("window_start", at_hour(F.col("service_date"), F.col("hour")))
+
+
+def _follow_hours(arrivals: DataFrame, publish: Callable[[DataFrame], DataFrame], folder: str, pace: Pace) -> DataFrame:
+    records = facts.with_fact_key(valid_records(arrivals), "received_at").select(*facts.FACT_KEY, "duration")
+    return LiveTable(folder, "service_date", facts.hourly_totals, _add_records, publish).follow(records, pace)
 
 
 def follow_hourly_stats(arrivals: DataFrame, folder: str, pace: Pace) -> DataFrame:
-    """Maintain travel times per hour of the feed's clock. The ledger holds only each batch's totals."""
-    return DatedView(folder, _hourly_windows, condense=facts.hourly_totals).follow(_durations(arrivals), pace)
+    """Maintain travel times per hour of the feed's clock. The state is each hour's totals."""
+    return _follow_hours(arrivals, _hourly_windows, folder, pace)
 
 
 def follow_live_delays(arrivals: DataFrame, profiles: DataFrame, folder: str, pace: Pace) -> DataFrame:
     """Maintain hourly travel times with their delay against the weekday profiles of the history."""
-    baselines = profiles.select(*PROFILE_KEY, "baselines")
 
     def compare(totals: DataFrame) -> DataFrame:
-        usual = F.get("baselines", F.col("hour") - SERVICE_HOURS.start)
-        hours = with_profiles(_hourly_windows(totals), baselines).withColumn("baseline_duration", usual)
+        hours = with_baseline(_hourly_windows(totals), profiles)
         delays = hours.withColumn("delay", snap_to_zero(F.expr("avg_duration - baseline_duration")))
-        return delays.withColumns(delay_flags(F.col("delay"))).drop("baselines")
+        return delays.withColumns(delay_flags(F.col("delay")))
+
+    return _follow_hours(arrivals, compare, folder, pace)
+
+
+def _with_marks(totals: DataFrame, marks: DataFrame) -> DataFrame:
+    """The state of the daily facts: rows of totals, and beside them rows of ``counted`` bits."""
+    counted = marks.groupBy(*_BLOCK).agg(F.bit_or("counted").alias("counted"))
+    return totals.unionByName(counted, allowMissingColumns=True)
+
+
+def _totals_in(state: DataFrame) -> DataFrame:
+    return state.where("counted IS NULL").drop("snapshot_id", "block", "counted")
+
 
-    return DatedView(folder, compare, condense=facts.hourly_totals).follow(_durations(arrivals), pace)
+def _add_uncounted(state: DataFrame, records: DataFrame) -> DataFrame:
+    marks = state.where("counted IS NOT NULL").select(*_BLOCK, "counted")
+    compared = look_up(records.distinct(), marks.withColumnRenamed("counted", "earlier"), _BLOCK)
+    totals = _add_records(_totals_in(state), compared.where("earlier IS NULL OR earlier & counted = 0"))
+    return _with_marks(totals, marks.union(records.select(*marks.columns)))
 
 
 def follow_daily_facts(arrivals: DataFrame, holidays: DataFrame, folder: str, pace: Pace) -> DataFrame:
     """Maintain the fact table by collection date. A snapshot that lands again counts once."""
+    table = LiveTable(
+        folder,
+        "service_date",
+        condense=lambda records: _with_marks(facts.hourly_totals(records.distinct()), records),
+        fold=_add_uncounted,
+        publish=lambda state: facts.hourly_facts(_totals_in(state), holidays),
+    )
+    mark = ("snapshot_id", "shiftright(row_num, 6) AS block", "shiftleft(1L, row_num & 63) AS counted")
     records = facts.with_fact_key(valid_records(arrivals), "collected_at")
-    view = DatedView(folder, lambda filed: facts.hourly_facts(facts.hourly_totals(filed.distinct()), holidays))
-    return view.follow(records.select("snapshot_id", "row_num", *facts.FACT_KEY, "duration"), pace)
+    return table.follow(records.selectExpr(*facts.FACT_KEY, "duration", *mark), pace)
