@@ -1,21 +1,32 @@
 """Keeping the delay model current: a daily refresh, a weekly retraining, and a trial before each switch.
 
-On each *trial date*, a challenger that has seen only earlier dates meets the model in use on that date's
-rows. It takes over if its error is lower.
+On each *trial date*, a challenger meets the model in use on that date's rows, and takes over if its error is
+lower. Everything that the challenger learns from, baselines, gap fills and station codes included, comes from
+earlier dates.
 """
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Iterator
 from dataclasses import replace
-from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from metrolag.domain import SEGMENT
 from metrolag.models.boosting import BoostedTrees, Boosting
 from metrolag.models.delay_model import DelayModel
-from metrolag.models.inputs import BASE_FEATURES, CODE_COLUMNS, EXTENDED_FEATURES, TrainingSet, complete_rows
-from metrolag.models.parallel import run_together
+from metrolag.models.inputs import (
+    BASE_FEATURES,
+    CODE_COLUMNS,
+    EXTENDED_FEATURES,
+    complete_rows,
+    learn_codes,
+    with_trend_features,
+)
 from metrolag.models.store import ModelStore
+from metrolag.operators.features import Cut, feature_table, weekday_profiles
+from metrolag.operators.splits import ROW_KEY
+from metrolag.workspace import Scratch
 
 # A refresh sees a single day, whose errors are mostly chance. It gets a few shallow trees and corrects only
 # a share of them, so that it takes several days of the same error to move the model.
@@ -26,42 +37,54 @@ REFRESH_SHARE = 0.25
 RETRAINING_DAY = 6
 
 
-def last_trial_date(store: ModelStore) -> dt.date:
-    tried = (entry["trial_date"] for entry in store.history() if "trial_date" in entry)
-    return dt.date.fromisoformat(next(tried, dt.date.min.isoformat()))
-
-
-def run_trials(data: TrainingSet, store: ModelStore, dates: Sequence[dt.date], settings: Boosting) -> list[dict]:
-    """Hold the trials of those dates that the store has not seen yet, and report on each."""
-    done_until = last_trial_date(store)
-    due = sorted(date for date in dates if date > done_until)
-    # A stored model may date from before some stations opened, so each model applies its own codes.
-    rows = complete_rows(data.rows, EXTENDED_FEATURES, data.target).drop(*CODE_COLUMNS)
-    row_date, champion = F.col("ts").cast("date"), store.in_use()
-
-    # Models trained from scratch do not depend on earlier trials, so those are fitted ahead, together.
-    blank = DelayModel(BASE_FEATURES, data.target, data.codes)
-    afresh = [date for date in due if date.weekday() == RETRAINING_DAY or (champion is None and date == due[0])]
-    fits = (partial(blank.fitted, rows.where(row_date < date), settings) for date in afresh)
-    retrained = dict(zip(afresh, run_together(rows.sparkSession, fits)))
-
-    report = []
-    for date in due:
-        if date in retrained:
-            action, learned, challenger = "retrain", rows.where(row_date < date), retrained[date]
-        elif isinstance(champion.regressor, BoostedTrees):
-            action, learned = "refresh", rows.where(row_date == date - dt.timedelta(days=1))
-            extended = REFRESH.extend(champion.regressor, champion.examples(learned), REFRESH_SHARE)
-            challenger = replace(champion, regressor=extended)
-        else:
-            # A forest cannot be extended. It stays in use until a weekly retraining beats it.
-            continue
-        trial = rows.where(row_date == date)
-        metrics = {"train_size": learned.count(), **challenger.evaluate(trial)}
-        metrics["champion_mae"] = champion.evaluate(trial)["mae"] if champion else None
-        promoted = champion is None or bool(metrics["test_size"] and metrics["mae"] < metrics["champion_mae"])
-        store.save(challenger, metrics, selected=promoted, trial_date=date, action=action)
-        report.append(metrics | {"trial_date": date, "action": action, "promoted": promoted})
-        if promoted:
-            champion = challenger
-    return report
+def due_dates(store: ModelStore, last: dt.date, first_days: int) -> list[dt.date]:
+    """Every date after the store's last trial, up to ``last``. A store without trials starts ``first_days`` back."""
+    tried = (dt.date.fromisoformat(entry["trial_date"]) for entry in store.history() if "trial_date" in entry)
+    done_until = next(tried, last - dt.timedelta(days=first_days))
+    return [done_until + dt.timedelta(days=ahead + 1) for ahead in range((last - done_until).days)]
+
+
+def _rows_known_on(date: dt.date, matrix: DataFrame, holidays: DataFrame) -> DataFrame:
+    """The complete feature rows up to a date, under the means of the dates before it.
+
+    They have no station codes. A stored model may be older than some stations, so each applies its own.
+    """
+    known = matrix.where(F.col("service_date") <= date)
+    features = with_trend_features(feature_table(known, holidays, profiles=weekday_profiles(known, Cut(date))))
+    wanted = dict.fromkeys((*ROW_KEY, *SEGMENT, "service_date", "delay", "duration", *EXTENDED_FEATURES))
+    return complete_rows(features, EXTENDED_FEATURES).select(*(name for name in wanted if name not in CODE_COLUMNS))
+
+
+def _challenge(
+    champion: DelayModel | None, rows: DataFrame, date: dt.date, settings: Boosting
+) -> tuple[DelayModel, dict]:
+    """Make the date's challenger and try it. A champion that is no boosted model cannot be refreshed."""
+    row_date = F.col("service_date")
+    if champion and isinstance(champion.regressor, BoostedTrees) and date.weekday() != RETRAINING_DAY:
+        action, learned = "refresh", rows.where(row_date == date - dt.timedelta(days=1))
+        extended = REFRESH.extend(champion.regressor, champion.examples(learned), REFRESH_SHARE)
+        challenger = replace(champion, regressor=extended)
+    else:
+        action, learned = "retrain", rows.where(row_date < date)
+        blank = DelayModel(BASE_FEATURES, champion.target if champion else "delay", learn_codes(learned))
+        challenger = blank.fitted(learned, settings)
+
+    trial = rows.where(row_date == date)
+    metrics = {"train_size": learned.count(), **challenger.evaluate(trial)}
+    metrics["champion_mae"] = champion.evaluate(trial)["mae"] if champion else None
+    promoted = champion is None or bool(metrics["test_size"] and metrics["mae"] < metrics["champion_mae"])
+    return challenger, metrics | {"trial_date": date, "action": action, "promoted": promoted}
+
+
+def run_trials(
+    matrix: DataFrame, holidays: DataFrame, store: ModelStore, first_days: int, settings: Boosting
+) -> Iterator[dict]:
+    """Hold the trial of every date that is due, in order, and report on each."""
+    last, champion = matrix.agg(F.max("service_date")).first()[0], store.in_use()
+    for date in due_dates(store, last, first_days) if last else ():
+        with Scratch() as scratch:
+            rows = scratch.store(_rows_known_on(date, matrix, holidays))
+            challenger, report = _challenge(champion, rows, date, settings)
+        store.save(challenger, report, selected=report["promoted"], trial_date=date)
+        champion = challenger if report["promoted"] else champion
+        yield report

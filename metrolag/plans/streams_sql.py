@@ -50,3 +50,18 @@ SELECT collector, window_start + INTERVAL 5 MINUTES AS silent_from,
     date_diff('minute', silent_from, silent_until) // 5 AS periods
 FROM ({_PERIODS}) QUALIFY periods > 0
 """
+
+NEXT_HOUR_INPUTS = f"""
+WITH hours AS (
+    SELECT station, prev_station, date_trunc('hour', received_at) AS start, avg(duration) AS mean
+    FROM ({with_verdicts("arrivals")}) WHERE verdict = 'valid' GROUP BY ALL),
+upcoming AS (
+    SELECT station, prev_station, list(mean ORDER BY start DESC) AS means,
+        max(start) + to_hours(if(hour(max(start)) = 23, 6, 1)) AS ts, isodow(ts) - 1 AS dayofweek, hour(ts) AS hour
+    FROM hours GROUP BY station, prev_station)
+SELECT station, prev_station, ts, coalesce(means[1], 120) AS duration_lag_1, coalesce(means[2], 120) AS duration_lag_2,
+    coalesce(means[3], 120) AS duration_lag_3, coalesce(usual, 120) AS baseline_duration
+FROM upcoming LEFT JOIN (
+    SELECT station, prev_station, dayofweek, hour, min(baseline_duration) AS usual FROM ({FEATURE_TABLE}) GROUP BY ALL)
+USING (station, prev_station, dayofweek, hour)
+"""
