@@ -1,14 +1,14 @@
 """Timing and pricing the routes that riders chose themselves."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metrolag.domain import DOWN_DIRECTIONS, SEGMENT, UP_DIRECTIONS
-from metrolag.functions.delays import risk_level, route_price
+from metrolag.functions.delays import expected_wait, miss_probability, risk_level, route_price
 from metrolag.functions.numeric import without_nan
-from metrolag.functions.times import time_category
+from metrolag.functions.times import day_of_week, is_weekend, time_category
 from metrolag.operators.edge_delays import in_each_category, with_issued_delay
-from metrolag.operators.headways import with_line_headway
+from metrolag.operators.headways import KnownHeadways, with_line_headway
 from metrolag.operators.joins import look_up
 from metrolag.operators.matrices import first_listing
 from metrolag.operators.network import DEFAULT_WALK_S, walking_times
@@ -72,17 +72,20 @@ _STEPS = """
 """
 
 
-def price_trips(
+def priced_hops(
     trips: DataFrame, segments: DataFrame, stops: DataFrame, issued: DataFrame, planned: DataFrame | None
 ) -> DataFrame:
-    """Price every trip with delays and missed transfers. It is ``known`` if all its hops are listed."""
+    """Each hop with its ``line``, null if it is not listed, and its schedule, delay, walk and line headway."""
     ends = {"prev_station": "from_station", "station": "to_station"}
     walks = walking_times(stops).withColumnRenamed("station", "from_station")
     listed = look_up(first_listing(segments).withColumnsRenamed(ends), walks, ["from_station"])
     hop_costs = with_line_headway(with_issued_delay(in_each_category(listed), issued), planned)
     taken = hops(trips).withColumnsRenamed(ends).withColumn("time_category", time_category(F.col("requested_at")))
-    rides = look_up(taken, hop_costs.fillna(DEFAULT_WALK_S, "walk_s"), [*ends.values(), "time_category"])
+    return look_up(taken, hop_costs.fillna(DEFAULT_WALK_S, "walk_s"), [*ends.values(), "time_category"])
 
+
+def price_trips(trips: DataFrame, rides: DataFrame) -> DataFrame:
+    """Price every trip from its ``priced_hops``, with missed transfers. It is ``known`` if all are listed."""
     # This gathers only what was one row of the request table.
     leg = F.struct("hop", "line", "scheduled_s", "delay_s", "walk_s", "headway_s")
     routes = rides.groupBy("trip_id").agg(
@@ -92,3 +95,32 @@ def price_trips(
     priced = trips.select("trip_id").join(prices, "trip_id", "left").fillna(False, "known")
     level = risk_level(F.col("price.transfer_failure_risk"), F.col("price.total_delay"))
     return priced.select("trip_id", "known", "price.*", level.alias("risk_level"))
+
+
+def connections(rides: DataFrame, headways: KnownHeadways) -> DataFrame:
+    """Each transfer of the trips whose ``priced_hops`` are all listed, with the chance of missing it.
+
+    The chance follows from the delay gathered since the last transfer and the headway at that very station.
+    """
+    trip = Window.partitionBy("trip_id")
+    in_order = trip.orderBy("hop")
+    so_far = {
+        "known": F.bool_and(F.isnotnull("line")).over(trip),
+        "from_line": F.lag("line").over(in_order),
+        "delay_so_far": F.sum("delay_s").over(in_order.rowsBetween(Window.unboundedPreceding, -1)),
+    }
+    requested = F.col("requested_at")
+    transfers = rides.withColumns(so_far).where("known AND line != from_line").select(
+        "trip_id",
+        F.row_number().over(in_order).alias("position"),
+        F.col("from_station").alias("station"),
+        "from_line",
+        "line",
+        (F.col("delay_so_far") - F.lag("delay_so_far", default=0).over(in_order)).alias("accumulated_delay"),
+        is_weekend(day_of_week(requested)).alias("is_weekend"),
+        F.hour(requested).alias("hour"),
+    )
+    headway = F.col("headway_s")
+    chance = miss_probability(F.col("accumulated_delay"), headway)
+    risk = {"miss_probability": chance, "expected_wait_s": expected_wait(chance, headway).cast("int")}
+    return headways.attach(transfers).withColumns(risk).withColumnRenamed("line", "next_line").drop("is_weekend", "hour")

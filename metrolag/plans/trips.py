@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from metrolag.operators import trips
+from metrolag.operators.headways import KnownHeadways
+from metrolag.operators.network import stations_with_lines
 from metrolag.sources.forecast_files import read_forecast_files
+from metrolag.sources.planner import departure_minutes
 from metrolag.sources.tables import read_optional_table, read_table
 
 
@@ -31,8 +34,21 @@ def trip_arrival_times(spark: SparkSession, data_dir: str, forecasts_csv: str |
     return trips.arrival_estimates(next_departures(spark, data_dir), predict_trip_times(spark, data_dir, forecasts_csv))
 
 
+def _priced_hops(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = ("trip_requests", "track_segments", "line_stops", "edge_delays")
+    planned = read_optional_table(spark, data_dir, "line_headways")
+    return trips.priced_hops(*(read_table(spark, data_dir, name) for name in tables), planned)
+
+
 def trip_delay_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price each trip with delays and missed transfers, and grade its risk."""
-    tables = ("trip_requests", "track_segments", "line_stops", "edge_delays")
+    return trips.price_trips(read_table(spark, data_dir, "trip_requests"), _priced_hops(spark, data_dir))
+
+
+def trip_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every transfer of each trip with the chance of missing it, by that station's own headway."""
+    stops, calls = (read_table(spark, data_dir, name) for name in ("line_stops", "planner_calls"))
+    timetables = departure_minutes(calls.join(stops, ["station", "line"], "left_semi"))
     planned = read_optional_table(spark, data_dir, "line_headways")
-    return trips.price_trips(*(read_table(spark, data_dir, name) for name in tables), planned)
+    headways = KnownHeadways.from_timetables(timetables, stations_with_lines(stops), planned)
+    return trips.connections(_priced_hops(spark, data_dir), headways)
