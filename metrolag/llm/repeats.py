@@ -34,5 +34,6 @@ def later_occurrences(units: DataFrame) -> DataFrame:
 def apply_cuts(docs: DataFrame, document: Column, cuts: DataFrame, result: Callable[[Column], Column]) -> DataFrame:
     """Set the columns of the struct that ``result`` makes of each row's cuts, which may be none."""
     key, own = spare_names(docs, 2)
-    joined = docs.withColumn(key, document).join(cuts.toDF(key, own), key, "left")
+    # The cuts grow with the corpus, and their compressed size says little about them, so they are never broadcast.
+    joined = docs.withColumn(key, document).join(cuts.toDF(key, own).hint("merge"), key, "left")
     return with_fields(joined, result(F.coalesce(own, F.array().cast(SPANS)))).drop(key, own)
