@@ -59,7 +59,8 @@ links AS (
     SELECT a.doc_id AS near, b.doc_id AS far FROM sized a JOIN sized b USING (shingle)
     GROUP BY near, far, a.n_shingles, b.n_shingles
     HAVING 100 * count(*) >= 75 * (a.n_shingles + b.n_shingles - count(*))),
-reached(doc_id, near) AS (SELECT doc_id, doc_id FROM sizes UNION SELECT doc_id, far FROM reached JOIN links USING (near))
+reached(doc_id, near) AS (
+    SELECT doc_id, doc_id FROM sizes UNION SELECT doc_id, far FROM reached JOIN links USING (near))
 SELECT doc_id, n_shingles, min(near) AS component_id, doc_id = min(near) AS kept
 FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n_shingles
 """

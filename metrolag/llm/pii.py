@@ -90,7 +90,7 @@ def _candidates() -> Column:
 
 
 def _in_reading_order(spans: Column) -> Column:
-    keyed = F.transform(spans, lambda span: F.struct(span["start"], (-span["end"]).alias("longest"), span.alias("span")))
+    keyed = F.transform(spans, lambda span: F.struct(span["start"], -span["end"], span.alias("span")))
     return F.sort_array(keyed)["span"]
 
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tests.support import plan_of
+
 _SYLLABLES = [consonant + vowel for consonant, vowel in product("bdklmnprst", "aeioué")]
 _VOCABULARY = ["".join(parts) for parts in product(_SYLLABLES, repeat=2)]
 
@@ -70,5 +72,4 @@ def in_any_order(rows: Iterable[Sequence]) -> list[tuple]:
 
 
 def uses_python(result: DataFrame) -> bool:
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    return any(name in plan for name in ("Python", "Pandas", "InArrow"))
+    return any(name in plan_of(result) for name in ("Python", "Pandas", "InArrow"))

@@ -75,7 +75,7 @@ def test_findings_match_a_plain_search_with_one_automaton_or_several(spark, auto
 
 
 def test_questions_and_answers_are_matched_apart(spark):
-    benchmark = frame(spark, [("q1", "Which line is green?", "Line two")], "item_id string, asked string, answer string")
+    benchmark = frame(spark, [("q1", "Which is green?", "Line two")], "item_id string, asked string, answer string")
     docs = frame(spark, [(1, "Où? LINE  two!"), (2, "is green line")])
     first, second = find_contamination(docs, benchmark, fields=("asked", "answer")).collect()
     assert (first.item_ids, [tuple(span) for span in first.hit_spans], second.n_hit) == (["q1"], [(4, 13)], 0)

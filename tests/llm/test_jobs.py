@@ -3,21 +3,11 @@
 import hashlib
 import zlib
 
-import duckdb
 import pytest
 
 from metrolag.llm import jobs, jobs_sql
-from metrolag.llm.tables import SCHEMAS
-from tests.llm.test_pii import plain_spans
-from tests.support import assert_same_rows, table_rows
-
-
-def run_sql(data_dir: str, sql: str) -> list[dict]:
-    with duckdb.connect() as database:
-        for name in SCHEMAS:
-            database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
-        result = database.sql(sql)
-        return [dict(zip(result.columns, row)) for row in result.fetchall()]
+from tests.llm.test_pii import PLAIN_KINDS, plain_spans
+from tests.support import assert_same_rows, run_sql, table_rows
 
 
 @pytest.mark.parametrize(
@@ -53,15 +43,15 @@ def test_personal_data_is_counted_and_digested(spark, sample_dir):
         listed = [":".join(map(str, span)) for span in spans]
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert [span for span in row.spans.split(",") if span in listed] == listed
-        assert all(row[f"n_{kind}"] == [span[0] for span in spans].count(kind) for kind in ("email", "ip", "card", "phone"))
+        assert all(row[f"n_{kind}"] == [span[0] for span in spans].count(kind) for kind in PLAIN_KINDS)
     assert not texts
 
 
 def test_no_long_passage_is_left_in_two_documents(spark, sample_dir):
     def shared_passages(texts: list[str]) -> int:
         split = [text.split() for text in texts]
-        passages = [passage for own in split for passage in {" ".join(own[at : at + 50]) for at in range(len(own) - 49)}]
-        return len(passages) - len(set(passages))
+        passages = [{" ".join(own[at : at + 50]) for at in range(len(own) - 49)} for own in split]
+        return sum(map(len, passages)) - len(set().union(*passages))
 
     cleaned = jobs.substring_dedup(spark, sample_dir).collect()
     originals = {row["doc_id"]: row["text"] for row in table_rows(sample_dir, "documents")}
@@ -69,7 +59,9 @@ def test_no_long_passage_is_left_in_two_documents(spark, sample_dir):
     assert shared_passages([row.text for row in cleaned]) == 0 < shared_passages(list(originals.values()))
 
 
-@pytest.mark.parametrize(("job", "effect"), [(jobs.line_dedup, "n_removed_lines > 0"), (jobs.source_mixing, "taken = 0")])
+@pytest.mark.parametrize(
+    ("job", "effect"), [(jobs.line_dedup, "n_removed_lines > 0"), (jobs.source_mixing, "taken = 0")]
+)
 def test_a_job_reports_on_every_document(spark, sample_dir, job, effect):
     result = job(spark, sample_dir)
     assert 0 < result.where(effect).count() < result.count() == len(table_rows(sample_dir, "documents"))

@@ -5,7 +5,15 @@ import pytest
 import corpus_pipeline
 from metrolag.llm.tables import SCHEMAS, read_table
 from metrolag.workspace import stored
-from tests.llm.corpus import collect_checking_columns, frame, odd_documents, prose, sentence, with_clashing_columns, words
+from tests.llm.corpus import (
+    collect_checking_columns,
+    frame,
+    odd_documents,
+    prose,
+    sentence,
+    with_clashing_columns,
+    words,
+)
 
 QUESTION = sentence("question", 15)
 CLEAN = {n: prose(n) for n in range(60)}
@@ -59,5 +67,6 @@ def test_a_stage_bears_odd_rows_and_empty_tables(spark, tmp_path, name, stage):
     docs = with_clashing_columns(odd, "score", "removed_lines", "kept", "n_hit")
     kept = collect_checking_columns(stage(spark, docs, folder))
     assert len(kept) == len(odd_documents()) - {"near_dedup": 1, "source_mixing": 4}.get(name, 0)
-    assert all((row["doc_id"], row["text"]) in odd_documents() and row["removed_lines"] == "mine" for row in kept[:3])
+    assert {(row["doc_id"], row["text"]) for row in kept} <= set(odd_documents())
+    assert all(row["score"] == row["removed_lines"] == row["kept"] == row["n_hit"] == "mine" for row in kept)
     assert stage(spark, read_table(spark, folder, "documents"), folder).count() == 0
