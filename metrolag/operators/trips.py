@@ -123,4 +123,5 @@ def connections(rides: DataFrame, headways: KnownHeadways) -> DataFrame:
     headway = F.col("headway_s")
     chance = miss_probability(F.col("accumulated_delay"), headway)
     risk = {"miss_probability": chance, "expected_wait_s": expected_wait(chance, headway).cast("int")}
-    return headways.attach(transfers).withColumns(risk).withColumnRenamed("line", "next_line").drop("is_weekend", "hour")
+    scored = headways.attach(transfers).withColumns(risk)
+    return scored.withColumnRenamed("line", "next_line").drop("is_weekend", "hour")

@@ -57,7 +57,8 @@ CLEANING_EFFECTS = f"""
 SELECT received_at::DATE AS service_date, station, prev_station, line_id, direction, hour(received_at)::INT AS hour,
     count(*) AS raw_count, floor((200 * sum(duration) + raw_count) / (2 * raw_count)) / 100 AS raw_avg_duration,
     count(*) FILTER (copy > 1) AS duplicates, count(*) FILTER (copy = 1 AND cleaned IS NULL) AS unreadable,
-    count(cleaned) AS sample_count, floor((200 * sum(cleaned) + sample_count) / (2 * sample_count)) / 100 AS avg_duration,
+    count(cleaned) AS sample_count,
+    floor((200 * sum(cleaned) + sample_count) / (2 * sample_count)) / 100 AS avg_duration,
     min(cleaned) AS min_duration, max(cleaned) AS max_duration
 FROM (
     SELECT *, row_number() OVER (PARTITION BY {", ".join(FEED_FIELDS)}) AS copy,

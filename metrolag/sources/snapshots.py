@@ -36,7 +36,8 @@ def reply_records(body: Column) -> Column:
 
     # Nearly all replies have a list of objects, which one pass reads. Only the others are taken apart.
     usual = json_document(body, f"struct<realtimeArrivalList: {_RECORDS}>")["realtimeArrivalList"]
-    return F.coalesce(usual, F.transform(F.array(json_document(body, "struct<realtimeArrivalList: string>")), listed)[0])
+    any_object = json_document(body, "struct<realtimeArrivalList: string>")
+    return F.coalesce(usual, F.transform(F.array(any_object), listed)[0])
 
 
 @contextmanager

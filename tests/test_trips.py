@@ -106,8 +106,8 @@ def test_connections_match_a_walk_along_every_trip(spark, data_dir):
     delays = {row[1:5]: max(row[5] or 0, 0) for row in issued}
     own, planned, expected = station_headways(data_dir), planned_headways(data_dir), []
     for trip in table_rows(data_dir, "trip_requests"):
-        hops, slot = list(pairwise(trip["route"] or [])), (trip["requested_at"].weekday() > 4, trip["requested_at"].hour)
-        late, position = 0, 0
+        hops, time = list(pairwise(trip["route"] or [])), trip["requested_at"]
+        slot, late, position = (time.weekday() > 4, time.hour), 0, 0
         for hop, onward in pairwise(hops if all(hop in lines for hop in hops) else []):
             late += delays.get((*hop, lines[hop], category_of(*slot)), 0)
             if (line := lines[onward]) != lines[hop]:
