@@ -109,7 +109,11 @@ def _outermost(spans: Column) -> Column:
 
 @dataclass(frozen=True)
 class PiiModel:
-    """The estimated reliability of each labeler, and the classifier's weights for kinds, votes and traits."""
+    """The estimated reliability of each labeler, and the classifier's weights.
+
+    There is one for each kind, vote and trait, and a last for having no vote at all. Without that one, the many
+    capitalised words that are nobody's name would inflate the weight of every vote.
+    """
 
     reliabilities: dict[str, float]
     weights: list[float]
@@ -123,7 +127,7 @@ class PiiModel:
         counts, kinds, evidence = table[:, 0], table[:, 1], table[:, 2:]
         votes = evidence[:, : len(LABELERS)]
         reliabilities = estimate_reliabilities(votes, counts, np.array(list(LABELERS.values())))
-        features = np.hstack([np.eye(len(KIND_NAMES))[kinds], evidence])
+        features = np.hstack([np.eye(len(KIND_NAMES))[kinds], evidence, ~votes.any(axis=1, keepdims=True)])
         weights = fit_logistic(features, posteriors(votes, reliabilities), counts)
         return cls(dict(zip(LABELERS, reliabilities.tolist())), weights.tolist())
 
@@ -145,7 +149,9 @@ class PiiModel:
 
     def _scored(self, candidate: Column) -> Column:
         by_kind, by_evidence = F.lit(self.weights[: len(KIND_NAMES)]), F.lit(self.weights[len(KIND_NAMES) :])
-        terms = F.zip_with(F.concat(candidate["votes"], candidate["traits"]), by_evidence, lambda x, weight: x * weight)
+        unvoted = F.forall(candidate["votes"], lambda vote: vote == 0).cast("int")
+        evidence = F.concat(candidate["votes"], candidate["traits"], F.array(unvoted))
+        terms = F.zip_with(evidence, by_evidence, lambda value, weight: value * weight)
         logit = F.aggregate(terms, F.get(by_kind, candidate["kind"]), lambda total, term: total + term)
         kept = (candidate[name].alias(name) for name in ("kind", "start", "end", "certain"))
         return F.struct(*kept, (1 / (1 + F.exp(-logit))).alias("probability"))

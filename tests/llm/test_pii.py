@@ -76,6 +76,12 @@ def test_the_classifier_adds_what_the_votes_support_and_leaves_the_rest(spark, m
     assert [row.text for row in masked.collect()] == [*MASKED.values(), *HARMLESS, None]
 
 
+def test_a_mass_of_unsupported_candidates_does_not_sway_other_kinds(spark):
+    docs = frame(spark, enumerate(["Green Apples. " * 200 + "Susan Pellow"] * 100 + ["4539 1488 0343 6468"]))
+    found = PiiModel.fit(docs).find(docs).collect()
+    assert [[span.kind for span in row.pii_spans] for row in found] == [["name"]] * 100 + [[]]
+
+
 def test_odd_rows_and_very_long_runs_need_neither_stack_nor_time(spark, model):
     runs = ["1" * 200_000, "1 " * 100_000, "a@" + "b." * 100_000 + "c", "+1" + "(" * 200_000, "é a@b.c" * 20_000]
     docs = with_clashing_columns(frame(spark, [*odd_documents(), *enumerate(runs)]), "pii_spans")
