@@ -115,7 +115,8 @@ def find_contamination(
     and the ``hit_spans`` in the original text.
 
     Null and wordless texts match nothing, on either side. Repeated items count once. An item without an id
-    still hits words, but is not listed. Each row is judged on its text alone.
+    still hits words, but is not listed, and an empty benchmark hits none. Each row is judged on its whole text
+    and nothing else. All rows and other columns stay, and the new columns replace any of their names.
     """
     [name] = spare_names(docs, 1)
     return with_fields(_with_findings(docs, name, benchmark, fields, window), F.col(name)).drop(name)

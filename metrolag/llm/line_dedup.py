@@ -82,7 +82,9 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_chars: int =
     original ``n_lines`` and the numbers, from 0, of the ``removed_lines``.
 
     Null and empty texts have no lines and stay as they are. A text that only repeats others becomes empty.
-    Rows with the same id and text are one document, which does not repeat itself.
+    Rows with the same id and text are one document, which does not repeat itself. Null ids come last, and
+    different texts with one id go by their hash. All rows and other columns stay, whatever a text's length, and
+    the new columns replace any of their names.
     """
     selected = let(_hashed_lines(), lambda lines: _fingerprints(lines, min_lines))
     with Scratch() as scratch:

@@ -104,7 +104,9 @@ def plan_mix(docs: DataFrame, weights: DataFrame, budget: int | None = None, max
     depends on the seed and the data, not on how they are partitioned. Ties go to the source that sorts first.
 
     Null is a source like any other. One without a positive weight is not drawn from, nor are null and wordless
-    texts, whose size is 0. Every row counts, also one that repeats another or has no id.
+    texts, whose size is 0. Every row counts, also one that repeats another or has no id. A text is never cut,
+    however long, and a table without words gives an empty mix. Other columns only matter to ``Mix.documents``,
+    which keeps them, except any named like its own two.
     """
     size = F.regexp_count(whole_text(), F.lit(_WORD)).cast("bigint")
     measured = docs.select(F.monotonically_increasing_id(), document_key(), "source", size)

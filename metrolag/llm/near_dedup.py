@@ -129,7 +129,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     The component is the least id that a chain of near copies reaches, and that document is the one kept.
     A null or wordless text has no shingles, is linked with nothing and is kept. A row without an id is linked
     like any other, and is kept only if no row of its group has an id; the component is then null. Rows with the
-    same id and text get the same result. Other columns are not returned.
+    same id and text get the same result, and of different texts with one id in a group, the one with the least
+    hash is kept. Texts count whole, other columns are ignored, and an empty table gives no rows.
     """
     return _groups(docs, similarity).selectExpr(
         "document.doc_id", "size AS n_shingles", "first.doc_id AS component_id", "document = first AS kept"

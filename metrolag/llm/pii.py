@@ -136,7 +136,8 @@ class PiiModel:
 
         Well-formed email addresses, IP addresses, card numbers and international phone numbers are certain, and
         always reported. Any other candidate is reported from ``min_probability`` up, unless it lies within
-        another span. A null or empty text has no spans. Each row is judged on its text alone.
+        another span. A null or empty text has no spans. Each row is judged on its whole text and nothing else.
+        All rows and other columns stay, and ``pii_spans`` replaces a column of that name.
         """
 
         def named(span: Column) -> Column:

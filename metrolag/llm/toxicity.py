@@ -68,8 +68,9 @@ class ToxicityClassifier:
     def score(self, docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
         """Add the ``score``, the probability that a text is toxic, and ``predicted``, 1 from ``min_score`` up.
 
-        Only the text counts. One that is null or has no words is scored on features that are all 0. Without
-        trees every text scores the share of toxic examples, which is 0 if there were none at all.
+        Only the text counts, all of it, so repeated rows agree. One that is null or has no words is scored on
+        features that are all 0. Without trees every text scores the share of toxic examples, which is 0 if there
+        were none at all. All rows and other columns stay, and the new columns replace any of their names.
         """
         if self.trees is None:
             scored = docs.withColumn("score", F.lit(self.lexicon.base_rate))

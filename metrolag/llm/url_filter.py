@@ -153,7 +153,8 @@ def filter_urls(pages: DataFrame, is_junk: Column, rules: Sequence[Rule] = (), t
     that fits, if any, and the ``verdict``. The longest rule wins, and of equally long ones the first.
 
     A url that is null or lacks ``://`` has an empty host and path, and such pages share one template. Without
-    any labels, only rules block. A repeated row counts as often as it occurs.
+    any labels, only rules block. A repeated row counts as often as it occurs. All rows and other columns stay,
+    whatever a url's length, and the new columns replace any of their names.
     """
     key, found = spare_names(pages, 2)
     templates = path_templates(pages, is_junk, tree)
