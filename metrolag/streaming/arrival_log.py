@@ -11,6 +11,7 @@ from metrolag.sources.partitioned import replacing_partitions
 from metrolag.sources.polls import JSON_FEED, succeeded
 from metrolag.sources.snapshots import snapshot_records, snapshots_from_polls
 from metrolag.streaming.runner import Pace, run_stream
+from metrolag.streaming.state import FoldedState
 
 _SCHEMA = (
     "poll_id bigint, position int, collected_at timestamp_ntz, station string, prev_station string, "
@@ -19,12 +20,21 @@ _SCHEMA = (
 )
 
 
+def _as_new(polls: DataFrame) -> DataFrame:
+    return polls.select("collection_date", "poll_id").distinct().withColumn("is_new", F.lit(True))
+
+
+def _new_unless_seen(seen: DataFrame, polls: DataFrame) -> DataFrame:
+    both = seen.withColumn("is_new", F.lit(False)).unionByName(_as_new(polls))
+    return both.groupBy("collection_date", "poll_id").agg(F.bool_and("is_new").alias("is_new"))
+
+
 @dataclass(frozen=True)
 class ArrivalLog:
     """A table under ``folder``, partitioned by collection date and then by the batch that added the rows.
 
-    A repeated poll has the date of its first copy, so the table's own rows for that date tell whether it
-    is new. That needs no streaming state and holds however late the repeat comes.
+    A repeated poll has the date of its first copy, so the ids that were seen on that date tell whether it
+    is new, however late the repeat comes.
     """
 
     folder: str
@@ -33,16 +43,13 @@ class ArrivalLog:
     def table(self) -> str:
         return f"{self.folder}/table"
 
-    def _read(self, spark: SparkSession, dates: str = "*") -> DataFrame:
-        paths = folders.matching(spark, f"{self.table}/collection_date={dates}")
-        reader = spark.read.schema(_SCHEMA).option("basePath", self.table)
-        return reader.parquet(*paths) if paths else spark.createDataFrame([], _SCHEMA)
-
     def absorb(self, polls: DataFrame, batch_id: int) -> None:
-        """Append the records of those polls that no earlier batch has stored."""
-        dates = polls.agg(F.collect_set(F.col("polled_at").cast("date").cast("string"))).first()[0]
-        stored = self._read(polls.sparkSession, f"{{{','.join(dates)}}}").where(F.col("batch") < batch_id)
-        new = polls.join(stored.where("position = 1").select("poll_id"), "poll_id", "left_anti")
+        """Append the records of those polls that no earlier batch has brought."""
+        dated = polls.withColumn("collection_date", F.col("polled_at").cast("date"))
+        seen = FoldedState(self.folder, "collection_date", _as_new, _new_unless_seen).advance(dated, batch_id)
+        if seen is None:
+            return
+        new = polls.join(seen.where("is_new"), "poll_id", "left_semi")
         with snapshots_from_polls(new) as snapshots:
             records = with_verdict(snapshot_records(snapshots, "poll_id", "collection_time")).selectExpr(
                 "poll_id",
@@ -58,4 +65,7 @@ class ArrivalLog:
     def follow(self, polls: DataFrame, pace: Pace) -> DataFrame:
         """Run the stream of polls into the table, and return the table as it then stands."""
         run_stream(polls.where((F.col("feed") == JSON_FEED) & succeeded()), self.absorb, self.folder, pace)
-        return self._read(polls.sparkSession).drop("collection_date", "batch")
+        spark = polls.sparkSession
+        is_begun = folders.exists(spark, self.table)
+        table = spark.read.schema(_SCHEMA).parquet(self.table) if is_begun else spark.createDataFrame([], _SCHEMA)
+        return table.drop("collection_date", "batch")

@@ -1,24 +1,16 @@
-"""A published table that stays exact however late its input comes.
-
-Snapshots land days late and must still count, so a watermark would lose rows, and streaming state without one
-would grow for ever. The state lives in files instead, condensed and partitioned like the table. A batch reads
-the state of the partitions that it touches, folds its rows in and publishes those partitions again. Its work
-therefore does not depend on how many batches came before.
-
-Each partition's state has two generations that take turns. A batch leaves the one that it read intact, so
-repeating the batch after a failure changes nothing.
-"""
+"""A published table that stays exact however late its input comes."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metrolag.settings import STREAM_BUCKETS
 from metrolag.sources import folders
 from metrolag.sources.partitioned import replacing_partitions
 from metrolag.streaming.runner import Pace, run_stream
+from metrolag.streaming.state import FoldedState
 
 
 def with_bucket(stream: DataFrame, folder: str, *keys: str) -> DataFrame:
@@ -30,61 +22,19 @@ def with_bucket(stream: DataFrame, folder: str, *keys: str) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class LiveTable:
-    """A table under ``folder``, partitioned by a column with few values, such as a date or a bucket.
-
-    ``condense`` turns a batch into state, ``fold`` gives the state that follows from earlier state and a batch,
-    and ``publish`` turns state into the table's rows. The stream and all three have the ``partition`` column.
-    """
+class LiveTable(FoldedState):
+    """A table beside the state and partitioned like it. ``publish`` turns state into the table's rows."""
 
-    folder: str
-    partition: str
-    condense: Callable[[DataFrame], DataFrame]
-    fold: Callable[[DataFrame, DataFrame], DataFrame]
     publish: Callable[[DataFrame], DataFrame]
 
     @property
     def table(self) -> str:
         return f"{self.folder}/table"
 
-    @property
-    def _state(self) -> str:
-        return f"{self.folder}/state"
-
-    @property
-    def _partition_name(self) -> Column:
-        return F.col(self.partition).cast("string")
-
-    def _read_state(self, like: DataFrame, generations: dict[str, int | str]) -> DataFrame | None:
-        """The given generation, or pattern, of each named partition; None if none of them is stored."""
-        spark = like.sparkSession
-        patterns = (f"{self._state}/{self.partition}={name}/generation={which}" for name, which in generations.items())
-        paths = [path for pattern in patterns for path in folders.matching(spark, pattern)]
-        reader = spark.read.schema(f"{like.schema.toDDL()}, batch bigint, generation int")
-        return reader.option("basePath", self._state).parquet(*paths) if paths else None
-
-    def _latest_generations(self, like: DataFrame, touched: list[str], batch_id: int) -> dict[str, int]:
-        both = self._read_state(like, dict.fromkeys(touched, "*"))
-        if both is None:
-            return {}
-        earlier = both.where(F.col("batch") < batch_id).groupBy(self._partition_name)
-        return dict(earlier.agg(F.max_by("generation", "batch")).collect())
-
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        """Fold one batch into the partitions that it touches, and publish them."""
-        touched = batch.agg(F.collect_set(self._partition_name)).first()[0]
-        if not touched:
-            return
-        state = self.condense(batch)
-        latest = self._latest_generations(state, touched, batch_id)
-        if latest:
-            state = self.fold(self._read_state(state, latest).select(*state.columns), batch)
-        following = {name: 1 - latest.get(name, 1) for name in touched}
-        generation = self._partition_name.isin([name for name in touched if following[name]]).cast("int")
-        stamped = state.withColumns({"batch": F.lit(batch_id).cast("bigint"), "generation": generation})
-        replacing_partitions(stamped, self.partition, "generation").parquet(self._state)
-        published = self.publish(self._read_state(state, following).select(*state.columns))
-        replacing_partitions(published, self.partition).parquet(self.table)
+        """Fold one batch into the partitions that it touches, and publish them again."""
+        if (state := self.advance(batch, batch_id)) is not None:
+            replacing_partitions(self.publish(state), self.partition).parquet(self.table)
 
     def follow(self, stream: DataFrame, pace: Pace) -> DataFrame:
         """Run the stream into the table, and return the table as it then stands."""
