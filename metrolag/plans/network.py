@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from metrolag.functions.times import time_category
 from metrolag.operators import edge_delays, headways, network
 from metrolag.operators.joins import look_up
+from metrolag.routing.networks import with_network
 from metrolag.sources import graph_files
 from metrolag.sources.csv_files import export_csv, save_csv
 from metrolag.sources.planner import departure_minutes, departures
@@ -44,7 +45,9 @@ def build_line_graph(
     A transfer takes ``default_walk_s`` at the stations where nobody measured the walk.
     """
     output_dir = output_dir or new_folder(spark, "line-graph")
-    graph_files.save_network(_stops(spark, data_dir), output_dir, default_walk_s)
+    stops = _stops(spark, data_dir)
+    graph_files.save_network(stops, output_dir, default_walk_s)
+    graph_files.write_networks(with_network(stops.select("line").distinct(), stops), output_dir)
     saved = graph_files.load_network(spark, output_dir)
     size = network.graph_size(saved.graph, saved.stations).first()
     log.info("Saved %d nodes, %d edges and %d transfer stations", size.nodes, size.edges, size.transfer_stations)
