@@ -34,6 +34,8 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
 def one_per_key(rows: DataFrame, key: str) -> DataFrame:
     """Keep one row for each value of a column, the same one on every run. Each task first drops its own repeats."""
     lot, place = spare_names(rows, 2)
-    drawn = rows.withColumn(lot, F.xxhash64(F.struct("*").cast("string")))
+    # With the type that the key has in a stored table, a join to such a table can reuse this shuffle.
+    as_stored = F.col(key).cast(rows.schema[key].dataType.simpleString())
+    drawn = rows.withColumns({key: as_stored, lot: F.xxhash64(F.struct("*").cast("string"))})
     placed = drawn.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(lot)))
     return placed.where(F.col(place) == 1).drop(lot, place)
