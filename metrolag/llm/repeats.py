@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metrolag.llm.rows import SPANS, spare_names, with_fields
+from metrolag.llm.rows import spare_names, with_fields
 from metrolag.operators.joins import look_up
 
 
@@ -18,22 +18,27 @@ def recurring(rows: DataFrame, column: str) -> DataFrame:
     return look_up(rows, rows.groupBy(column).count().where("count > 1").drop("count"), [column], "left_semi")
 
 
-def later_occurrences(units: DataFrame) -> DataFrame:
+def later_occurrences(units: DataFrame, *details: Column) -> DataFrame:
     """For each ``document`` that has any, the sorted ``cuts`` that remove what occurred before.
 
     A unit runs from ``start`` to ``end`` in its document, and is known by two hashes, ``digest`` and ``check``.
     Documents are ordered by their key. A repeat that overlaps the first occurrence is cut only beyond it.
+    ``details`` are further fields of a cut, made of the unit's columns and the place of its ``first`` occurrence.
     """
     identity, place = ["digest", "check"], F.struct("document", "start", "end")
     matched = look_up(units, units.groupBy(*identity).agg(F.min(place).alias("first")), identity, "inner")
     start = F.expr("if(document = first.document, greatest(start, first.end), start)")
-    cuts = matched.where(place != F.col("first")).select("document", F.struct(start.alias("start"), "end").alias("cut"))
+    cut = F.struct(start.alias("start"), "end", *details)
+    cuts = matched.where(place != F.col("first")).select("document", cut.alias("cut"))
     return cuts.groupBy("document").agg(F.sort_array(F.collect_set("cut")).alias("cuts"))
 
 
-def apply_cuts(docs: DataFrame, document: Column, cuts: DataFrame, result: Callable[[Column], Column]) -> DataFrame:
-    """Set the columns of the struct that ``result`` makes of each row's cuts, which may be none."""
-    key, own = spare_names(docs, 2)
+def apply_cuts(docs: DataFrame, document: Column, cuts: DataFrame, result: Callable[..., Column]) -> DataFrame:
+    """Set the columns of the struct that ``result`` makes of each row's cuts.
+
+    ``cuts`` holds the key of a document and then one array for each argument. A row without cuts gets empty ones.
+    """
+    key, *own = spare_names(docs, len(cuts.columns))
     # The cuts grow with the corpus, and their compressed size says little about them, so they are never broadcast.
-    joined = docs.withColumn(key, document).join(cuts.toDF(key, own).hint("merge"), key, "left")
-    return with_fields(joined, result(F.coalesce(own, F.array().cast(SPANS)))).drop(key, own)
+    joined = docs.withColumn(key, document).join(cuts.toDF(key, *own).hint("merge"), key, "left")
+    return with_fields(joined, result(*(F.coalesce(name, F.array()) for name in own))).drop(key, *own)

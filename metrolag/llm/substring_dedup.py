@@ -1,12 +1,12 @@
 """Removing the lines, paragraphs and passages that an earlier document already has.
 
-Texts are cut into units, whose words are normalised and hashed. Of all units with the same digest, the first
-stays. Lines alone would miss a passage that starts or ends within a line, so there is a second kind of unit:
-stretches of words that start where the words themselves say, and therefore at the same places in every copy.
+1. Texts are cut into units, whose words are normalised and hashed. Of all units with the same digest, the first
+   stays and the others are cut.
+2. The stretches within a repeated passage leave a margin at both its ends. So wherever a run of repeated stretches
+   ends, the words beside it are compared with those beside the first occurrence, and cut as far as they agree.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,131 +14,87 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metrolag.llm.repeats import apply_cuts, later_occurrences, recurring
-from metrolag.llm.rows import SPANS, document_key, whole_text
-from metrolag.llm.words import Words, chunks, flat_bytes, mix, string_hashes, text_function
+from metrolag.llm.rows import SPANS, document_key, one_per_key, whole_text
+from metrolag.llm.text_units import PlacedWords, Units, all_units, placed_words
+from metrolag.llm.words import text_function
+from metrolag.operators.joins import look_up
 from metrolag.workspace import Scratch, stored
 
-# The number of line breaks between two units.
-LINES, PARAGRAPHS = 1, 2
 
-_ANCHOR_WORDS = 3
+def _run_ends(repeats: DataFrame) -> DataFrame:
+    """Both ends of each run of repeated stretches: the ``offset``, and the matching one in the ``source``."""
+    runs = repeats.selectExpr("document", "filter(cuts, cut -> cut.first IS NOT NULL) AS stretches")
+    cuts = runs.selectExpr(
+        "document",
+        """inline(transform(stretches, (cut, at) -> struct(
+            cut AS cut,
+            coalesce(get(stretches, at - 1).end < cut.start, true) AS opens,
+            coalesce(get(stretches, at + 1).start > cut.end, true) AS closes
+        )))""",
+    ).select("document", "cut.*", "opens", "closes")
+    # Before a repeat that touches its own first occurrence lies that occurrence, which has to stay.
+    heads = cuts.where("opens AND NOT (document = first.document AND start <= first.end)")
+    backwards = heads.selectExpr("document", "start", "false", "first.document", "first.start")
+    forwards = cuts.where("closes").selectExpr("document", "end", "true", "first.document", "first.end")
+    return backwards.union(forwards).toDF("document", "offset", "forwards", "source", "source_offset")
+
+
+def _margins(ends: DataFrame, keyed: DataFrame, margin_words: int) -> DataFrame:
+    """For each ``document``, its run ends with the ``hashes`` of the words that their sources go on with.
+
+    Each place in a source is read once, however many documents repeat it.
+    """
 
+    def read(texts: pa.Array, places: pa.Array) -> dict:
+        def hashes(words: PlacedWords, place: dict) -> np.ndarray:
+            return words.hashes[words.beside(place["source_offset"], place["forwards"], margin_words)]
 
-@dataclass(frozen=True)
-class Units:
-    """How texts are cut.
+        by_text = zip(placed_words(texts), places.to_pylist())
+        return {"found": [[place | {"hashes": hashes(words, place)} for place in own] for words, own in by_text]}
+
+    asked = ends.groupBy("source").agg(F.collect_set(F.struct("source_offset", "forwards")).alias("places"))
+    sources = one_per_key(keyed.toDF("source", "text"), "source").join(asked.hint("merge"), "source")
+    fields = "found array<struct<source_offset: int, forwards: boolean, hashes: array<int>>>"
+    beside = sources.select("source", F.inline(text_function(read, fields)("text", "places")["found"]))
+    answered = look_up(ends, beside, ["source", "source_offset", "forwards"])
+    return answered.groupBy("document").agg(F.collect_list(F.struct("offset", "forwards", "hashes")).alias("margins"))
+
+
+def _agreeing(words: PlacedWords, margins: list[dict]) -> Iterator[tuple[int, int]]:
+    """The span of each margin in which the text has the same words as the source."""
+    for margin in margins:
+        own = words.beside(margin["offset"], margin["forwards"], len(margin["hashes"]))
+        same = own[np.logical_and.accumulate(words.hashes[own] == margin["hashes"][: len(own)])]
+        if len(same):
+            yield min(margin["offset"], words.starts[same[-1]]), max(margin["offset"], words.ends[same[-1]])
+
+
+def _merged(cuts: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The same characters as spans that do not touch."""
+    spans = []
+    for start, end in sorted(cuts):
+        if spans and start <= spans[-1][1]:
+            spans[-1] = spans[-1][0], max(spans[-1][1], end)
+        else:
+            spans.append((start, end))
+    return spans
 
-    ``breaks`` is ``LINES`` or ``PARAGRAPHS``. One with fewer than ``min_words`` words, such as a heading, only
-    counts as a repeat between the same neighbours. A repeat of ``passage_words`` or more is found wherever it
-    starts and ends; fewer than half that many words may remain of it at either end.
-    """
 
-    breaks: int = LINES
-    min_words: int = 5
-    passage_words: int = 50
-
-
-def _layout(texts: pa.Array, words: Words) -> tuple[np.ndarray, ...]:
-    """For each word: its start and end, the end of the space after it, and the line breaks since the word before."""
-    data, bounds = flat_bytes(texts)
-    solid = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
-    before, after = np.append(False, solid), np.append(solid, False)
-    is_edge = before != after
-    is_edge[bounds] = True
-    first_bytes, past_bytes = np.flatnonzero(is_edge & after), np.flatnonzero(is_edge & before)
-    space_ends = np.minimum(np.append(first_bytes, len(data))[1:], bounds[words.owners + 1])
-    code_points = np.append(0, np.cumsum(data & 0xC0 != 0x80))
-    origins = code_points[bounds][words.owners]
-    breaks = np.diff(np.searchsorted(np.flatnonzero(data == ord("\n")), first_bytes), prepend=0)
-    return *(code_points[places] - origins for places in (first_bytes, past_bytes, space_ends)), breaks
-
-
-def _blocks(words: Words, breaks: np.ndarray, units: Units) -> np.ndarray:
-    """The first and past-the-last word of each line or paragraph, and the same for the words that identify it."""
-    bounds = np.append(np.flatnonzero(words.opens_text | (breaks >= units.breaks)), len(breaks))
-    first, past = bounds[:-1], bounds[1:]
-    is_short = past - first < units.min_words
-    wide_first = np.where(is_short & ~words.opens_text[first], np.roll(first, 1), first)
-    wide_past = np.where(is_short & (words.remaining[past - 1] > 1), np.roll(past, -1), past)
-    return np.stack([first, past, wide_first, wide_past])[:, wide_past - wide_first >= units.min_words]
-
-
-def _sliding(extreme: np.ufunc, values: np.ndarray, width: int, direction: int) -> np.ndarray:
-    """The least or greatest of ``width`` values from each one onwards (direction 1) or backwards (-1)."""
-    spanned = 1
-    while spanned < width:
-        step = min(spanned, width - spanned)
-        values = extreme(values, np.roll(values, -direction * step))
-        spanned += step
-    return values
-
-
-def _anchors(words: Words, hashes: np.ndarray, passage: int, stretch: int) -> np.ndarray:
-    """Where stretches start: within every ``passage`` words, at the possible start that has the least hash."""
-    width = passage - stretch + 1
-    lots = words.ngrams(hashes, min(_ANCHOR_WORDS, stretch)) | np.uint64(1)
-    least = _sliding(np.minimum, lots, width, 1) * (words.remaining >= passage)
-    return np.flatnonzero(lots == _sliding(np.maximum, least, width, -1))
-
-
-def _digests(hashes: np.ndarray, origin: np.ndarray, first: np.ndarray, past: np.ndarray) -> list[np.ndarray]:
-    """Two hashes of each range of words, which depend on how far each word is from the ``origin``."""
-    lengths = past - first
-    offsets = np.cumsum(lengths) - lengths
-    places = np.arange(lengths.sum()) + np.repeat(first - offsets, lengths)
-    terms = mix(hashes[places] + (places - np.repeat(origin, lengths)).astype(np.uint64))
-    return [np.add.reduceat(values, offsets).view(np.int64) for values in (terms, mix(terms))]
-
-
-def _units(documents: pa.Array, texts: pa.Array, units: Units) -> pa.RecordBatch:
-    words = Words(texts)
-    hashes = string_hashes(words.plain_vocabulary)[words.codes]
-    starts, ends, space_ends, breaks = _layout(texts, words)
-    first, past, wide_first, wide_past = _blocks(words, breaks, units)
-    stretch = (units.passage_words + 1) // 2
-    anchors = _anchors(words, hashes, units.passage_words, stretch)
-    origin = np.append(first, anchors)
-    digest, check = _digests(hashes, origin, np.append(wide_first, anchors), np.append(wide_past, anchors + stretch))
-    return pa.record_batch(
-        {
-            "document": documents.take(words.owners[origin]),
-            "digest": digest,
-            "check": check.astype(np.int32),
-            "start": starts[origin].astype(np.int32),
-            "end": np.append(space_ends[past - 1], ends[anchors + stretch - 1]).astype(np.int32),
-        }
-    )
-
-
-def _all_units(keyed: DataFrame, units: Units) -> DataFrame:
-    def cut_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for documents, texts in (batch.columns for batch in batches):
-            yield from (_units(documents[chunk], texts[chunk], units) for chunk in chunks(texts))
-
-    key_type = keyed.schema["document"].dataType.simpleString()
-    return keyed.mapInArrow(cut_up, f"document {key_type}, digest bigint, check int, start int, end int")
-
-
-def _cut_out(texts: pa.Array, cuts: pa.Array) -> dict:
-    """Merge each text's cuts into spans that do not touch, and keep what lies between them."""
+def _cut_out(texts: pa.Array, cuts: pa.Array, margins: pa.Array) -> dict:
     result = {"text": [], "removed_spans": []}
-    for text, own in zip(texts.to_pylist(), cuts.to_pylist()):
-        spans = []
-        for cut in own:
-            if spans and cut["start"] <= spans[-1]["end"]:
-                spans[-1]["end"] = max(spans[-1]["end"], cut["end"])
-            else:
-                spans.append(cut)
-        between = zip([0, *(span["end"] for span in spans)], [*(span["start"] for span in spans), len(text)])
+    rows = zip(texts.to_pylist(), placed_words(texts), cuts.to_pylist(), margins.to_pylist())
+    for text, words, own_cuts, own_margins in rows:
+        spans = _merged([*((cut["start"], cut["end"]) for cut in own_cuts), *_agreeing(words, own_margins)])
+        between = zip([0, *(end for _, end in spans)], [*(start for start, _ in spans), len(text)])
         result["text"].append("".join(text[start:end] for start, end in between) if spans else None)
         result["removed_spans"].append(spans)
     return result
 
 
-def _without_spans(cuts: Column) -> Column:
+def _without_spans(cuts: Column, margins: Column) -> Column:
     # Only the texts that have something to lose are sent to Python.
     affected = F.when(F.size(cuts) > 0, F.col("text")).otherwise("")
-    done = text_function(_cut_out, f"text string, removed_spans {SPANS}")(affected, cuts)
+    done = text_function(_cut_out, f"text string, removed_spans {SPANS}")(affected, cuts, margins)
     return F.struct(F.coalesce(done["text"], "text").alias("text"), done["removed_spans"].alias("removed_spans"))
 
 
@@ -147,7 +103,8 @@ def remove_repeated_text(docs: DataFrame, units: Units = Units(), rank: Column |
 
     Units are compared without regard to case, spacing and the punctuation around words. The first occurrence
     is in the document with the least ``rank``, such as a source's priority or a date, then the least id. Null
-    ranks come last. Within a document it is the one that starts first.
+    ranks come last. Within a document it is the one that starts first. A repeated passage goes from the first
+    to the last word in which it agrees with its first occurrence.
 
     Null and empty texts stay as they are. A text that only repeats others becomes empty. Rows with the same
     rank, id and text are one document, which does not repeat itself. Null ids come last, and different texts
@@ -157,7 +114,11 @@ def remove_repeated_text(docs: DataFrame, units: Units = Units(), rank: Column |
     document = document_key()
     if rank is not None:
         document = F.struct(rank.isNull().alias("unranked"), rank.alias("rank"), document.alias("key"))
+    keyed = docs.select(document.alias("document"), whole_text().alias("text"))
     with Scratch() as scratch:
-        found = scratch.store(_all_units(docs.select(document.alias("document"), whole_text()), units))
-        cuts = stored(later_occurrences(scratch.store(recurring(found, "digest"))))
+        shared = scratch.store(recurring(scratch.store(all_units(keyed, units)), "digest"))
+        repeats = scratch.store(later_occurrences(shared, F.expr("if(is_stretch, first, NULL) AS first")))
+        margins = _margins(scratch.store(_run_ends(repeats)), keyed, units.margin_words)
+        spans = repeats.selectExpr("document", "transform(cuts, cut -> struct(cut.start, cut.end)) AS cuts")
+        cuts = stored(spans.join(margins, "document", "left"))
     return apply_cuts(docs, document, cuts, _without_spans)
