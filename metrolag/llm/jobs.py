@@ -1,4 +1,7 @@
-"""Jobs that apply each corpus operator to a whole table of a data folder, and report on every row."""
+"""Jobs that apply each corpus operator to a whole table of a data folder, and report on every row.
+
+A job that is given a ``model_dir`` uses the newest model there. If there is none, it fits one and saves it.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +15,7 @@ from metrolag.llm.pii import PiiModel
 from metrolag.llm.pii_kinds import KINDS
 from metrolag.llm.quality_classifier import QualityClassifier
 from metrolag.llm.quality_rules import MEASURES, apply_quality_rules, fit_log_ratios, listed_documents
+from metrolag.llm.saved_models import saved_or_fitted
 from metrolag.llm.substring_dedup import remove_repeated_text
 from metrolag.llm.tables import read_table
 from metrolag.llm.toxicity import ToxicityClassifier
@@ -36,8 +40,16 @@ def _labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
     return training_labels(read_table(spark, data_dir, "labels"), column)
 
 
-def _scores(scored: DataFrame) -> DataFrame:
-    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+def _scores(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None,
+    kind: type[QualityClassifier | ToxicityClassifier],
+    label: str,
+) -> DataFrame:
+    docs = _documents(spark, data_dir)
+    classifier = saved_or_fitted(spark, model_dir, kind, lambda: kind.fit(docs, _labels(spark, data_dir, label)))
+    return classifier.score(docs).select("doc_id", held_out().alias("held_out"), "score", "predicted")
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,10 +92,9 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_classifier(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Learn quality from the labels that are not held out, and score every document."""
-    docs = _documents(spark, data_dir)
-    return _scores(QualityClassifier.fit(docs, _labels(spark, data_dir, "quality")).score(docs))
+    return _scores(spark, data_dir, model_dir, QualityClassifier, "quality")
 
 
 def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,13 +102,12 @@ def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(_documents(spark, data_dir))
 
 
-def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+def toxicity(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Learn toxicity from the labels that are not held out, and score every document."""
-    docs = _documents(spark, data_dir)
-    return _scores(ToxicityClassifier.fit(docs, _labels(spark, data_dir, "toxic")).score(docs))
+    return _scores(spark, data_dir, model_dir, ToxicityClassifier, "toxic")
 
 
-def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+def personal_data(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """List the spans of personal data in every document, and count and digest those that are certain."""
 
     def listed(spans: str) -> Column:
@@ -107,7 +117,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.expr(f"bigint(size(filter(certain, span -> span.kind = '{kind}'))) AS n_{kind}")
 
     docs = _documents(spark, data_dir)
-    found = PiiModel.fit(docs).find(docs).withColumn("certain", F.expr("filter(pii_spans, span -> span.certain)"))
+    model = saved_or_fitted(spark, model_dir, PiiModel, lambda: PiiModel.fit(docs))
+    found = model.find(docs).withColumn("certain", F.expr("filter(pii_spans, span -> span.certain)"))
     return found.select(
         "doc_id",
         *(counted(kind.name) for kind in KINDS if kind.certain),

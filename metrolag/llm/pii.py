@@ -5,16 +5,17 @@ Expectation-maximisation estimates from their agreement how far each can be trus
 follow are the labels for a span classifier, which also sees traits that no labeler looks at.
 """
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metrolag.llm.arrays import let, running
 from metrolag.llm.label_model import estimate_reliabilities, fit_logistic, posteriors
 from metrolag.llm.pii_kinds import IMPERSONAL_CUES, KIND_NAMES, KINDS, Kind, any_of
 from metrolag.llm.rows import whole_text
+from metrolag.sources import folders
 
 # The labelers, each with the reliability that it is assumed to have before any votes are seen.
 LABELERS = {"form": 0.9, "filler": 0.85, "gazetteer": 0.75, "cue": 0.85, "boundary": 0.75}
@@ -131,6 +132,14 @@ class PiiModel:
         weights = fit_logistic(features, posteriors(votes, reliabilities), counts)
         return cls(dict(zip(LABELERS, reliabilities.tolist())), weights.tolist())
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the reliabilities and the weights into a new folder. They hold nothing of any text."""
+        folders.write_note(spark, f"{path}/weights.json", asdict(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "PiiModel":
+        return cls(**folders.read_note(spark, f"{path}/weights.json"))
+
     def find(self, docs: DataFrame, min_probability: float = 0.6) -> DataFrame:
         """Add ``pii_spans``, ordered by kind and start: ``kind``, ``start``, ``end``, ``certain``, ``probability``.
 

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metrolag.llm.examples import draw_examples
@@ -108,6 +108,18 @@ class QualityClassifier:
                 state[:, buckets] += np.stack(changes) / shards
         return cls(training.weights(*state))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the weights that are not 0 into a new folder."""
+        used = np.flatnonzero(self.weights)
+        table = pa.table({"bucket": used, "weight": self.weights[used]})
+        spark.createDataFrame(table).write.parquet(f"{path}/weights")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityClassifier":
+        saved, weights = spark.read.parquet(f"{path}/weights").toArrow(), np.zeros(BUCKETS + 1)
+        weights[saved["bucket"].to_numpy()] = saved["weight"].to_numpy()
+        return cls(weights)
+
     def score(self, docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
         """Add the ``score``, the probability that a text is good, and ``predicted``, 1 from ``min_score`` up.
 

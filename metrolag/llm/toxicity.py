@@ -5,12 +5,13 @@ from dataclasses import dataclass
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metrolag.llm.examples import draw_examples
 from metrolag.llm.rows import one_per_key, spare_names, whole_text
 from metrolag.llm.toxicity_features import Lexicon
+from metrolag.sources import folders
 from metrolag.workspace import Scratch
 
 MIN_SCORE = 0.5
@@ -65,6 +66,23 @@ class ToxicityClassifier:
             fitted = GBTClassifier(maxIter=trees, maxDepth=depth, maxBins=128, stepSize=0.2, seed=0).fit(for_trees)
             return cls(lexicon, fitted, _calibration(described.where(calibrates), fitted))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the lexicon and the models, if there are any, into a new folder."""
+        spark.createDataFrame(self.lexicon.counts).write.parquet(f"{path}/lexicon")
+        folders.write_note(spark, f"{path}/lexicon.json", {"base_rate": self.lexicon.base_rate})
+        if self.trees is not None:
+            self.trees.save(f"{path}/trees")
+            self.calibration.save(f"{path}/calibration")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityClassifier":
+        base_rate = folders.read_note(spark, f"{path}/lexicon.json")["base_rate"]
+        lexicon = Lexicon(spark.read.parquet(f"{path}/lexicon").toArrow(), base_rate)
+        if not folders.exists(spark, f"{path}/trees"):
+            return cls(lexicon)
+        trees = GBTClassificationModel.load(f"{path}/trees")
+        return cls(lexicon, trees, IsotonicRegressionModel.load(f"{path}/calibration"))
+
     def score(self, docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
         """Add the ``score``, the probability that a text is toxic, and ``predicted``, 1 from ``min_score`` up.
 

@@ -59,3 +59,15 @@ def test_without_both_labels_every_text_scores_the_base_rate(spark, ids, score):
     examples = frame(spark, labelled(ids), SCHEMA)
     scored = ToxicityClassifier.fit(examples, examples).score(frame(spark, [(1, None), (2, "grubwit")]))
     assert [(row.score, row.predicted) for row in scored.collect()] == [(score, score)] * 2
+
+
+def test_a_saved_classifier_gives_the_same_scores(spark, classifier, tmp_path):
+    unseen = frame(spark, labelled(range(1000, 1040)), SCHEMA)
+    classifier.save(spark, str(tmp_path))
+    assert ToxicityClassifier.load(spark, str(tmp_path)).score(unseen).collect() == classifier.score(unseen).collect()
+
+
+def test_a_classifier_that_has_seen_nothing_can_be_saved(spark, tmp_path):
+    nothing = frame(spark, [], SCHEMA)
+    ToxicityClassifier.fit(nothing, nothing).save(spark, str(tmp_path))
+    assert ToxicityClassifier.load(spark, str(tmp_path)).score(frame(spark, [(1, "grubwit")])).first().score == 0
