@@ -113,3 +113,10 @@ def hours_of_week(stops: DataFrame) -> DataFrame:
     """Every station and line, for each hour of a weekday and of a weekend day."""
     days = stops.select(*_NODE).distinct().selectExpr("*", "explode(array(false, true)) AS is_weekend")
     return days.selectExpr("*", "explode(sequence(0, 23)) AS hour")
+
+
+def category_headways(hourly: DataFrame) -> DataFrame:
+    """The mean ``headway_s`` of each station, line and time category, over the hours known from its timetable."""
+    own = hourly.where("origin != 'line'")
+    category = hour_category(F.col("is_weekend"), F.col("hour")).alias("time_category")
+    return own.groupBy(*_NODE, category).agg(F.avg("headway_s").cast("int").alias("headway_s"))

@@ -1,8 +1,9 @@
 """Repeatable subsets and train-test splits of the feature table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from metrolag.domain import HOUR_COLUMNS, SERVICE_HOURS
 from metrolag.functions.numeric import draw
 from metrolag.operators.ordering import leading_rows, number_rows
 
@@ -26,9 +27,19 @@ def exact_sample(cells: DataFrame, count: int) -> DataFrame:
     return leading_rows(cells, band, [F.xxhash64(*ROW_KEY), *ROW_KEY], count)
 
 
+def _is_held_out(hour: Column) -> Column:
+    return draw(_TEST_ONE_IN, "matrix_id", hour) == 0
+
+
 def with_random_split(rows: DataFrame) -> DataFrame:
     """Add ``split``, drawn from the row's key so that it does not depend on partitioning."""
-    return rows.withColumn("split", F.when(draw(_TEST_ONE_IN, *ROW_KEY) == 0, "test").otherwise("train"))
+    return rows.withColumn("split", F.when(_is_held_out(F.col("hour")), "test").otherwise("train"))
+
+
+def without_test_cells(matrix: DataFrame) -> DataFrame:
+    """Empty those cells of the hour matrices that ``with_random_split`` holds out."""
+    cells = zip(HOUR_COLUMNS, SERVICE_HOURS)
+    return matrix.withColumns({name: F.when(~_is_held_out(F.lit(hour)), F.col(name)) for name, hour in cells})
 
 
 def with_random_fold(rows: DataFrame, folds: int) -> DataFrame:

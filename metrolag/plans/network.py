@@ -108,10 +108,16 @@ def attach_edge_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     return delayed.select(*edge_delays.RIDE, "time_category", "base_time", "delay_s")
 
 
-def transfer_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every connection for the chance of missing it and the expected extra wait."""
+def transfer_risk(spark: SparkSession, data_dir: str, by_station: bool = False) -> DataFrame:
+    """Score every connection for the chance of missing it and the expected extra wait.
+
+    The gap between trains is the one planned for the next line. With ``by_station``, it is the one in the
+    transfer station's own timetable, where that is known.
+    """
     planned = read_table(spark, data_dir, "line_headways")
-    return edge_delays.connection_risks(attach_edge_delays(spark, data_dir), station_lines(spark, data_dir), planned)
+    measured = headways.category_headways(station_headways(spark, data_dir)) if by_station else None
+    rides, stations = attach_edge_delays(spark, data_dir), station_lines(spark, data_dir)
+    return edge_delays.connection_risks(rides, stations, planned, measured)
 
 
 def first_last_train(spark: SparkSession, data_dir: str) -> DataFrame:
