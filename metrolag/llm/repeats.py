@@ -10,12 +10,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metrolag.llm.rows import spare_names, with_fields
-from metrolag.operators.joins import look_up
+
+
+def _join_on_hash(rows: DataFrame, grouped: DataFrame, column: str, how: str) -> DataFrame:
+    """Join rows to their aggregates, which grow with the corpus, on a 64-bit hash.
+
+    With a single number as its key, the join sorts by radix. Flipping the bits gives it a shuffle of its own,
+    without which Spark could not split its hot partitions.
+    """
+    keyed = grouped.withColumn("flipped", F.bitwise_not(column)).drop(column)
+    return rows.join(keyed.hint("merge"), F.bitwise_not(column) == F.col("flipped"), how).drop("flipped")
 
 
 def recurring(rows: DataFrame, column: str) -> DataFrame:
-    """The rows whose value in the column is also that of another row."""
-    return look_up(rows, rows.groupBy(column).count().where("count > 1").drop("count"), [column], "left_semi")
+    """The rows whose 64-bit hash in the column is also that of another row."""
+    return _join_on_hash(rows, rows.groupBy(column).count().where("count > 1"), column, "left_semi")
 
 
 def later_occurrences(units: DataFrame, *details: Column) -> DataFrame:
@@ -25,8 +34,10 @@ def later_occurrences(units: DataFrame, *details: Column) -> DataFrame:
     Documents are ordered by their key. A repeat that overlaps the first occurrence is cut only beyond it.
     ``details`` are further fields of a cut, made of the unit's columns and the place of its ``first`` occurrence.
     """
-    identity, place = ["digest", "check"], F.struct("document", "start", "end")
-    matched = look_up(units, units.groupBy(*identity).agg(F.min(place).alias("first")), identity, "inner")
+    place = F.struct("document", "start", "end")
+    firsts = units.groupBy("digest", F.col("check").alias("first_check")).agg(F.min(place).alias("first"))
+    # Written as a plain equality, this would become a second key of the join.
+    matched = _join_on_hash(units, firsts, "digest", "inner").where("(`check` ^ first_check) = 0")
     start = F.expr("if(document = first.document, greatest(start, first.end), start)")
     cut = F.struct(start.alias("start"), "end", *details)
     cuts = matched.where(place != F.col("first")).select("document", cut.alias("cut"))

@@ -7,15 +7,16 @@
 """
 
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metrolag.llm.repeats import apply_cuts, later_occurrences, recurring
 from metrolag.llm.rows import SPANS, document_key, one_per_key, whole_text
-from metrolag.llm.text_units import PlacedWords, Units, all_units, placed_words
+from metrolag.llm.text_units import WORD_HASH_BYTES, Units, WordReader, all_units
 from metrolag.llm.words import text_function
 from metrolag.operators.joins import look_up
 from metrolag.workspace import Scratch, stored
@@ -24,19 +25,24 @@ from metrolag.workspace import Scratch, stored
 def _run_ends(repeats: DataFrame) -> DataFrame:
     """Both ends of each run of repeated stretches: the ``offset``, and the matching one in the ``source``."""
     runs = repeats.selectExpr("document", "filter(cuts, cut -> cut.first IS NOT NULL) AS stretches")
-    cuts = runs.selectExpr(
-        "document",
-        """inline(transform(stretches, (cut, at) -> struct(
-            cut AS cut,
-            coalesce(get(stretches, at - 1).end < cut.start, true) AS opens,
-            coalesce(get(stretches, at + 1).start > cut.end, true) AS closes
-        )))""",
-    ).select("document", "cut.*", "opens", "closes")
+
+    def ends(condition: str, edge: str, forwards: bool) -> Column:
+        own = f"cut.{edge} AS offset, {forwards} AS forwards"
+        matching = f"cut.first.document AS source, cut.first.{edge} AS source_offset"
+        return F.expr(f"transform(filter(stretches, (cut, at) -> {condition}), cut -> struct({own}, {matching}))")
+
+    opens = "coalesce(get(stretches, at - 1).end < cut.start, true)"
+    closes = "coalesce(get(stretches, at + 1).start > cut.end, true)"
     # Before a repeat that touches its own first occurrence lies that occurrence, which has to stay.
-    heads = cuts.where("opens AND NOT (document = first.document AND start <= first.end)")
-    backwards = heads.selectExpr("document", "start", "false", "first.document", "first.start")
-    forwards = cuts.where("closes").selectExpr("document", "end", "true", "first.document", "first.end")
-    return backwards.union(forwards).toDF("document", "offset", "forwards", "source", "source_offset")
+    touches = "document = cut.first.document AND cut.start <= cut.first.end"
+    both = F.concat(ends(f"{opens} AND NOT ({touches})", "start", False), ends(closes, "end", True))
+    return runs.select("document", F.inline(both))
+
+
+def _as_tuples(lists: pa.Array) -> list[list[tuple]]:
+    """Each list of structs as tuples. Reading field by field is far cheaper than a dictionary for each struct."""
+    entries = zip(*(field.to_numpy(zero_copy_only=False).tolist() for field in lists.flatten().flatten()))
+    return [list(islice(entries, length)) for length in pc.list_value_length(lists).to_pylist()]
 
 
 def _margins(ends: DataFrame, keyed: DataFrame, margin_words: int) -> DataFrame:
@@ -45,28 +51,31 @@ def _margins(ends: DataFrame, keyed: DataFrame, margin_words: int) -> DataFrame:
     Each place in a source is read once, however many documents repeat it.
     """
 
-    def read(texts: pa.Array, places: pa.Array) -> dict:
-        def hashes(words: PlacedWords, place: dict) -> np.ndarray:
-            return words.hashes[words.beside(place["source_offset"], place["forwards"], margin_words)]
+    def hashes(words: WordReader, place: tuple[int, bool]) -> bytes:
+        return b"".join(word for word, _ in islice(words.beside(*place), margin_words))
 
-        by_text = zip(placed_words(texts), places.to_pylist())
-        return {"found": [[place | {"hashes": hashes(words, place)} for place in own] for words, own in by_text]}
+    def read(texts: pa.Array, places: pa.Array) -> dict:
+        by_text = zip(map(WordReader, texts.to_pylist()), _as_tuples(places))
+        return {"found": [[(*place, hashes(words, place)) for place in own] for words, own in by_text]}
 
     asked = ends.groupBy("source").agg(F.collect_set(F.struct("source_offset", "forwards")).alias("places"))
     sources = one_per_key(keyed.toDF("source", "text"), "source").join(asked.hint("merge"), "source")
-    fields = "found array<struct<source_offset: int, forwards: boolean, hashes: array<int>>>"
+    fields = "found array<struct<source_offset: int, forwards: boolean, hashes: binary>>"
     beside = sources.select("source", F.inline(text_function(read, fields)("text", "places")["found"]))
     answered = look_up(ends, beside, ["source", "source_offset", "forwards"])
     return answered.groupBy("document").agg(F.collect_list(F.struct("offset", "forwards", "hashes")).alias("margins"))
 
 
-def _agreeing(words: PlacedWords, margins: list[dict]) -> Iterator[tuple[int, int]]:
+def _agreeing(words: WordReader, margins: list[tuple[int, bool, bytes]]) -> Iterator[tuple[int, int]]:
     """The span of each margin in which the text has the same words as the source."""
-    for margin in margins:
-        own = words.beside(margin["offset"], margin["forwards"], len(margin["hashes"]))
-        same = own[np.logical_and.accumulate(words.hashes[own] == margin["hashes"][: len(own)])]
-        if len(same):
-            yield min(margin["offset"], words.starts[same[-1]]), max(margin["offset"], words.ends[same[-1]])
+    for offset, forwards, hashes in margins:
+        reach = offset
+        for number, (word, far_end) in enumerate(words.beside(offset, forwards)):
+            if not hashes.startswith(word, number * WORD_HASH_BYTES):
+                break
+            reach = far_end
+        if reach != offset:
+            yield min(offset, reach), max(offset, reach)
 
 
 def _merged(cuts: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -82,9 +91,8 @@ def _merged(cuts: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
 
 def _cut_out(texts: pa.Array, cuts: pa.Array, margins: pa.Array) -> dict:
     result = {"text": [], "removed_spans": []}
-    rows = zip(texts.to_pylist(), placed_words(texts), cuts.to_pylist(), margins.to_pylist())
-    for text, words, own_cuts, own_margins in rows:
-        spans = _merged([*((cut["start"], cut["end"]) for cut in own_cuts), *_agreeing(words, own_margins)])
+    for text, own_cuts, own_margins in zip(texts.to_pylist(), _as_tuples(cuts), _as_tuples(margins)):
+        spans = _merged([*own_cuts, *_agreeing(WordReader(text), own_margins)])
         between = zip([0, *(end for _, end in spans)], [*(start for start, _ in spans), len(text)])
         result["text"].append("".join(text[start:end] for start, end in between) if spans else None)
         result["removed_spans"].append(spans)

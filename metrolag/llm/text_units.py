@@ -4,12 +4,16 @@ Lines alone would miss a passage that starts or ends within a line. Stretches st
 say, and therefore at the same places in every copy.
 """
 
+import re
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 
 from metrolag.llm.words import Words, chunks, flat_bytes, mix, string_hashes
@@ -17,7 +21,11 @@ from metrolag.llm.words import Words, chunks, flat_bytes, mix, string_hashes
 # The number of line breaks between two units.
 LINES, PARAGRAPHS = 1, 2
 
+# The size of the hash by which single words are compared.
+WORD_HASH_BYTES = 4
+
 _ANCHOR_WORDS = 3
+_WORD = re.compile(r"\S+", re.ASCII)
 
 
 @dataclass(frozen=True)
@@ -43,19 +51,31 @@ class Units:
         return self.passage_words - self.stretch_words
 
 
+def _totals_before(values: np.ndarray) -> np.ndarray:
+    """The sum of the values before each one, and then that of all."""
+    totals = np.zeros(len(values) + 1, values.dtype)
+    np.cumsum(values, out=totals[1:])
+    return totals
+
+
 def _layout(texts: pa.Array, words: Words) -> tuple[np.ndarray, ...]:
     """For each word: its start and end, the end of the space after it, and the line breaks since the word before."""
     data, bounds = flat_bytes(texts)
-    solid = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
-    before, after = np.append(False, solid), np.append(solid, False)
-    is_edge = before != after
-    is_edge[bounds] = True
-    first_bytes, past_bytes = np.flatnonzero(is_edge & after), np.flatnonzero(is_edge & before)
-    space_ends = np.minimum(np.append(first_bytes, len(data))[1:], bounds[words.owners + 1])
-    code_points = np.append(0, np.cumsum(data & 0xC0 != 0x80))
-    origins = code_points[bounds][words.owners]
-    breaks = np.diff(np.searchsorted(np.flatnonzero(data == ord("\n")), first_bytes), prepend=0)
-    return *(code_points[places] - origins for places in (first_bytes, past_bytes, space_ends)), breaks
+    blank = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
+    may_start = np.append(True, blank)
+    may_start[bounds] = True
+    first_bytes = np.flatnonzero(may_start[:-1] & ~blank)
+    after_breaks = np.searchsorted(first_bytes, np.flatnonzero(data == ord("\n")))
+    breaks = np.bincount(after_breaks, minlength=len(first_bytes) + 1)[:-1]
+
+    # Only words have characters of several bytes, so their lengths turn byte offsets into code points.
+    lengths = pc.utf8_length(words.vocabulary).to_numpy().astype(np.int64)
+    surplus = _totals_before((pc.binary_length(words.vocabulary).to_numpy() - lengths)[words.codes])
+    starts, text_bounds = first_bytes - surplus[:-1], bounds - surplus[_totals_before(words.counts)]
+    space_ends = np.minimum(np.append(starts, text_bounds[-1])[1:], np.repeat(text_bounds[1:], words.counts))
+    origins = np.repeat(text_bounds[:-1], words.counts)
+    starts -= origins
+    return starts, starts + lengths[words.codes], space_ends - origins, breaks
 
 
 def _blocks(words: Words, breaks: np.ndarray, units: Units) -> np.ndarray:
@@ -130,25 +150,24 @@ def all_units(keyed: DataFrame, units: Units) -> DataFrame:
     return keyed.mapInArrow(cut_up, schema)
 
 
-@dataclass(frozen=True)
-class PlacedWords:
-    """The words of one text: where each starts and ends, and the hash of its plain spelling."""
+class WordReader:
+    """Reads outwards from places in one text, only as far as the caller goes on."""
+
+    def __init__(self, text: str) -> None:
+        self._text = text
 
-    starts: np.ndarray
-    ends: np.ndarray
-    hashes: np.ndarray
+    @cached_property
+    def _mirrored(self) -> str:
+        return self._text[::-1]
 
-    def beside(self, offset: int, forwards: bool, count: int) -> np.ndarray:
-        """The numbers of up to ``count`` words after or before an offset, the nearest first."""
-        place = np.searchsorted(self.starts, offset)
+    def beside(self, offset: int, forwards: bool) -> Iterator[tuple[bytes, int]]:
+        """The words after or before an offset, nearest first: the hash of the plain spelling, and the far end."""
         if forwards:
-            return np.arange(place, min(place + count, len(self.starts)))
-        return np.arange(max(place - count, 0), place)[::-1]
+            return ((_plain_hash(word[0]), word.end()) for word in _WORD.finditer(self._text, offset))
+        length = len(self._text)
+        found = _WORD.finditer(self._mirrored, length - offset)
+        return ((_plain_hash(word[0][::-1]), length - word.end()) for word in found)
 
 
-def placed_words(texts: pa.Array) -> list[PlacedWords]:
-    words = Words(texts)
-    starts, ends, *_ = _layout(texts, words)
-    hashes = string_hashes(words.plain_vocabulary).astype(np.int32)[words.codes]
-    bounds = pairwise([0, *np.cumsum(words.counts)])
-    return [PlacedWords(starts[first:past], ends[first:past], hashes[first:past]) for first, past in bounds]
+def _plain_hash(word: str) -> bytes:
+    return xxhash.xxh32_digest((word.lower().strip(string.punctuation) or word).encode())
