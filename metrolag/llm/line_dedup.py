@@ -1,7 +1,8 @@
-"""Deleting runs of lines that occurred before, found by winnowing. Only built-in functions are used.
+"""Deleting runs of lines that occurred before. Only built-in functions are used.
 
-Winnowing (Schleimer, Wilkerson and Aiken, 2003) takes the least hash in every window of consecutive lines as
-a fingerprint. Equal windows choose the same line, so a repeated run as long as the window is never missed.
+A run counts by its characters, however many lines hold them. Each line gives two fingerprints: the shortest run
+that counts and starts with it, and the shortest that ends with it. The first kind finds where a repeat begins,
+and the second extends it line by line to its end, so no part of a repeat is missed.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -20,47 +21,50 @@ def _lines() -> Column:
 
 
 def _hashed_lines() -> Column:
-    """The ``number``, ``hash`` and ``length`` of each line that is not blank, without the blanks around it."""
-    trimmed = F.transform(_lines(), lambda line: F.btrim(line, F.lit(_BLANKS)))
-    described = F.transform(
-        trimmed,
-        lambda line, at: F.struct(at.alias("number"), F.xxhash64(line).alias("hash"), F.length(line).alias("length")),
-    )
-    return F.filter(described, lambda line: line["length"] > 0)
+    """The ``number``, two hashes and ``length`` of each line that is not blank, without the blanks around it."""
+
+    def described(line: Column, at: Column) -> Column:
+        hashes = F.xxhash64(line).alias("hash"), F.hash(line).alias("check")
+        return F.struct(at.alias("number"), *hashes, F.length(line).alias("length"))
 
+    trimmed = F.transform(_lines(), lambda line: F.btrim(line, F.lit(_BLANKS)))
+    return F.filter(F.transform(trimmed, described), lambda line: line["length"] > 0)
 
-def _windows(lines: Column, length: int) -> Column:
-    return F.transform(indexes(F.size(lines) - length + 1), lambda at: F.slice(lines, at + 1, length))
 
+def _shortest_runs(lines: Column, min_lines: int, min_chars: int) -> Column:
+    """From each line on, the shortest run that has ``min_lines`` lines and ``min_chars`` characters, if any."""
 
-def _fingerprints(lines: Column, window: int) -> Column:
-    """Each line that is least in a window, as its ``fingerprint`` and the lines ``around`` it."""
+    def take(so_far: Column, line: Column) -> Column:
+        chars = so_far["chars"] + line["length"]
+        return F.struct(chars.alias("chars"), (so_far["needed"] + (chars < min_chars).cast("int")).alias("needed"))
 
-    def least(run: Column, at: Column) -> Column:
-        return at + F.array_position(run["hash"], F.array_min(run["hash"])).cast("int") - 1
+    def run_from(line: Column, at: Column) -> Column:
+        # Every line has a character, so no more than min_chars lines are ever needed.
+        ahead, start = F.slice(lines, at + 1, min_chars), F.struct(F.lit(0).alias("chars"), F.lit(1).alias("needed"))
+        needed = F.when(line["length"] >= min_chars, 1).otherwise(F.aggregate(ahead, start, take)["needed"])
+        return let(
+            F.greatest(needed, F.lit(min_lines)),
+            lambda size: F.when(at + size <= F.size(lines), F.slice(lines, at + 1, size)),
+        )
 
-    def with_neighbours(at: Column) -> Column:
-        first = F.greatest(at - window + 1, F.lit(0))
-        around = F.slice(lines, first + 1, at + window - first)
-        return F.struct(F.get(lines, at)["hash"].alias("fingerprint"), around.alias("around"))
+    return F.filter(F.transform(lines, run_from), lambda run: run.isNotNull())
 
-    return F.transform(F.array_distinct(F.transform(_windows(lines, window), least)), with_neighbours)
 
+def _fingerprints(lines: Column, min_lines: int, min_chars: int) -> Column:
+    """The hashes and the place of the shortest runs that start, and that end, with each line."""
 
-def _extended(matches: DataFrame, window: int, min_chars: int) -> DataFrame:
-    """Extend each matched fingerprint backwards and forwards, to every window that holds it.
+    def described(run: Column) -> Column:
+        return F.struct(
+            F.xxhash64(run["hash"]).alias("digest"),
+            F.hash(run["check"]).alias("check"),
+            run[0]["number"].alias("start"),
+            (F.element_at(run, -1)["number"] + 1).alias("end"),
+        )
 
-    Neighbouring fingerprints are at most a window apart, so the windows that match chain up to the whole run.
-    """
-    run = F.col("run")
-    runs = matches.select("document", F.explode(_windows(F.col("around"), window)).alias("run"))
-    return runs.where(F.aggregate(run["length"], F.lit(0), lambda total, more: total + more) >= min_chars).select(
-        "document",
-        F.xxhash64(run["hash"]).alias("digest"),
-        F.hash(run["hash"]).alias("check"),
-        run[0]["number"].alias("start"),
-        (run[window - 1]["number"] + 1).alias("end"),
-    )
+    # Reaching back to the line before takes in the blank lines between the two.
+    backwards = let(F.reverse(lines), lambda turned: _shortest_runs(turned, max(min_lines, 2), min_chars))
+    runs = F.concat(_shortest_runs(lines, min_lines, min_chars), F.transform(backwards, lambda run: F.reverse(run)))
+    return F.transform(runs, described)
 
 
 def _without_lines(cuts: Column) -> Column:
@@ -73,22 +77,22 @@ def _without_lines(cuts: Column) -> Column:
     return let(_lines(), lambda lines: let(numbers, lambda removed: result(lines, removed)))
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_chars: int = 40) -> DataFrame:
-    """Delete from ``text`` every run of at least ``min_lines`` lines that occurred earlier.
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 40) -> DataFrame:
+    """Delete from ``text`` every run of lines that occurred earlier and has at least ``min_chars`` characters.
 
     Earlier means in a document with a smaller id, or higher up in the same one. Lines are compared without
-    the blanks around them. Blank lines are skipped, and go with a run that encloses them. Any ``min_lines``
-    lines that have fewer than ``min_chars`` characters together are too plain to count as a repeat. Adds the
-    original ``n_lines`` and the numbers, from 0, of the ``removed_lines``.
+    the blanks around them. Blank lines are skipped, and go with a run that encloses them. A single line is a run
+    too, unless ``min_lines`` asks for more. Adds the original ``n_lines`` and the numbers, from 0, of the
+    ``removed_lines``.
 
     Null and empty texts have no lines and stay as they are. A text that only repeats others becomes empty.
     Rows with the same id and text are one document, which does not repeat itself. Null ids come last, and
     different texts with one id go by their hash. All rows and other columns stay, whatever a text's length, and
     the new columns replace any of their names.
     """
-    selected = let(_hashed_lines(), lambda lines: _fingerprints(lines, min_lines))
+    selected = let(_hashed_lines(), lambda lines: _fingerprints(lines, min_lines, min_chars))
     with Scratch() as scratch:
         fingerprints = scratch.store(docs.select(document_key().alias("document"), F.inline(selected)))
-        runs = scratch.store(_extended(recurring(fingerprints, "fingerprint"), min_lines, min_chars))
+        runs = scratch.store(recurring(fingerprints, "digest"))
         cuts = stored(later_occurrences(runs))
     return apply_cuts(docs, document_key(), cuts, _without_lines)
