@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from metrolag.llm.arrays import let
 from metrolag.llm.rows import spare_names, with_fields
 from metrolag.operators.joins import look_up
-from metrolag.workspace import Scratch, stored
+from metrolag.workspace import GrowingTable, Scratch, stored
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -48,12 +48,11 @@ class Rule(NamedTuple):
 class Tree:
     """How templates are grown and judged.
 
-    The last of the ``levels`` takes all that remains of a path. A segment on fewer than ``min_pages`` pages of its
+    Every path is followed to its end, however deep. A segment on fewer than ``min_pages`` pages of its
     branch is variable. A branch differs from its siblings beyond ``z_score`` standard errors. Its share of junk
     is drawn towards that of its surroundings by ``smoothing`` pages, and is blocked from ``purity`` up.
     """
 
-    levels: int = 5
     min_pages: int = 5
     z_score: float = 2.0
     smoothing: float = 4.0
@@ -93,14 +92,30 @@ def _totals(*names: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 
 
-def _descend(shapes: DataFrame, level: int, tree: Tree) -> DataFrame:
+def _undivided(tree: Tree) -> Column:
+    """The template segments of the next levels at which a branch cannot divide, so that one pass takes them all.
+
+    A small branch has only variable segments, and divides where its shortest path ends. Any other stays whole as
+    far as its paths agree, which is as far as the lowest and the highest of them do.
+    """
+    agreed = "array_position(array_append(zip_with(min(low), max(high), (a, b) -> a <=> b), false), false) - 1"
+    small = f"sum(pages) < {tree.min_pages}"
+    return F.expr(f"if({small}, array_repeat('*', min(shortest)), slice(min(low), 1, int({agreed})))")
+
+
+def _descend(shapes: DataFrame, tree: Tree) -> DataFrame:
     """Move each path shape from its ``node`` to a child. A path that has ended gets a child of its own.
 
     A node has its ``template``, its numbers of ``labelled`` and ``junk`` pages, and as its ``prior`` the smoothed
     share of junk among the other pages of its parent. No page is thus counted twice on the way down.
+
+    A shape keeps the ``rest`` of its segments, and is ``finished`` once no shape of its node has any.
     """
-    shapes = shapes.withColumn("segment", F.get(F.split("shape", "/", tree.levels), level))
-    children = shapes.groupBy("host", "node", "segment").agg(*_totals("pages", "labelled", "junk"))
+    shapes = shapes.withColumns({"segment": F.get("rest", 0), "rest": F.expr("slice(rest, 2, size(rest))")})
+    extremes = map(
+        F.expr, ("min(rest) AS low", "max(rest) AS high", "min(size(rest)) AS shortest", "max(size(rest)) AS longest")
+    )
+    children = shapes.groupBy("host", "node", "segment").agg(*_totals("pages", "labelled", "junk"), *extremes)
     pooled = "try_divide(node.junk, node.labelled)"
     variance = f"labelled * {pooled} * (1 - {pooled}) * (1 - try_divide(labelled, node.labelled))"
     branch = f"""
@@ -123,10 +138,20 @@ def _descend(shapes: DataFrame, level: int, tree: Tree) -> DataFrame:
                 / (node.labelled - sum(labelled) + {tree.smoothing}) AS prior
         ) AS child
     """
-    merged = children.groupBy("host", "node", "branch").agg(F.expr(child))
-    ways = look_up(children, merged, ["host", "node", "branch"]).select("host", "node", "segment", "child")
-    moved = look_up(shapes, ways, ["host", "node", "segment"])
-    return moved.drop("node", "segment").withColumnRenamed("child", "node")
+    merged = children.groupBy("host", "node", "branch").agg(
+        F.expr(child), _undivided(tree).alias("undivided"), F.max("longest").alias("deepest")
+    )
+    ways = look_up(children.select("host", "node", "segment", "branch"), merged, ["host", "node", "branch"])
+    return look_up(shapes, ways, ["host", "node", "segment"]).select(
+        "host",
+        "shape",
+        "pages",
+        "labelled",
+        "junk",
+        F.col("child").withField("template", F.concat_ws("/", "child.template", "undivided")).alias("node"),
+        F.expr("slice(rest, size(undivided) + 1, size(rest)) AS rest"),
+        F.expr("size(undivided) = deepest AS finished"),
+    )
 
 
 def path_templates(pages: DataFrame, is_junk: Column, tree: Tree = Tree()) -> DataFrame:
@@ -135,15 +160,14 @@ def path_templates(pages: DataFrame, is_junk: Column, tree: Tree = Tree()) -> Da
     counts = (F.count("*").alias("pages"), F.count("is_junk").alias("labelled"), F.count_if("is_junk").alias("junk"))
     with Scratch() as scratch:
         shapes = scratch.store(labelled.groupBy("host", "shape").agg(*counts))
-        overall, depth = shapes.agg(
-            F.try_divide(F.sum("junk"), F.sum("labelled")), F.max(F.size(F.split("shape", "/", tree.levels)))
-        ).first()
+        [overall] = shapes.agg(F.try_divide(F.sum("junk"), F.sum("labelled"))).first()
         root = (F.lit("").alias("template"), *_totals("labelled", "junk"), F.lit(overall or 0.0).alias("prior"))
         shapes = scratch.store(look_up(shapes, shapes.groupBy("host").agg(F.struct(*root).alias("node")), ["host"]))
-        for level in range(depth or 0):
-            shapes = scratch.store(_descend(shapes, level, tree))
+        shapes, grown = shapes.withColumn("rest", F.split("shape", "/")), GrowingTable(scratch)
+        while not grown.parts or not shapes.isEmpty():
+            shapes = grown.add(_descend(shapes, tree)).where("NOT finished")
         share = f"(node.junk + {tree.smoothing} * node.prior) / (node.labelled + {tree.smoothing}) AS junk_share"
-        return stored(shapes.selectExpr("host", "shape", "node.template", share))
+        return stored(grown.rows().where("finished").selectExpr("host", "shape", "node.template", share))
 
 
 def filter_urls(pages: DataFrame, is_junk: Column, rules: Sequence[Rule] = (), tree: Tree = Tree()) -> DataFrame:
