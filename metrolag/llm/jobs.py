@@ -3,11 +3,16 @@
 A job that is given a ``model_dir`` uses the newest model there. If there is none, it fits one and saves it.
 """
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metrolag.llm.decontamination import find_contamination
 from metrolag.llm.examples import held_out, training_labels
+from metrolag.llm.filter_audit import EXACT_COPY, audit_orders, failure_combinations
+from metrolag.llm.license_templates import BASE_TEMPLATES
+from metrolag.llm.licenses import LicenseIndex
 from metrolag.llm.line_dedup import remove_repeated_lines
 from metrolag.llm.mixing import cyclic_weights, plan_mix
 from metrolag.llm.near_dedup import near_duplicate_groups
@@ -15,11 +20,14 @@ from metrolag.llm.pii import PiiModel
 from metrolag.llm.pii_kinds import KINDS
 from metrolag.llm.quality_classifier import QualityClassifier
 from metrolag.llm.quality_rules import MEASURES, apply_quality_rules, fit_log_ratios, listed_documents
+from metrolag.llm.rows import whole_text
 from metrolag.llm.saved_models import saved_or_fitted
 from metrolag.llm.substring_dedup import remove_repeated_text
 from metrolag.llm.tables import read_table
+from metrolag.llm.token_alignment import align_tokens, link_counts, with_link_support
 from metrolag.llm.toxicity import ToxicityClassifier
 from metrolag.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls, looks_like_junk
+from metrolag.workspace import stored
 
 # The weights that the sources get in turn, in the order of their names.
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -31,6 +39,9 @@ URL_RULES = (
     Rule(ALLOW, "org", "/fr/"),
 )
 
+# The two tokenizers that are aligned unless others are named, in the folder TOKENIZER_DIR.
+TOKENIZER_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
@@ -135,3 +146,63 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         "removed_spans",
         "text",
     )
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the licences that every document mentions, and tell where the base phrases stand."""
+
+    def named(notices: str) -> str:
+        return f"array_join(array_sort(array_distinct({notices}.label)), ',')"
+
+    docs = _documents(spark, data_dir)
+    base = F.filter("licenses", lambda notice: notice["template"] < len(BASE_TEMPLATES))
+    return LicenseIndex.build(docs).scan(docs).withColumn("base", base).selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(base)) AS n_base",
+        "array_min(base.word) AS first_word",
+        "array_max(base.word) AS last_word",
+        f"{named('base')} AS base_labels",
+        f"{named('licenses')} AS labels",
+        "coalesce(array_max(licenses.score), 0D) AS score",
+    )
+
+
+def filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every source what five filters remove, in each of their orders.
+
+    A removes short texts, B repetitive ones, C those with many capitals, D those with symbols and E exact copies.
+    """
+    text = whole_text()
+    words = F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
+    filters = {
+        "A": F.size(words) < 200,
+        "B": F.size(F.array_distinct(words)) < F.size(words) / 2,
+        "C": F.regexp_count(text, F.lit("[A-Z]")).cast("bigint") * 50 > F.length(text),
+        "D": text.rlike("[#$%&*|]"),
+        "E": EXACT_COPY,
+    }
+    source = F.coalesce(F.col("source").cast("string"), F.lit(""))
+    labels = read_table(spark, data_dir, "labels")
+    audit = audit_orders(failure_combinations(_documents(spark, data_dir), filters, labels, source), list(filters))
+    return audit.selectExpr("* EXCEPT (filter)", "filter")
+
+
+def token_alignment(spark: SparkSession, data_dir: str, tokenizers: list[str] | None = None) -> DataFrame:
+    """Align two tokenizers on every document, and tell how usual its links between tokens are in the corpus.
+
+    ``tokenizers`` are the paths of their two files.
+    """
+    paths = tokenizers or [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in TOKENIZER_FILES]
+    aligned = align_tokens(_documents(spark, data_dir), *paths)
+    digested = stored(aligned.selectExpr("* EXCEPT (groups)", "if(n_a > 0, sha2(groups, 256), '') AS groups_sha256"))
+    return with_link_support(digested, link_counts(digested)).selectExpr(
+        "doc_id",
+        "n_a",
+        "n_b",
+        "bigint(size(links)) AS n_groups",
+        "bigint(size(links)) AS n_links",
+        "n_best",
+        "count_sum",
+        "groups_sha256",
+    )

@@ -64,3 +64,45 @@ reached(doc_id, near) AS (
 SELECT doc_id, n_shingles, min(near) AS component_id, doc_id = min(near) AS kept
 FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n_shingles
 """
+
+LICENSE_PHRASES = f"""
+WITH docs AS (SELECT doc_id, {_BARE_WORDS} AS words FROM documents),
+phrases(phrase, label) AS (
+    VALUES (['under', 'the', 'mit', 'license'], 'mit'), (['apache', 'license', 'version', '2'], 'apache-2'),
+           (['cc', 'by', 'nc'], 'cc-by-nc')),
+places AS (
+    SELECT doc_id, label, unnest([n FOR n IN range(len(words)) IF words[n + 1:n + len(phrase)] = phrase]) AS place
+    FROM docs JOIN phrases ON list_has_all(words, phrase))
+SELECT doc_id, len(words) AS n_words, count(place) AS n_base, min(place) AS first_word, max(place) AS last_word,
+       coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM docs LEFT JOIN places USING (doc_id) GROUP BY doc_id, n_words
+"""
+
+FILTER_EFFECTS = f"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, coalesce(source, '') AS part, {_TEXT} AS text, regexp_extract_all({_TEXT}, {_WORD}) AS words
+    FROM documents),
+judged AS (
+    SELECT part, quality, toxic, concat(
+        if(len(words) < 200, 'A', ''),
+        if(100 * len(list_distinct(words)) < 50 * len(words), 'B', ''),
+        if(100 * len(regexp_extract_all(text, '[A-Z]')) > 2 * length(text), 'C', ''),
+        if(regexp_matches(text, '[#$%&*|]'), 'D', ''),
+        if(doc_id > min(doc_id) OVER (PARTITION BY text), 'E', '')) AS failed
+    FROM split LEFT JOIN labels USING (doc_id)),
+orders(filter_order) AS (
+    SELECT '' UNION ALL
+    SELECT filter_order || name FROM orders, unnest(['A', 'B', 'C', 'D', 'E']) AS names(name)
+    WHERE NOT contains(filter_order, name)),
+applied AS (
+    SELECT *, contains(failed, filter_order[step]) AS fails,
+           translate(failed, left(filter_order, step - 1), '') != failed AS gone
+    FROM judged, orders, range(1, 6) AS steps(step) WHERE length(filter_order) = 5)
+SELECT part, filter_order, step::INT AS step, count(*) FILTER (NOT fails AND NOT gone) AS kept,
+       count(*) FILTER (fails AND NOT gone) AS removed, count(*) FILTER (fails AND gone) AS redundant,
+       count(*) FILTER (fails AND length(failed) = 1) AS unique_fails,
+       count(*) FILTER (fails AND NOT gone AND quality = 1) AS good_lost,
+       count(*) FILTER (fails AND NOT gone AND toxic = 1) AS toxic_lost,
+       (sum(removed) OVER (PARTITION BY part, filter_order[step]))::BIGINT AS shapley
+FROM applied GROUP BY part, filter_order, step
+"""

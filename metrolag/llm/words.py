@@ -21,6 +21,9 @@ CHUNK_BYTES = 1 << 20
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN, _FIRST, _SECOND = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 
+# Digits, letters and all bytes beyond ASCII stay, with A to Z in lower case. Any other byte becomes a space.
+_BARE_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)).lower()
+
 
 def chunks(texts: pa.Array) -> Iterator[slice]:
     """Cut a batch of texts without nulls into runs of bounded size. No text is ever split."""
@@ -72,6 +75,18 @@ def flat_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def bare_texts(texts: pa.Array) -> pa.Array:
+    """The texts with A to Z in lower case, and spaces for ASCII signs and control characters. Offsets stay."""
+    data, bounds = flat_bytes(texts)
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data.tobytes().translate(_BARE_BYTES))]
+    return pa.Array.from_buffers(pa.large_string(), len(texts), buffers)
+
+
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges in a row."""
+    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+
+
 def covered(starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
     """Mark the places that lie in any of the ranges."""
     return np.cumsum(np.bincount(starts, minlength=length + 1) - np.bincount(ends, minlength=length + 1))[:-1] > 0

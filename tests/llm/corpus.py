@@ -1,8 +1,10 @@
 """Small corpora for the tests. All their words, names and numbers are made up."""
 
 import random
+import re
 from collections.abc import Iterable, Sequence
 from itertools import product
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from metrolag.llm.tables import SCHEMAS
 from tests.support import plan_of
 
 _SYLLABLES = [consonant + vowel for consonant, vowel in product("bdklmnprst", "aeioué")]
@@ -31,12 +34,23 @@ def prose(seed: object, lines: int = 5) -> str:
     return "\n".join(sentence((seed, line)) for line in range(lines))
 
 
+def bare_words(text: str | None) -> list[str]:
+    lowered = re.sub("[A-Z]+", lambda letters: letters[0].lower(), text or "")
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
+
+
 def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str = "doc_id bigint, text string") -> DataFrame:
     fields = StructType.fromDDL(schema)
     table = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], to_arrow_schema(fields))
     return spark.createDataFrame(table, fields).coalesce(3)
 
 
+def write_folder(spark: SparkSession, folder: Path, **tables: list[tuple]) -> str:
+    for name, schema in SCHEMAS.items():
+        frame(spark, tables.get(name, []), schema).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
 def odd_documents() -> list[tuple[int | None, str | None]]:
     """Null, empty, blank and very long texts, null and repeated ids, a repeated row and unusual characters."""
     return [

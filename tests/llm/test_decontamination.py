@@ -1,11 +1,10 @@
 """Decontamination against a search for every window at every place."""
 
-import re
-
 import pytest
 
 from metrolag.llm.decontamination import MAX_AUTOMATON_BYTES, drop_contaminated, find_contamination
 from tests.llm.corpus import (
+    bare_words,
     collect_checking_columns,
     frame,
     in_any_order,
@@ -42,11 +41,6 @@ DOCUMENTS = [
 ]
 
 
-def bare_words(text: str | None) -> list[str]:
-    lowered = re.sub("[A-Z]+", lambda letters: letters[0].lower(), text or "")
-    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
-
-
 def plain_findings(text: str | None) -> tuple[int, list[str], list[str]]:
     """The number of words, the words that are hit, and the items."""
     own, hit, items = bare_words(text), set(), set()

@@ -17,6 +17,8 @@ from tests.support import assert_same_rows, run_sql, table_rows
         (jobs.decontamination, jobs_sql.BENCHMARK_HITS),
         (jobs.url_filter, jobs_sql.URL_RULINGS),
         (jobs.near_dedup, jobs_sql.NEAR_COPY_GROUPS),
+        (jobs.license_scan, jobs_sql.LICENSE_PHRASES),
+        (jobs.filter_audit, jobs_sql.FILTER_EFFECTS),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )

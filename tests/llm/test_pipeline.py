@@ -13,6 +13,7 @@ from tests.llm.corpus import (
     sentence,
     with_clashing_columns,
     words,
+    write_folder,
 )
 
 QUESTION = sentence("question", 15)
@@ -26,12 +27,6 @@ PLANTED = {
 }
 
 
-def write_folder(spark, folder, **tables: list[tuple]) -> str:
-    for name, schema in SCHEMAS.items():
-        frame(spark, tables.get(name, []), schema).write.parquet(f"{folder}/{name}.parquet")
-    return str(folder)
-
-
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
     return write_folder(
