@@ -19,3 +19,8 @@ def node_station(node: Column | str) -> Column:
 
 def node_line(node: Column | str) -> Column:
     return F.regexp_extract(node, _NODE_ID, 2).try_cast("bigint")
+
+
+def feed_line_id(line: Column) -> Column:
+    """How the arrival feed writes a line: its number plus 1000, in digits."""
+    return (line.cast("decimal(20)") + 1000).cast("string")

@@ -18,6 +18,11 @@ def without_nan(value: Column | str) -> Column:
     return F.nanvl(value, F.lit(None))
 
 
+def floor_div(value: Column, divisor: Column | int) -> Column:
+    """Divide whole numbers exactly and round down, also below zero."""
+    return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
+
+
 def rounded_mean(total: Column, count: Column) -> Column:
     """The mean of whole numbers to two decimals, halves upwards, in exact integer arithmetic."""
     remainder = F.pmod(total, count)

@@ -13,6 +13,25 @@ DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday",
 RUSH_SCORES = {7: 0.8, 8: 1.0, 9: 0.9, 18: 0.9, 19: 1.0, 20: 0.8}
 RUSH_INTENSITIES = {7: 0.7, 8: 1.0, 9: 0.8, 18: 0.8, 19: 1.0, 20: 0.7}
 
+# Lengths of time in microseconds.
+SECOND = 1_000_000
+MINUTE = 60 * SECOND
+HOUR = 60 * MINUTE
+DAY = 24 * HOUR
+
+_EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
+
+
+def to_micros(time: Column | str) -> Column:
+    """A local time as the microseconds since 1970 began on the same clock."""
+    since = (F.col(time) if isinstance(time, str) else time) - F.expr(_EPOCH)
+    return (since.cast("decimal(18, 6)") * SECOND).cast("bigint")
+
+
+def from_micros(micros: Column | str) -> Column:
+    """The local time that ``to_micros`` turns into the number."""
+    return F.timestamp_add("MICROSECOND", micros, F.expr(_EPOCH))
+
 
 def at_hour(date: Column, hour: Column) -> Column:
     """The local time at which an hour of a date starts."""

@@ -1,7 +1,7 @@
 """Order-dependent steps that never sort a whole table, or an oversized group, in one task."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from metrolag.functions.numeric import floor_div
 from metrolag.operators.joins import look_up, spread
 from metrolag.settings import MAX_GROUP_ROWS
 from metrolag.workspace import pin
@@ -52,6 +53,20 @@ def number_within(rows: DataFrame, keys: Sequence[str], order: Order, name: str)
     return look_up(numbered, starts, keys).withColumn(name, F.col(name) - F.col("_start")).drop("_start")
 
 
+def with_running_totals(rows: DataFrame, order: Order, amounts: Mapping[str, Column]) -> DataFrame:
+    """Add, for each whole amount, its sum over this row and all before it in an order without ties.
+
+    As in ``number_rows``, every range of the order is summed on its own and shifted by the ranges before it.
+    """
+    ranges = pin(rows.withColumns(amounts).repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    # This window and the broadcast hold one row for each task.
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = ranges.groupBy("_range").agg(*(F.sum(F.sum(name)).over(before).alias(f"_{name}") for name in amounts))
+    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    totals = {name: F.sum(name).over(so_far) + F.coalesce(f"_{name}", F.lit(0)) for name in amounts}
+    return ranges.join(F.broadcast(shifts), "_range").withColumns(totals).drop(*shifts.columns)
+
+
 def top(rows: DataFrame, order: Order, count: int) -> DataFrame:
     """A short ranking: the first rows in the order, with ``rank`` from 1."""
     return rows.orderBy(*order).limit(count).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
@@ -128,16 +143,52 @@ class Series:
 
         return self._apply(rows, lambda part: part.withColumn(value, latest(value, self.keys, self.order)), in_blocks)
 
+    def with_trailing_means(self, rows: DataFrame, value: str, clock: Column, spans: Mapping[str, int]) -> DataFrame:
+        """Add the mean over the rows at the same ``clock`` reading or less than a span earlier, for each span.
+
+        The clock counts whole units, so a gap in a series makes a span hold fewer rows. An oversized series is first
+        summed up per reading and then cut by the clock. The end of each block is also a halo of the next one.
+        """
+
+        def averaged(part: DataFrame, total: Column, count: Column, *more_keys: str) -> DataFrame:
+            window = Window.partitionBy(*self.keys, *more_keys).orderBy("_clock")
+            frames = {name: window.rangeBetween(1 - span, 0) for name, span in spans.items()}
+            means = {name: F.try_divide(total.over(frame), count.over(frame)) for name, frame in frames.items()}
+            return part.withColumns(means)
+
+        timed = rows.withColumn("_clock", clock)
+        short, long = self._divide(timed)
+        done = averaged(short, F.sum(value), F.count(value))
+        if long is not None:
+            moment, reach = [*self.keys, "_clock"], max(spans.values()) - 1
+            width = max(self._block_rows(rows), reach)
+            own, last = (floor_div(F.col("_clock") + ahead, width) for ahead in (0, reach))
+            sums = long.groupBy(*moment).agg(F.sum(value).alias("_total"), F.count(value).alias("_count"))
+            visits = sums.withColumn("_visit", F.explode(F.sequence(own, last)))
+            means = averaged(visits, F.sum("_total"), F.sum("_count"), "_visit").where(F.col("_visit") == own)
+            done = done.unionByName(look_up(long, means.select(*moment, *spans), moment))
+        return done.drop("_clock")
+
+    def _divide(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of the series that fit into a task, and those of the others, if there are any."""
+        if self.oversized is None:
+            return rows, None
+        return tuple(look_up(rows, self.oversized, self.keys, how) for how in ("left_anti", "left_semi"))
+
+    @staticmethod
+    def _block_rows(rows: DataFrame) -> int:
+        return math.ceil(MAX_GROUP_ROWS.get(rows.sparkSession) / _BLOCKS_PER_TASK)
+
     def _apply(
         self,
         rows: DataFrame,
         whole: Callable[[DataFrame], DataFrame],
         in_blocks: Callable[[DataFrame, int], DataFrame],
     ) -> DataFrame:
-        if self.oversized is None:
+        short, long = self._divide(rows)
+        if long is None:
             return whole(rows)
-        short, long = (look_up(rows, self.oversized, self.keys, how) for how in ("left_anti", "left_semi"))
-        block_rows = math.ceil(MAX_GROUP_ROWS.get(rows.sparkSession) / _BLOCKS_PER_TASK)
+        block_rows = self._block_rows(rows)
         numbered = number_rows(long, [*self.keys, *self.order], "_place").rows
         blocks = numbered.withColumn("_block", F.expr(f"_place div {block_rows}"))
         done = whole(short)
