@@ -5,6 +5,7 @@ hours, so no shuffle carries the long form.
 """
 
 import datetime as dt
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -13,12 +14,13 @@ from pyspark.sql import functions as F
 from metrolag.domain import SEGMENT, SERVICE_HOURS
 from metrolag.functions import times
 from metrolag.functions.delays import delay_indicators
-from metrolag.functions.numeric import snap_to_zero
+from metrolag.functions.numeric import NOISE, floor_div, snap_to_zero
 from metrolag.operators.holidays import with_holiday_flag
 from metrolag.operators.joins import look_up
 from metrolag.operators.matrices import hour_cells, per_hour
 from metrolag.operators.ordering import Series
-from metrolag.workspace import pin
+from metrolag.operators.ranks import with_ranks
+from metrolag.workspace import pin, stored
 
 
 def lag_name(rows_back: int) -> str:
@@ -154,6 +156,21 @@ def lagged_delays(
     return with_recent_durations(with_delays(hour_cells(days)), series, longest_lag)
 
 
+def ranked_delays(matrix: DataFrame, spans_h: Sequence[int], tiles: int) -> DataFrame:
+    """Each hour with a known delay, ranked among all by its whole ``delay_s``, with the segment's recent means.
+
+    A mean covers the clock hours of its span that end with the row's own, and is named like ``mean_3h``.
+    """
+    series = Series(SEGMENT, ("ts",)).sized_for(matrix, len(SERVICE_HOURS))
+    hours = with_delays(hour_cells(series.gather(with_profiles(matrix, weekday_profiles(matrix)))))
+    known = hours.where("delay IS NOT NULL").select(
+        "matrix_id", "hour", *SEGMENT, "ts", "duration", F.floor(F.col("delay") + NOISE).alias("delay_s")
+    )
+    clock = floor_div(times.to_micros("ts"), times.HOUR)
+    averaged = series.with_trailing_means(known, "duration", clock, {f"mean_{span}h": span for span in spans_h})
+    return with_ranks(stored(averaged), "delay_s", ["matrix_id", "hour"], tiles)
+
+
 def feature_table(
     matrix: DataFrame,
     holidays: DataFrame,

@@ -108,3 +108,28 @@ SELECT station, prev_station, hour(ts)::INT AS hour, count(*) AS data_points, co
     {snap_to_zero("avg(recent)")} AS avg_delay
 FROM (SELECT *, CASE WHEN {_RECENT} THEN delay END AS recent FROM ({ARRIVAL_FEATURES})) GROUP BY ALL
 """
+
+DELAY_SUBTOTALS = f"""
+SELECT grouping(line_id, station, dayofweek, hour)::INT AS level, line_id, station, dayofweek, hour,
+    count(*) AS data_points, count(DISTINCT segment) AS segments, avg(duration) AS avg_duration,
+    max(delay) AS max_delay, sum(is_delayed)::BIGINT AS delayed, sum(is_severe_delay)::BIGINT AS severe
+FROM (
+    SELECT *, (isodow(ts) - 1)::INT AS dayofweek, hour(ts)::INT AS hour, [station, prev_station] AS segment
+    FROM ({ARRIVAL_FEATURES}))
+GROUP BY CUBE (line_id, station, dayofweek, hour) HAVING data_points > 0
+"""
+
+TRAIN_RUNS = f"""
+WITH sightings AS (
+    SELECT line_id, btrain_no AS train, station, received_at,
+        received_at - lag(received_at) OVER (PARTITION BY line_id, btrain_no ORDER BY received_at) AS pause
+    FROM ({with_verdicts(f"({DISTINCT_RECORDS})")})
+    WHERE line_id != '' AND btrain_no != '' AND station != '' AND received_at IS NOT NULL),
+numbered AS (
+    SELECT *, count(*) FILTER (pause > INTERVAL 10 MINUTES) OVER (PARTITION BY line_id, train ORDER BY received_at) run
+    FROM sightings)
+SELECT line_id, train, min(received_at) AS started_at, max(received_at) AS ended_at, count(*) AS sightings,
+    count(DISTINCT station) AS stations, first(station ORDER BY received_at, station) AS first_station,
+    last(station ORDER BY received_at, station) AS last_station
+FROM numbered GROUP BY line_id, train, run
+"""

@@ -102,6 +102,13 @@ def approx_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.delay_percentiles(features.hourly_delays(_matrix(spark, data_dir)))
 
 
+def delay_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how unusual each segment hour is: its rank by delay, beside the means of the last 3 and 24 hours."""
+    ranked = features.ranked_delays(_matrix(spark, data_dir), spans_h=(3, 24), tiles=10)
+    places = ("rank", "percent_rank AS rank_share", "ntile AS decile")
+    return ranked.selectExpr(*ROW_KEY, *SEGMENT, "ts", "delay_s", *places, "mean_3h", "mean_24h")
+
+
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score, per segment, the repeat-the-last-value baseline that any model should beat."""
     return segment_scores(features.lagged_delays(_matrix(spark, data_dir)), "duration", "duration_lag_1")

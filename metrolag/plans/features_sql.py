@@ -58,6 +58,21 @@ WINDOW series AS (PARTITION BY station, prev_station ORDER BY ts, matrix_id)
 
 FEATURE_TABLE = f"SELECT {', '.join(FEATURE_SCHEMA)} FROM ({_ALL_FEATURES})"
 
+BASELINES = f"""
+SELECT station, prev_station, dayofweek, hour, min(baseline_duration) AS baseline_duration
+FROM ({FEATURE_TABLE}) GROUP BY ALL
+"""
+
+DELAY_RANKS = f"""
+SELECT matrix_id, hour, station, prev_station, ts, delay_s, rank() OVER (ORDER BY delay_s) AS rank,
+    percent_rank() OVER (ORDER BY delay_s) AS rank_share,
+    (ntile(10) OVER (ORDER BY delay_s, matrix_id, hour))::INT AS decile,
+    avg(duration) OVER (series RANGE INTERVAL 2 HOURS PRECEDING) AS mean_3h,
+    avg(duration) OVER (series RANGE INTERVAL 23 HOURS PRECEDING) AS mean_24h
+FROM (SELECT *, floor(delay + 1e-9)::BIGINT AS delay_s FROM ({FEATURE_TABLE}) WHERE delay IS NOT NULL)
+WINDOW series AS (PARTITION BY station, prev_station ORDER BY ts)
+"""
+
 _CODES = " ".join(
     f"""LEFT JOIN (
         SELECT {role}, (row_number() OVER (ORDER BY {role}) - 1)::INT AS {role}_encoded

@@ -2,12 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from metrolag.operators import trips
+from metrolag.operators import alerts, trips
+from metrolag.operators.features import weekday_profiles
 from metrolag.operators.headways import KnownHeadways
 from metrolag.operators.network import stations_with_lines
 from metrolag.sources.forecast_files import read_forecast_files
 from metrolag.sources.planner import departure_minutes
 from metrolag.sources.tables import read_optional_table, read_table
+from metrolag.workspace import new_folder
+
+
+def _forecasts(spark: SparkSession, data_dir: str, forecasts_csv: str | None) -> DataFrame:
+    if forecasts_csv:
+        return read_forecast_files(spark, forecasts_csv)
+    return read_table(spark, data_dir, "segment_forecasts")
 
 
 def predict_trip_times(spark: SparkSession, data_dir: str, forecasts_csv: str | None = None) -> DataFrame:
@@ -15,11 +23,7 @@ def predict_trip_times(spark: SparkSession, data_dir: str, forecasts_csv: str |
 
     Forecasts come from the table, or from the per-segment CSV files under ``forecasts_csv``.
     """
-    if forecasts_csv:
-        forecasts = read_forecast_files(spark, forecasts_csv)
-    else:
-        forecasts = read_table(spark, data_dir, "segment_forecasts")
-    timed = trips.time_hops(read_table(spark, data_dir, "trip_requests"), forecasts)
+    timed = trips.time_hops(read_table(spark, data_dir, "trip_requests"), _forecasts(spark, data_dir, forecasts_csv))
     return timed.selectExpr("trip_id", "hop", "prev_station", "station", "requested_at AS start_at", "hop_seconds")
 
 
@@ -52,3 +56,18 @@ def trip_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     planned = read_optional_table(spark, data_dir, "line_headways")
     headways = KnownHeadways.from_timetables(timetables, stations_with_lines(stops), planned)
     return trips.connections(_priced_hops(spark, data_dir), headways)
+
+
+def trip_delay_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, forecasts_csv: str | None = None
+) -> DataFrame:
+    """List the trips that overlap a period in which one of their segments is forecast to be delayed.
+
+    All such periods, also those that no trip meets, are written to ``output_dir``.
+    """
+    output_dir = output_dir or new_folder(spark, "delayed-periods")
+    forecasts = _forecasts(spark, data_dir, forecasts_csv)
+    periods = alerts.delayed_periods(forecasts, weekday_profiles(read_table(spark, data_dir, "hour_matrix")))
+    periods.write.parquet(output_dir)
+    timed = trips.time_hops(read_table(spark, data_dir, "trip_requests"), forecasts)
+    return alerts.trip_alerts(timed, spark.read.schema(periods.schema).parquet(output_dir))

@@ -1,6 +1,7 @@
 """The trip jobs in DuckDB SQL."""
 
 from metrolag.plans.common_sql import run_seconds, time_category
+from metrolag.plans.features_sql import BASELINES
 from metrolag.plans.network_sql import CURRENT_DELAYS, PLANNED_HEADWAY
 
 _HOPS = """
@@ -67,3 +68,29 @@ SELECT trip_id, base_time IS NOT NULL AS known, base_time + total_delay AS total
         WHEN transfer_failure_risk > 0.2 OR total_delay > 120 THEN 'MEDIUM' WHEN known THEN 'LOW' END AS risk_level
 FROM trip_requests LEFT JOIN prices USING (trip_id)
 """
+
+DELAYED_PERIODS = f"""
+WITH hours AS (
+    SELECT station, prev_station, date_trunc('hour', forecast_at) AS ts, isodow(ts) - 1 AS dayofweek, hour(ts) AS hour,
+        list(yhat ORDER BY forecast_at, forecast_id)[1] AS yhat
+    FROM segment_forecasts GROUP BY station, prev_station, ts),
+delayed AS (
+    SELECT *, yhat - baseline_duration AS delay,
+        ts - to_hours(row_number() OVER (PARTITION BY station, prev_station ORDER BY ts)) AS run
+    FROM hours JOIN ({BASELINES}) USING (station, prev_station, dayofweek, hour)
+    WHERE NOT isnan(delay) AND round(delay, 6) > 10)
+SELECT station, prev_station, min(ts) AS delayed_from, max(ts) + INTERVAL 1 HOUR AS delayed_until,
+    max(delay) AS peak_delay
+FROM delayed GROUP BY station, prev_station, run
+"""
+
+TRIP_ALERTS = f"""
+WITH rides AS (
+    SELECT DISTINCT trip_id, station, prev_station, start_at, start_at + to_seconds(least(1e12,
+        sum(if(isfinite(hop_seconds) AND hop_seconds > 0, floor(hop_seconds), 0)) OVER (PARTITION BY trip_id))) end_at
+    FROM ({HOP_TIMES}))
+SELECT trip_id, periods.*,
+    (epoch_us(least(end_at, delayed_until)) - epoch_us(greatest(start_at, delayed_from))) // 1000000 AS overlap_s
+FROM rides JOIN ({DELAYED_PERIODS}) periods USING (station, prev_station)
+WHERE least(end_at, delayed_until) > greatest(start_at, delayed_from)
+"""

@@ -1,11 +1,12 @@
 import os
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_tables import odd_tables
-from tests.support import write_tables
+from tests.support import options, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -46,3 +47,25 @@ def odd_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> st
 def data_dir(request: pytest.FixtureRequest) -> str:
     """Runs a test on the hand-made odd rows and on the sample tables."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def as_if_large(spark) -> Iterator[None]:
+    """No broadcasts and no merging of small partitions."""
+    limits = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+    }
+    with options(spark, limits):
+        yield
+
+
+@pytest.fixture
+def landing(odd_dir, tmp_path) -> Path:
+    """A data folder with the static tables, in which nothing has landed yet."""
+    folder = tmp_path / "landing"
+    for name in ("arrivals", "feed_polls"):
+        (folder / f"{name}.parquet").mkdir(parents=True)
+    for name in ("hour_matrix", "holidays"):
+        (folder / f"{name}.parquet").write_bytes(Path(odd_dir, f"{name}.parquet").read_bytes())
+    return folder

@@ -94,6 +94,11 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def final_plan(rows: DataFrame) -> str:
+    rows.collect()
+    return plan_of(rows).split("== Initial Plan ==")[0]
+
+
 def land(folder: Path, table: str, rows: list[dict]) -> None:
     files = folder / f"{table}.parquet"
     pq.write_table(arrow_table(table, rows), files / "_incoming")
