@@ -75,12 +75,15 @@ def _both_ways(links: DataFrame, one: str, other: str, *keep: str) -> DataFrame:
     return links.selectExpr(f"inline(array({ways}))", *keep)
 
 
-def _links(stops: DataFrame) -> DataFrame:
-    """Consecutive stops of a line in both directions. A stop's run time is that from the stop before."""
+def listed_links(stops: DataFrame) -> DataFrame:
+    """Each stop that is linked to the one ``before`` it on its line, with the ``seconds`` from there."""
     along_line = Series(("line",), ("stop_id",)).sized_for(stops)
     timed = stops.select("line", "stop_id", "station", run_seconds(F.col("run_time")).alias("seconds"))
-    linked = along_line.with_lags(timed, "station", ["before"]).where("station != before AND seconds > 0")
-    return _both_ways(linked, "before", "station", "line", "stop_id", "seconds")
+    return along_line.with_lags(timed, "station", ["before"]).where("station != before AND seconds > 0")
+
+
+def _links(stops: DataFrame) -> DataFrame:
+    return _both_ways(listed_links(stops), "before", "station", "line", "stop_id", "seconds")
 
 
 def line_graph(stops: DataFrame, default_walk_s: int = DEFAULT_WALK_S) -> Graph:
