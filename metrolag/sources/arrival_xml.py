@@ -53,13 +53,18 @@ _ANY_FILE_NAME = {
 }
 
 
+def _first_texts(row: ElementTree.Element) -> dict[str, str]:
+    """The text of the first child of each name, in whatever namespace."""
+    return {child.tag.rpartition("}")[2]: child.text or "" for child in reversed(row)}
+
+
 def _row_texts(body: str | None) -> list[list[str | None]] | None:
     """The texts of the ``ROW_SCHEMA`` children of each <row>; None unless the reply is well-formed."""
     try:
         root = ElementTree.fromstring(body or "")
     except ElementTree.ParseError:
         return None
-    return [list(map(row.findtext, _TAGS.values())) for row in root.findall("row")]
+    return [list(map(_first_texts(row).get, _TAGS.values())) for row in root.findall("{*}row")]
 
 
 def _read_replies(bodies: pa.Array) -> pa.Array:
