@@ -1,5 +1,6 @@
 """A strict test of the delay models: nothing that they learn from has seen the hours on which they are tested."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial, reduce
 from operator import and_
@@ -20,6 +21,14 @@ from metrolag.operators.splits import ROW_KEY, with_time_split
 FEATURE_SETS = {"with_lags": BASE_FEATURES, "without_lags": HISTORY_FEATURES}
 
 
+class EarlierMeans(NamedTuple):
+    """Feature rows that are split at the ``cut``, and the ``means`` of the hours before it, on which they rest."""
+
+    data: TrainingSet
+    means: DataFrame
+    cut: Cut
+
+
 class Backtest(NamedTuple):
     """The test rows with a prediction column for each feature set, and each model's scores on them."""
 
@@ -34,11 +43,8 @@ def _with_prediction(rows: DataFrame, model: DelayModel, name: str) -> DataFrame
     return scored.unionByName(rows.where(~complete), allowMissingColumns=True)
 
 
-def run_backtest(matrix: DataFrame, holidays: DataFrame, store: ModelStore, settings: Boosting) -> Backtest:
-    """Learn means, station codes and both models from the first four fifths of the hours, and predict the rest.
-
-    The models are saved with those means, but are not selected for use.
-    """
+def split_in_time(matrix: DataFrame, holidays: DataFrame, names: Sequence[str]) -> EarlierMeans:
+    """Learn means and station codes from the first four fifths of the hours, and give all hours the named features."""
     cells = hourly_delays(matrix).where("delay IS NOT NULL").select(*ROW_KEY, *SEGMENT, "service_date", "ts")
     ordered = with_time_split(cells)
     first_tested = F.min(F.when(F.col("split") == "test", F.struct(*Cut._fields)))
@@ -47,9 +53,17 @@ def run_backtest(matrix: DataFrame, holidays: DataFrame, store: ModelStore, sett
 
     means, codes = weekday_profiles(matrix, cut), learn_codes(ordered.where("split = 'train'"))
     features = feature_table(encode(matrix, codes), holidays, matrix, means).where(F.col("hour").isin(known_hours))
-    data = TrainingSet.prepare(features, codes, (*BASE_FEATURES, *HISTORY_FEATURES, "service_date", "duration"))
-    data = replace(data, rows=data.rows.withColumn("split", F.expr(f"if({cut.follows('hour')}, 'train', 'test')")))
+    data = TrainingSet.prepare(features, codes, (*names, "service_date"))
+    split = F.expr(f"if({cut.follows('hour')}, 'train', 'test')")
+    return EarlierMeans(replace(data, rows=data.rows.withColumn("split", split)), means, cut)
+
 
+def run_backtest(matrix: DataFrame, holidays: DataFrame, store: ModelStore, settings: Boosting) -> Backtest:
+    """Fit both models on the earlier hours of ``split_in_time``, and predict the rest.
+
+    The models are saved with their means, but are not selected for use.
+    """
+    data, means, cut = split_in_time(matrix, holidays, (*BASE_FEATURES, *HISTORY_FEATURES, "duration"))
     fits = (partial(train_on_split, data, names, settings) for names in FEATURE_SETS.values())
     rows, metrics = data.rows.where("split = 'test'"), {}
     for name, (model, metrics[name]) in zip(FEATURE_SETS, run_together(matrix.sparkSession, fits)):

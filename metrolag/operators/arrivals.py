@@ -75,6 +75,13 @@ def with_verdict(records: DataFrame) -> DataFrame:
     return normalise(records).withColumn("verdict", F.coalesce(*misses, F.lit("valid")))
 
 
+def judged_strictly(records: DataFrame) -> DataFrame:
+    """``with_verdict`` under the feed's own names, where a record without a ``duration`` is ``unreadable``."""
+    verdict = F.when((F.col("verdict") == "valid") & ~has_countdown(), "unreadable").otherwise(F.col("verdict"))
+    judged = with_verdict(records).withColumns({"duration": whole_number(F.col("barvl_dt")), "verdict": verdict})
+    return judged.withColumnsRenamed({name: field for field, name in RENAMED.items()})
+
+
 def valid_records(records: DataFrame) -> DataFrame:
     """The normalised records that ``with_verdict`` calls valid. The tests on names reach the scan."""
     return reduce(DataFrame.where, _requirements().values(), normalise(records))

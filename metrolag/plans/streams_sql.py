@@ -1,9 +1,10 @@
 """The final tables of the streaming jobs, in DuckDB SQL over the whole input."""
 
 from metrolag.plans.arrivals_sql import hourly_facts, hourly_means, with_verdicts
-from metrolag.plans.common_sql import snap_to_zero
-from metrolag.plans.features_sql import FEATURE_TABLE
+from metrolag.plans.common_sql import snap_to_zero, whole_number
+from metrolag.plans.features_sql import BASELINES, FEATURE_TABLE
 from metrolag.plans.ingest_sql import SNAPSHOT_RECORDS
+from metrolag.sources.tables import FEED_FIELDS
 
 ARRIVAL_LOG = f"""
 SELECT poll_id, position, collected_at, station, prev_station, line_id, direction, duration, received_at, verdict
@@ -20,9 +21,7 @@ SELECT window_start, station, prev_station, line_id, direction, avg_duration, ba
     {snap_to_zero("avg_duration - baseline_duration")} AS delay,
     delay > 10 AS is_delayed, delay > 30 AS is_severe_delay
 FROM (SELECT *, isodow(window_start) - 1 AS dayofweek, hour(window_start) AS hour FROM ({HOURLY_WINDOWS}))
-LEFT JOIN (
-    SELECT station, prev_station, dayofweek, hour, min(baseline_duration) AS baseline_duration
-    FROM ({FEATURE_TABLE}) GROUP BY ALL) USING (station, prev_station, dayofweek, hour)
+LEFT JOIN ({BASELINES}) USING (station, prev_station, dayofweek, hour)
 """
 
 INCREMENTAL_FACTS = hourly_facts("(SELECT DISTINCT * FROM arrivals)", "collected_at")
@@ -65,3 +64,49 @@ FROM upcoming LEFT JOIN (
     SELECT station, prev_station, dayofweek, hour, min(baseline_duration) AS usual FROM ({FEATURE_TABLE}) GROUP BY ALL)
 USING (station, prev_station, dayofweek, hour)
 """
+
+_FIELDS = ", ".join(FEED_FIELDS)
+
+JUDGED_RECORDS = f"""
+SELECT {_FIELDS}, received_at, countdown AS duration,
+    if(verdict = 'valid' AND countdown IS NULL, 'unreadable', verdict) AS verdict
+FROM ({with_verdicts(f"(SELECT DISTINCT {_FIELDS}, {whole_number('barvl_dt')} AS countdown FROM arrivals)")})
+"""
+
+_RECORD_DELAYS = f"""
+SELECT subway_id AS line_id, station, prev_station, received_at, duration - baseline_duration AS delay
+FROM (
+    SELECT *, statn_nm AS station, arvl_msg3 AS prev_station, isodow(received_at) - 1 AS dayofweek,
+        hour(received_at) AS hour
+    FROM ({JUDGED_RECORDS}) WHERE verdict = 'valid')
+JOIN ({BASELINES}) USING (station, prev_station, dayofweek, hour) WHERE delay IS NOT NULL
+"""
+
+LINE_WINDOWS = f"""
+SELECT line_id, time_bucket(INTERVAL 5 MINUTES, received_at) - to_minutes(5 * back) AS window_start,
+    count(*) AS records, {snap_to_zero("avg(delay)")} AS avg_delay, {snap_to_zero("max(delay)")} AS max_delay,
+    count(*) FILTER (round(delay, 6) > 10) AS delayed, count(*) FILTER (round(delay, 6) > 30) AS severe
+FROM (SELECT *, unnest(range(6)) AS back FROM ({_RECORD_DELAYS})) GROUP BY ALL
+"""
+
+DELAY_INCIDENTS = f"""
+WITH readings AS (
+    SELECT station, prev_station, received_at, max(delay) AS peak, round(peak, 6) > 10 AS delayed,
+        received_at + INTERVAL 10 MINUTES AS expires
+    FROM ({_RECORD_DELAYS}) GROUP BY station, prev_station, received_at),
+compared AS (
+    SELECT *, lead(received_at) OVER series AS next_at,
+        (lag(delayed) OVER series AND received_at <= lag(expires) OVER series) IS NOT TRUE AS opens
+    FROM readings WINDOW series AS (PARTITION BY station, prev_station ORDER BY received_at)),
+runs AS (
+    SELECT station, prev_station, min(received_at) AS started_at, max(received_at) AS last_at, count(*) AS readings,
+        max(peak) AS peak_delay, max(expires) AS expires, last(next_at ORDER BY received_at) AS next_at
+    FROM (SELECT *, sum(opens::INT) OVER (PARTITION BY station, prev_station ORDER BY received_at) AS run FROM compared)
+    WHERE delayed GROUP BY station, prev_station, run)
+SELECT * EXCLUDE (expires, next_at),
+    CASE WHEN next_at <= expires THEN 'recovered'
+        WHEN expires < (SELECT max(received_at) FROM readings) THEN 'timed_out' ELSE 'open' END AS status,
+    CASE WHEN next_at <= expires THEN next_at
+        WHEN expires < (SELECT max(received_at) FROM readings) THEN expires END AS closed_at
+FROM runs
+"""

@@ -51,7 +51,7 @@ def write_note(spark: SparkSession, path: str, note: dict) -> None:
     if files.exists(final):
         raise FileExistsError(path)
     draft = final.suffix(".draft")
-    stream = files.create(draft, False)
+    stream = files.create(draft, True)
     try:
         stream.write(json.dumps(note, ensure_ascii=False, indent=2, default=str).encode())
     finally:
@@ -62,3 +62,10 @@ def write_note(spark: SparkSession, path: str, note: dict) -> None:
 
 def read_note(spark: SparkSession, path: str) -> dict:
     return json.loads(spark.read.text(path, wholetext=True).first().value)
+
+
+def first_note(spark: SparkSession, path: str, note: dict) -> dict:
+    """The note that was written at the path first. If there is none yet, that is the one given."""
+    if not exists(spark, path):
+        write_note(spark, path, note)
+    return read_note(spark, path)

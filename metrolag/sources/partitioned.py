@@ -1,8 +1,12 @@
-"""Writers for tables that are laid out by date and grow or change one date at a time."""
+"""Tables that are laid out by date and grow or change one date at a time."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from metrolag.sources import folders
+
 DAY_FOLDERS = ("year", "month", "day")
 
 
@@ -25,3 +29,15 @@ def appending(rows: DataFrame, *columns: str) -> DataFrameWriter:
 def replacing_partitions(rows: DataFrame, *columns: str) -> DataFrameWriter:
     """A writer that replaces the partitions it has rows for and leaves all others alone."""
     return partitioned(rows, *columns).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+
+
+def read_partitions(like: DataFrame, table: str, patterns: Iterable[str] = ("",)) -> DataFrame:
+    """Read the folders of a table that match any pattern, without listing the others. There may be none yet.
+
+    ``like`` only lends its schema, which includes the partition columns.
+    """
+    spark = like.sparkSession
+    paths = [path for pattern in patterns for path in folders.matching(spark, f"{table}/{pattern}")]
+    if not paths:
+        return spark.createDataFrame([], like.schema).limit(0)
+    return spark.read.schema(like.schema).option("basePath", table).parquet(*paths).select(*like.columns)

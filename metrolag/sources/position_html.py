@@ -55,7 +55,12 @@ def _find_markers(pages: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def train_positions(polls: DataFrame) -> DataFrame:
     """One row per train on each captured map page, in page order."""
-    pages = answered_polls(polls, MAP_FEED).selectExpr("poll_id", "polled_at AS seen_at", "body")
+    return positions_on_pages(answered_polls(polls, MAP_FEED))
+
+
+def positions_on_pages(polls: DataFrame) -> DataFrame:
+    """The trains in the body of every poll given. This keeps no state, so the polls may be a stream."""
+    pages = polls.selectExpr("poll_id", "polled_at AS seen_at", "body")
     marker = ", ".join(f"{name}: string" for name in _MARKER_FIELDS)
     found = pages.mapInArrow(_find_markers, f"poll_id long, seen_at timestamp_ntz, markers array<struct<{marker}>>")
     markers = found.select("poll_id", "seen_at", F.posexplode("markers").alias("index", "marker"))

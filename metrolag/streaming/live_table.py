@@ -8,17 +8,16 @@ from pyspark.sql import functions as F
 
 from metrolag.settings import STREAM_BUCKETS
 from metrolag.sources import folders
-from metrolag.sources.partitioned import replacing_partitions
+from metrolag.sources.partitioned import read_partitions, replacing_partitions
 from metrolag.streaming.runner import Pace, run_stream
 from metrolag.streaming.state import FoldedState
 
 
 def with_bucket(stream: DataFrame, folder: str, *keys: str) -> DataFrame:
     """Add the ``bucket`` of each row's keys. A folder keeps the number of buckets with which it was begun."""
-    spark, layout = stream.sparkSession, f"{folder}/layout.json"
-    if not folders.exists(spark, layout):
-        folders.write_note(spark, layout, {"buckets": STREAM_BUCKETS.get(spark)})
-    return stream.withColumn("bucket", F.pmod(F.hash(*keys), F.lit(folders.read_note(spark, layout)["buckets"])))
+    buckets = STREAM_BUCKETS.get(stream.sparkSession)
+    layout = folders.first_note(stream.sparkSession, f"{folder}/layout.json", {"buckets": buckets})
+    return stream.withColumn("bucket", F.pmod(F.hash(*keys), F.lit(layout["buckets"])))
 
 
 @dataclass(frozen=True)
@@ -36,11 +35,19 @@ class LiveTable(FoldedState):
         if (state := self.advance(batch, batch_id)) is not None:
             replacing_partitions(self.publish(state), self.partition).parquet(self.table)
 
+    def republish(self, stream: DataFrame) -> None:
+        """Publish all of the stream's state again, after a change to what ``publish`` makes of it."""
+        if (state := self.latest(self._no_state(stream))) is not None:
+            replacing_partitions(self.publish(state), self.partition).parquet(self.table)
+
     def follow(self, stream: DataFrame, pace: Pace) -> DataFrame:
         """Run the stream into the table, and return the table as it then stands."""
         run_stream(stream, self.absorb, self.folder, pace)
-        spark = stream.sparkSession
-        empty = self.publish(self.condense(spark.createDataFrame([], stream.schema)))
-        if not folders.exists(spark, self.table):
-            return empty
-        return spark.read.schema(empty.schema).parquet(self.table).select(*empty.columns)
+        return self.read(stream)
+
+    def read(self, stream: DataFrame) -> DataFrame:
+        """What has been published of the stream so far."""
+        return read_partitions(self.publish(self._no_state(stream)), self.table)
+
+    def _no_state(self, stream: DataFrame) -> DataFrame:
+        return self.condense(stream.sparkSession.createDataFrame([], stream.schema))

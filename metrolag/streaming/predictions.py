@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from metrolag.domain import SEGMENT, SERVICE_HOURS
 from metrolag.functions.times import at_hour
-from metrolag.models.delay_model import ASSUMED_DURATION_S, DelayModel
+from metrolag.models.delay_model import ASSUMED_DURATION_S
 from metrolag.models.inputs import with_trend_features
+from metrolag.models.store import ModelStore
 from metrolag.operators.arrivals import valid_records
 from metrolag.operators.facts import with_fact_key
 from metrolag.operators.features import LAGS, with_baseline, with_calendar
+from metrolag.sources import folders
 from metrolag.streaming.live_table import LiveTable, with_bucket
-from metrolag.streaming.runner import Pace
+from metrolag.streaming.runner import Pace, run_stream
 
 _HOUR = ("service_date", "hour")
 
@@ -38,9 +40,13 @@ def _next_hours(latest: DataFrame) -> DataFrame:
 
 
 def follow_predictions(
-    arrivals: DataFrame, model: DelayModel, profiles: DataFrame, holidays: DataFrame, folder: str, pace: Pace
+    arrivals: DataFrame, store: ModelStore, profiles: DataFrame, holidays: DataFrame, folder: str, pace: Pace
 ) -> DataFrame:
-    """Maintain the predictions. Only the buckets of segments with new records are scored again."""
+    """Maintain the predictions of the store's model in use. A batch scores only the buckets with new records again.
+
+    The store is consulted at the start and before every batch. Once it has a new model, all segments are scored by it.
+    """
+    version, model = store.version_in_use(), store.latest()
 
     def predict(latest: DataFrame) -> DataFrame:
         known = (*LAGS, "baseline_duration")
@@ -56,4 +62,20 @@ def follow_predictions(
         publish=predict,
     )
     records = with_fact_key(valid_records(arrivals), "received_at").select(*SEGMENT, *_HOUR, "duration")
-    return table.follow(with_bucket(records, folder, *SEGMENT), pace).drop("bucket")
+    stream = with_bucket(records, folder, *SEGMENT)
+
+    def keep_up_with_store() -> None:
+        nonlocal version, model
+        if (newest := store.version_in_use()) != version:
+            version, model = newest, store.load(newest)
+        if not folders.exists(stream.sparkSession, note := f"{folder}/models/{version}.json"):
+            table.republish(stream)
+            folders.write_note(stream.sparkSession, note, {"version": version})
+
+    def absorb(batch: DataFrame, batch_id: int) -> None:
+        keep_up_with_store()
+        table.absorb(batch, batch_id)
+
+    keep_up_with_store()
+    run_stream(stream, absorb, folder, pace)
+    return table.read(stream).drop("bucket")

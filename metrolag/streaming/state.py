@@ -1,13 +1,14 @@
 """What a stream remembers, kept in partitioned files.
 
-Snapshots land days late and must still count, so a watermark would lose rows, and Spark's own streaming state
-would grow for ever without one. Here a batch reads and rewrites only the partitions that it touches, and its
-work does not depend on how many batches came before.
+Snapshots land days late and must still count. Where the state is no larger than the result, as with totals, it is
+simply kept for good. A batch reads and rewrites only the partitions that it touches, and its work does not depend
+on how many batches came before.
 
 Each partition has two generations that take turns. A batch leaves the one that it read intact, so repeating
 the batch after a failure changes nothing.
 """
 
+import sys
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -46,6 +47,11 @@ class FoldedState:
         replacing_partitions(stamped, self.partition, "generation").parquet(self._path)
         return self._read(state, following).select(*state.columns)
 
+    def latest(self, like: DataFrame) -> DataFrame | None:
+        """The newest state of all partitions, with the columns of ``like``; None before the first batch."""
+        state = self._read(like, self._latest_generations(like, ["*"], sys.maxsize))
+        return None if state is None else state.select(*like.columns)
+
     @property
     def _path(self) -> str:
         return f"{self.folder}/state"

@@ -9,10 +9,11 @@ from metrolag.functions.delays import delay_flags
 from metrolag.functions.numeric import snap_to_zero
 from metrolag.functions.times import at_hour
 from metrolag.operators import facts
-from metrolag.operators.arrivals import valid_records
+from metrolag.operators.arrivals import Cleaning, valid_records
 from metrolag.operators.features import with_baseline
 from metrolag.operators.joins import look_up
 from metrolag.streaming.live_table import LiveTable
+from metrolag.streaming.record_log import RecordLog
 from metrolag.streaming.runner import Pace
 
 # The rows of a snapshot that have been counted are remembered as bits, 64 to a block.
@@ -27,17 +28,40 @@ def _hourly_windows(totals: DataFrame) -> DataFrame:
     return facts.hourly_means(totals).withColumn("window_start", at_hour(F.col("service_date"), F.col("hour")))
 
 
-def _follow_hours(arrivals: DataFrame, publish: Callable[[DataFrame], DataFrame], folder: str, pace: Pace) -> DataFrame:
-    records = facts.with_fact_key(valid_records(arrivals), "received_at").select(*facts.FACT_KEY, "duration")
-    return LiveTable(folder, "service_date", facts.hourly_totals, _add_records, publish).follow(records, pace)
+def _by_hour(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("service_hour", F.format_string("%sT%02d", F.col("service_date").cast("string"), "hour"))
 
 
-def follow_hourly_stats(arrivals: DataFrame, folder: str, pace: Pace) -> DataFrame:
+def _follow_hours(
+    arrivals: DataFrame, publish: Callable[[DataFrame], DataFrame], folder: str, pace: Pace, cleaning: Cleaning
+) -> DataFrame:
+    """State and table are partitioned by hour, so a batch, or a stale record in it, rewrites no other hours."""
+
+    def counted(rows: DataFrame) -> DataFrame:
+        records = facts.with_fact_key(valid_records(rows).where(cleaning.keeps()), "received_at")
+        return _by_hour(records.select(*facts.FACT_KEY, "duration"))
+
+    table = LiveTable(
+        folder,
+        "service_hour",
+        condense=lambda records: _by_hour(facts.hourly_totals(records)),
+        fold=lambda totals, records: _by_hour(_add_records(totals.drop("service_hour"), records)),
+        publish=lambda totals: _by_hour(publish(totals)),
+    )
+    if not cleaning.drop_copies:
+        return table.follow(counted(arrivals), pace)
+    RecordLog(folder).follow(arrivals, pace, lambda records, batch_id: table.absorb(counted(records), batch_id))
+    return table.read(counted(arrivals))
+
+
+def follow_hourly_stats(arrivals: DataFrame, folder: str, pace: Pace, cleaning: Cleaning) -> DataFrame:
     """Maintain travel times per hour of the feed's clock. The state is each hour's totals."""
-    return _follow_hours(arrivals, _hourly_windows, folder, pace)
+    return _follow_hours(arrivals, _hourly_windows, folder, pace, cleaning)
 
 
-def follow_live_delays(arrivals: DataFrame, profiles: DataFrame, folder: str, pace: Pace) -> DataFrame:
+def follow_live_delays(
+    arrivals: DataFrame, profiles: DataFrame, folder: str, pace: Pace, cleaning: Cleaning
+) -> DataFrame:
     """Maintain hourly travel times with their delay against the weekday profiles of the history."""
 
     def compare(totals: DataFrame) -> DataFrame:
@@ -45,7 +69,7 @@ def follow_live_delays(arrivals: DataFrame, profiles: DataFrame, folder: str, pa
         delays = hours.withColumn("delay", snap_to_zero(F.expr("avg_duration - baseline_duration")))
         return delays.withColumns(delay_flags(F.col("delay")))
 
-    return _follow_hours(arrivals, compare, folder, pace)
+    return _follow_hours(arrivals, compare, folder, pace, cleaning)
 
 
 def _with_marks(totals: DataFrame, marks: DataFrame) -> DataFrame:
