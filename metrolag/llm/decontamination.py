@@ -1,108 +1,97 @@
 """Finding benchmark questions and answers in a corpus with an Aho-Corasick automaton.
 
 Both sides are reduced to their words: runs of digits, letters A to Z in lower case, and characters beyond
-ASCII. The automaton holds every window of consecutive words of every item, so one scan of a text finds all.
+ASCII. One automaton covers all items, so a text is scanned once, and is neither shuffled nor written.
 """
 
 import math
 import re
-from collections import defaultdict
 from collections.abc import Sequence
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metrolag.llm.rows import spare_names, whole_text, with_fields
-from metrolag.llm.words import as_bytes, covered, text_function
+from metrolag.llm.benchmark_automaton import BenchmarkAutomaton
+from metrolag.llm.rows import SPANS, spare_names, whole_text, with_fields
+from metrolag.llm.words import Words, bare_texts, covered, text_function
 from metrolag.settings import Setting
-from metrolag.workspace import Relay
+from metrolag.workspace import GrowingTable, Scratch, stored
 
 WINDOW_WORDS = 10
 
-# About the most bytes of benchmark text in one automaton, which needs up to 500 times as much memory. A larger
-# benchmark is cut into parts, and the corpus is scanned once for each.
-MAX_AUTOMATON_BYTES = Setting("spark.metrolag.llm.maxAutomatonBytes", 1_000_000)
+# About the most bytes of benchmark text in one automaton, which needs some ten times as much memory. A larger
+# benchmark is cut into parts. The corpus is then read once for each, and only the findings are carried on.
+MAX_AUTOMATON_BYTES = Setting("spark.metrolag.llm.maxAutomatonBytes", 64_000_000)
 
-_FINDINGS = {
-    "n_words": "bigint",
-    "n_hit": "bigint",
-    "item_ids": "array<string>",
-    "hit_spans": "array<struct<start: int, end: int>>",
-}
+_FINDINGS = {"n_words": "bigint", "n_hit": "bigint", "item_ids": "array<string>", "hit_spans": SPANS}
 _FIELDS = ", ".join(f"{name} {kind}" for name, kind in _FINDINGS.items())
 
 _WORD = re.compile("[0-9A-Za-z\x80-\U0010ffff]+")
-_NORMAL_BYTES = bytes(byte if _WORD.match(chr(byte)) else ord(" ") for byte in range(256)).lower()
 
 
-def _words(text: bytes) -> list[bytes]:
-    return text.translate(_NORMAL_BYTES).split()
-
+def _located(text: str, hit: np.ndarray, earlier_spans: list[dict]) -> dict:
+    """Map the words that are hit, and those in the earlier spans, to spans of the original text."""
+    starts, ends = np.array([word.span() for word in _WORD.finditer(text)]).T
+    for span in earlier_spans:
+        hit[slice(*np.searchsorted(starts, [span["start"], span["end"]]))] = True
+    runs = np.flatnonzero(np.diff(hit, prepend=False, append=False)).reshape(-1, 2)
+    return {"n_hit": hit.sum(), "hit_spans": [{"start": starts[first], "end": ends[past - 1]} for first, past in runs]}
 
-def _spaced(words: list[bytes]) -> str:
-    """The words with a space on both sides of each, so that only whole words match. A byte is a character."""
-    return (b" %b " % b" ".join(words)).decode("latin-1")
 
+def _scan(automaton: BenchmarkAutomaton, texts: pa.Array, earlier: pa.Array) -> dict:
+    """What the automaton finds in the texts, together with what earlier parts of the benchmark found."""
+    words = Words(bare_texts(texts))
+    starts, lengths, digests = automaton.occurrences(words)
+    hit, bounds = covered(starts, starts + lengths, len(words.codes)), np.append(0, np.cumsum(words.counts))
+    found = [{"n_words": count, "n_hit": 0, "item_ids": [], "hit_spans": []} for count in words.counts.tolist()]
+    for row in np.union1d(words.owners[starts], np.flatnonzero(earlier.is_valid())):
+        own, known = bounds[row : row + 2], earlier[row].as_py() or found[row]
+        item_ids = {*known["item_ids"], *automaton.owners(digests[slice(*np.searchsorted(starts, own))])}
+        text = texts[row].as_buffer().to_pybytes().decode(errors="replace")
+        found[row] |= _located(text, hit[slice(*own)], known["hit_spans"]) | {"item_ids": sorted(item_ids)}
+    return {name: [row[name] for row in found] for name in _FINDINGS}
 
-def _automaton(items: DataFrame, window: int) -> ahocorasick.Automaton:
-    """Map each window to its number of words and the ids of the items that have it."""
-    owners = defaultdict(set)
-    for item_id, text in items.collect():
-        words = _words(text.encode())
-        for first in range(max(len(words) - window, 0) + 1 if words else 0):
-            owners[_spaced(words[first : first + window])].add(item_id)
-    automaton = ahocorasick.Automaton()
-    for pattern, item_ids in owners.items():
-        automaton.add_word(pattern, (pattern.count(" ") - 1, frozenset(item_ids - {None})))
-    automaton.make_automaton()
-    return automaton
 
+def _shared_automaton(items: DataFrame, window: int) -> Broadcast:
+    ids, texts = (column.combine_chunks() for column in items.toArrow())
+    return items.sparkSession.sparkContext.broadcast(BenchmarkAutomaton.of(ids, texts, window))
 
-def _scan(automaton: ahocorasick.Automaton, text: bytes, earlier: dict | None) -> dict:
-    """What the automaton finds in one text, together with what earlier parts of the benchmark found."""
-    words = _words(text)
-    findings = earlier or {"n_words": len(words), "n_hit": 0, "item_ids": [], "hit_spans": []}
-    matches = list(automaton.iter(_spaced(words))) if len(automaton) else []
-    if not matches:
-        return findings
 
-    closing_spaces = np.cumsum([len(word) + 1 for word in words])
-    past_last = np.searchsorted(closing_spaces, [at for at, _ in matches]) + 1
-    hit = covered(past_last - [length for _, (length, _) in matches], past_last, len(words))
-    starts, ends = np.array([word.span() for word in _WORD.finditer(text.decode(errors="replace"))]).T
-    for span in findings["hit_spans"]:
-        hit[slice(*np.searchsorted(starts, [span["start"], span["end"]]))] = True
-    runs = np.flatnonzero(np.diff(hit, prepend=False, append=False)).reshape(-1, 2)
-    return findings | {
-        "n_hit": hit.sum(),
-        "item_ids": sorted(set(findings["item_ids"]).union(*{item_ids for _, (_, item_ids) in matches})),
-        "hit_spans": [{"start": starts[first], "end": ends[past - 1]} for first, past in runs],
-    }
+def _findings(shared: Broadcast, earlier: Column | None = None) -> Column:
+    scan = text_function(lambda texts, known: _scan(shared.value, texts, known), _FIELDS)
+    return scan(whole_text(), F.lit(None).cast("boolean") if earlier is None else earlier)
 
 
-def _findings(items: DataFrame, window: int, earlier: Column) -> Column:
-    shared = items.sparkSession.sparkContext.broadcast(_automaton(items, window))
+def _text_key() -> Column:
+    return F.struct(F.xxhash64(whole_text()).alias("hash"), F.hash(whole_text()).alias("check"))
 
-    def scan_all(texts: pa.Array, known: pa.Array) -> dict:
-        found = [_scan(shared.value, *row) for row in zip(as_bytes(texts), known.to_pylist())]
-        return {name: [row[name] for row in found] for name in _FINDINGS}
 
-    return text_function(scan_all, _FIELDS)(whole_text(), earlier)
+def _findings_by_text(docs: DataFrame, parts: list[DataFrame], window: int) -> DataFrame:
+    """The key of each text that any of the parts hits, and its ``item_ids`` and ``hit_spans`` from all of them."""
+    with Scratch() as scratch:
+        hits = GrowingTable(scratch)
+        for items in parts:
+            shared = _shared_automaton(items, window)
+            hits.add(docs.select(_text_key().alias("key"), F.inline(F.array(_findings(shared)))).where("n_hit > 0"))
+            shared.destroy()
+        merged = (F.flatten(F.collect_set(name)).alias(name) for name in ("item_ids", "hit_spans"))
+        return stored(hits.rows().groupBy("key").agg(F.struct(*merged).alias("findings")))
 
 
 def _with_findings(docs: DataFrame, name: str, benchmark: DataFrame, fields: Sequence[str], window: int) -> DataFrame:
     texts = benchmark.select(F.col("item_id").cast("string"), F.explode(F.array(*fields)).alias("text"))
-    items = texts.where("text IS NOT NULL")
-    size = items.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
-    parts = math.ceil(size / MAX_AUTOMATON_BYTES.get(docs.sparkSession))
-    scanned, relay = docs.withColumn(name, F.lit(None).cast(f"struct<{_FIELDS}>")), Relay()
-    for part in range(parts):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).distinct()
-        scanned = (relay.hand_on(scanned) if part else scanned).withColumn(name, _findings(own, window, F.col(name)))
-    return scanned
+    items = texts.where("text IS NOT NULL").distinct()
+    size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")) + 1)).first()[0] or 1
+    count = math.ceil(size / MAX_AUTOMATON_BYTES.get(docs.sparkSession))
+    *others, last = (items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == part) for part in range(count))
+    if not others:
+        return docs.withColumn(name, _findings(_shared_automaton(last, window)))
+    [key] = spare_names(docs.withColumn(name, F.lit(0)), 1)
+    known = docs.withColumn(key, _text_key()).join(_findings_by_text(docs, others, window).toDF(key, name), key, "left")
+    return known.withColumn(name, _findings(_shared_automaton(last, window), F.col(name))).drop(key)
 
 
 def find_contamination(
@@ -116,7 +105,8 @@ def find_contamination(
 
     Null and wordless texts match nothing, on either side. Repeated items count once. An item without an id
     still hits words, but is not listed, and an empty benchmark hits none. Each row is judged on its whole text
-    and nothing else. All rows and other columns stay, and the new columns replace any of their names.
+    and nothing else. All rows and other columns stay, the new columns replace any of their names, and an empty
+    table gives no rows.
     """
     [name] = spare_names(docs, 1)
     return with_fields(_with_findings(docs, name, benchmark, fields, window), F.col(name)).drop(name)

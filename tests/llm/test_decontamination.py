@@ -1,6 +1,10 @@
 """Decontamination against a search for every window at every place."""
 
+import random
+from collections import defaultdict
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from metrolag.llm.decontamination import MAX_AUTOMATON_BYTES, drop_contaminated, find_contamination
 from tests.llm.corpus import (
@@ -12,8 +16,9 @@ from tests.llm.corpus import (
     prose,
     sentence,
     with_clashing_columns,
+    words,
 )
-from tests.support import options
+from tests.support import options, plan_of
 
 ITEMS = "item_id bigint, text string"
 QUESTION = sentence("question", 25)
@@ -68,6 +73,39 @@ def test_findings_match_a_plain_search_with_one_automaton_or_several(spark, auto
     assert {row["doc_id"] for row in found if row["n_hit"]} == {1, 2, 4, 6, 7, 8}
 
 
+def indexed_findings(texts: list[str], items: list[str], window: int) -> list[tuple[int, list[str]]]:
+    """The words hit and the items of each text, by looking up every run of its words among all windows."""
+    owners, findings = defaultdict(set), []
+    for item_id, own in enumerate(map(bare_words, items)):
+        for first in range(max(len(own) - window, 0) + 1):
+            owners[tuple(own[first : first + window])].add(str(item_id))
+    for own in map(bare_words, texts):
+        runs = (range(first, past) for first in range(len(own)) for past in range(first + 1, len(own) + 1)[:window])
+        found = {run: owners[key] for run in runs if (key := tuple(own[run.start : run.stop])) in owners}
+        findings.append((len(set().union(*found)), sorted(set().union(*found.values()))))
+    return findings
+
+
+@pytest.mark.parametrize("window", [1, 2, 7, 10])
+def test_every_window_is_found_wherever_it_lies_between_the_seeds(spark, window):
+    draw = random.Random(window)
+    items = [words(("item", size), size) for size in range(1, 40)]
+    pieces = [own[first : first + draw.randint(window - 1, window + 1)] for own in items for first in range(len(own))]
+    items, texts = [*map(" ".join, items)], [*map(" ".join, pieces)]
+    found = find_contamination(frame(spark, enumerate(texts)), frame(spark, enumerate(items), ITEMS), window=window)
+    assert [(row.n_hit, row.item_ids) for row in found.collect()] == indexed_findings(texts, items, window)
+
+
+def test_a_benchmark_of_several_megabytes_takes_one_scan_and_writes_nothing(spark, monkeypatch):
+    items = [sentence(("large", n), 60) for n in range(12_000)]
+    assert sum(len(item.encode()) for item in items) > 3_000_000
+    texts = [f"{prose(n, 2)} {' '.join(items[n * 50].split()[n % 40 :][: n % 25])} {sentence(n)}" for n in range(200)]
+    monkeypatch.delattr(DataFrameWriter, "parquet")
+    found = find_contamination(frame(spark, enumerate(texts)), frame(spark, enumerate(items), ITEMS))
+    assert (plan_of(found).count("ArrowEvalPython"), plan_of(found).count("Exchange")) == (1, 0)
+    assert [(row.n_hit, row.item_ids) for row in found.collect()] == indexed_findings(texts, items, 10)
+
+
 def test_questions_and_answers_are_matched_apart(spark):
     benchmark = frame(spark, [("q1", "Which is green?", "Line two")], "item_id string, asked string, answer string")
     docs = frame(spark, [(1, "Où? LINE  two!"), (2, "is green line")])
