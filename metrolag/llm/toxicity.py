@@ -88,7 +88,8 @@ class ToxicityClassifier:
 
         Only the text counts, all of it, so repeated rows agree. One that is null or has no words is scored on
         features that are all 0. Without trees every text scores the share of toxic examples, which is 0 if there
-        were none at all. All rows and other columns stay, and the new columns replace any of their names.
+        were none at all. All rows and other columns stay, the new columns replace any of their names, and an empty
+        table gives no rows.
         """
         if self.trees is None:
             scored = docs.withColumn("score", F.lit(self.lexicon.base_rate))

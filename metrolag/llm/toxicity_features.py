@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metrolag.llm.words import Words, chunks, text_function
+from metrolag.llm.words import Words, chunks, string_hashes, text_function
 
 # Second-person pronouns in English, French, German and Spanish.
 SECOND_PERSON = """
@@ -36,6 +36,14 @@ _STEM_CHARACTERS = 6
 _TIERS = (0.49, 0.7, 0.9)
 _SMOOTHING = 2
 
+# Terms are kept in at most this many buckets, however many they are. Each sets a few of its bucket's 64 marks, and
+# by those a word that merely falls into the same bucket is told from a term.
+BUCKETS = 1 << 22
+_MARKS = 4
+
+# So much of a term is kept for people to read.
+_SHOWN_CHARACTERS = 24
+
 
 def _flags(mask: pa.Array) -> np.ndarray:
     return mask.to_numpy(zero_copy_only=False)
@@ -52,6 +60,23 @@ def _terms(words: Words) -> tuple[list[pa.Array], np.ndarray]:
     return [spellings, stems], _flags(disguised)
 
 
+def _slots(terms: pa.Array) -> dict[str, np.ndarray]:
+    hashes = string_hashes(terms).view(np.int64)
+    marks = [1 << (hashes >> 32 + 6 * number & 63) for number in range(_MARKS)]
+    return {"bucket": hashes % BUCKETS, "marks": np.bitwise_or.reduce(marks)}
+
+
+def _looked_up(terms: pa.Array, by_bucket: pa.Table) -> list[np.ndarray]:
+    """The numbers of toxic and of all examples that have each term; 0 for one that is not in the lexicon."""
+    if not len(by_bucket):
+        return [np.zeros(len(terms), np.int64)] * 2
+    wanted = _slots(terms)
+    entries = np.searchsorted(by_bucket["bucket"].to_numpy(), wanted["bucket"])
+    bucket, marks, toxic, texts = (column.to_numpy().take(entries, mode="clip") for column in by_bucket)
+    is_known = (bucket == wanted["bucket"]) & (wanted["marks"] & ~marks == 0)
+    return [toxic * is_known, texts * is_known]
+
+
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many texts of a chunk have each term, and how many toxic ones."""
     for examples in (batch[chunk] for batch in batches for chunk in chunks(batch["text"])):
@@ -79,7 +104,7 @@ def _nearness(words: Words, targets: np.ndarray) -> np.ndarray:
     return ((words.owners[around] == words.owners) / distances).max(axis=0)
 
 
-def _describe(texts: pa.Array, own_labels: pa.Array, counts: pa.Table, base_rate: float) -> dict:
+def _describe(texts: pa.Array, own_labels: pa.Array, by_bucket: pa.Table, base_rate: float) -> dict:
     words = Words(texts)
     views, disguised = _terms(words)
     was_counted = _flags(own_labels.is_valid())[words.owners]
@@ -87,8 +112,7 @@ def _describe(texts: pa.Array, own_labels: pa.Array, counts: pa.Table, base_rate
 
     features, strongest = [], np.zeros(len(words.codes))
     for terms in views:
-        entries = pc.index_in(terms, counts["term"].combine_chunks())
-        toxic, seen = (counts[name].take(entries).fill_null(0).to_numpy()[words.codes] for name in ("toxic", "texts"))
+        toxic, seen = (counts[words.codes] for counts in _looked_up(terms, by_bucket))
         strength = np.where(seen > 0, _strength(toxic - was_toxic, seen - was_counted, base_rate), 0)
         features += [words.mean(strength >= tier) for tier in _TIERS]
         strongest = np.maximum(strongest, strength)
@@ -109,21 +133,31 @@ def _describe(texts: pa.Array, own_labels: pa.Array, counts: pa.Table, base_rate
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The words and stems that go with toxic examples: each ``term``, its ``texts`` and the ``toxic`` ones."""
+    """The words and stems that go with toxic examples, the strongest first.
+
+    A row is a ``bucket`` with the ``marks`` of all its terms. They share the counts of the strongest ``term``: its
+    ``texts``, and the ``toxic`` ones. So the lexicon is of bounded size and yet loses no term.
+    """
 
     counts: pa.Table
     base_rate: float
 
     @classmethod
-    def learn(cls, examples: DataFrame, max_terms: int = 50_000) -> "Lexicon":
-        """Count the terms of all examples and keep at most ``max_terms``, the strongest."""
+    def learn(cls, examples: DataFrame) -> "Lexicon":
+        """Count the terms of all examples, and keep every one that is strong enough to count in a feature."""
         base_rate = examples.agg(F.avg("label")).first()[0] or 0.0
         partial = examples.select("text", "label").mapInArrow(_count_terms, "term string, texts bigint, toxic bigint")
         terms = partial.groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
         # A term is also needed if it only reaches a tier once a clean example's own count is taken off.
         at_best = _strength(F.col("toxic"), F.greatest("toxic", F.col("texts") - 1), base_rate)
-        strongest = terms.where(at_best >= _TIERS[0]).orderBy(at_best.desc(), "term").limit(max_terms)
-        return cls(strongest.toArrow(), base_rate)
+        shown = F.substring("term", 1, _SHOWN_CHARACTERS).alias("term")
+        slotted = terms.where(at_best >= _TIERS[0]).select(
+            text_function(_slots, "bucket bigint, marks bigint")(F.col("term")).alias("slot"),
+            F.struct(at_best.alias("strength"), shown, "texts", "toxic").alias("entry"),
+        )
+        buckets = slotted.groupBy("slot.bucket").agg(F.bit_or("slot.marks").alias("marks"), F.max("entry").alias("top"))
+        counts = buckets.select("bucket", "marks", "top.*").toArrow()
+        return cls(counts.sort_by([("strength", "descending"), ("term", "ascending")]), base_rate)
 
     def features(self, spark: SparkSession, text: Column, own_label: Column | None = None) -> Column:
         """An array of doubles that describes a text.
@@ -135,7 +169,8 @@ class Lexicon:
         For an example that the lexicon was learned from, pass its ``own_label``. Its counts are then taken off,
         so that it looks as an unseen text would.
         """
-        shared, base_rate = spark.sparkContext.broadcast(self.counts), self.base_rate
+        by_bucket = self.counts.select(["bucket", "marks", "toxic", "texts"]).sort_by("bucket").combine_chunks()
+        shared, base_rate = spark.sparkContext.broadcast(by_bucket), self.base_rate
 
         def describe(texts: pa.Array, own_labels: pa.Array) -> dict:
             return _describe(texts, own_labels, shared.value, base_rate)

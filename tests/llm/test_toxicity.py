@@ -1,11 +1,15 @@
 """The toxicity classifier on texts that it has not seen. The insults are made-up words."""
 
+import math
 import random
+import string
 
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from metrolag.llm.toxicity import ToxicityClassifier
+from metrolag.llm.toxicity import ToxicityClassifier, _calibration
+from metrolag.llm.toxicity_features import SECOND_PERSON, Lexicon
 from tests.llm.corpus import collect_checking_columns, frame, odd_documents, with_clashing_columns, words
 
 SCHEMA = "doc_id bigint, text string, label int"
@@ -46,6 +50,74 @@ def test_a_term_counts_for_more_the_nearer_it_is_to_a_second_person_pronoun(spar
     assert found == pytest.approx([1 / 4, 1 / 12, 0, 0])
 
 
+def plain_features(text: str, examples: list[tuple[int, str, int]]) -> list[float]:
+    """The features of a text without disguised words, given examples in lower case and without punctuation."""
+    written = text.split()
+    own = [word.lower().strip(string.punctuation) or word for word in written]
+    rate = sum(label for *_, label in examples) / len(examples)
+
+    def strength(word: str, size: int | None) -> float:
+        labels = [label for _, other, label in examples if word[:size] in {its[:size] for its in other.split()}]
+        return (sum(labels) - rate * len(labels)) / (len(labels) + 2) / (1 - rate)
+
+    views = [[strength(word, size) for word in own] for size in (None, 6)]
+    strongest = list(map(max, *views))
+    pronouns = [at for at, word in enumerate(own) if word in SECOND_PERSON]
+    terms = [at for at, value in enumerate(strongest) if value >= 0.49]
+    totals = [
+        *(sum(value >= tier for value in view) for view in views for tier in (0.49, 0.7, 0.9)),
+        sum(value >= 0.9 for value in strongest) * len(own),
+        len(pronouns),
+        sum(max((1 / abs(at - pronoun) for pronoun in pronouns), default=0) for at in terms),
+        sum(map(str.isupper, written)),
+        sum(map(text.count, "!?")),
+        sum(map(text.count, string.punctuation)),
+        0,
+    ]
+    return [total / len(own) for total in totals] + [math.log1p(len(own))]
+
+
+def test_features_match_a_count_word_by_word(spark):
+    examples, draw = labelled(range(200)), random.Random(1)
+    pool = [*INSULTS, "GRUBWIT!", "Zoglisher?", "you", "Your,", "...", *examples[0][1].split()]
+    texts = [" ".join(draw.choices(pool, k=draw.randint(1, 30))) for _ in range(25)]
+    features = Lexicon.learn(frame(spark, examples, SCHEMA)).features(spark, F.col("text"))
+    for text, found in frame(spark, enumerate(texts)).select("text", features).collect():
+        assert found == pytest.approx(plain_features(text, examples))
+
+
+def test_no_term_of_a_large_lexicon_is_lost(spark):
+    terms = sorted({"".join(words(("term", n), 2)) for n in range(70_000)})
+    strangers = [f"z{term}" for term in terms]
+    examples = [(n, " ".join(terms) if n < 3 else "fine", int(n < 3)) for n in range(6)]
+    lexicon = Lexicon.learn(frame(spark, examples, SCHEMA))
+    density = lexicon.features(spark, F.col("text"))[0]
+    [known], [unknown] = frame(spark, [(1, " ".join(terms)), (2, " ".join(strangers))]).select(density).collect()
+    assert len(terms) > 60_000 and known == 1 and unknown < 1e-4
+
+
+def test_calibration_matches_the_least_squares_rising_fit(spark, classifier):
+    draw = random.Random(2)
+    vectors = [Vectors.dense([draw.random() * 0.05 * draw.randint(0, 1) for _ in range(14)]) for _ in range(80)]
+    points = [(classifier.trees.predictProbability(vector)[1], draw.randint(0, 1)) for vector in vectors]
+    examples = spark.createDataFrame(zip(vectors, (float(label) for _, label in points)), ["features", "label"])
+    calibration, points = _calibration(examples, classifier.trees), [(0.0, 0), *points, (1.0, 1)]
+    raws = sorted({raw for raw, _ in points})
+
+    def share(low: float, high: float) -> float:
+        labels = [label for raw, label in points if low <= raw <= high]
+        return sum(labels) / len(labels)
+
+    expected = [max(min(share(low, high) for high in raws[at:]) for low in raws[: at + 1]) for at in range(len(raws))]
+    assert [calibration.predict(float(raw)) for raw in raws] == pytest.approx(expected)
+    assert any(0 < value < 1 for value in expected)
+
+
+def test_a_score_at_the_threshold_is_toxic(spark, classifier):
+    undecided = ToxicityClassifier(Lexicon(classifier.lexicon.counts, base_rate=0.5))
+    assert undecided.score(frame(spark, [(1, "x")])).first()[-2:] == (0.5, 1)
+
+
 def test_odd_rows_get_a_score_from_their_text_alone(spark, classifier):
     docs = with_clashing_columns(frame(spark, odd_documents()), "score", "prediction", "probability", "rawPrediction")
     scored = collect_checking_columns(classifier.score(docs))
