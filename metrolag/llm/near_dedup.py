@@ -4,25 +4,27 @@
 2. Each member of a bucket is compared with the bucket's leader, the member that meets most others over all its
    bands. That joins a group of near copies with about one comparison per member, however large it is.
 3. A bucket whose other members now lie in one group has nothing more to give. The members of the remaining
-   buckets are paired across groups by prefix filtering (Xiao et al., 2008), which loses no link among them.
+   buckets are searched for links across groups, of which none is lost.
 
-Every link is confirmed on the full sets.
+Every link is confirmed on the full sets, but texts are only fetched for the pairs that pass ``pair_filters``.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metrolag.llm.components import connected_components
+from metrolag.llm.pair_filters import plausible_across_groups, plausible_partners
 from metrolag.llm.rows import document_key, one_per_key, spare_names, whole_text
 from metrolag.llm.shingles import Similarity
 from metrolag.operators.joins import look_up
 from metrolag.workspace import Scratch, stored
 
 
-def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Number the rows as ``node`` and sketch them. The numbers are only stable once the result is stored."""
-    sketched = docs.select(document_key().alias("document"), similarity.sketch(whole_text()).alias("sketch"))
-    return sketched.select(F.monotonically_increasing_id().alias("node"), "document", "sketch.*")
+def _sketches(versions: DataFrame, similarity: Similarity) -> DataFrame:
+    """Number the texts as ``node`` and sketch them. The numbers are only stable once the result is stored."""
+    sketch = similarity.sketch(whole_text()).alias("sketch")
+    sketched = versions.select("document", document_key().alias("version"), sketch)
+    return sketched.select(F.monotonically_increasing_id().alias("node"), "document", "version", "sketch.*")
 
 
 def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -58,67 +60,47 @@ def _unsettled(followers: DataFrame, roots: DataFrame) -> DataFrame:
     return look_up(placed, mixed, ["bucket"], "left_semi").select("node", "root").distinct()
 
 
-def _prefixes(postings: DataFrame, percent: int) -> DataFrame:
-    """The shingles that can be the rarest which a set has in common with a near copy in another group.
-
-    Only shingles found in several groups count, and no more can be in common than are ``left`` from the rarest
-    on. That bounds the size of the other set, which is the ``reach`` of the shingle.
-    """
-    spread = postings.groupBy("shingle").agg(F.count("*").alias("holders"), F.expr("min(root) < max(root) AS crosses"))
-    crossing = look_up(postings, spread.where("crosses").drop("crosses"), ["shingle"], "inner")
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")
-    ranked = crossing.withColumn("left", F.row_number().over(commonest_first).cast("bigint"))
-    return ranked.where(f"100 * left >= {percent} * size").selectExpr(
-        "shingle", "node", "root", "size", f"left * {100 + percent} div {percent} - size AS reach"
-    )
-
-
-def _pairs_across_groups(prefixes: DataFrame) -> DataFrame:
-    """The pairs from different groups that share a prefix shingle and are within each other's reach.
-
-    The smaller set of such a pair reaches its own size. A set meets whole groups first and their members only
-    afterwards, so the members of one group never meet each other.
-    """
-    smaller = prefixes.where("size <= reach").selectExpr(
-        "shingle", "root AS other_root", "node AS other", "size AS other_size", "reach AS other_reach"
-    )
-    groups = smaller.groupBy("shingle", "other_root").agg(
-        F.min("other_size").alias("other_size"), F.max("other_reach").alias("other_reach")
-    )
-    in_reach = "root != other_root AND other_size <= least(size, reach) AND size <= other_reach"
-    met = look_up(prefixes, groups, ["shingle"], "inner").where(in_reach).drop("other_size", "other_reach")
-    return look_up(met, smaller, ["shingle", "other_root"], "inner").where(in_reach).select("node", "other")
-
-
 def _roots(docs: DataFrame, representatives: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``root`` of each representative ``node`` that is linked to a smaller one."""
     with Scratch() as scratch:
         members = scratch.store(_shared_buckets(representatives))
         meetings = members.groupBy("node").agg(F.sum(F.col("crowd") - 1).alias("meetings"))
-        involved = representatives.select("node", "document", "size").join(meetings, "node")
-        keyed = one_per_key(docs.select(document_key().alias("document"), "text"), "document")
-        texts = scratch.store(keyed.join(involved, "document").drop("document"))
+        involved = representatives.select("node", "version", "size", "bitmap").join(meetings, "node")
+        keyed = one_per_key(docs.select(document_key().alias("version"), "text"), "version")
+        texts = scratch.store(keyed.join(involved, "version").drop("version"))
 
         followers = scratch.store(_followers(members, texts.select("node", "meetings")))
-        roots = connected_components(_confirmed(followers.select("node", "leader"), texts, similarity))
+        led = plausible_partners(followers.select("node", "leader"), texts, similarity.percent)
+        roots = connected_components(_confirmed(led, texts, similarity))
 
         unsettled = scratch.store(_unsettled(followers, roots))
         if unsettled.isEmpty():
             return roots
-        shingle = F.explode(similarity.shingles(F.col("text"))).alias("shingle")
-        postings = scratch.store(texts.join(unsettled, "node").select("node", "root", "size", shingle))
-        pairs = scratch.store(_pairs_across_groups(scratch.store(_prefixes(postings, similarity.percent))).distinct())
+        shingles = similarity.shingles(F.col("text")).alias("shingles")
+        sets = scratch.store(texts.join(unsettled, "node").select("node", "root", "size", "bitmap", shingles))
+        pairs = scratch.store(plausible_across_groups(sets, similarity.percent, scratch))
         return roots if pairs.isEmpty() else connected_components(roots.union(_confirmed(pairs, texts, similarity)))
 
 
-def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each row: its ``document`` key, the ``size`` of its set, and the key of the ``first`` in its group."""
+def _joined_by_document(rows: DataFrame) -> DataFrame:
+    """Give both versions of a document, and their groups, the same ``root``."""
+    merged = connected_components(rows.groupBy("document").agg(F.min("root"), F.max("root")).drop("document"))
+    return _with_root(rows.withColumnRenamed("root", "node"), merged).drop("node")
+
+
+def _groups(docs: DataFrame, similarity: Similarity, earlier: DataFrame | None = None) -> DataFrame:
+    """For each text: its ``document`` key, the ``size`` of its set, and the key of the ``first`` in its group."""
+    versions = docs.select(document_key().alias("document"), "doc_id", "text")
+    if earlier is not None:
+        versions = versions.union(earlier.select("document", "document.doc_id", "text"))
     with Scratch() as scratch:
-        sketches = scratch.store(_sketches(docs, similarity))
+        sketches = scratch.store(_sketches(versions, similarity))
         distinct = scratch.store(sketches.where("size > 0").groupBy("digest").agg(F.min("node").alias("node")))
-        roots = _roots(docs, sketches.join(distinct, "node", "left_semi"), similarity)
+        roots = _roots(versions, sketches.join(distinct, "node", "left_semi"), similarity)
         placed = look_up(sketches, _with_root(distinct, roots).drop("node"), ["digest"])
         rows = scratch.store(placed.select("document", "size", F.coalesce("root", "node").alias("root")))
+        if earlier is not None:
+            rows = _joined_by_document(rows)
         firsts = rows.groupBy("root").agg(F.min("document").alias("first"))
         return stored(look_up(rows, firsts, ["root"], "inner").drop("root"))
 
@@ -137,8 +119,14 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     )
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The document that ``near_duplicate_groups`` keeps of each group, with all its columns and only once."""
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), earlier: DataFrame | None = None
+) -> DataFrame:
+    """The document that ``near_duplicate_groups`` keeps of each group, with all its columns and only once.
+
+    Cleaning can take from a copy just what it shares with its original. ``earlier`` may therefore give one more
+    ``text`` for the key of a ``document``, as ``line_dedup.uncut_texts`` does. Either text then links it to others.
+    """
     [key] = spare_names(docs, 1)
-    kept = _groups(docs, similarity).where("document = first").select(F.col("document").alias(key))
+    kept = _groups(docs, similarity, earlier).where("document = first").select(F.col("document").alias(key))
     return one_per_key(docs.withColumn(key, document_key()), key).join(kept, key, "left_semi").drop(key)

@@ -56,17 +56,21 @@ class Similarity:
         return np.stack(minima + maxima, axis=1)
 
     def sketch(self, text: Column) -> Column:
-        """The ``size`` of a text's set, a 128-bit ``digest`` of it, and its ``buckets``, one for each band."""
+        """The ``size`` of a text's set, a 128-bit ``digest``, its ``bitmap``, and its ``buckets``, one per band."""
 
         def sketch_all(texts: pa.Array) -> dict:
             sets = self.sets(texts)
             buckets = mix(np.arange(self.bands))
             for row in np.moveaxis(self.signatures(sets).reshape(len(sets), self.bands, self.band_rows), 2, 0):
                 buckets = mix(buckets + row)
-            digests = [xxhash.xxh3_128_digest(own) for own in sets]
-            return {"size": list(map(len, sets)), "digest": digests, "buckets": list(buckets.view(np.int64))}
+            return {
+                "size": list(map(len, sets)),
+                "digest": list(map(xxhash.xxh3_128_digest, sets)),
+                "bitmap": list(map(_bitmap, sets)),
+                "buckets": list(buckets.view(np.int64)),
+            }
 
-        return text_function(sketch_all, "size bigint, digest binary, buckets array<bigint>")(text)
+        return text_function(sketch_all, "size bigint, digest binary, bitmap binary, buckets array<bigint>")(text)
 
     def shingles(self, text: Column) -> Column:
         return text_function(lambda texts: {"all": self.sets(texts)}, "all array<bigint>")(text)["all"]
@@ -86,6 +90,12 @@ class Similarity:
         return text_function(compare, "close boolean")(left, right)["close"]
 
 
+def _bitmap(shingles: np.ndarray) -> bytes:
+    """Two to four bits for each shingle, and a power of two in all. Every shingle flips one of them."""
+    bits = max(64, 2 << len(shingles).bit_length())
+    return np.packbits(np.bincount(shingles & bits - 1, minlength=bits).astype(np.uint8) & 1).tobytes()
+
+
 def _distinct(values: np.ndarray) -> np.ndarray:
     ordered = np.sort(values)
     return np.append(ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]])
