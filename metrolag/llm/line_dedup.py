@@ -1,8 +1,12 @@
-"""Deleting runs of lines that occurred before. Only built-in functions are used.
+"""Deleting runs of lines that occurred before, by winnowing (Schleimer, Wilkerson and Aiken, 2003).
 
-A run counts by its characters, however many lines hold them. Each line gives two fingerprints: the shortest run
-that counts and starts with it, and the shortest that ends with it. The first kind finds where a repeat begins,
-and the second extends it line by line to its end, so no part of a repeat is missed.
+A run counts by its characters, however many lines hold them. A *window* is the shortest run that counts and starts
+with a given line, so a long line is a window by itself. Only built-in functions are used.
+
+1. The least line hash of each window is selected as a fingerprint. Every repeat holds a window, and so shares one.
+2. The positions of equal fingerprints are joined. All others, which are most of the corpus, take no further part.
+3. Each match is extended both ways, to the shortest runs that start, and that end, with each line around it.
+4. A run is deleted if an earlier match extends alike. Overlapping runs add up to the whole of a longer repeat.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -31,26 +35,66 @@ def _hashed_lines() -> Column:
     return F.filter(F.transform(trimmed, described), lambda line: line["length"] > 0)
 
 
-def _shortest_runs(lines: Column, min_lines: int, min_chars: int) -> Column:
-    """From each line on, the shortest run that has ``min_lines`` lines and ``min_chars`` characters, if any."""
+def _lines_needed(ahead: Column, min_lines: int, min_chars: int) -> Column:
+    """How many of the lines ``ahead`` make a run that counts. More than there are if they do not suffice.
+
+    Every line has a character, so there is no need to look further than ``min_chars`` lines.
+    """
 
     def take(so_far: Column, line: Column) -> Column:
         chars = so_far["chars"] + line["length"]
         return F.struct(chars.alias("chars"), (so_far["needed"] + (chars < min_chars).cast("int")).alias("needed"))
 
+    start = F.struct(F.lit(0).alias("chars"), F.lit(1).alias("needed"))
+    return F.greatest(F.aggregate(ahead, start, take)["needed"], F.lit(min_lines))
+
+
+def _shortest_runs(lines: Column, min_lines: int, min_chars: int) -> Column:
+    """From each line on, the shortest run that has ``min_lines`` lines and ``min_chars`` characters, if any."""
+
     def run_from(line: Column, at: Column) -> Column:
-        # Every line has a character, so no more than min_chars lines are ever needed.
-        ahead, start = F.slice(lines, at + 1, min_chars), F.struct(F.lit(0).alias("chars"), F.lit(1).alias("needed"))
-        needed = F.when(line["length"] >= min_chars, 1).otherwise(F.aggregate(ahead, start, take)["needed"])
+        needed = _lines_needed(F.slice(lines, at + 1, min_chars), min_lines, min_chars)
         return let(
-            F.greatest(needed, F.lit(min_lines)),
+            F.when(line["length"] >= min_chars, min_lines).otherwise(needed),
             lambda size: F.when(at + size <= F.size(lines), F.slice(lines, at + 1, size)),
         )
 
     return F.filter(F.transform(lines, run_from), lambda run: run.isNotNull())
 
 
-def _fingerprints(lines: Column, min_lines: int, min_chars: int) -> Column:
+def _winnowed(lines: Column, min_lines: int, min_chars: int) -> Column:
+    """The ``digest`` and the place, ``at``, of each line that is the minimum of a window.
+
+    Long lines come before short ones, which recur more often by chance. Of equal lines the first is taken.
+    """
+
+    def ranked(line: Column, at: Column) -> Column:
+        length = line["length"].alias("length")
+        return F.struct((line["length"] < min_chars).alias("is_short"), line["hash"], at.alias("at"), length)
+
+    windows = let(F.transform(lines, ranked), lambda bound: _shortest_runs(bound, min_lines, min_chars))
+    minima = F.array_distinct(F.transform(windows, lambda window: F.array_min(window)["at"]))
+    return F.transform(minima, lambda at: F.struct(F.get(lines, at)["hash"].alias("digest"), at.alias("at")))
+
+
+def _surroundings(lines: Column, matches: Column, min_lines: int, min_chars: int) -> Column:
+    """The stretches of lines that reach from the matched places over one window to either side."""
+
+    def around(at: Column) -> Column:
+        reach = F.least(at, F.lit(min_chars))
+        before = _lines_needed(F.reverse(F.slice(lines, at - reach + 1, reach)), min_lines, min_chars)
+        after = _lines_needed(F.slice(lines, at + 2, min_chars), min_lines, min_chars)
+        return F.sequence(F.greatest(at - before, F.lit(0)), F.least(at + after, F.size(lines) - 1))
+
+    def stretches(places: Column) -> Column:
+        firsts = F.filter(places, lambda place, at: ~F.equal_null(F.get(places, at - 1), place - 1))
+        lasts = F.filter(places, lambda place, at: ~F.equal_null(F.get(places, at + 1), place + 1))
+        return F.zip_with(firsts, lasts, lambda first, last: F.slice(lines, first + 1, last - first + 1))
+
+    return let(F.sort_array(F.array_distinct(F.flatten(F.transform(matches, around)))), stretches)
+
+
+def _extensions(lines: Column, min_lines: int, min_chars: int) -> Column:
     """The hashes and the place of the shortest runs that start, and that end, with each line."""
 
     def described(run: Column) -> Column:
@@ -87,12 +131,32 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int =
 
     Null and empty texts have no lines and stay as they are. A text that only repeats others becomes empty.
     Rows with the same id and text are one document, which does not repeat itself. Null ids come last, and
-    different texts with one id go by their hash. All rows and other columns stay, whatever a text's length, and
-    the new columns replace any of their names.
+    different texts with one id go by their hash. All rows and other columns stay, whatever a text's length, the
+    new columns replace any of their names, and an empty table gives no rows.
     """
-    selected = let(_hashed_lines(), lambda lines: _fingerprints(lines, min_lines, min_chars))
+    lines, limits = F.col("lines"), (min_lines, min_chars)
     with Scratch() as scratch:
-        fingerprints = scratch.store(docs.select(document_key().alias("document"), F.inline(selected)))
-        runs = scratch.store(recurring(fingerprints, "digest"))
+        hashed = scratch.store(docs.select(document_key().alias("document"), _hashed_lines().alias("lines")))
+        fingerprints = scratch.store(hashed.select("document", F.inline(_winnowed(lines, *limits))))
+        matches = recurring(fingerprints, "digest").groupBy("document").agg(F.collect_set("at").alias("matches"))
+        stretch = F.explode(_surroundings(lines, F.col("matches"), *limits)).alias("stretch")
+        stretches = hashed.join(matches.hint("merge"), "document").select("document", stretch)
+        runs = scratch.store(stretches.select("document", F.inline(_extensions(F.col("stretch"), *limits))))
         cuts = stored(later_occurrences(runs))
     return apply_cuts(docs, document_key(), cuts, _without_lines)
+
+
+def uncut_texts(docs: DataFrame, originals: DataFrame) -> DataFrame:
+    """The key of each ``document`` that has lost lines, and the ``text`` that it has in ``originals``.
+
+    An original counts only if it has the document's id and all its lines, and no other text has that id there.
+    Rows without an id or without lines have none.
+    """
+    outline = "doc_id", document_key().alias("key"), F.transform(_lines(), lambda line: F.hash(line)).alias("lines")
+    whole = F.struct(F.col("key").alias("original"), F.col("lines").alias("all_lines"))
+    by_id = originals.select(*outline).groupBy("doc_id").agg(F.min(whole).alias("whole"), F.max("key").alias("last"))
+    unique = by_id.where("whole.original = last").select("doc_id", "whole.*")
+    is_cut = "key != original AND size(lines) > 0 AND size(array_except(lines, all_lines)) = 0"
+    cut = docs.select(*outline).distinct().join(unique.hint("merge"), "doc_id").where(is_cut)
+    wanted = stored(cut.selectExpr("key AS document", "original"))
+    return originals.select(document_key().alias("original"), "text").join(wanted, "original").drop("original")
