@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from metrolag.llm.decontamination import drop_contaminated
 from metrolag.llm.examples import training_labels
 from metrolag.llm.jobs import SOURCE_WEIGHTS
-from metrolag.llm.line_dedup import remove_repeated_lines
+from metrolag.llm.line_dedup import remove_repeated_lines, uncut_texts
 from metrolag.llm.mixing import cyclic_weights, plan_mix
 from metrolag.llm.near_dedup import drop_near_duplicates
 from metrolag.llm.quality_classifier import QualityClassifier
+from metrolag.llm.quality_rules import MIN_WORDS
 from metrolag.llm.tables import read_table
-from metrolag.workspace import Relay
+from metrolag.workspace import Relay, Scratch
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,22 +27,29 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete the runs of lines that occurred before, and the documents of which that leaves no word.
+    """Delete the runs of lines that occurred before, and the documents of which that leaves under ten words.
 
-    ``n_chars`` follows a text that has changed. Any other row stays as it is, also if its text is null or empty.
+    The least id keeps a run, and of two texts with one id, that with the least hash. ``n_chars`` follows a text
+    that has changed. Any other row stays as it is, also if its text is short, null or empty.
     """
     cleaned = remove_repeated_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
     untouched, row = F.size("removed_lines") == 0, F.col("row")
     shortened = row.withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         shortened = shortened.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    kept = cleaned.where(untouched | F.col("text").rlike(r"\S"))
+    kept = cleaned.where(untouched | (F.regexp_count("text", F.lit(r"\S+")) >= MIN_WORDS))
     return kept.select(F.when(untouched, row).otherwise(shortened).alias("row")).select("row.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near copies, once. Wordless texts are no copies."""
-    return drop_near_duplicates(docs)
+    """Keep the document with the least id of each group of near copies, once. Wordless texts are no copies.
+
+    A near copy has just lost the lines that it shares with its original. So a document is compared both as it
+    stands and as it stood in the folder before its lines were cut.
+    """
+    with Scratch() as scratch:
+        uncut = scratch.store(uncut_texts(docs, read_table(spark, sf_dir, "documents")))
+        return drop_near_duplicates(docs, earlier=uncut)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,7 +60,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw the mix: a row for each use of a document, with its ``epoch`` and its ``word_offset`` in the mix.
 
-    Null is a source like any other. Texts without words are never drawn.
+    Null is a source like any other. Texts without words are never drawn. Ties go to the first source by name.
     """
     return plan_mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS)).documents()
 

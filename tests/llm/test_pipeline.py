@@ -24,6 +24,8 @@ PLANTED = {
     201: f"{prose(201)}\n{CLEAN[2]}",
     202: CLEAN[3].replace("\n", " ") + " More.",
     203: f"{prose(203)} {QUESTION}",
+    204: "\n".join(f"{line} Edited." if n % 5 == 2 else line for n, line in enumerate(CLEAN[59].split("\n"))),
+    205: f"{CLEAN[4]}\n{CLEAN[5]}\nRead more.",
 }
 
 
@@ -45,7 +47,7 @@ def test_each_stage_takes_effect_and_clean_documents_reach_the_mix(spark, folder
         assert kept.dtypes == docs.dtypes
         dropped.append({row.doc_id for row in docs.join(kept, "doc_id", "left_anti").collect()})
         docs = kept
-    assert dropped == [set(JUNK), {200}, {202}, {203}]
+    assert dropped == [set(JUNK), {200, 205}, {202, 204}, {203}]
     left = CLEAN | {201: prose(201)}
     assert {row.doc_id: (row.text, row.n_chars) for row in docs.collect()} == {n: (t, len(t)) for n, t in left.items()}
 
