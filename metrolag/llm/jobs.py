@@ -90,9 +90,20 @@ def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS)).shares()
 
 
-def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page by the URL rules, or else by how much junk its path template holds."""
-    judged = filter_urls(read_table(spark, data_dir, "pages"), looks_like_junk(F.col("html")), URL_RULES)
+def url_filter(spark: SparkSession, data_dir: str, page_labels: str | None = None) -> DataFrame:
+    """Allow or block every page by the URL rules, or else by how much junk its path template holds.
+
+    ``page_labels`` names a Parquet table of ``page_id`` and ``junk``, true or 1 for a bad page. A page with both
+    labels has none. Without that table, every page is labelled by its visible text.
+    """
+    pages = read_table(spark, data_dir, "pages")
+    if page_labels is None:
+        labelled = pages.select("page_id", "url", looks_like_junk(F.col("html")).alias("junk"))
+    else:
+        agreed = F.expr("if(min(boolean(junk)) = max(boolean(junk)), min(boolean(junk)), NULL) AS junk")
+        labels = spark.read.parquet(page_labels).groupBy("page_id").agg(agreed)
+        labelled = pages.select("page_id", "url").join(labels, "page_id", "left")
+    judged = filter_urls(labelled, F.col("junk"), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "template", "junk_share")
 
 

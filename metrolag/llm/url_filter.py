@@ -1,12 +1,12 @@
 """Filtering pages by their URL: fixed rules first, then a tree of path templates for each host.
 
-The tree grows one level of the path at a time. Numbers and ids in a path become wildcards, and so do segments
+The tree grows from the start of the paths. Numbers and ids in a path become wildcards, and so do segments
 that few pages have. Sibling branches are merged if their shares of junk cannot be told apart. A template is
 blocked if its smoothed share of junk is high, which judges all its pages by those that have a label. Only
 built-in functions are used, and the tree is grown on counts per path shape, never on the pages of a host.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
@@ -28,6 +28,8 @@ _MARKUP = r"(?is)<(script|style)\b.*?(?:</\1>|\z)|<!--.*?(?:-->|\z)|<[^<>]*+>|&#
 # Branches that differ from their siblings are merged within this many equal bands of their share of junk.
 _BANDS = 5
 
+_COUNTS = ("pages", "labelled", "junk")
+
 
 class Rule(NamedTuple):
     """A verdict for a host and its subdomains, on the paths that start with ``path``."""
@@ -51,12 +53,24 @@ class Tree:
     Every path is followed to its end, however deep. A segment on fewer than ``min_pages`` pages of its
     branch is variable. A branch differs from its siblings beyond ``z_score`` standard errors. Its share of junk
     is drawn towards that of its surroundings by ``smoothing`` pages, and is blocked from ``purity`` up.
+
+    The first ``single_levels`` levels divide the tree one after the other. Below them, all levels of a stride are
+    judged side by side, against the node above them, so the passes grow only with the logarithm of the depth.
     """
 
     min_pages: int = 5
     z_score: float = 2.0
     smoothing: float = 4.0
     purity: float = 0.7
+    single_levels: int = 8
+
+    def strides(self) -> Iterator[int]:
+        """The number of levels that each pass takes. After the single ones, every pass quadruples the depth."""
+        depth = 0
+        while True:
+            levels = 3 * depth if depth >= max(self.single_levels, 1) else 1
+            yield levels
+            depth += levels
 
 
 def _path() -> Column:
@@ -88,70 +102,56 @@ def looks_like_junk(html: Column) -> Column:
     return let(F.regexp_replace(html, _MARKUP, " "), judge)
 
 
-def _totals(*names: str) -> list[Column]:
-    return [F.sum(name).alias(name) for name in names]
+def _totals() -> list[Column]:
+    return [F.sum(name).alias(name) for name in _COUNTS]
 
 
-def _undivided(tree: Tree) -> Column:
-    """The template segments of the next levels at which a branch cannot divide, so that one pass takes them all.
-
-    A small branch has only variable segments, and divides where its shortest path ends. Any other stays whole as
-    far as its paths agree, which is as far as the lowest and the highest of them do.
+def _routes(shapes: DataFrame, tree: Tree) -> DataFrame:
+    """For the ``number`` of each shape that has segments ``ahead``, the ``branch`` and ``name`` of each level."""
+    steps = shapes.select("number", "node", *_COUNTS, F.posexplode("ahead").alias("level", "segment"))
+    pooled = "try_divide(node.junk, node.labelled)"
+    variance = f"labelled * {pooled} * (1 - {pooled}) * (1 - try_divide(labelled, node.labelled))"
+    branch = f"""
+        CASE WHEN pages < {tree.min_pages} THEN 'variable'
+             WHEN abs(junk - labelled * {pooled}) > {tree.z_score} * sqrt({variance})
+                 THEN string(least(junk * {_BANDS} div labelled, {_BANDS - 1}))
+             ELSE 'ordinary' END AS branch
     """
-    agreed = "array_position(array_append(zip_with(min(low), max(high), (a, b) -> a <=> b), false), false) - 1"
-    small = f"sum(pages) < {tree.min_pages}"
-    return F.expr(f"if({small}, array_repeat('*', min(shortest)), slice(min(low), 1, int({agreed})))")
+    name = """
+        CASE WHEN branch = 'variable' THEN '*'
+             WHEN count(*) = 1 THEN min(segment)
+             ELSE '(' || min(segment) || '+' || (count(*) - 1) || ')' END AS name
+    """
+    counted = steps.groupBy("node", "level", "segment").agg(*_totals())
+    segments = counted.selectExpr("node.id", "level", "segment", branch)
+    ways = look_up(segments, segments.groupBy("id", "level", "branch").agg(F.expr(name)), ["id", "level", "branch"])
+    taken = look_up(steps.select("number", "node.id", "level", "segment"), ways, ["id", "level", "segment"])
+    return taken.groupBy("number").agg(F.expr("sort_array(collect_list(struct(level, branch, name))) AS route"))
 
 
-def _descend(shapes: DataFrame, tree: Tree) -> DataFrame:
-    """Move each path shape from its ``node`` to a child. A path that has ended gets a child of its own.
+def _descend(shapes: DataFrame, levels: int, tree: Tree, scratch: Scratch) -> DataFrame:
+    """Move each path shape down by so many levels, from its ``node`` to the child of all that take the same route.
 
-    A node has its ``template``, its numbers of ``labelled`` and ``junk`` pages, and as its ``prior`` the smoothed
-    share of junk among the other pages of its parent. No page is thus counted twice on the way down.
+    A node has its counts, and as its ``prior`` the smoothed share of junk among the other pages of its parent. No
+    page is thus counted twice on the way down. Paths that have ended take the empty route. A node of few pages has
+    only variable segments, and is followed to its ends at once.
 
     A shape keeps the ``rest`` of its segments, and is ``finished`` once no shape of its node has any.
     """
-    shapes = shapes.withColumns({"segment": F.get("rest", 0), "rest": F.expr("slice(rest, 2, size(rest))")})
-    extremes = map(
-        F.expr, ("min(rest) AS low", "max(rest) AS high", "min(size(rest)) AS shortest", "max(size(rest)) AS longest")
+    shapes = shapes.withColumn("ahead", F.expr(f"if(node.pages < {tree.min_pages}, rest, slice(rest, 1, {levels}))"))
+    moved = shapes.join(_routes(shapes, tree), "number", "left").selectExpr(
+        "* EXCEPT (template, rest, ahead, route)",
+        "md5(concat_ws('/', node.id, route.branch)) AS id",
+        "concat_ws('/', template, route.name) AS template",
+        "slice(rest, size(ahead) + 1, size(rest)) AS rest",
     )
-    children = shapes.groupBy("host", "node", "segment").agg(*_totals("pages", "labelled", "junk"), *extremes)
-    pooled = "try_divide(node.junk, node.labelled)"
-    variance = f"labelled * {pooled} * (1 - {pooled}) * (1 - try_divide(labelled, node.labelled))"
-    branch = f"""
-        CASE WHEN segment IS NULL THEN 'ended'
-             WHEN pages < {tree.min_pages} THEN 'variable'
-             WHEN abs(junk - labelled * {pooled}) > {tree.z_score} * sqrt({variance})
-                 THEN string(least(junk * {_BANDS} div labelled, {_BANDS - 1}))
-             ELSE 'ordinary' END
-    """
-    children = children.withColumn("branch", F.expr(branch))
-    child = f"""
-        struct(
-            node.template || CASE WHEN branch = 'ended' THEN ''
-                                  WHEN branch = 'variable' THEN '/*'
-                                  WHEN count(*) = 1 THEN '/' || min(segment)
-                                  ELSE '/(' || min(segment) || '+' || (count(*) - 1) || ')' END AS template,
-            sum(labelled) AS labelled,
-            sum(junk) AS junk,
-            (node.junk - sum(junk) + {tree.smoothing} * node.prior)
-                / (node.labelled - sum(labelled) + {tree.smoothing}) AS prior
-        ) AS child
+    moved = scratch.store(moved)
+    prior = f"""
+        (node.junk - sum(junk) + {tree.smoothing} * node.prior) / (node.labelled - sum(labelled) + {tree.smoothing})
     """
-    merged = children.groupBy("host", "node", "branch").agg(
-        F.expr(child), _undivided(tree).alias("undivided"), F.max("longest").alias("deepest")
-    )
-    ways = look_up(children.select("host", "node", "segment", "branch"), merged, ["host", "node", "branch"])
-    return look_up(shapes, ways, ["host", "node", "segment"]).select(
-        "host",
-        "shape",
-        "pages",
-        "labelled",
-        "junk",
-        F.col("child").withField("template", F.concat_ws("/", "child.template", "undivided")).alias("node"),
-        F.expr("slice(rest, size(undivided) + 1, size(rest)) AS rest"),
-        F.expr("size(undivided) = deepest AS finished"),
-    )
+    child = F.struct("id", *_totals(), F.expr(prior).alias("prior")).alias("child")
+    children = moved.groupBy("id", "node").agg(child, F.expr("max(size(rest)) = 0 AS finished")).drop("node")
+    return look_up(moved.drop("node"), children, ["id"]).drop("id").withColumnRenamed("child", "node")
 
 
 def path_templates(pages: DataFrame, is_junk: Column, tree: Tree = Tree()) -> DataFrame:
@@ -159,15 +159,19 @@ def path_templates(pages: DataFrame, is_junk: Column, tree: Tree = Tree()) -> Da
     labelled = pages.select(_host().alias("host"), _path_shape().alias("shape"), is_junk.alias("is_junk"))
     counts = (F.count("*").alias("pages"), F.count("is_junk").alias("labelled"), F.count_if("is_junk").alias("junk"))
     with Scratch() as scratch:
-        shapes = scratch.store(labelled.groupBy("host", "shape").agg(*counts))
+        counted = labelled.groupBy("host", "shape").agg(*counts)
+        shapes = scratch.store(counted.withColumn("number", F.monotonically_increasing_id()))
         [overall] = shapes.agg(F.try_divide(F.sum("junk"), F.sum("labelled"))).first()
-        root = (F.lit("").alias("template"), *_totals("labelled", "junk"), F.lit(overall or 0.0).alias("prior"))
-        shapes = scratch.store(look_up(shapes, shapes.groupBy("host").agg(F.struct(*root).alias("node")), ["host"]))
-        shapes, grown = shapes.withColumn("rest", F.split("shape", "/")), GrowingTable(scratch)
-        while not grown.parts or not shapes.isEmpty():
-            shapes = grown.add(_descend(shapes, tree)).where("NOT finished")
+        root = F.struct(F.md5("host").alias("id"), *_totals(), F.lit(overall or 0.0).alias("prior"))
+        shapes = scratch.store(look_up(shapes, shapes.groupBy("host").agg(root.alias("node")), ["host"]))
+        shapes = shapes.withColumns({"template": F.lit(""), "rest": F.split("shape", "/")})
+        grown = GrowingTable(scratch)
+        for levels in tree.strides():
+            shapes = grown.add(_descend(shapes, levels, tree, scratch)).where("NOT finished").drop("finished")
+            if shapes.isEmpty():
+                break
         share = f"(node.junk + {tree.smoothing} * node.prior) / (node.labelled + {tree.smoothing}) AS junk_share"
-        return stored(grown.rows().where("finished").selectExpr("host", "shape", "node.template", share))
+        return stored(grown.rows().where("finished").selectExpr("host", "shape", "template", share))
 
 
 def filter_urls(pages: DataFrame, is_junk: Column, rules: Sequence[Rule] = (), tree: Tree = Tree()) -> DataFrame:
@@ -178,7 +182,7 @@ def filter_urls(pages: DataFrame, is_junk: Column, rules: Sequence[Rule] = (), t
 
     A url that is null or lacks ``://`` has an empty host and path, and such pages share one template. Without
     any labels, only rules block. A repeated row counts as often as it occurs. All rows and other columns stay,
-    whatever a url's length, and the new columns replace any of their names.
+    whatever a url's length, the new columns replace any of their names, and an empty table gives no rows.
     """
     key, found = spare_names(pages, 2)
     templates = path_templates(pages, is_junk, tree)
