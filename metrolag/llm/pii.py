@@ -24,6 +24,9 @@ TRAITS = ("assigned", "quoted", "starts_line", "grouped")
 # The characters on either side of a candidate that count as its context.
 _CONTEXT = 32
 
+# As how many candidates each lone vote is shown to the classifier.
+_ASSUMED = 2
+
 _FILLER = r"(?i)([0-9a-z])(?:[ .-]?\1){7}|12345678|123-45-6789|(?:john|jane) doe"
 
 
@@ -108,6 +111,15 @@ def _outermost(spans: Column) -> Column:
     )
 
 
+def _lone_votes() -> np.ndarray:
+    """A row of count, kind, votes and traits for each kind and each vote that a single labeler can cast on it.
+
+    The classifier sees them beside the corpus, so a vote that the corpus lacks still counts in later texts.
+    """
+    evidence = np.eye(len(LABELERS), len(LABELERS) + len(TRAITS), dtype=np.int64)
+    return np.array([[_ASSUMED, kind, *own] for kind in range(len(KIND_NAMES)) for own in (*evidence, *-evidence)])
+
+
 @dataclass(frozen=True)
 class PiiModel:
     """The estimated reliability of each labeler, and the classifier's weights.
@@ -121,10 +133,12 @@ class PiiModel:
 
     @classmethod
     def fit(cls, docs: DataFrame) -> "PiiModel":
-        """Learn from all candidates in all texts. No labels are needed."""
+        """Learn from all candidates in all texts. No labels are needed. Without any, all weights are 0."""
         combinations = docs.select(F.inline(_candidates())).groupBy("kind", "votes", "traits").count().collect()
         rows = sorted([count, kind, *votes, *traits] for kind, votes, traits, count in combinations)
         table = np.array(rows, np.int64).reshape(-1, 2 + len(LABELERS) + len(TRAITS))
+        if rows:
+            table = np.vstack([table, _lone_votes()])
         counts, kinds, evidence = table[:, 0], table[:, 1], table[:, 2:]
         votes = evidence[:, : len(LABELERS)]
         reliabilities = estimate_reliabilities(votes, counts, np.array(list(LABELERS.values())))
@@ -146,7 +160,7 @@ class PiiModel:
         Well-formed email addresses, IP addresses, card numbers and international phone numbers are certain, and
         always reported. Any other candidate is reported from ``min_probability`` up, unless it lies within
         another span. A null or empty text has no spans. Each row is judged on its whole text and nothing else.
-        All rows and other columns stay, and ``pii_spans`` replaces a column of that name.
+        All rows and other columns stay, ``pii_spans`` replaces a column of that name, and an empty table gives no rows.
         """
 
         def named(span: Column) -> Column:

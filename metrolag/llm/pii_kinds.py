@@ -27,6 +27,13 @@ IMPERSONAL_WORDS = """
     University College School Hospital Church Bank Company Group Institute Ministry General Public License
 """.split()
 
+# Titles and greetings, which announce a name and are no part of it.
+ADDRESSES = "Mr Mrs Ms Dr Prof Dear Hello Hi Monsieur Madame Herr Frau Señor Señora".split()
+
+# The names of settings that hold a credential, and values that merely stand in for one.
+SECRET_SETTINGS = "password passwd passphrase pwd secret token api_key api-key apikey".split()
+_PLACEHOLDER = r"(?i)^[$<{%*]|^(?:changeme|example|password|redacted|required|your)"
+
 MAIL_PROVIDERS = "gmail googlemail yahoo hotmail outlook icloud aol proton protonmail gmx yandex naver".split()
 
 # Words that announce a number or code which is about a thing, not a person.
@@ -45,6 +52,13 @@ def _is_address(match: Column) -> Column:
     return F.forall(F.split(match, r"\."), lambda part: part.cast("double") <= 255)
 
 
+def _is_long_address(match: Column) -> Column:
+    """Eight groups, or fewer around one double colon. A digit tells it from a name in code such as ``a::b::c``."""
+    groups, gaps = (F.regexp_count(match, F.lit(pattern)) for pattern in ("[^:]+", "::"))
+    is_complete = F.when(gaps == 1, groups.between(2, 7)).otherwise(groups == 8)
+    return is_complete & match.rlike("[0-9]") & match.rlike("^[^:]{3}") & ~match.rlike(":::|[^:]:$")
+
+
 def _is_card_number(match: Column) -> Column:
     """16 to 19 digits that pass the Luhn check."""
 
@@ -125,6 +139,13 @@ PHONE = Kind(
 
 _AT, _DOT = (rf"(?: ?[\[(]{word}[\])] ?| {word} )" for word in ("at", "dot"))
 
+_CAPITALISED = r"\p{Lu}(?<!\p{L}.)\p{Ll}++"
+_NO_ADDRESS = f"(?<!{any_of(ADDRESSES)})"
+# A given name starts a run of its own unless it follows another, so the first word of a sentence does not swallow it.
+_NO_NEW_NAME = f"(?>(?! {any_of(GIVEN_NAMES)} \\p{{Lu}})|(?<={any_of(GIVEN_NAMES)}))"
+
+_SETTING = rf"""(?i:{"|".join(SECRET_SETTINGS)})["']? ?[:=]"""
+
 KINDS = (
     EMAIL,
     IP,
@@ -143,6 +164,15 @@ KINDS = (
         check=lambda match: F.when(match.startswith("("), True),
         excluded=PHONE.excluded,
     ),
+    replace(
+        IP,
+        pattern=r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}+:){2,7}+[0-9A-Fa-f]{0,4}+(?![\w:])",
+        hint=":[0-9A-Fa-f]{0,4}+:",
+        check=_is_long_address,
+        certain=False,
+        # Link-local and private ranges.
+        excluded="(?i)^(?:fe80|f[cd][0-9a-f]{2}):",
+    ),
     Kind(
         "iban",
         r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?",
@@ -163,10 +193,18 @@ KINDS = (
         # The prefixes of well-known access keys.
         listed="^(?:AKIA|AIza|ghp_|sk[_-]|xox[bp]-)",
     ),
+    Kind(
+        "secret",
+        rf"""(?<=[:=] ?["']?)(?<={_SETTING} ?["']?)[^\s"',;]{{6,}}+""",
+        cues=" ".join(SECRET_SETTINGS),
+        hint=f"[:=](?<={_SETTING})",
+        check=lambda match: match.rlike(r"[^\p{L}.]") & ~match.rlike(_PLACEHOLDER),
+        excluded=_PLACEHOLDER,
+    ),
     Kind(
         "name",
-        r"\p{Lu}(?<!\p{L}.)\p{Ll}++(?<!Mr|Mrs|Ms|Dr|Dear|Herr|Frau) \p{Lu}\p{Ll}++",
-        cues="mr mrs ms dr prof dear name signed regards monsieur madame herr frau señor señora",
+        rf"{_CAPITALISED}(?= \p{{Lu}}){_NO_ADDRESS}(?:{_NO_NEW_NAME} {_CAPITALISED}{_NO_ADDRESS})++",
+        cues=" ".join([*ADDRESSES, "name", "signed", "regards"]),
         hint=" ",
         listed=f"^{any_of(GIVEN_NAMES)}",
         excluded=any_of(IMPERSONAL_WORDS),

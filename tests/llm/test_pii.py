@@ -1,5 +1,6 @@
 """Personal data against plain regular expressions. Every name, address, number and key here is made up."""
 
+import math
 import random
 import re
 
@@ -7,7 +8,8 @@ import numpy as np
 import pytest
 
 from metrolag.llm.label_model import estimate_reliabilities, fit_logistic, posteriors
-from metrolag.llm.pii import PiiModel, mask_spans
+from metrolag.llm.pii import LABELERS, PiiModel, _candidates, mask_spans
+from metrolag.llm.tables import read_table
 from tests.llm.corpus import collect_checking_columns, frame, odd_documents, uses_python, with_clashing_columns
 
 
@@ -37,6 +39,12 @@ MASKED = {
     'token = "q7w3e9r1t5y8u2i6o4p0a7s3"': 'token = "[SECRET]"',
     "I met Dr Orla Finch.": "I met Dr [NAME].",
     "as told by Maria, to Susan Pellow": "as told by Maria, to [NAME]",
+    "Hello John Smith": "Hello [NAME]",
+    "Ask Susan Pellow about it": "Ask [NAME] about it",
+    "Ask Dr Orla Maeve Finch": "Ask Dr [NAME]",
+    "Last Monday Mary Jane Tarrow left": "Last Monday [NAME] left",
+    'password = "hunter2xyz"': 'password = "[SECRET]"',
+    "seen from 2001:db8:85a3::8a2e:370:7334.": "seen from [IP].",
 }
 HARMLESS = [
     "Order 7391 2046 5582 1937 has shipped",
@@ -44,6 +52,9 @@ HARMLESS = [
     "commit 9fceb02d0ae598e95dc970b74767f19372d61af8",
     "Green Apples grow near Paul Street",
     "invoice 202-555-0199",
+    "at 12:30:45 call Face::add or a::b::c",
+    'password = "${DB_PASSWORD}"',
+    "The secret: patience.",
 ]
 
 
@@ -57,8 +68,9 @@ def certain_spans(row: dict) -> list[tuple[str, int, int]]:
 
 
 @pytest.fixture(scope="module")
-def model(spark):
-    return PiiModel.fit(frame(spark, enumerate([*MASKED, *HARMLESS] * 5)))
+def model(spark, sample_dir):
+    """Fitted on the sample corpus, which has none of the texts that are tested."""
+    return PiiModel.fit(read_table(spark, sample_dir, "documents"))
 
 
 def test_certain_spans_are_those_of_the_plain_patterns(spark, model):
@@ -76,6 +88,43 @@ def test_the_classifier_adds_what_the_votes_support_and_leaves_the_rest(spark, m
     assert [row.text for row in masked.collect()] == [*MASKED.values(), *HARMLESS, None]
 
 
+def test_each_labeler_votes_on_its_own_evidence(spark):
+    expected = {
+        "Green Apples": {},
+        "Dr Orla Finch": {"cue": 1},
+        "Susan Pellow": {"gazetteer": 1},
+        "Dear Paul Street": {"gazetteer": -1, "cue": 1},
+        "Jane Doe": {"filler": -1, "gazetteer": 1},
+        "ssn 666-09-9999": {"form": -1, "cue": 1},
+        "order 219-09-9999/x": {"form": 1, "cue": -1, "boundary": -1},
+    }
+    voted = frame(spark, enumerate(expected)).select("text", _candidates()["votes"]).collect()
+    assert {text: {name: vote for name, vote in zip(LABELERS, votes) if vote} for text, [votes] in voted} == expected
+
+
+def test_reliabilities_and_posteriors_match_bayes_rule_applied_vote_by_vote():
+    draw, assumed = random.Random(9), [0.9, 0.8, 0.7]
+    rows = [[draw.choice([truth, truth, truth, -truth, 0]) for _ in assumed] for truth in draw.choices([-1, 1], k=300)]
+
+    def posterior(votes: list[int], reliabilities: list[float]) -> float:
+        cast = [(vote, right) for vote, right in zip(votes, reliabilities) if vote]
+        true, false = (math.prod(right if vote == side else 1 - right for vote, right in cast) for side in (1, -1))
+        return true / (true + false) if cast else 0.05
+
+    def reliability(labeler: int, so_far: list[float]) -> float:
+        voted = [votes for votes in rows if votes[labeler] and sum(map(abs, votes)) > 1]
+        right = sum(posterior([vote * votes[labeler] for vote in votes], so_far) for votes in voted)
+        return (right + 20 * assumed[labeler]) / (len(voted) + 20)
+
+    expected = assumed
+    for _ in range(100):
+        expected = [reliability(labeler, expected) for labeler in range(3)]
+    patterns, counts = np.unique(rows, axis=0, return_counts=True)
+    estimated = estimate_reliabilities(patterns, counts, np.array(assumed))
+    assert estimated == pytest.approx(expected)
+    assert posteriors(patterns, estimated) == pytest.approx([posterior(votes, expected) for votes in patterns])
+
+
 def test_a_mass_of_unsupported_candidates_does_not_sway_other_kinds(spark):
     docs = frame(spark, enumerate(["Green Apples. " * 200 + "Susan Pellow"] * 100 + ["4539 1488 0343 6468"]))
     found = PiiModel.fit(docs).find(docs).collect()
@@ -90,6 +139,12 @@ def test_odd_rows_and_very_long_runs_need_neither_stack_nor_time(spark, model):
     assert found[-1][-1] == ("email", len(runs[-1]) - 5, len(runs[-1]))
 
 
+def test_very_long_runs_of_capitals_colons_and_settings_need_no_stack(spark, model):
+    runs = ["Susan " * 100_000, "Green " * 100_000, "1:" * 100_000, "token=" + "x7" * 100_000]
+    found = model.find(frame(spark, enumerate(runs))).select("pii_spans.kind").collect()
+    assert [row.kind for row in found] == [["name"], [], [], ["secret"]]
+
+
 def test_a_model_that_has_seen_nothing_reports_only_certain_spans(spark):
     blank = PiiModel.fit(frame(spark, []))
     assert blank.find(frame(spark, [])).count() == 0
