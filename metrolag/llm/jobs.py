@@ -208,12 +208,5 @@ def token_alignment(spark: SparkSession, data_dir: str, tokenizers: list[str] |
     aligned = align_tokens(_documents(spark, data_dir), *paths)
     digested = stored(aligned.selectExpr("* EXCEPT (groups)", "if(n_a > 0, sha2(groups, 256), '') AS groups_sha256"))
     return with_link_support(digested, link_counts(digested)).selectExpr(
-        "doc_id",
-        "n_a",
-        "n_b",
-        "bigint(size(links)) AS n_groups",
-        "bigint(size(links)) AS n_links",
-        "n_best",
-        "count_sum",
-        "groups_sha256",
+        "doc_id", "n_a", "n_b", "n_groups", "n_groups AS n_links", "n_best", "count_sum", "groups_sha256"
     )

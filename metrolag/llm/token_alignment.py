@@ -22,12 +22,14 @@ from pyspark.sql import functions as F
 
 from metrolag.llm.rows import whole_text, with_fields
 from metrolag.llm.vocabularies import Vocabulary, load_vocabulary
-from metrolag.llm.words import chunks, flat_bytes
+from metrolag.llm.words import chunks, flat_bytes, text_function
 
-# A link is one number: the id of A above the id of B.
+# A link is one number: the id of A above the id of B. Those of a text are packed into one binary value, which
+# Spark reads, writes and hands to Python in one piece instead of element by element.
 _ID_BITS = 32
+_LINK = np.dtype("<i8")
 
-_FIELDS = "n_a bigint, n_b bigint, groups string, links array<bigint>"
+_FIELDS = "n_a bigint, n_b bigint, n_groups bigint, groups string, links binary"
 
 
 def _bounds(lengths: np.ndarray) -> np.ndarray:
@@ -39,11 +41,16 @@ def _joined(pieces: pa.Array, bounds: np.ndarray, separator: str) -> pa.Array:
 
 
 class _Runs(NamedTuple):
-    """Runs of tokens in a row, such as texts or windows: their ``ids``, and the ``bounds`` of the runs."""
+    """Runs of tokens or links in a row, such as texts or windows: their ``ids``, and the ``bounds`` of the runs."""
 
     ids: np.ndarray
     bounds: np.ndarray
 
+    @classmethod
+    def of_links(cls, packed: pa.Array) -> "_Runs":
+        data, bounds = flat_bytes(packed)
+        return cls(data.view(_LINK), bounds // _LINK.itemsize)
+
     def as_bytes(self) -> pa.Array:
         buffers = [None, pa.py_buffer(self.bounds * self.ids.itemsize), pa.py_buffer(self.ids)]
         return pa.Array.from_buffers(pa.large_binary(), len(self.bounds) - 1, buffers)
@@ -120,20 +127,22 @@ class Aligner:
         listings, links = (own.take(memo.indices) for own in aligned_once)
 
         by_text = np.searchsorted(windows[0].bounds, _bounds(sizes[0]))
+        linked = _Runs(links.values.to_numpy().astype(_LINK), links.offsets.to_numpy()[by_text])
         return {
             "n_a": sizes[0],
             "n_b": sizes[1],
+            "n_groups": np.diff(linked.bounds),
             "groups": _joined(listings, by_text, ";"),
-            "links": pa.ListArray.from_arrays(links.offsets.to_numpy()[by_text].astype(np.int32), links.values),
+            "links": linked.as_bytes().cast(pa.binary()),
         }
 
 
 def align_tokens(docs: DataFrame, a_path: str, b_path: str) -> DataFrame:
-    """One row for each input row: ``doc_id``, its numbers of tokens ``n_a`` and ``n_b``, ``groups`` and ``links``.
+    """One row for each input row: ``doc_id``, the counts ``n_a``, ``n_b`` and ``n_groups``, ``groups`` and ``links``.
 
     A path names a local file with a byte-level BPE as JSON, or with a SentencePiece model. ``groups`` lists the
-    ids in order, as in ``a1,a2|b1;a3|b2,b3``, and ``group_ids`` turns that into arrays. ``links`` has one entry
-    for each group. The strings of special tokens are ordinary text.
+    ids in order, as in ``a1,a2|b1;a3|b2,b3``, and ``group_ids`` turns that into arrays. ``links`` packs the link of
+    each group, for ``link_counts`` and ``with_link_support``. The strings of special tokens are ordinary text.
 
     A text that is null or empty, or that either tokenizer does not spell back byte for byte, has no tokens, an
     empty listing and no links. Each row is aligned on its whole text and nothing else, so repeated rows agree and
@@ -162,8 +171,8 @@ def group_ids(groups: Column) -> Column:
 
 def _count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals = pa.table({"link": pa.array([], pa.int64()), "count": pa.array([], pa.int64())})
-    for batch in batches:
-        counted = pa.table(pc.value_counts(batch[0].flatten()).flatten(), totals.column_names)
+    for packed in (batch[0][chunk] for batch in batches for chunk in chunks(batch[0])):
+        counted = pa.table(pc.value_counts(_Runs.of_links(packed).ids).flatten(), totals.column_names)
         summed = pa.concat_tables([totals, counted]).group_by("link", use_threads=False).aggregate([("count", "sum")])
         totals = summed.select(["link", "count_sum"]).rename_columns(totals.column_names)
     yield from totals.to_batches()
@@ -190,11 +199,10 @@ def with_link_support(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     columns = {name: np.append(known[name].to_numpy().astype(np.int64), 0) for name in known.column_names}
     shared = aligned.sparkSession.sparkContext.broadcast((pd.Index(columns.pop("link")[:-1]), list(columns.values())))
 
-    def support(links: pa.Array) -> pa.Array:
-        index, measures = shared.value
-        entries = index.get_indexer(links.flatten().to_numpy())
-        bounds = _bounds(pc.list_value_length(links).fill_null(0).to_numpy())
-        sums = [np.diff(_bounds(measure[entries])[bounds]) for measure in measures]
-        return pa.StructArray.from_arrays(sums, ["n_best", "count_sum"])
+    def support(packed: pa.Array) -> dict:
+        (index, measures), links = shared.value, _Runs.of_links(packed)
+        entries = index.get_indexer(links.ids)
+        n_best, count_sum = (np.diff(_bounds(measure[entries])[links.bounds]) for measure in measures)
+        return {"n_best": n_best, "count_sum": count_sum}
 
-    return with_fields(aligned, F.arrow_udf(support, "n_best bigint, count_sum bigint")("links"))
+    return with_fields(aligned, text_function(support, "n_best bigint, count_sum bigint")(F.col("links")))
