@@ -4,6 +4,8 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +49,25 @@ def _unused_name(parent: str, label: str) -> str:
     return f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def with_option(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change an option of the session for the length of a ``with`` block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, Spark frees a query's shuffle files when it ends instead of at some later collection.
+
+    A job that stores the result of each step then needs the disk of its largest step, not that of all together.
+    """
+    return with_option(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
 def pin(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in shared storage, cutting their lineage."""
     shared_folder(rows.sparkSession)
