@@ -17,7 +17,7 @@ from metrolag.llm.near_dedup import drop_near_duplicates
 from metrolag.llm.quality_classifier import QualityClassifier
 from metrolag.llm.quality_rules import MIN_WORDS
 from metrolag.llm.tables import read_table
-from metrolag.workspace import Relay, Scratch
+from metrolag.workspace import Relay, Scratch, short_lived_shuffles
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     A near copy has just lost the lines that it shares with its original. So a document is compared both as it
     stands and as it stood in the folder before its lines were cut.
     """
-    with Scratch() as scratch:
+    with Scratch() as scratch, short_lived_shuffles(spark):
         uncut = scratch.store(uncut_texts(docs, read_table(spark, sf_dir, "documents")))
         return drop_near_duplicates(docs, earlier=uncut)
 

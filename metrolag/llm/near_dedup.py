@@ -17,7 +17,7 @@ from metrolag.llm.pair_filters import plausible_across_groups, plausible_partner
 from metrolag.llm.rows import document_key, one_per_key, spare_names, whole_text
 from metrolag.llm.shingles import Similarity
 from metrolag.operators.joins import look_up
-from metrolag.workspace import Scratch, stored
+from metrolag.workspace import Scratch, short_lived_shuffles, stored
 
 
 def _sketches(versions: DataFrame, similarity: Similarity) -> DataFrame:
@@ -31,11 +31,12 @@ def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return look_up(rows, roots, ["node"]).withColumn("root", F.coalesce("root", "node"))
 
 
-def _shared_buckets(representatives: DataFrame) -> DataFrame:
-    """A row for each ``node`` in each ``bucket`` that has a ``crowd`` of more than one."""
-    banded = representatives.select("node", F.explode("buckets").alias("bucket"))
-    crowds = banded.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1")
-    return look_up(banded, crowds, ["bucket"], "inner")
+def _shared_buckets(representatives: DataFrame, has_versions: bool) -> DataFrame:
+    """A row for each ``node`` in each ``bucket`` whose ``crowd`` is from more than one document."""
+    banded = representatives.select("node", F.xxhash64("document").alias("owner"), F.explode("buckets").alias("bucket"))
+    is_shared = F.expr("min(owner) < max(owner)" if has_versions else "count(*) > 1")
+    crowds = banded.groupBy("bucket").agg(F.count("*").alias("crowd"), is_shared.alias("is_shared"))
+    return look_up(banded.drop("owner"), crowds.where("is_shared").drop("is_shared"), ["bucket"], "inner")
 
 
 def _followers(members: DataFrame, meetings: DataFrame) -> DataFrame:
@@ -60,10 +61,10 @@ def _unsettled(followers: DataFrame, roots: DataFrame) -> DataFrame:
     return look_up(placed, mixed, ["bucket"], "left_semi").select("node", "root").distinct()
 
 
-def _roots(docs: DataFrame, representatives: DataFrame, similarity: Similarity) -> DataFrame:
+def _roots(docs: DataFrame, representatives: DataFrame, similarity: Similarity, has_versions: bool) -> DataFrame:
     """The ``root`` of each representative ``node`` that is linked to a smaller one."""
     with Scratch() as scratch:
-        members = scratch.store(_shared_buckets(representatives))
+        members = scratch.store(_shared_buckets(representatives, has_versions))
         meetings = members.groupBy("node").agg(F.sum(F.col("crowd") - 1).alias("meetings"))
         involved = representatives.select("node", "version", "size", "bitmap").join(meetings, "node")
         keyed = one_per_key(docs.select(document_key().alias("version"), "text"), "version")
@@ -93,10 +94,10 @@ def _groups(docs: DataFrame, similarity: Similarity, earlier: DataFrame | None =
     versions = docs.select(document_key().alias("document"), "doc_id", "text")
     if earlier is not None:
         versions = versions.union(earlier.select("document", "document.doc_id", "text"))
-    with Scratch() as scratch:
+    with Scratch() as scratch, short_lived_shuffles(docs.sparkSession):
         sketches = scratch.store(_sketches(versions, similarity))
         distinct = scratch.store(sketches.where("size > 0").groupBy("digest").agg(F.min("node").alias("node")))
-        roots = _roots(versions, sketches.join(distinct, "node", "left_semi"), similarity)
+        roots = _roots(versions, sketches.join(distinct, "node", "left_semi"), similarity, earlier is not None)
         placed = look_up(sketches, _with_root(distinct, roots).drop("node"), ["digest"])
         rows = scratch.store(placed.select("document", "size", F.coalesce("root", "node").alias("root")))
         if earlier is not None:
