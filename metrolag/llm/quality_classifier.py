@@ -124,7 +124,8 @@ class QualityClassifier:
         """Add the ``score``, the probability that a text is good, and ``predicted``, 1 from ``min_score`` up.
 
         Only the text counts, all of it, so repeated rows agree. One that is null or has no words gets the score
-        of the intercept. All rows and other columns stay, and the new columns replace any of their names.
+        of the intercept. All rows and other columns stay, the new columns replace any of their names, and an empty
+        table gives no rows.
         """
         scored = docs.withColumn("score", self._score_column(docs))
         return scored.withColumn("predicted", (F.col("score") >= min_score).cast("int"))

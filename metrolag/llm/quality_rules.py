@@ -91,7 +91,8 @@ def apply_quality_rules(docs: DataFrame, log_ratios: np.ndarray, threshold: floa
     margin below 0, around which good texts scatter when the raw corpus is mostly good.
 
     A null or empty text measures 0 throughout and fails. Each row is judged on its whole text and nothing else,
-    so repeated rows agree. All rows and other columns stay, and the new columns replace any of their names.
+    so repeated rows agree. All rows and other columns stay, the new columns replace any of their names, and an empty
+    table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(log_ratios)
     fields = ", ".join(f"{name} bigint" for name in MEASURES) + ", log_ratio double"

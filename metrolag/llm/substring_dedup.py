@@ -116,8 +116,8 @@ def remove_repeated_text(docs: DataFrame, units: Units = Units(), rank: Column |
 
     Null and empty texts stay as they are. A text that only repeats others becomes empty. Rows with the same
     rank, id and text are one document, which does not repeat itself. Null ids come last, and different texts
-    with one id go by their hash. All rows and other columns stay, whatever a text's length, and
-    ``removed_spans`` replaces a column of that name.
+    with one id go by their hash. All rows and other columns stay, whatever a text's length,
+    ``removed_spans`` replaces a column of that name, and an empty table gives no rows.
     """
     document = document_key()
     if rank is not None:
