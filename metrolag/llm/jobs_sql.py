@@ -103,6 +103,6 @@ SELECT part, filter_order, step::INT AS step, count(*) FILTER (NOT fails AND NOT
        count(*) FILTER (fails AND length(failed) = 1) AS unique_fails,
        count(*) FILTER (fails AND NOT gone AND quality = 1) AS good_lost,
        count(*) FILTER (fails AND NOT gone AND toxic = 1) AS toxic_lost,
-       (sum(removed) OVER (PARTITION BY part, filter_order[step]))::BIGINT AS shapley
+       (sum(removed) OVER (PARTITION BY part, filter_order[step]))::BIGINT AS shapley, filter_order[step] AS "filter"
 FROM applied GROUP BY part, filter_order, step
 """
