@@ -64,7 +64,7 @@ class FoldedState:
         """The given generation, or pattern, of each named partition; None if none of them is stored."""
         spark = like.sparkSession
         patterns = (f"{self._path}/{self.partition}={name}/generation={which}" for name, which in generations.items())
-        paths = [path for pattern in patterns for path in folders.matching(spark, pattern)]
+        paths = [path for own in patterns for path in (folders.matching(spark, own) if "*" in own else [own])]
         reader = spark.read.schema(f"{like.schema.toDDL()}, batch bigint, generation int")
         return reader.option("basePath", self._path).parquet(*paths) if paths else None
 

@@ -4,7 +4,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 from urllib.parse import urlparse
 
@@ -50,14 +50,16 @@ def _unused_name(parent: str, label: str) -> str:
 
 
 @contextmanager
-def with_option(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change an option of the session for the length of a ``with`` block."""
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
+def with_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Change options of the session for the length of a ``with`` block."""
+    before = {key: spark.conf.get(key) for key in options}
     try:
+        for key, value in options.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager:
@@ -65,7 +67,7 @@ def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager:
 
     A job that stores the result of each step then needs the disk of its largest step, not that of all together.
     """
-    return with_option(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+    return with_options(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
 
 def pin(rows: DataFrame) -> DataFrame:
