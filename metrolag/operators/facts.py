@@ -45,9 +45,9 @@ def merge_totals(totals: DataFrame) -> DataFrame:
     )
 
 
-def hourly_means(totals: DataFrame) -> DataFrame:
+def hourly_means(totals: DataFrame, *more_columns: str) -> DataFrame:
     mean = rounded_mean(F.col("total_duration"), F.col("sample_count"))
-    return totals.withColumn("avg_duration", mean).select(*FACT_KEY, *MEASURES)
+    return totals.withColumn("avg_duration", mean).select(*FACT_KEY, *MEASURES, *more_columns)
 
 
 def hourly_facts(totals: DataFrame, holidays: DataFrame) -> DataFrame:

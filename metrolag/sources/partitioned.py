@@ -16,9 +16,10 @@ def with_day_folders(rows: DataFrame, time: Column) -> DataFrame:
     return rows.withColumns({name: parts[index] for index, name in enumerate(DAY_FOLDERS)})
 
 
-def partitioned(rows: DataFrame, *columns: str) -> DataFrameWriter:
+def partitioned(rows: DataFrame, *columns: str, sorted_by: str | None = None) -> DataFrameWriter:
     """A writer that gives a small partition one file and divides a large one among tasks."""
-    return rows.hint("rebalance", *columns).write.partitionBy(*columns)
+    placed = rows.hint("rebalance", *columns)
+    return (placed.sortWithinPartitions(*columns, sorted_by) if sorted_by else placed).write.partitionBy(*columns)
 
 
 def appending(rows: DataFrame, *columns: str) -> DataFrameWriter:
@@ -26,9 +27,9 @@ def appending(rows: DataFrame, *columns: str) -> DataFrameWriter:
     return partitioned(rows, *columns).mode("append")
 
 
-def replacing_partitions(rows: DataFrame, *columns: str) -> DataFrameWriter:
+def replacing_partitions(rows: DataFrame, *columns: str, sorted_by: str | None = None) -> DataFrameWriter:
     """A writer that replaces the partitions it has rows for and leaves all others alone."""
-    return partitioned(rows, *columns).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    return partitioned(rows, *columns, sorted_by=sorted_by).mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
 
 def read_partitions(like: DataFrame, table: str, patterns: Iterable[str] = ("",)) -> DataFrame:

@@ -12,9 +12,10 @@ from metrolag.operators import facts
 from metrolag.operators.arrivals import Cleaning, valid_records
 from metrolag.operators.features import with_baseline
 from metrolag.operators.joins import look_up
+from metrolag.streaming.keyed_table import KeyedTable
 from metrolag.streaming.live_table import LiveTable
 from metrolag.streaming.record_log import RecordLog
-from metrolag.streaming.runner import Pace
+from metrolag.streaming.runner import Pace, run_stream
 
 # The rows of a snapshot that have been counted are remembered as bits, 64 to a block.
 _BLOCK = ("service_date", "snapshot_id", "block")
@@ -25,32 +26,32 @@ def _add_records(totals: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def _hourly_windows(totals: DataFrame) -> DataFrame:
-    return facts.hourly_means(totals).withColumn("window_start", at_hour(F.col("service_date"), F.col("hour")))
-
-
-def _by_hour(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("service_hour", F.format_string("%sT%02d", F.col("service_date").cast("string"), "hour"))
+    means = facts.hourly_means(totals, "total_duration")
+    return means.withColumn("window_start", at_hour(F.col("service_date"), F.col("hour")))
 
 
 def _follow_hours(
     arrivals: DataFrame, publish: Callable[[DataFrame], DataFrame], folder: str, pace: Pace, cleaning: Cleaning
 ) -> DataFrame:
-    """State and table are partitioned by hour, so a batch, or a stale record in it, rewrites no other hours."""
+    """A batch publishes only the segment hours that it changes, so a stale record costs one row."""
 
     def counted(rows: DataFrame) -> DataFrame:
         records = facts.with_fact_key(valid_records(rows).where(cleaning.keeps()), "received_at")
-        return _by_hour(records.select(*facts.FACT_KEY, "duration"))
-
-    table = LiveTable(
-        folder,
-        "service_hour",
-        condense=lambda records: _by_hour(facts.hourly_totals(records)),
-        fold=lambda totals, records: _by_hour(_add_records(totals.drop("service_hour"), records)),
-        publish=lambda totals: _by_hour(publish(totals)),
+        return records.select(*facts.FACT_KEY, "duration")
+
+    table = KeyedTable(
+        f"{folder}/table",
+        facts.FACT_KEY,
+        partition="service_date",
+        section="hour",
+        condense=facts.hourly_totals,
+        merge=facts.merge_totals,
+        publish=publish,
     )
-    if not cleaning.drop_copies:
-        return table.follow(counted(arrivals), pace)
-    RecordLog(folder).follow(arrivals, pace, lambda records, batch_id: table.absorb(counted(records), batch_id))
+    if cleaning.drop_copies:
+        RecordLog(folder).follow(arrivals, pace, lambda records, batch_id: table.absorb(counted(records), batch_id))
+    else:
+        run_stream(counted(arrivals), table.absorb, folder, pace)
     return table.read(counted(arrivals))
 
 
