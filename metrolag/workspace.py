@@ -126,12 +126,10 @@ class GrowingTable:
         self.parts.append(_write_and_reread(rows, f"{self._folder}/{len(self.parts)}"))
         return self.parts[-1]
 
-    def rows(self, since: int = 0) -> DataFrame:
-        """The parts from the given one on, as a single scan. At least one must have been added."""
+    def rows(self) -> DataFrame:
+        """All parts, as a single scan. At least one must have been added."""
         first = self.parts[0]
-        paths = [f"{self._folder}/{part}" for part in range(since, len(self.parts))] if since else [self._folder]
-        reader = first.sparkSession.read.schema(first.schema)
-        return reader.parquet(*paths, recursiveFileLookup=True) if paths else first.limit(0)
+        return first.sparkSession.read.schema(first.schema).parquet(self._folder, recursiveFileLookup=True)
 
 
 class Relay:
