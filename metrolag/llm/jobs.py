@@ -27,7 +27,8 @@ from metrolag.llm.tables import read_table
 from metrolag.llm.token_alignment import align_tokens, link_counts, with_link_support
 from metrolag.llm.toxicity import ToxicityClassifier
 from metrolag.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls, looks_like_junk
-from metrolag.workspace import stored
+from metrolag.llm.words import small_batches
+from metrolag.workspace import Scratch, stored
 
 # The weights that the sources get in turn, in the order of their names.
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -206,7 +207,8 @@ def token_alignment(spark: SparkSession, data_dir: str, tokenizers: list[str] |
     """
     paths = tokenizers or [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in TOKENIZER_FILES]
     aligned = align_tokens(_documents(spark, data_dir), *paths)
-    digested = stored(aligned.selectExpr("* EXCEPT (groups)", "if(n_a > 0, sha2(groups, 256), '') AS groups_sha256"))
-    return with_link_support(digested, link_counts(digested)).selectExpr(
-        "doc_id", "n_a", "n_b", "n_groups", "n_groups AS n_links", "n_best", "count_sum", "groups_sha256"
-    )
+    digests = "* EXCEPT (groups)", "if(n_a > 0, sha2(groups, 256), '') AS groups_sha256"
+    report = "doc_id", "n_a", "n_b", "n_groups", "n_groups AS n_links", "n_best", "count_sum", "groups_sha256"
+    with Scratch() as scratch, small_batches(spark):
+        digested = scratch.store(aligned.selectExpr(*digests))
+        return stored(with_link_support(digested, link_counts(digested)).selectExpr(*report))

@@ -2,6 +2,7 @@
 
 import string
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 from functools import cached_property
 from itertools import pairwise
 
@@ -10,11 +11,13 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from metrolag.workspace import with_options
+
 # Texts are worked on about this many bytes at a time, which bounds a task's memory.
 CHUNK_BYTES = 1 << 20
 
@@ -32,6 +35,18 @@ def chunks(texts: pa.Array) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise(bounds))
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, Spark reads rows and hands them to Python a few chunks at a time.
+
+    Its usual batches of whole texts take tens of megabytes, in the reader, in the JVM's buffers and in the worker.
+    """
+    sizes = {
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * CHUNK_BYTES),
+        "spark.sql.parquet.columnarReaderBatchSize": "256",
+    }
+    return with_options(spark, sizes)
+
+
 def text_function(kernel: Callable[..., dict], fields: str) -> Callable[..., Column]:
     """Make a column function that returns a struct of ``fields``. Its first argument is a text that is not null.
 

@@ -9,6 +9,7 @@ from itertools import accumulate, pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -18,6 +19,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from metrolag.llm import jobs
 from metrolag.llm.token_alignment import Aligner, align_tokens, group_ids, link_counts, with_link_support
 from metrolag.llm.vocabularies import load_vocabulary
+from metrolag.llm.words import CHUNK_BYTES, small_batches
 from tests.llm.corpus import frame, odd_documents, with_clashing_columns, write_folder
 from tests.support import assert_same_rows, plan_of, table_rows
 
@@ -135,5 +137,16 @@ def test_ties_are_all_best_and_links_of_another_corpus_count_for_nothing(spark):
     assert [(row.n_best, row.count_sum) for row in supported.collect()] == [(1, 3), (0, 0)]
 
 
+def test_small_batches_bound_the_bytes_that_a_worker_holds_and_lose_no_row(spark):
+    def measure(batches):
+        return (pa.record_batch({"rows": [batch.num_rows], "size": [batch.nbytes]}) for batch in batches)
+
+    texts = spark.range(2000, numPartitions=1).selectExpr("rpad(string(id), 10000, 'x') AS text")
+    with small_batches(spark):
+        batches = texts.mapInArrow(measure, "rows bigint, size bigint").collect()
+    assert sum(batch.rows for batch in batches) == 2000
+    assert max(batch.size for batch in batches) < 5 * CHUNK_BYTES
+
+
 def test_an_empty_table_gives_no_rows(spark, tmp_path):
     assert jobs.token_alignment(spark, write_folder(spark, tmp_path)).count() == 0
