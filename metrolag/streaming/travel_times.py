@@ -12,6 +12,7 @@ from metrolag.operators import facts
 from metrolag.operators.arrivals import Cleaning, valid_records
 from metrolag.operators.features import with_baseline
 from metrolag.operators.joins import look_up
+from metrolag.sources import folders
 from metrolag.streaming.keyed_table import KeyedTable
 from metrolag.streaming.live_table import LiveTable
 from metrolag.streaming.record_log import RecordLog
@@ -34,6 +35,8 @@ def _follow_hours(
     arrivals: DataFrame, publish: Callable[[DataFrame], DataFrame], folder: str, pace: Pace, cleaning: Cleaning
 ) -> DataFrame:
     """A batch publishes only the segment hours that it changes, so a stale record costs one row."""
+    if folders.exists(arrivals.sparkSession, f"{folder}/state"):
+        raise ValueError(f"{folder} holds totals in another layout, which resuming would lose; name a new folder")
 
     def counted(rows: DataFrame) -> DataFrame:
         records = facts.with_fact_key(valid_records(rows).where(cleaning.keeps()), "received_at")
