@@ -161,7 +161,7 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the licences that every document mentions, and tell where the base phrases stand."""
+    """Name the licences that every document mentions, and tell where the base phrases and all notices stand."""
 
     def named(notices: str) -> str:
         return f"array_join(array_sort(array_distinct({notices}.label)), ',')"
@@ -177,6 +177,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{named('base')} AS base_labels",
         f"{named('licenses')} AS labels",
         "coalesce(array_max(licenses.score), 0D) AS score",
+        "array_join(transform(licenses, own -> concat_ws(':', own.label, own.start, own.end)), ',') AS spans",
     )
 
 

@@ -10,6 +10,8 @@ No notice can do without its first key phrase, so the index misses none. Neither
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +21,12 @@ from pyspark.sql import functions as F
 
 from metrolag.llm.license_templates import TEMPLATES, Template
 from metrolag.llm.rows import whole_text, with_fields
-from metrolag.llm.words import Words, bare_texts, chunks, ranges, text_function
+from metrolag.llm.words import Words, bare_texts, chunks, flat_bytes, ranges, text_function
 
 ANCHORS = 3
 
-_FIELDS = "n_words bigint, licenses array<struct<word: bigint, template: int, label: string, score: double>>"
+_NOTICE = "struct<word: bigint, template: int, label: string, score: double, start: int, end: int>"
+_FIELDS = f"n_words bigint, licenses array<{_NOTICE}>"
 
 
 def _licence_words(texts: pa.Array, vocabulary: pa.Array) -> tuple[Words, np.ndarray]:
@@ -32,6 +35,14 @@ def _licence_words(texts: pa.Array, vocabulary: pa.Array) -> tuple[Words, np.nda
     return words, pc.index_in(words.vocabulary, vocabulary).fill_null(-1).to_numpy()[words.codes]
 
 
+def _word_spans(text: pa.Array) -> np.ndarray:
+    """Given an array of one text, the code point at which each word starts and the one before which it ends."""
+    bare, _ = flat_bytes(bare_texts(text))
+    edges = np.flatnonzero(np.diff(bare != ord(" "), prepend=False, append=False))
+    continuation_bytes = np.flatnonzero((bare & 0xC0) == 0x80)
+    return (edges - np.searchsorted(continuation_bytes, edges)).reshape(-1, 2)
+
+
 def _inverse_frequencies(docs: DataFrame, vocabulary: pa.Array) -> np.ndarray:
     """The weight of each word, from the number of texts that have it. It is positive even if all do."""
     size = len(vocabulary)
@@ -72,17 +83,24 @@ class _Wording:
     def anchors(self) -> np.ndarray:
         return self.phrases[0][np.argsort(-self.weights[self.phrases[0]], kind="stable")[:ANCHORS]]
 
-    def scores(self, codes: np.ndarray, starts: np.ndarray, slack: int) -> np.ndarray:
-        """The weighted share of the wording that stands near its place from each start; -1 without a key phrase."""
+    def verify(self, codes: np.ndarray, starts: np.ndarray, slack: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The score from each start, and the first and the last of the words that it counts.
+
+        A score is the weighted share of the wording that stands near its place, or -1 without a key phrase.
+        """
         expected = starts[:, None] + np.arange(len(self.codes))
         found = codes[expected] == self.codes
+        # A word that is missing takes the place of the first key phrase, which widens no notice.
+        places = np.where(found, expected, expected[:, self.phrases[0][:1]])
         has_phrase = np.stack([found[:, phrase].all(axis=1) for phrase in self.phrases])
-        for shift in range(-slack, slack + 1):
+        for shift in sorted(range(-slack, slack + 1), key=abs):
             shifted = codes[expected + shift] == self.codes
+            np.add(expected, shift, out=places, where=shifted & ~found)
             found |= shifted
             for number, phrase in enumerate(self.phrases[1:], 1):
                 has_phrase[number] |= shifted[:, phrase].all(axis=1)
-        return np.where(has_phrase.all(axis=0), 1 - ~found @ self.weights / self.weights.sum(), -1)
+        scores = np.where(has_phrase.all(axis=0), 1 - ~found @ self.weights / self.weights.sum(), -1)
+        return scores, places.min(axis=1), places.max(axis=1)
 
 
 @dataclass(frozen=True)
@@ -114,7 +132,9 @@ class LicenseIndex:
         number of its ``template``, the ``label``, the ``word``, from 0, at which its first key phrase starts, and
         a ``score``. That is the share, by weight, of the template's words that stand within ``slack`` words of
         their place. It has to reach ``min_score``, and the other key phrases have to stand within the slack too.
-        Notices may overlap, and those at one word are in the order of their templates.
+        ``start`` and ``end`` enclose all those words in the original text, in code points and with the end excluded.
+        A word is taken where it is nearest to its place, and of two such places at the earlier. Notices may overlap,
+        and those at one word are in the order of their templates.
 
         A null or empty text has no words and no notices. Each row is judged on its whole text, so repeated rows
         agree. All rows and other columns stay, the new columns replace any of their names, and an empty table
@@ -143,14 +163,17 @@ class LicenseIndex:
         spaced[ranges(openings, words.counts)] = codes
 
         starts, templates = self._agreed_starts(spaced)
-        scores, places = np.zeros(len(starts)), starts.copy()
+        scores, (places, firsts, lasts) = np.zeros(len(starts)), np.tile(starts, (3, 1))
         for number in np.unique(templates):
             own, wording = templates == number, self.wordings[number]
-            scores[own] = wording.scores(spaced, starts[own], slack)
+            scores[own], firsts[own], lasts[own] = wording.verify(spaced, starts[own], slack)
             places[own] += wording.phrases[0][0]
 
-        notices = [[] for _ in texts]
-        for place, number, score in sorted(zip(*(own[scores >= min_score] for own in (places, templates, scores)))):
-            owner = np.searchsorted(openings, place, "right") - 1
-            notices[owner].append((place - openings[owner], number, self.wordings[number].label, score))
+        owners, notices = np.searchsorted(openings, places, "right") - 1, [[] for _ in texts]
+        accepted = zip(*(own[scores >= min_score] for own in (owners, places, templates, scores, firsts, lasts)))
+        for owner, found in groupby(sorted(accepted), key=itemgetter(0)):
+            spans, opening = _word_spans(texts.slice(owner, 1)), openings[owner]
+            for _, place, number, score, first, last in found:
+                span = spans[first - opening, 0], spans[last - opening, 1]
+                notices[owner].append((place - opening, number, self.wordings[number].label, score, *span))
         return {"n_words": words.counts, "licenses": notices}

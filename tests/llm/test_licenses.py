@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 
 import pytest
 
@@ -21,12 +22,14 @@ from tests.llm.corpus import (
 from tests.support import plan_of
 
 
-def plain_notices(own: list[str], weights: dict[str, float]) -> list[tuple[int, int, float]]:
+def plain_notices(text: str, weights: dict[str, float]) -> list[tuple[int, int, float, int, int]]:
+    own, spans = bare_words(text), [word.span() for word in re.finditer(r"[^\x00-\x2F\x3A-\x40\x5B-\x60{-\x7F]+", text)]
+
     def stands(phrase: list[str], place: int) -> bool:
         return place >= 0 and own[place : place + len(phrase)] == phrase
 
-    def stands_near(phrase: list[str], place: int) -> bool:
-        return any(stands(phrase, place + shift) for shift in range(-4, 5))
+    def stands_near(phrase: list[str], place: int) -> list[int]:
+        return [place + shift for shift in (0, -1, 1, -2, 2, -3, 3, -4, 4) if stands(phrase, place + shift)]
 
     notices = []
     for number, template in enumerate(TEMPLATES):
@@ -36,7 +39,8 @@ def plain_notices(own: list[str], weights: dict[str, float]) -> list[tuple[int,
             found = sum(weights[word] for at, word in enumerate(wording) if stands_near([word], start + at))
             score = found / sum(map(weights.get, wording))
             if score >= 0.7 and all(stands_near(phrase, start + at) for phrase, at in others):
-                notices.append((start + lead_at, number, pytest.approx(score)))
+                taken = [spans[near] for at, word in enumerate(wording) for near in stands_near([word], start + at)[:1]]
+                notices.append((start + lead_at, number, pytest.approx(score), min(taken)[0], max(taken)[1]))
     return sorted(notices)
 
 
@@ -60,10 +64,10 @@ def test_the_index_finds_what_a_trial_at_every_word_finds(spark):
     holders = {word: sum(word in own for own in split) for word in set().union(*split)}
     weights = {word: math.log((len(texts) + 1) / (count + 0.5)) for word, count in holders.items()}
     scanned = LicenseIndex.build(docs).scan(docs)
-    found = [[(notice.word, notice.template, notice.score) for notice in row.licenses] for row in scanned.collect()]
-    assert found == [plain_notices(own, weights) for own in split]
-    assert all((number, 1) in [notice[1:] for notice in found[number]] for number in range(len(TEMPLATES)))
-    assert sum(score < 1 for own in found for *_, score in own) > 50
+    found = [[(word, number, *rest) for word, number, _, *rest in row.licenses] for row in scanned.collect()]
+    assert found == [plain_notices(text, weights) for text in texts]
+    assert all((number, 1) in [notice[1:3] for notice in found[number]] for number in range(len(TEMPLATES)))
+    assert sum(notice[2] < 1 for own in found for notice in own) > 50
     assert "Exchange" not in plan_of(scanned)
 
 
@@ -82,6 +86,13 @@ def test_notices_are_told_from_their_look_alikes(spark):
     assert labels_of(spark, list(expected)) == list(expected.values())
 
 
+def test_a_span_cuts_the_notice_out_of_the_original_text(spark):
+    notice = "GNU Lesser General Public License\n# (LGPL), version 2.1"
+    docs = frame(spark, [(0, "한글"), (1, f"\N{TRAIN} 한글 café: {notice} ... é"), (2, notice)])
+    rows = LicenseIndex.build(docs).scan(docs).collect()
+    assert [[row.text[own.start : own.end] for own in row.licenses] for row in rows] == [[], [notice], [notice]]
+
+
 def test_anchors_are_the_words_that_the_corpus_has_least(spark):
     docs = frame(spark, enumerate(["the terms of", "the terms", "of the", "use"]))
     index = LicenseIndex.build(docs, [Template("own", "see [the Zebra terms of use] today")])
@@ -105,9 +116,9 @@ def test_the_job_counts_base_phrases_apart(spark, tmp_path):
     texts = [None, "All rights reserved", "Under the MIT license; é cc_by_nc, under the mit License. GPLv2"]
     folder = write_folder(spark, tmp_path, documents=list(enumerate(texts)))
     assert sorted(map(tuple, jobs.license_scan(spark, folder).collect())) == [
-        (0, 0, 0, None, None, "", "", 0.0),
-        (1, 3, 0, None, None, "", "all-rights-reserved", 1.0),
-        (2, 13, 3, 0, 8, "cc-by-nc,mit", "cc-by-nc,gpl-2,mit", 1.0),
+        (0, 0, 0, None, None, "", "", 0.0, ""),
+        (1, 3, 0, None, None, "", "all-rights-reserved", 1.0, "all-rights-reserved:0:19"),
+        (2, 13, 3, 0, 8, "cc-by-nc,mit", "cc-by-nc,gpl-2,mit", 1.0, "mit:0:21,cc-by-nc:25:33,mit:35:56,gpl-2:58:63"),
     ]
 
 
