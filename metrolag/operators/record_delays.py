@@ -30,7 +30,7 @@ def record_delays(arrivals: DataFrame, profiles: DataFrame) -> DataFrame:
     readable = valid_records(arrivals.withColumn("record", digest)).where(has_countdown())
     compared = with_baseline(with_fact_key(readable, "received_at"), profiles).where("baseline_duration IS NOT NULL")
     delay = F.expr("duration - baseline_duration AS delay")
-    timed = compared.select("record", "line_id", *SEGMENT, to_micros("received_at").alias("at"), delay)
+    timed = compared.select("record", "line_id", *SEGMENT, "collected_at", to_micros("received_at").alias("at"), delay)
     return timed.withColumns(delay_flags(F.round("delay", 6)))
 
 

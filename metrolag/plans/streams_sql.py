@@ -11,6 +11,10 @@ SELECT poll_id, position, collected_at, station, prev_station, line_id, directio
 FROM ({with_verdicts(f"({SNAPSHOT_RECORDS})")})
 """
 
+DISTINCT_ARRIVAL_LOG = f"""{ARRIVAL_LOG}
+QUALIFY row_number() OVER (PARTITION BY {", ".join(FEED_FIELDS)} ORDER BY collected_at, poll_id, position) = 1
+"""
+
 HOURLY_WINDOWS = f"""
 SELECT service_date + to_hours(hour) AS window_start, * EXCLUDE (service_date, hour)
 FROM ({hourly_means("arrivals", "received_at")})
@@ -26,6 +30,13 @@ LEFT JOIN ({BASELINES}) USING (station, prev_station, dayofweek, hour)
 
 INCREMENTAL_FACTS = hourly_facts("(SELECT DISTINCT * FROM arrivals)", "collected_at")
 
+_DAILY_RECORDS = f"""
+SELECT DISTINCT collected_at::DATE AS collected_on, {", ".join(FEED_FIELDS)}
+FROM arrivals WHERE {whole_number("barvl_dt")} IS NOT NULL
+"""
+
+CLEANED_INCREMENTAL_FACTS = hourly_facts(f"({_DAILY_RECORDS})", "collected_on")
+
 _PERIODS = """
 SELECT collector, time_bucket(INTERVAL 5 MINUTES, polled_at) AS window_start, count(*) AS polls,
     coalesce(sum(records_seen), 0)::BIGINT AS records, coalesce(sum(error_count), 0)::BIGINT AS errors,

@@ -5,13 +5,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from metrolag.functions.parsing import once
 from metrolag.operators.arrivals import NORMALISED, with_verdict
+from metrolag.operators.joins import spread
 from metrolag.sources import folders
 from metrolag.sources.partitioned import replacing_partitions
 from metrolag.sources.polls import JSON_FEED, succeeded
-from metrolag.sources.snapshots import snapshot_records, snapshots_from_polls
-from metrolag.streaming.runner import Pace, run_stream
+from metrolag.sources.snapshots import reply_records, snapshot_records, snapshots_from_polls
+from metrolag.streaming.record_log import RecordLog
+from metrolag.streaming.runner import Pace, require_same_options, run_stream
 from metrolag.streaming.state import FoldedState
+from metrolag.streaming.watermarks import LATENESS_MIN
 
 _SCHEMA = (
     "poll_id bigint, position int, collected_at timestamp_ntz, station string, prev_station string, "
@@ -20,6 +24,10 @@ _SCHEMA = (
 )
 
 
+def _records(snapshots: DataFrame) -> DataFrame:
+    return snapshot_records(snapshots.withColumnRenamed("collection_time", "collected_at"), "poll_id", "collected_at")
+
+
 def _as_new(polls: DataFrame) -> DataFrame:
     return polls.select("collection_date", "poll_id").distinct().withColumn("is_new", F.lit(True))
 
@@ -35,9 +43,14 @@ class ArrivalLog:
 
     A repeated poll has the date of its first copy, so the ids that were seen on that date tell whether it
     is new, however late the repeat comes.
+
+    With ``drop_copies``, a record that is retaken under another poll id is appended only once too. It keeps the poll
+    and position of its earliest copy in the first batch that has one.
     """
 
     folder: str
+    drop_copies: bool = False
+    lateness_min: int = LATENESS_MIN
 
     @property
     def table(self) -> str:
@@ -51,21 +64,24 @@ class ArrivalLog:
             return
         new = polls.join(seen.where("is_new"), "poll_id", "left_semi")
         with snapshots_from_polls(new) as snapshots:
-            records = with_verdict(snapshot_records(snapshots, "poll_id", "collection_time")).selectExpr(
-                "poll_id",
-                "position",
-                "collection_time AS collected_at",
-                *NORMALISED,
-                "verdict",
-                "date(collection_time) AS collection_date",
-                f"{batch_id}L AS batch",
-            )
-            replacing_partitions(records, "collection_date", "batch").parquet(self.table)
+            self._append(_records(snapshots), batch_id)
 
     def follow(self, polls: DataFrame, pace: Pace) -> DataFrame:
         """Run the stream of polls into the table, and return the table as it then stands."""
-        run_stream(polls.where((F.col("feed") == JSON_FEED) & succeeded()), self.absorb, self.folder, pace)
-        spark = polls.sparkSession
+        spark, answered = polls.sparkSession, polls.where((F.col("feed") == JSON_FEED) & succeeded())
+        require_same_options(spark, self.folder, drop_copies=self.drop_copies)
+        if self.drop_copies:
+            # A repeated poll holds nothing but copies, so the ids of polls need not be remembered.
+            parsed = {"collection_time": F.col("polled_at"), "data": once(reply_records(F.col("body")))}
+            log = RecordLog(self.folder, self.lateness_min, first_by=("collected_at", "poll_id", "position"))
+            log.follow(_records(spread(answered, "poll_id").withColumns(parsed)), pace, self._append)
+        else:
+            run_stream(answered, self.absorb, self.folder, pace)
         is_begun = folders.exists(spark, self.table)
         table = spark.read.schema(_SCHEMA).parquet(self.table) if is_begun else spark.createDataFrame([], _SCHEMA)
         return table.drop("collection_date", "batch")
+
+    def _append(self, records: DataFrame, batch_id: int) -> None:
+        places = "date(collected_at) AS collection_date", f"{batch_id}L AS batch"
+        rows = with_verdict(records).selectExpr("poll_id", "position", "collected_at", *NORMALISED, "verdict", *places)
+        replacing_partitions(rows, "collection_date", "batch").parquet(self.table)

@@ -6,7 +6,7 @@ from metrolag.functions.times import HOUR, MINUTE
 from metrolag.operators.record_delays import SLIDE_MIN, WINDOW_MIN, line_windows
 from metrolag.streaming.revised_table import RevisedTable, upsert
 from metrolag.streaming.runner import Pace
-from metrolag.streaming.watermarks import with_event_time
+from metrolag.streaming.watermarks import is_ahead, with_event_time
 
 
 def follow_line_delays(delays: DataFrame, folder: str, pace: Pace, lateness_min: int) -> DataFrame:
@@ -15,16 +15,21 @@ def follow_line_delays(delays: DataFrame, folder: str, pace: Pace, lateness_min:
     Two stateful operators are chained: one drops copies and the next adds the rest to their windows. A window is
     published whenever it changes, so the newest ones do not wait for the watermark.
     """
-    rows = delays.drop("station", "prev_station")
+    rows = delays.withColumn("is_ahead", is_ahead()).drop("station", "prev_station", "collected_at")
     # A record also belongs to windows that began in the hour before, which has to be open still.
     held_min = lateness_min + WINDOW_MIN + HOUR // MINUTE
+
+    def rebuild(journal: DataFrame, _: int) -> DataFrame:
+        return line_windows(with_event_time(journal.drop("is_ahead").distinct(), held_min), "event_time")
+
     table = RevisedTable(
         folder,
         filed_by="window_start",
         period=HOUR,
         merge=lambda published, batch: upsert(published, batch.updates, ["line_id", "window_start"]),
-        rebuild=lambda journal, _: line_windows(with_event_time(journal.distinct(), held_min), "event_time"),
+        rebuild=rebuild,
         back=(WINDOW_MIN - SLIDE_MIN) * MINUTE,
+        withheld="is_ahead",
     )
-    distinct = with_event_time(rows, held_min).dropDuplicatesWithinWatermark(["record"])
+    distinct = with_event_time(rows.where("NOT is_ahead"), held_min).dropDuplicatesWithinWatermark(["record"])
     return table.follow(rows, line_windows(distinct, "event_time"), pace, "update")

@@ -3,7 +3,8 @@
 The table is partitioned by periods of event time. While the watermark is before a period, the operator knows all
 its rows, and its updates are merged in. After that the period is *closed*. A row that still comes for it has the
 period rebuilt by the batch form of the operator, from a journal of the input. So a batch rewrites only the periods
-that it changes, and state is evicted although every row counts.
+that it changes, and state is evicted although every row counts. A period also closes as soon as one of its rows is
+withheld from the operator.
 
 A batch that is repeated after a failure rebuilds all its periods, in whatever state the failure has left them.
 """
@@ -29,7 +30,8 @@ def upsert(published: DataFrame, updates: DataFrame, keys: Sequence[str]) -> Dat
 
 
 def _date_folders(times: Collection[int]) -> set[str]:
-    return {f"event_date={dt.date(1970, 1, 1) + dt.timedelta(days=time // DAY)}" for time in times}
+    days = {dt.date(1970, 1, 1).toordinal() + time // DAY for time in times}
+    return {f"event_date={dt.date.fromordinal(day)}" for day in days if 1 <= day <= dt.date.max.toordinal()}
 
 
 @dataclass(frozen=True)
@@ -38,7 +40,8 @@ class RevisedTable:
 
     An input row at the time ``at`` can change table rows from ``back`` before it to ``ahead`` after it. ``merge``
     applies a batch to the published rows of the periods that it changes. ``rebuild`` makes table rows of input rows
-    alone, given the watermark. Neither may leave a period empty that had rows.
+    alone, given the watermark. Neither may leave a period empty that had rows. The condition ``withheld`` marks the
+    input rows that the operator is not given.
     """
 
     folder: str
@@ -48,6 +51,7 @@ class RevisedTable:
     rebuild: Callable[[DataFrame, int], DataFrame]
     back: int = 0
     ahead: int = 0
+    withheld: str = "false"
 
     def follow(self, rows: DataFrame, updates: DataFrame, pace: Pace, mode: str = "append") -> DataFrame:
         """Run the stream of updates that follows from the input rows, and return the table as it then stands."""
@@ -58,18 +62,22 @@ class RevisedTable:
     def absorb(self, batch: Batch) -> None:
         """Journal the batch's rows, and publish each period that it changes."""
         first, last = self._start(F.col("at") - self.back), self._start(F.col("at") + self.ahead)
-        updated = batch.updates.select(self._own_period, self._own_period, F.lit(0))
-        spans = batch.rows.select(first, last, F.lit(1)).union(updated).toDF("first", "last", "rows")
-        touched, stale, counts = set(), set(), {"rows": 0, "late_rows": 0}
-        for start, end, rows in spans.groupBy("first", "last").sum("rows").collect():
+        updated = batch.updates.select(self._own_period, self._own_period, F.lit(0), F.lit(0))
+        given = batch.rows.select(first, last, F.lit(1), F.expr(self.withheld).cast("int"))
+        spans = given.union(updated).toDF("first", "last", "rows", "withheld")
+        touched, stale, unseen, counts = set(), set(), set(), {"rows": 0, "late_rows": 0, "ahead_rows": 0}
+        for start, end, rows, withheld in spans.groupBy("first", "last").sum("rows", "withheld").collect():
             periods = range(start, end + 1, self.period)
             closed = [period for period in periods if rows and period - self.ahead <= batch.watermark]
             touched.update(periods)
             stale.update(closed)
+            unseen.update(map(str, periods if withheld else ()))
             counts["rows"] += rows
             counts["late_rows"] += rows if closed else 0
+            counts["ahead_rows"] += withheld
         if not touched:
             return
+        stale |= touched & set(map(int, batch.bypassed(unseen)))
         if not batch.report(**counts, periods=len(touched), revised_periods=len(stale)):
             stale = touched
 

@@ -1,6 +1,7 @@
 """Hourly travel times, live delays and daily facts, kept current from the arrival stream."""
 
 from collections.abc import Callable
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from metrolag.sources import folders
 from metrolag.streaming.keyed_table import KeyedTable
 from metrolag.streaming.live_table import LiveTable
 from metrolag.streaming.record_log import RecordLog
-from metrolag.streaming.runner import Pace, run_stream
+from metrolag.streaming.runner import Pace, require_same_options, run_stream
 
 # The rows of a snapshot that have been counted are remembered as bits, 64 to a block.
 _BLOCK = ("service_date", "snapshot_id", "block")
@@ -37,6 +38,7 @@ def _follow_hours(
     """A batch publishes only the segment hours that it changes, so a stale record costs one row."""
     if folders.exists(arrivals.sparkSession, f"{folder}/state"):
         raise ValueError(f"{folder} holds totals in another layout, which resuming would lose; name a new folder")
+    require_same_options(arrivals.sparkSession, folder, **asdict(cleaning))
 
     def counted(rows: DataFrame) -> DataFrame:
         records = facts.with_fact_key(valid_records(rows).where(cleaning.keeps()), "received_at")
@@ -93,8 +95,28 @@ def _add_uncounted(state: DataFrame, records: DataFrame) -> DataFrame:
     return _with_marks(totals, marks.union(records.select(*marks.columns)))
 
 
-def follow_daily_facts(arrivals: DataFrame, holidays: DataFrame, folder: str, pace: Pace) -> DataFrame:
-    """Maintain the fact table by collection date. A snapshot that lands again counts once."""
+def follow_daily_facts(
+    arrivals: DataFrame, holidays: DataFrame, folder: str, pace: Pace, cleaning: Cleaning
+) -> DataFrame:
+    """Maintain the fact table by collection date. A snapshot that lands again counts once.
+
+    If copies are dropped, a record counts once for each date on which it was collected, as in the daily batch job.
+    """
+    require_same_options(arrivals.sparkSession, folder, **asdict(cleaning))
+    dated = arrivals.withColumn("service_date", F.col("collected_at").cast("date"))
+
+    def counted(rows: DataFrame, *marks: str) -> DataFrame:
+        records = facts.with_fact_key(valid_records(rows).where(cleaning.keeps()), "service_date")
+        return records.selectExpr(*facts.FACT_KEY, "duration", *marks)
+
+    if cleaning.drop_copies:
+        table = LiveTable(
+            folder, "service_date", facts.hourly_totals, _add_records, lambda own: facts.hourly_facts(own, holidays)
+        )
+        log = RecordLog(folder, within=("service_date",))
+        log.follow(dated, pace, lambda records, batch_id: table.absorb(counted(records), batch_id))
+        return table.read(counted(dated))
+
     table = LiveTable(
         folder,
         "service_date",
@@ -103,5 +125,4 @@ def follow_daily_facts(arrivals: DataFrame, holidays: DataFrame, folder: str, pa
         publish=lambda state: facts.hourly_facts(_totals_in(state), holidays),
     )
     mark = ("snapshot_id", "shiftright(row_num, 6) AS block", "shiftleft(1L, row_num & 63) AS counted")
-    records = facts.with_fact_key(valid_records(arrivals), "collected_at")
-    return table.follow(records.selectExpr(*facts.FACT_KEY, "duration", *mark), pace)
+    return table.follow(counted(dated, *mark), pace)
