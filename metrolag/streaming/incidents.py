@@ -3,10 +3,14 @@
 Spark keeps the readings of each segment and recent day as keyed state, at most one for each second. Any of them may
 be joined by a later one that merges or splits incidents. An event-time timeout closes an incident whose segment has
 fallen silent, and a last one evicts the day.
+
+Handing a key's state to Python costs more than following its readings, so segments share their keys by hash.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -17,12 +21,18 @@ from metrolag.domain import SEGMENT
 from metrolag.functions.numeric import floor_div
 from metrolag.functions.times import DAY, MINUTE, from_micros
 from metrolag.operators.record_delays import INCIDENT_GAP, INCIDENT_KEY, OPEN, RECOVERED, TIMED_OUT, delay_incidents
+from metrolag.settings import INCIDENT_BUCKETS
 from metrolag.sources import folders
 from metrolag.streaming.revised_table import RevisedTable, upsert
 from metrolag.streaming.runner import Pace
 from metrolag.streaming.watermarks import with_event_time
 
-_STATE = "times array<bigint>, delays array<double>, delayed array<boolean>, now bigint"
+# The readings of a bucket's segments follow one another, and ``sizes`` tells how many each has.
+_STATE = (
+    "stations array<string>, prev_stations array<string>, sizes array<int>, "
+    "times array<bigint>, delays array<double>, delayed array<boolean>, now bigint"
+)
+_READING = (*SEGMENT, "at", "delay", "is_delayed")
 
 # An incident that no longer starts at its time is withdrawn by a change with no readings.
 _CHANGE = {
@@ -58,41 +68,61 @@ def _incidents(readings: _Readings, now: int) -> dict[int, tuple]:
     return found
 
 
+def _all_incidents(segments: dict[tuple, _Readings], now: int) -> dict[tuple, tuple]:
+    return {(*segment, at): rest for segment, own in segments.items() for at, rest in _incidents(own, now).items()}
+
+
+def _packed(segments: dict[tuple, _Readings], now: int) -> tuple:
+    heads = ((*segment, len(own)) for segment, own in segments.items())
+    readings = ((at, *reading) for own in segments.values() for at, reading in own.items())
+    return *map(list, zip(*heads)), *map(list, zip(*readings)), now
+
+
+def _unpacked(state: tuple) -> tuple[dict[tuple, _Readings], int]:
+    *names, sizes, times, delays, delayed, now = state
+    readings = zip(times, zip(delays, delayed))
+    return {segment: dict(islice(readings, size)) for segment, size in zip(zip(*names), sizes)}, now
+
+
 def _follow_day(held: int, key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take in one segment's new readings of a day, if any, and yield the incidents that have changed."""
-    segment, midnight = key[:-1], int(key[-1])
-    times, delays, delayed, then = state.get if state.exists else ([], [], [], 0)
-    readings = dict(zip(times, zip(delays, delayed)))
-    before = _incidents(readings, then)
+    """Take in one bucket's new readings of a day, if any, and yield the incidents that have changed."""
+    known, then = _unpacked(state.get) if state.exists else ({}, 0)
+    midnight, segments, before = int(key[-1]), defaultdict(dict, known), _all_incidents(known, then)
     for rows in batches:
-        for at, *reading in zip(*(rows[name].tolist() for name in ("at", "delay", "is_delayed"))):
-            readings[at] = max(tuple(reading), readings.get(at, ()))
+        for station, prev_station, at, delay, is_delayed in zip(*(rows[name].tolist() for name in _READING)):
+            readings = segments[station, prev_station]
+            readings[at] = max((delay, is_delayed), readings.get(at, ()))
 
     # The watermark trails the newest reading of all segments by a fixed time.
     watermark = state.getCurrentWatermarkMs() * 1000
-    after = _incidents(readings, watermark + held)
+    after = _all_incidents(segments, watermark + held)
     if midnight <= watermark:
         state.remove()
     else:
-        state.update((list(readings), *map(list, zip(*readings.values())), watermark + held))
+        state.update(_packed(segments, watermark + held))
         expiries = (expiry - held for *_, status, expiry in after.values() if status == OPEN)
         state.setTimeoutTimestamp(max(min([midnight, *expiries]) // 1000, 1))
 
     changed = [start for start in before | after if before.get(start) != after.get(start)]
     if changed:
-        yield pd.DataFrame([(*segment, start, *after.get(start, _WITHDRAWN)) for start in changed], columns=[*_CHANGE])
+        yield pd.DataFrame([(*start, *after.get(start, _WITHDRAWN)) for start in changed], columns=[*_CHANGE])
 
 
 def follow_incidents(delays: DataFrame, folder: str, pace: Pace, lateness_min: int) -> DataFrame:
     """Maintain ``delay_incidents`` over a stream of ``record_delays``, as of the newest reading of any segment.
 
-    Timeouts are reckoned from the lateness, so a folder keeps the one with which it was begun.
+    The state rests on the lateness and the number of buckets, so a folder keeps those with which it was begun.
     """
-    layout = folders.first_note(delays.sparkSession, f"{folder}/layout.json", {"lateness_min": lateness_min})
+    wanted = {"lateness_min": lateness_min, "buckets": INCIDENT_BUCKETS.get(delays.sparkSession)}
+    layout = folders.first_note(delays.sparkSession, f"{folder}/layout.json", wanted)
+    if "buckets" not in layout:
+        raise ValueError(f"{folder} was begun with a state for each segment; name a new folder")
     held = DAY + INCIDENT_GAP + layout["lateness_min"] * MINUTE
-    rows = delays.select(*SEGMENT, "at", "delay", "is_delayed")
+    rows = delays.select(*_READING)
     timed = with_event_time(rows, held // MINUTE, time=F.least("at", F.lit(_LAST_EVENT_TIME)))
-    days = timed.withColumn("midnight", floor_div(F.col("at"), DAY) * DAY).groupBy(*SEGMENT, "midnight")
+    bucket = F.pmod(F.xxhash64(*SEGMENT), F.lit(layout["buckets"]))
+    key = {"bucket": bucket, "midnight": floor_div(F.col("at"), DAY) * DAY}
+    days = timed.withColumns(key).groupBy(*key)
     schema = ", ".join(f"{name} {kind}" for name, kind in _CHANGE.items())
     changes = days.applyInPandasWithState(
         partial(_follow_day, held), schema, _STATE, "append", GroupStateTimeout.EventTimeTimeout
