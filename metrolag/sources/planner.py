@@ -67,7 +67,7 @@ def departure_minutes(calls: DataFrame) -> DataFrame:
 
 
 def departures(calls: DataFrame) -> DataFrame:
-    """One row per departure of every timetable, numbered in listed order per day type and direction."""
+    """One row per departure of every timetable, numbered in listed order from 1 to the timetable's ``trains``."""
 
     def tokens(entry: Column) -> Column:
         found = F.coalesce(F.regexp_extract_all(entry["list"], F.lit(_DEPARTURE), 0), F.array())
@@ -79,7 +79,9 @@ def departures(calls: DataFrame) -> DataFrame:
     listed = F.flatten(F.transform(F.transform("hours", tokens), trains))
     return (
         _timetables(calls)
-        .select(*_TIMETABLE, F.posexplode(listed).alias("index", "train"))
+        .select(*_TIMETABLE, once(listed).alias("listed"))
+        .withColumn("trains", F.size("listed"))
+        .select(*_TIMETABLE, "trains", F.posexplode("listed").alias("index", "train"))
         .selectExpr(
             "call_id",
             "day_type",
@@ -90,6 +92,7 @@ def departures(calls: DataFrame) -> DataFrame:
             "train.hour",
             "int(substring_index(train.token, '(', 1)) AS minute",
             "substring_index(substring(train.token, instr(train.token, '(') + 1), ')', 1) AS destination",
+            "trains",
         )
     )
 

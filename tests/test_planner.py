@@ -4,7 +4,7 @@ from metrolag.plans import ingest, network
 from metrolag.plans.network_sql import STATION_LINES
 from metrolag.sources.graph_files import read_period_headways
 from tests import plain_replies as plain
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, final_plan, run_sql
 
 
 def test_timetables_unfold_into_departures(spark, data_dir):
@@ -108,3 +108,8 @@ def test_station_headways_fall_back_from_timetable_to_period_to_line(spark, data
     rows = network.station_headways(spark, data_dir).collect()
     assert sorted((row[:4], row[4:]) for row in rows) == sorted(plain.station_headways(data_dir).items())
     assert {row.origin for row in rows} == {"timetable", "period", "line"}
+
+
+def test_only_the_ends_of_a_timetable_are_sorted(spark, odd_dir):
+    plan = final_plan(network.first_last_train(spark, odd_dir))
+    assert "Filter" in plan[plan.rindex("Sort [") : plan.index("Generate posexplode")]
