@@ -49,17 +49,19 @@ def build_feature_table(
     output_dir: str | None = None,
     matrices_csv: str | None = None,
     more_lags: list[int] | None = None,
+    compression: str = "gzip",
 ) -> DataFrame:
     """Export the calendar, delay and lag features that models train on as CSV, and return the export.
 
     Matrices come from the table, or from the per-segment CSV files under ``matrices_csv``. The first three lags
     are always there. ``more_lags`` adds others as last columns, such as 19 for the same hour of the day before.
+    As text the table is many times the size of its input, so the files are compressed unless ``compression`` is none.
     """
     matrix = read_segment_matrices(spark, matrices_csv) if matrices_csv else _matrix(spark, data_dir)
     lags = sorted({len(features.LAGS), *(more_lags or ())})
     table = features.feature_table(matrix, read_table(spark, data_dir, "holidays"), longest_lag=lags[-1])
     columns = dict.fromkeys((*FEATURE_SCHEMA, *map(features.lag_name, lags)))
-    return export_csv(table.select(*columns), output_dir or new_folder(spark, "features"))
+    return export_csv(table.select(*columns), output_dir or new_folder(spark, "features"), compression)
 
 
 def encode_stations(spark: SparkSession, data_dir: str) -> DataFrame:
