@@ -19,6 +19,7 @@ from metrolag.models.inputs import (
 from metrolag.models.metrics import mean_of_known
 from metrolag.models.parallel import run_together
 from metrolag.operators.splits import with_time_split
+from metrolag.workspace import stored
 
 FEATURE_SETS = {"A": BASE_FEATURES, "B": LAG_FREE_FEATURES, "C": HISTORY_FEATURES}
 
@@ -41,8 +42,8 @@ def compare_feature_sets(data: TrainingSet, settings: Boosting) -> list[dict]:
 
 
 def in_time_order(data: TrainingSet) -> TrainingSet:
-    """Replace the random split with the chronological one and its test folds."""
-    return replace(data, rows=with_time_split(complete_rows(data.rows, PLANNING_FEATURES, data.target)))
+    """Replace the random split with the chronological one and its test folds, stored by column for their many fits."""
+    return replace(data, rows=stored(with_time_split(complete_rows(data.rows, PLANNING_FEATURES, data.target))))
 
 
 def expanding_folds(ordered: TrainingSet, settings: Boosting) -> list[dict]:
@@ -52,7 +53,8 @@ def expanding_folds(ordered: TrainingSet, settings: Boosting) -> list[dict]:
     blank = DelayModel(PLANNING_FEATURES, ordered.target, ordered.codes)
 
     def trial(fold: int) -> dict:
-        _, metrics = fit_and_test(blank, ordered.rows.where(block < fold), ordered.rows.where(block == fold), settings)
+        train, test = ordered.rows.where(block < fold), ordered.rows.where(block == fold)
+        _, metrics = fit_and_test(blank, train, test, settings, fits_at_once=len(spans) - 1)
         (_, _, train_end), (_, test_start, test_end) = spans[fold - 1 : fold + 1]
         return metrics | {"fold": fold, "train_end": train_end, "test_start": test_start, "test_end": test_end}
 
