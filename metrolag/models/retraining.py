@@ -25,6 +25,7 @@ from metrolag.models.inputs import (
 )
 from metrolag.models.store import ModelStore
 from metrolag.operators.features import Cut, feature_table, weekday_profiles
+from metrolag.operators.joins import look_up
 from metrolag.operators.splits import ROW_KEY
 from metrolag.workspace import Scratch
 
@@ -44,24 +45,39 @@ def due_dates(store: ModelStore, last: dt.date, first_days: int) -> list[dt.date
     return [done_until + dt.timedelta(days=ahead + 1) for ahead in range((last - done_until).days)]
 
 
-def _rows_known_on(date: dt.date, matrix: DataFrame, holidays: DataFrame) -> DataFrame:
-    """The complete feature rows up to a date, under the means of the dates before it.
+def _days_since(first: dt.date, matrix: DataFrame) -> DataFrame:
+    """The days from a date on, and each segment's last day before it, however long ago, which holds their lags."""
+    before = matrix.where(F.col("service_date") < first).groupBy(*SEGMENT).agg(F.max("service_date").alias("_last"))
+    return look_up(matrix, before, SEGMENT).where("_last IS NULL OR service_date >= _last").drop("_last")
+
+
+def _rows_known_on(date: dt.date, matrix: DataFrame, holidays: DataFrame, first: dt.date | None = None) -> DataFrame:
+    """The complete feature rows up to a date, all or those from the ``first``, under the means of all dates before it.
 
     They have no station codes. A stored model may be older than some stations, so each applies its own.
     """
     known = matrix.where(F.col("service_date") <= date)
-    features = with_trend_features(feature_table(known, holidays, profiles=weekday_profiles(known, Cut(date))))
+    days, profiles = _days_since(first, known) if first else known, weekday_profiles(known, Cut(date))
+    features = with_trend_features(feature_table(days, holidays, known, profiles))
+    if first:
+        features = features.where(F.col("service_date") >= first)
     wanted = dict.fromkeys((*ROW_KEY, *SEGMENT, "service_date", "delay", "duration", *EXTENDED_FEATURES))
     return complete_rows(features, EXTENDED_FEATURES).select(*(name for name in wanted if name not in CODE_COLUMNS))
 
 
+def _refresh_day(champion: DelayModel | None, date: dt.date) -> dt.date | None:
+    """The day that refreshes the champion, or None to train anew. Only a boosted model can be refreshed."""
+    refreshes = champion and isinstance(champion.regressor, BoostedTrees) and date.weekday() != RETRAINING_DAY
+    return date - dt.timedelta(days=1) if refreshes else None
+
+
 def _challenge(
     champion: DelayModel | None, rows: DataFrame, date: dt.date, settings: Boosting
 ) -> tuple[DelayModel, dict]:
-    """Make the date's challenger and try it. A champion that is no boosted model cannot be refreshed."""
+    """Make the date's challenger and try it."""
     row_date = F.col("service_date")
-    if champion and isinstance(champion.regressor, BoostedTrees) and date.weekday() != RETRAINING_DAY:
-        action, learned = "refresh", rows.where(row_date == date - dt.timedelta(days=1))
+    if day := _refresh_day(champion, date):
+        action, learned = "refresh", rows.where(row_date == day)
         extended = REFRESH.extend(champion.regressor, champion.examples(learned), REFRESH_SHARE)
         challenger = replace(champion, regressor=extended)
     else:
@@ -83,7 +99,7 @@ def run_trials(
     last, champion = matrix.agg(F.max("service_date")).first()[0], store.in_use()
     for date in due_dates(store, last, first_days) if last else ():
         with Scratch() as scratch:
-            rows = scratch.store(_rows_known_on(date, matrix, holidays))
+            rows = scratch.store(_rows_known_on(date, matrix, holidays, _refresh_day(champion, date)))
             challenger, report = _challenge(champion, rows, date, settings)
         store.save(challenger, report, selected=report["promoted"], trial_date=date)
         champion = challenger if report["promoted"] else champion
