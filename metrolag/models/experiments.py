@@ -43,7 +43,8 @@ def compare_feature_sets(data: TrainingSet, settings: Boosting) -> list[dict]:
 
 def in_time_order(data: TrainingSet) -> TrainingSet:
     """Replace the random split with the chronological one and its test folds, stored by column for their many fits."""
-    return replace(data, rows=stored(with_time_split(complete_rows(data.rows, PLANNING_FEATURES, data.target))))
+    complete = complete_rows(data.rows, PLANNING_FEATURES, data.target)
+    return replace(data, rows=stored(with_time_split(complete, positions=False)))
 
 
 def expanding_folds(ordered: TrainingSet, settings: Boosting) -> list[dict]:
