@@ -17,6 +17,7 @@ from metrolag.models.parallel import run_together
 from metrolag.models.store import ModelStore
 from metrolag.operators.features import Cut, feature_table, hourly_delays, weekday_profiles
 from metrolag.operators.splits import ROW_KEY, with_time_split
+from metrolag.workspace import stored
 
 FEATURE_SETS = {"with_lags": BASE_FEATURES, "without_lags": HISTORY_FEATURES}
 
@@ -46,7 +47,7 @@ def _with_prediction(rows: DataFrame, model: DelayModel, name: str) -> DataFrame
 def split_in_time(matrix: DataFrame, holidays: DataFrame, names: Sequence[str]) -> EarlierMeans:
     """Learn means and station codes from the first four fifths of the hours, and give all hours the named features."""
     cells = hourly_delays(matrix).where("delay IS NOT NULL").select(*ROW_KEY, *SEGMENT, "service_date", "ts")
-    ordered = with_time_split(cells)
+    ordered = with_time_split(stored(cells), positions=False)
     first_tested = F.min(F.when(F.col("split") == "test", F.struct(*Cut._fields)))
     first_test_cell, known_hours = ordered.agg(first_tested, F.collect_set("hour")).first()
     cut = Cut(*first_test_cell or ())
